@@ -1,0 +1,48 @@
+"""Orders from CSV history files, each with its position in its file.
+
+Spark's CSV reader doesn't number records, and their order is the only trace of arrival order. So
+each file is first cut into records by a pattern, and `from_csv` then reads those.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermill.functions.text import parse_as
+from ordermill.schemas import ORDER, TEXT, struct_of
+from ordermill.sources.csv_files import CSV_DIALECT
+from ordermill.sources.tables import read_files
+
+# A field may open with a quoted part, the only place where a line break doesn't end the record.
+_QUOTED_PART = r'"(?:[^"]++|"")*+"?'
+_PLAIN_PART = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_FIELD = f"(?:{_QUOTED_PART})?+{_PLAIN_PART}"
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_HEADER = r"\A\x{FEFF}?[\r\n]*+" + ",".join(f'(?:{name}|"{name}")' for name in ORDER.names) + r"\r?(?:\n|\z)"
+
+_RAW_ORDER = struct_of(**dict.fromkeys(ORDER.names, TEXT))
+
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and text `content` of every CSV file below a folder."""
+    return read_files(spark, folder, "*.csv").withColumn("content", F.col("content").cast("string"))
+
+
+def _has_order_header() -> Column:
+    return F.col("content").rlike(_HEADER)
+
+
+def skipped_logs(files: DataFrame) -> DataFrame:
+    """The `path` and `reason` of the files that are not order histories."""
+    return files.where(~_has_order_header()).select("path", F.lit("unexpected header").alias("reason"))
+
+
+def logged_orders(files: DataFrame) -> DataFrame:
+    """A typed order per record, with its `path` and `position`. Unreadable values become null."""
+    records = files.where(_has_order_header()).select(
+        "path", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
+    )
+    raw = records.where(F.col("position") > 0).select(
+        "path", "position", F.from_csv("record", _RAW_ORDER.simpleString(), CSV_DIALECT).alias("raw")
+    )
+    typed = [parse_as(F.col("raw")[column.name], column.dataType).alias(column.name) for column in ORDER]
+    return raw.select("path", F.col("position").cast("long"), *typed)
