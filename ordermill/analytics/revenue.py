@@ -105,16 +105,20 @@ def daily_revenue_anomalies(orders: DataFrame, tolerance: float = 5) -> DataFram
 
 
 def checkout_mix(orders: DataFrame) -> DataFrame:
-    """Orders, distinct clients and mean value for every combination of checkout choices. Null means all."""
-    grain = Grain("client_choices", [*CHECKOUT_CHOICES, *CLIENT_KEY], ["orders", "priced_orders", "revenue"])
-    return (
-        grain.summarize(order_facts(orders.where(present(*CHECKOUT_CHOICES))))
-        .cube(*CHECKOUT_CHOICES)
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.count_distinct(*CLIENT_KEY).alias("client_count"),
-            mean_order_value().alias("avg_order_value"),
-        )
+    """Orders, distinct clients and mean value for every combination of checkout choices. Null means all.
+
+    A `cube` would shuffle each client once per combination. Here a client's few distinct choices
+    meet once, and are expanded and counted on the spot.
+    """
+    grain = Grain("client_choices", [*CLIENT_KEY, *CHECKOUT_CHOICES], ["orders", "priced_orders", "revenue"])
+    choices = grain.summarize(order_facts(orders.where(present(*CHECKOUT_CHOICES)))).repartition(*CLIENT_KEY)
+    for name in CHECKOUT_CHOICES:
+        choices = choices.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    combinations = grain.summarize(choices).groupBy(*CHECKOUT_CHOICES)
+    return combinations.agg(
+        F.sum("orders").alias("order_count"),
+        F.count_if(present(*CLIENT_KEY)).alias("client_count"),
+        mean_order_value().alias("avg_order_value"),
     )
 
 

@@ -17,8 +17,8 @@ MIN_TYPO_LENGTH = 5
 
 
 def canonical(name: Column | str) -> Column:
-    """The name without differences in case or white space. Going through upper case equates ß and ss."""
-    return F.trim(F.regexp_replace(F.lower(F.upper(name)), r"(?U)\s+", " "))
+    """The name without differences in case or white space. Upper case, unlike lower, equates ß and ss."""
+    return F.trim(F.regexp_replace(F.upper(name), r"(?U)\s+", " "))
 
 
 def product_spellings(orders: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,48 +6,50 @@ an explicit null. Reading each field as a VARIANT keeps both facts, still inside
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
 from ordermill.schemas import INTEGER, MONEY, TEXT, struct_of
 
-JSON_NULL = "VOID"
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_payload"
 
+# The names that `schema_of_variant` gives to a JSON null, and to the decimals that fit a price.
+_NULL = "VOID"
+_PRICE_DECIMALS = [
+    f"DECIMAL({digits + scale},{scale})"
+    for digits in range(MONEY.precision - MONEY.scale + 1)
+    for scale in range(MONEY.scale + 1)
+]
+
 
-def parse_with_end_mark(text: Column, fields: Sequence[str]) -> Column:
-    """Parses `[text, end mark]`, for `single_object` to inspect.
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Adds a struct with a variant per field. It is null unless the text is exactly one JSON object.
 
-    Spark stops reading after the first JSON value, so it would overlook whatever follows an
-    object. The mark is reached, and comes second, only if the text is exactly one value.
+    Spark stops reading after the first value and would overlook what follows, so the text is parsed
+    as `[text, end mark]`, where the mark has to come second.
     """
     element = struct_of(**dict.fromkeys(fields, VariantType()), **{_END_MARK: BooleanType()})
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    return F.from_json(marked, ArrayType(element), _STANDARD_JSON)
-
-
-def single_object(parsed: Column) -> Column:
-    """A struct with a variant per field, or null unless the text was one complete JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+    parsed = F.from_json(marked, ArrayType(element), _STANDARD_JSON)
+    # A generator is evaluated once. A plain column would be copied into every filter that uses it.
+    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), _value_before_mark)))
 
 
-def json_kind(value: Column) -> Column:
-    """The variant's type name: `JSON_NULL` for an explicit null, and null for an absent field."""
-    return F.schema_of_variant(value)
+def _value_before_mark(values: Column) -> Column:
+    return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK], F.get(values, 0))
 
 
-def typed_value(value: Column, kind: Column, data_type: DataType) -> Column:
-    """The variant as text, integer or money if it is exactly that, else null."""
-    converted = value.try_cast(data_type)
+def is_null_or(data_type: DataType, value: Column) -> Column:
+    """Whether the variant is an explicit null, or text, an integer or money that casts without loss."""
+    kind = F.schema_of_variant(value)
     if data_type == TEXT:
-        return F.when(kind == "STRING", converted)
+        return kind.isin("STRING", _NULL)
     if data_type == INTEGER:
-        return F.when(kind == "BIGINT", converted)
+        return kind.isin("BIGINT", _NULL)
     if data_type == MONEY:
-        whole_cents = kind.endswith(",2)") | kind.endswith(",1)") | kind.endswith(",0)") | (kind == "BIGINT")
-        exact_exponent_form = (kind == "DOUBLE") & (converted.cast("double") == value.try_cast("double"))
-        return F.when(whole_cents | exact_exponent_form, converted)
+        # Integers may be too large, and numbers with an exponent, read as doubles, too fine.
+        survives_cast = value.try_cast(MONEY).cast("double").eqNullSafe(value.try_cast("double"))
+        return kind.isin(_NULL, *_PRICE_DECIMALS) | (kind.isin("BIGINT", "DOUBLE") & survives_cast)
     raise ValueError(f"Messages carry no values of type {data_type.simpleString()}")

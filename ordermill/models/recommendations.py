@@ -1,8 +1,11 @@
 """Product recommendations from what other clients ordered next to the same products.
 
-Two products are companions when clients first ordered one right before or after the other. That
-takes one pair per purchase, rather than all pairs of a client's products, so a reseller who buys
-the whole range costs no more per order than anybody else.
+Each of a client's products is taken to lead to any other in proportion to that one's popularity,
+and to its companions somewhat more. Two products are companions when clients first ordered one
+right before or after the other clearly more often than chance would have it.
+
+That takes one pair per purchase, rather than all pairs of a client's products, so a reseller who
+buys the whole range costs no more per order than anybody else.
 """
 
 from pyspark.sql import DataFrame
@@ -12,22 +15,25 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.nulls import present
 from ordermill.models.holdout import with_age
 from ordermill.operators.ranking import top_per_group, with_position
-from ordermill.operators.skew import salted_join, slice_by_sorting
+from ordermill.operators.skew import HotKeys, salted_join, slice_by_sorting
 from ordermill.schemas import CLIENT_KEY
 from ordermill.sources.scratch import materialize
 
 HOLDOUT_DAYS = 28
 RECOMMENDATIONS = 10
 
-# A companion needs this many clients, and this share of those who ordered the product.
+# A companion needs this many clients, this many standard deviations more than chance, and an
+# excess of this share of the product's clients.
 MIN_COMPANION_CLIENTS = 2
-MIN_COMPANION_SHARE = 0.04
+MIN_COMPANION_DEVIATIONS = 3
+MIN_COMPANION_SHARE = 0.01
 # Shares of rarely ordered products are damped as if this many more clients had ordered them.
 SHRINKAGE_CLIENTS = 20
-# The weight of a product's share of all purchases, next to its shares as a companion.
-POPULARITY_WEIGHT = 6
+# Clients are treated as if they had this many more products without companions.
+SHRINKAGE_PRODUCTS = 3
 
 _RANKS_PER_ROW = 1024
+_SCORE_DIGITS = 12
 
 
 def product_recommendations(orders: DataFrame, k: int = RECOMMENDATIONS, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -39,22 +45,11 @@ def product_recommendations(orders: DataFrame, k: int = RECOMMENDATIONS, holdout
         .agg(F.min("order_datetime").alias("first_ordered"))
     )
     products = materialize(_by_popularity(purchases))
-    ranks = products.select("product", "rank")
-    owned = materialize(salted_join(purchases, ranks, ["product"], salt=CLIENT_KEY).drop("product"))
+    owned = materialize(_owned(purchases, products))
+    candidates = materialize(_candidates(owned, _companions(owned, products), k))
 
-    suggested = salted_join(owned, _companions(owned, products), ["rank"], salt=CLIENT_KEY)
-    candidates = materialize(
-        suggested.select(*CLIENT_KEY, F.col("companion").alias("rank"), "share")
-        .unionByName(_popular_ranks(owned, k), allowMissingColumns=True)
-        .unionByName(owned.select(*CLIENT_KEY, "rank", F.lit(True).alias("is_owned")), allowMissingColumns=True)
-        .groupBy(*CLIENT_KEY, "rank")
-        .agg(total("share").alias("affinity"), F.max("is_owned").alias("is_owned"))
-        .where(~present("is_owned"))
-        .drop("is_owned")
-    )
-    scored = salted_join(candidates, products, ["rank"], salt=CLIENT_KEY).withColumn(
-        "score", F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity"), 12)
-    )
+    score = F.col("affinity") + (F.col("breadth") + SHRINKAGE_PRODUCTS) * F.col("popularity")
+    scored = salted_join(candidates, products, ["rank"], CLIENT_KEY).withColumn("score", F.round(score, _SCORE_DIGITS))
     return top_per_group(scored, CLIENT_KEY, [F.desc("score"), "rank"], k).select(*CLIENT_KEY, "position", "product")
 
 
@@ -67,20 +62,48 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("product", clients, popularity.alias("popularity"), F.col("position").alias("rank"))
 
 
+def _owned(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases with the product's `rank` for its name, and the client's number of products as `breadth`."""
+    breadths = purchases.groupBy(*CLIENT_KEY).agg(F.count("*").alias("breadth"))
+    ranked = salted_join(purchases, products.select("product", "rank"), ["product"], salt=CLIENT_KEY).drop("product")
+    return HotKeys.measure(purchases, CLIENT_KEY).salted_join(ranked, breadths, salt=["rank"])
+
+
 def _companions(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each `rank` with its companions and the `share` of its clients who ordered them next to it."""
-    rank, previous = F.col("rank"), F.col("previous.rank")
-    steps = slice_by_sorting(owned, CLIENT_KEY, ["first_ordered", "rank"]).with_previous("rank")
-    links = (
+    """Each `rank` with its companions, and the `share` of its clients by which they exceed chance."""
+    rank, previous, together = F.col("rank"), F.col("previous.rank"), F.col("together")
+    steps = slice_by_sorting(owned.drop("breadth"), CLIENT_KEY, ["first_ordered", "rank"]).with_previous("rank")
+    links = materialize(
         steps.where(previous.isNotNull())
         .groupBy(F.least(rank, previous).alias("one"), F.greatest(rank, previous).alias("other"))
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= MIN_COMPANION_CLIENTS)
+        .where(together >= MIN_COMPANION_CLIENTS)
+        .select(F.stack(F.lit(2), "one", "other", "other", "one").alias("rank", "companion"), together)
+    )
+    popularity = products.select(rank.alias("companion"), "popularity")
+    described = salted_join(links, products.select("rank", "clients"), ["rank"], salt=["companion"])
+    described = HotKeys.measure(links, ["companion"]).salted_join(described, popularity, salt=["rank"])
+
+    by_chance = 2 * F.col("clients") * F.col("popularity")
+    excess = together - by_chance
+    share = excess / (F.col("clients") + SHRINKAGE_CLIENTS)
+    is_companion = (excess > MIN_COMPANION_DEVIATIONS * F.sqrt(by_chance)) & (share >= MIN_COMPANION_SHARE)
+    return described.where(is_companion).select("rank", "companion", share.alias("share"))
+
+
+def _candidates(owned: DataFrame, companions: DataFrame, k: int) -> DataFrame:
+    """Every product that could be among a client's best `k`, with its `affinity` as a companion."""
+    client = [*CLIENT_KEY, "breadth"]
+    suggested = salted_join(owned, companions, ["rank"], salt=CLIENT_KEY)
+    return (
+        suggested.select(*client, F.col("companion").alias("rank"), "share")
+        .unionByName(_popular_ranks(owned, k), allowMissingColumns=True)
+        .unionByName(owned.select(*client, "rank", F.lit(True).alias("is_owned")), allowMissingColumns=True)
+        .groupBy(*client, "rank")
+        .agg(total("share").alias("affinity"), F.max("is_owned").alias("is_owned"))
+        .where(~present("is_owned"))
+        .drop("is_owned")
     )
-    both_ways = links.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("rank", "companion"), "together")
-    share = F.col("together") / (F.col("clients") + SHRINKAGE_CLIENTS)
-    shares = both_ways.join(products, "rank").select("rank", "companion", share.alias("share"))
-    return shares.where(F.col("share") >= MIN_COMPANION_SHARE)
 
 
 def _popular_ranks(owned: DataFrame, k: int) -> DataFrame:
@@ -89,12 +112,8 @@ def _popular_ranks(owned: DataFrame, k: int) -> DataFrame:
     A client with n products needs at most the top n + k. Only those of their products that lie in
     this range can be in the way, which narrows it to little more than `k` for nearly everybody.
     """
-    reach = owned.groupBy(*CLIENT_KEY).agg((F.count("*") + k).alias("reach"))
-    needed = (
-        salted_join(owned, reach, CLIENT_KEY, salt=["rank"])
-        .groupBy(*CLIENT_KEY)
-        .agg((F.count_if(F.col("rank") <= F.col("reach")) + k).alias("needed"))
-    )
+    in_the_way = F.count_if(F.col("rank") <= F.col("breadth") + k)
+    needed = owned.groupBy(*CLIENT_KEY, "breadth").agg((in_the_way + k).alias("needed"))
     starts = needed.withColumn("start", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least("needed", F.col("start") + _RANKS_PER_ROW - 1))
-    return starts.repartition(*CLIENT_KEY, "start").select(*CLIENT_KEY, F.explode(ranks).alias("rank"))
+    return starts.repartition(*CLIENT_KEY, "start").select(*CLIENT_KEY, "breadth", F.explode(ranks).alias("rank"))

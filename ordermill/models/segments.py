@@ -32,7 +32,7 @@ def client_segments(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             F.count("*").alias("clients"), *(F.avg(axis).alias(axis) for axis in _AXES)
         )
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return clients.withColumn("segment", F.lit(0))
 
     as_vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform

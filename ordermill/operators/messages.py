@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from ordermill.functions.json_values import JSON_NULL, json_kind, parse_with_end_mark, single_object, typed_value
+from ordermill.functions.json_values import is_null_or, with_json_object
 from ordermill.functions.nulls import empty_as_null
 from ordermill.functions.times import ISO_SECONDS, parse_order_time
-from ordermill.schemas import ORDER, ORDER_EVENT, RESTOCK, TEXT
+from ordermill.schemas import INTEGER, MONEY, ORDER, ORDER_EVENT, RESTOCK, TEXT
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,9 @@ class Topic:
         """A message must carry every field that the history keeps."""
         return [_FIELD_OF_COLUMN.get(name, name) for name in self.record.names]
 
+    def type_of(self, field: str) -> DataType:
+        return self.event[field].dataType
+
 
 _FIELD_OF_COLUMN = {"order_datetime": "date_of_order"}
 
@@ -42,11 +45,6 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select("seq", payload.alias("payload"))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Hides a costly value behind a generator, so that later filters don't each get a copy of it."""
-    return F.explode(F.array(value))
-
-
 def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> DataFrame:
     """Adds the topic's history columns to each message, and the `reason` if it can't be ingested.
 
@@ -54,27 +52,34 @@ def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> Data
     nulls and unreadable times are accepted, and empty text becomes null. `extra` names optional
     event fields to decode as well; they are null where absent or wrongly typed.
     """
-    names = [*topic.required, *extra]
-    fields, kinds, values = F.col("fields"), F.col("kinds"), F.col("values")
-    typed = [typed_value(fields[name], kinds[name], topic.event[name].dataType).alias(name) for name in names]
-    inspected = (
-        messages.withColumn("parsed", _evaluated_once(parse_with_end_mark(F.col("payload"), names)))
-        .withColumn("fields", single_object(F.col("parsed")))
-        .withColumn("kinds", _evaluated_once(F.struct(*(json_kind(fields[name]).alias(name) for name in names))))
-        .withColumn("values", _evaluated_once(F.struct(*typed)))
+    fields = F.col("fields")
+
+    def value(name: str) -> Column:
+        if name in _FIELD_OF_COLUMN:
+            return parse_order_time(fields[_FIELD_OF_COLUMN[name]].try_cast(TEXT))
+        converted = fields[name].try_cast(topic.type_of(name))
+        return empty_as_null(converted) if topic.type_of(name) == TEXT else converted
+
+    return with_json_object(messages, "fields", F.col("payload"), [*topic.required, *extra]).select(
+        *messages.columns,
+        *(value(name).alias(name) for name in topic.record.names),
+        *(F.when(is_null_or(topic.type_of(name), fields[name]), value(name)).alias(name) for name in extra),
+        _reason(fields, topic).alias("reason"),
     )
 
-    absent = reduce(or_, (kinds[name].isNull() for name in topic.required))
-    mistyped = reduce(or_, (values[name].isNull() & (kinds[name] != JSON_NULL) for name in topic.required))
-    reason = F.when(fields.isNull(), "malformed").when(absent, "missing_field").when(mistyped, "wrong_type")
 
-    def column(name: str) -> Column:
-        if name in _FIELD_OF_COLUMN:
-            return parse_order_time(values[_FIELD_OF_COLUMN[name]])
-        return empty_as_null(values[name]) if topic.event[name].dataType == TEXT else values[name]
+def _reason(fields: Column, topic: Topic) -> Column:
+    """Loops over the fields, because a check per field makes generated code too long for the JVM to compile."""
 
-    columns = [column(name).alias(name) for name in [*topic.record.names, *extra]]
-    return inspected.select(*messages.columns, *columns, reason.alias("reason"))
+    def all_are(data_type: DataType) -> Column:
+        values = [fields[name] for name in topic.required if topic.type_of(name) == data_type]
+        return F.forall(F.array(*values), lambda value: is_null_or(data_type, value))
+
+    return (
+        F.when(fields.isNull(), "malformed")
+        .when(F.exists(F.array(*(fields[name] for name in topic.required)), F.isnull), "missing_field")
+        .when(~reduce(and_, map(all_are, (TEXT, INTEGER, MONEY))), "wrong_type")
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

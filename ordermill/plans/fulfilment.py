@@ -1,6 +1,6 @@
 """Fulfilment jobs: requests go in; events, rejects and a catalog with current stock come out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import ledger
 from ordermill.operators.catalog import Tariffs
@@ -14,6 +14,11 @@ from ordermill.sources.topics import Broker, FolderBroker
 REQUESTS = "requests"
 
 
+def saved_catalog(spark: SparkSession, output: str) -> KeyedTable:
+    """The catalog that fulfilment keeps in its output folder."""
+    return KeyedTable(spark, f"{output}/catalog", PRODUCT_KEY)
+
+
 class Fulfilment:
     """Serves requests from a saved catalog, which starts as `catalog` and is kept from run to run.
 
@@ -36,7 +41,7 @@ class Fulfilment:
         self.broker = broker or FolderBroker(self.spark, f"{output}/topics")
         self.outcomes = StoredTable(self.spark, f"{output}/outcomes")
         self.rejects = StoredTable(self.spark, f"{output}/rejects")
-        self.catalog = KeyedTable(self.spark, f"{output}/catalog", PRODUCT_KEY)
+        self.catalog = saved_catalog(self.spark, output)
         self.catalog.seed(catalog)
 
     def run(self, requests: DataFrame) -> None:
@@ -59,7 +64,7 @@ class Fulfilment:
         run = Progress("outcomes", self.outcomes.head().version)
         if run.position == 0 or self.catalog.head().covers(run):
             return
-        outcomes = self.outcomes.read_last_write()
+        outcomes = self.outcomes.read_version()
         rejects = ledger.rejected_requests(outcomes).select(*ORDER_REQUEST.names, "reason", "available_stock")
         writes = [
             lambda: self.broker.publish(RESTOCKS, encode(ledger.restock_events(outcomes)), run.position),

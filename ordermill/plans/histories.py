@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.operators.messages import ORDERS, RESTOCKS, Topic, accepted, decode, encode, rejected
 from ordermill.operators.ranking import with_position
@@ -9,7 +10,7 @@ from ordermill.operators.skew import salted_join
 from ordermill.schemas import ORDER
 from ordermill.session import cached, run_concurrently
 from ordermill.sources.history import History, OrderHistory, RestockHistory
-from ordermill.sources.order_logs import logged_orders, skipped_logs
+from ordermill.sources.history_logs import logged_rows, read_log_files, skipped_logs
 from ordermill.sources.stored import Progress, StoredTable
 from ordermill.sources.topics import Broker
 
@@ -31,6 +32,8 @@ class Histories:
 
     def ingest(self, topic: Topic, messages: DataFrame, progress: Progress) -> None:
         """Puts each message in the history or the quarantine, once however often a batch is retried."""
+        if self.of(topic).head().covers(progress) and self.quarantine(topic).head().covers(progress):
+            return
         decoded = decode(messages, topic)
         payload_if_invalid = F.when(F.col("reason").isNotNull(), F.col("payload"))
         with cached(decoded.withColumn("payload", payload_if_invalid)) as checked:
@@ -58,29 +61,41 @@ def republish(orders: DataFrame, restocks: DataFrame, broker: Broker, batch: int
 
 
 class ImportedLogs:
-    """Orders from CSV history files, typed and keyed by `path` and `position`."""
+    """Orders or restocks from CSV history files, typed and keyed by `path` and `position`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    SOURCE = "logs"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = ORDER):
         self.spark = spark
-        self.orders = StoredTable(spark, f"{path}/orders")
+        self.schema = schema
+        self.rows = StoredTable(spark, f"{path}/rows")
         self.skipped_files = StoredTable(spark, f"{path}/skipped_files")
 
     def add(self, files: DataFrame) -> None:
         """Imports the files, given as `path` and `content`, that have not been imported before."""
-        if self.orders.exists():
-            files = files.join(self.orders.read().select("path").distinct(), "path", "left_anti")
+        if self.rows.exists():
+            files = files.join(self.rows.read().select("path").distinct(), "path", "left_anti")
         writes = [
-            lambda: self.orders.append(logged_orders(files)),
-            lambda: self.skipped_files.replace(skipped_logs(files)),
+            lambda: self.rows.append(logged_rows(files, self.schema)),
+            lambda: self.skipped_files.replace(skipped_logs(files, self.schema)),
         ]
         run_concurrently(self.spark, writes)
 
-    def as_history(self) -> DataFrame:
-        """The orders with a `seq` that follows path and position, ready for reports or a history."""
-        orders = self.orders.read()
-        files = orders.groupBy("path").agg(F.max("position").alias("records"))
-        offsets = with_position(files, ["path"], through=F.col("records")).select(
-            "path", (F.col("through") - F.col("records")).alias("offset")
-        )
-        numbered = salted_join(orders, offsets, ["path"], salt=["position"])
-        return numbered.select((F.col("offset") + F.col("position")).alias("seq"), *ORDER.names)
+    def add_folder(self, folder: str) -> None:
+        """Imports the new CSV files at any depth below a folder."""
+        self.add(read_log_files(self.spark, folder))
+
+    def append_to(self, history: History) -> None:
+        """Appends each import that the history lacks, ordered by path and position."""
+        appended = history.head().positions.get(self.SOURCE, 0)
+        for version in range(appended + 1, self.rows.head().version + 1):
+            history.add(_with_seq(self.rows.read_version(version)), Progress(self.SOURCE, version))
+
+
+def _with_seq(rows: DataFrame) -> DataFrame:
+    """Numbers the records of all files in one sequence, by adding an offset per file."""
+    files = rows.groupBy("path").agg(F.max("position").alias("records"))
+    offset = (F.col("through") - F.col("records")).alias("offset")
+    offsets = with_position(files, ["path"], through=F.col("records")).select("path", offset)
+    numbered = salted_join(rows, offsets, ["path"], salt=["position"])
+    return numbered.withColumn("seq", F.col("offset") + F.col("position"))

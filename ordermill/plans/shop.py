@@ -46,6 +46,7 @@ class Shop:
         return profit.join(restocked, PRODUCT_KEY, "left").join(stock, PRODUCT_KEY, "left")
 
     def _ingest(self, topic: Topic, last_batch: int) -> None:
-        ingested = self.histories.of(topic).head().positions.get(topic.name, 0)
-        for batch in range(ingested + 1, last_batch + 1):
+        """Starts at the history's latest batch, whose quarantine a stop may have left unwritten."""
+        latest = self.histories.of(topic).head().positions.get(topic.name, 1)
+        for batch in range(latest, last_batch + 1):
             self.histories.ingest(topic, self.broker.read(topic, batch), Progress(topic.name, batch))

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import ledger
 from ordermill.operators.messages import ORDERS, RESTOCKS, published_events
-from ordermill.plans.fulfilment import Fulfilment, advance_catalog
+from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.queries.inputs import read_fulfilment_inputs
 from ordermill.schemas import PRODUCT_KEY
 from ordermill.sources.scratch import scratch_folder
-from ordermill.sources.stored import KeyedTable
 from ordermill.sources.topics import FolderBroker
 from ordermill.streaming.replay import instalments, replay
 from ordermill.streaming.services import start_fulfilment
@@ -58,7 +57,7 @@ def fulfil_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies the requests to the saved catalog in two runs, and returns it with its closing stock."""
     requests, catalog, tariffs = read_fulfilment_inputs(spark, data_dir)
-    saved = KeyedTable(spark, scratch_folder(spark, "catalog"), PRODUCT_KEY)
+    saved = saved_catalog(spark, scratch_folder(spark, "fulfilment"))
     saved.seed(catalog)
     for run in instalments(requests, 2):
         advance_catalog(saved, run, tariffs)

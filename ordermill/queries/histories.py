@@ -39,7 +39,7 @@ def import_order_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imports the CSV order logs, and returns the typed orders with their file and position."""
     imported = ImportedLogs(spark, scratch_folder(spark, "logs"))
     imported.add(read_table(spark, data_dir, "order_log_files"))
-    return imported.orders.read()
+    return imported.rows.read()
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

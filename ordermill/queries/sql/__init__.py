@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def has_sql(name: str) -> bool:
+    """Whether a query has a statement. Estimates, models and file decoding have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def duckdb_sql(name: str) -> str:
     """The statement for a query, with the statements that it builds on filled in."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

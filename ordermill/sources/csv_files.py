@@ -69,7 +69,7 @@ class CsvExports:
         """Writes the rows in their present order, with a header in every part."""
         target = Folder(self.folder.spark, self.path(name))
         with self.folder.staging() as staged:
-            rows.write.mode("append").options(**CSV_DIALECT).csv(staged.path, header=True)
+            staged.writer(rows).save(format="csv", header=True, **CSV_DIALECT)
             outdated = self._set_aside(name, target)
             self._written[name] = staged.publish_as(target)
         if outdated:

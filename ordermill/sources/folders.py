@@ -10,9 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache, cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path
 
 
 class Folder:
@@ -21,13 +30,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._location = self._hadoop.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return _path_class(self.spark._jvm)(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._location).toString()
@@ -45,12 +59,12 @@ class Folder:
 
     def last_child(self, pattern: str) -> Folder | None:
         """The child whose name sorts last among those that match a glob pattern."""
-        children = self._files.globStatus(self._hadoop.Path(self._location, pattern))
+        children = self._files.globStatus((self / pattern)._location)
         return self / children[-1].getPath().getName() if children else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
-        stream = self._files.open(self._hadoop.Path(self._location, name))
+        stream = self._files.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -58,7 +72,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Adds a small UTF-8 file to the folder. Fails if there is one of that name."""
-        stream = self._files.create(self._hadoop.Path(self._location, name), False)
+        stream = self._files.create((self / name)._location, False)
         try:
             stream.write(text.encode())
         finally:
@@ -96,6 +110,10 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run created and may therefore remove."""
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer whose `save` fills this folder. It leaves no success marker, since nobody waits for one."""
+        return rows.write.mode("append").options(path=self.path, **{_SUCCESS_MARKER: "false"})
+
     def publish_as(self, target: Folder) -> OwnFolder:
         """Renames the folder into place and returns it at its new path."""
         self.move_to(target)

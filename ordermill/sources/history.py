@@ -58,11 +58,6 @@ class RestockHistory(History):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, RESTOCK_HISTORY)
 
-    def compact(self) -> None:
-        """Rewrites the many small appends as one version with files of a good size."""
-        head = self.head()
-        self._write(head, self._read(head).hint("rebalance"), None, replaces=True)
-
 
 class OrderHistory(History):
     """Orders also carry their `order_month`, on which a compacted history prunes its folders."""
@@ -80,14 +75,21 @@ class OrderHistory(History):
             if old != new:
                 raise CompactionError(f"Expected {old} in {self.folder.path}, but the rewrite has {new}")
 
-        self._write(head, by_month(orders), None, replaces=True, partition_by=["order_month"], before_switch=verify)
+        self._write(head, _by_month(orders), None, replaces=True, partition_by=["order_month"], before_switch=verify)
 
     def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
         month = F.coalesce(F.substring_index(order_date().cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
         return super()._labelled(rows, source, append).withColumn("order_month", month)
 
 
-def by_month(orders: DataFrame) -> DataFrame:
+def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a stored history in arrival order, or those of a plain Parquet table."""
+    if StoredTable(spark, path).exists():
+        return History(spark, path, schema).arrivals()
+    return spark.read.schema(schema).parquet(path)
+
+
+def _by_month(orders: DataFrame) -> DataFrame:
     """Lays orders out by month and arrival. Ranges spread even the busiest month over many tasks."""
     layout = ["order_month", "append", "seq"]
     return orders.repartitionByRange(*layout).sortWithinPartitions(*layout)

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.folders import Folder
+from ordermill.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,11 +20,15 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = Folder(spark, _shared_root(spark)).new_child(label)
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts until the application ends."""
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,7 +37,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a
     Parquet table lets later steps prune columns and gives the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, "table")
+    folder.writer(rows).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -37,6 +37,10 @@ class Commit:
     positions: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
 
+    @property
+    def live_versions(self) -> int:
+        return self.version - self.base + 1
+
     def covers(self, progress: Progress | None) -> bool:
         """Whether the table has already taken in its source up to this point."""
         if progress is None or progress.source not in self.positions:
@@ -72,10 +76,10 @@ class StoredTable:
         """The rows as they are now. Later writes don't change the returned frame."""
         return self._read(self.head())
 
-    def read_last_write(self) -> DataFrame:
-        """The rows of the latest version alone."""
+    def read_version(self, version: int | None = None) -> DataFrame:
+        """The rows of one version alone, by default the latest."""
         head = self.head()
-        return self._read(head, first_version=head.version)
+        return self._scan(StructType.fromJson(head.schema), self.version_path(version or head.version))
 
     def unseen(self, rows: DataFrame, source: str) -> tuple[DataFrame, Progress] | None:
         """The rows after the last `seq` taken from `source`, with the progress to save for them."""
@@ -108,6 +112,11 @@ class StoredTable:
         """
         self._write(self.head(), rows, progress, replaces=True, before_switch=before_switch)
 
+    def compact(self) -> None:
+        """Rewrites many small appends as one version with files of a good size."""
+        head = self.head()
+        self._write(head, self._read(head).hint("rebalance"), None, replaces=True)
+
     def _read(self, head: Commit, first_version: int = 1) -> DataFrame:
         if head.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
@@ -132,7 +141,7 @@ class StoredTable:
         if head.covers(progress):
             return
         with self.folder.staging() as staged:
-            rows.write.mode("append").partitionBy(list(partition_by)).parquet(staged.path)
+            staged.writer(rows).save(format="parquet", partitionBy=list(partition_by))
             if before_switch:
                 before_switch(self._scan(rows.schema, staged.path), staged)
             self._publish(staged, head, head.followed_by(rows.schema, progress, replaces))
@@ -185,11 +194,16 @@ class KeyedTable(StoredTable):
         head = self.head()
         if head.covers(progress):
             return
-        if head.version - head.base + 1 >= self.max_versions:
-            self._write(head, self._stamped(self._current(head), head), None, replaces=True)
+        if head.live_versions >= self.max_versions:
+            self.compact()
             head = self.head()
         self._write(head, self._stamped(rows, head, delete_if), progress, replaces=False)
 
+    def compact(self) -> None:
+        """Rewrites the table with only the newest row of each key."""
+        head = self.head()
+        self._write(head, self._stamped(self._current(head), head), None, replaces=True)
+
     def _stamped(self, rows: DataFrame, head: Commit, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if
         return rows.withColumns({self._VERSION: F.lit(head.version + 1).cast("long"), self._DELETED: deleted})
@@ -198,7 +212,7 @@ class KeyedTable(StoredTable):
         rows = self._read(head)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        if head.version > head.base:
+        if head.live_versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.where(~F.col(self._DELETED)).drop("_age", self._VERSION, self._DELETED)

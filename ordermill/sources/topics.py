@@ -50,7 +50,7 @@ class FolderBroker:
             F.lit("}"),
         )
         with self.folder.staging() as staged:
-            messages.select(line).write.mode("append").text(staged.path)
+            staged.writer(messages.select(line)).save(format="text")
             staged.publish_as(target)
 
     def subscribe(self, topic: Topic) -> DataFrame:

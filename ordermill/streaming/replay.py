@@ -48,18 +48,19 @@ class Feed:
 
 def replay(
     tables: Sequence[DataFrame],
-    job: Callable[..., StreamingQuery | None],
+    job: Callable[..., object],
     count: int = DEFAULT_INSTALMENTS,
     order: str = "seq",
 ) -> None:
     """Delivers the tables in instalments and runs `job`, given one stream per table, after each.
 
-    The job must end once it has worked off what is there. As with a scheduled job, every run after
-    the first resumes from its checkpoint.
+    The job, or the query that it returns, must end once it has worked off what is there. As with a
+    scheduled job, every run after the first resumes from its checkpoint.
     """
     feeds = run_concurrently(tables[0].sparkSession, [lambda rows=rows: Feed(rows, count, order) for rows in tables])
     for _ in range(count):
         for feed in feeds:
             feed.deliver_next()
-        if query := job(*(feed.stream for feed in feeds)):
-            query.awaitTermination()
+        started = job(*(feed.stream for feed in feeds))
+        if isinstance(started, StreamingQuery):
+            started.awaitTermination()

@@ -1,7 +1,8 @@
 """The shop's long-running services: fulfilment, ingestion and the live dashboard."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,37 @@ def start_ingest(messages: DataFrame, topic: Topic, histories: Histories, interv
     return start_batches(messages, partial(histories.ingest, topic), checkpoint_of(histories.of(topic)), interval)
 
 
+@contextmanager
+def _ingesting(
+    order_messages: DataFrame, restock_messages: DataFrame, histories: Histories, interval: str | None
+) -> Iterator[list[StreamingQuery]]:
+    """Runs both ingest streams for the length of a block."""
+    with ExitStack() as running:
+        queries = []
+        for messages, topic in ((order_messages, ORDERS), (restock_messages, RESTOCKS)):
+            queries.append(start_ingest(messages, topic, histories, interval))
+            running.callback(queries[-1].stop)
+        yield queries
+
+
+def _any_ends_within(queries: Sequence[StreamingQuery], seconds: float) -> bool:
+    """Waits for a stream to end, and raises its error if it has failed."""
+    return any(query.awaitTermination(seconds / len(queries)) for query in queries)
+
+
+def ingest_topics(
+    order_messages: DataFrame, restock_messages: DataFrame, histories: Histories, interval: str | None = None
+) -> None:
+    """Ingests both topics: what has arrived so far, or with an `interval` until a stream ends."""
+    with _ingesting(order_messages, restock_messages, histories, interval) as queries:
+        if interval is None:
+            for query in queries:
+                query.awaitTermination()
+        else:
+            while not _any_ends_within(queries, REFRESH_SECONDS):
+                continue
+
+
 class RunningSummary:
     """The facts of one grain over a whole history, topped up from the appends it has not seen."""
 
@@ -52,7 +84,7 @@ class RunningSummary:
         if not head.covers(progress):
             arrivals = self.history.arrivals(history_head, after=head.positions.get(progress.source, 0))
             fresh = self.grain.summarize(self.to_facts(arrivals))
-            if head.version - head.base + 1 < MAX_SUMMARY_VERSIONS:
+            if head.live_versions < MAX_SUMMARY_VERSIONS:
                 self.table.append(fresh, progress)
             else:
                 self.table.replace(self.grain.summarize(self.table.read().unionByName(fresh)), progress)
@@ -76,22 +108,14 @@ class LiveDashboard:
 
     def run(self, order_messages: DataFrame, restock_messages: DataFrame, seconds: int = REFRESH_SECONDS) -> None:
         """Ingests continuously and refreshes every `seconds`, until a stream is stopped or fails."""
-        queries = self._start_ingest(order_messages, restock_messages, f"{seconds} seconds")
-        try:
-            while not any(query.awaitTermination(seconds / len(queries)) for query in queries):
+        with _ingesting(order_messages, restock_messages, self.histories, f"{seconds} seconds") as queries:
+            while not _any_ends_within(queries, seconds):
                 self.refresh()
-        finally:
-            _stop(queries)
 
-    def catch_up(self, order_messages: DataFrame, restock_messages: DataFrame) -> None:
-        """Ingests the messages that have arrived so far, refreshes once and returns."""
-        queries = self._start_ingest(order_messages, restock_messages, None)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            _stop(queries)
-        self.refresh()
+    def catch_up(self, order_messages: DataFrame, restock_messages: DataFrame) -> bool:
+        """Ingests the messages that have arrived so far, and returns the outcome of one `refresh`."""
+        ingest_topics(order_messages, restock_messages, self.histories)
+        return self.refresh()
 
     def refresh(self) -> bool:
         """Brings the reports up to date, and returns whether they are. A failure is only logged."""
@@ -107,12 +131,3 @@ class LiveDashboard:
             log.exception("The dashboard could not be refreshed; the next refresh will try again")
             return False
         return True
-
-    def _start_ingest(self, orders: DataFrame, restocks: DataFrame, interval: str | None) -> list[StreamingQuery]:
-        topics = ((orders, ORDERS), (restocks, RESTOCKS))
-        return [start_ingest(messages, topic, self.histories, interval) for messages, topic in topics]
-
-
-def _stop(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.stop()

@@ -91,7 +91,7 @@ class LowStockAlerts:
                 changes = compared.with_previous("alert").where(was_low != (F.col("alert") == "low"))
                 self.alerts.append(changes.select(*levels.columns), progress)
         # States follow from the stored alerts, so a stop between the two writes is made good on replay.
-        self.states.upsert(self._closing_states(self.alerts.read_last_write()), progress)
+        self.states.upsert(self._closing_states(self.alerts.read_version()), progress)
 
 
 class RestockTriggers:
