@@ -5,7 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from ordermill.functions.aggregates import money_total, total
 from ordermill.functions.money import line_revenue, ratio
@@ -14,7 +14,7 @@ from ordermill.functions.text import folded
 from ordermill.functions.times import order_date
 from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy
 from ordermill.operators.ranking import with_position
-from ordermill.operators.skew import slice_by_value
+from ordermill.operators.skew import HotKeys, salted_join, slice_by_value
 from ordermill.schemas import CLIENT_KEY, INTEGER, MONEY, ORDER, PRODUCT_KEY, TEXT, TIME, struct_of
 from ordermill.session import literal_table
 from ordermill.sources.scratch import materialize
@@ -41,7 +41,7 @@ def history_quality_profile(orders: DataFrame) -> DataFrame:
         named = (slot.alias(name) for name, slot in zip(_SLOTS, slots, strict=True))
         return F.struct(F.lit(column.name).alias("column_name"), *named)
 
-    def is_of_type(*kinds) -> Column:
+    def is_of_type(*kinds: DataType) -> Column:
         return F.col("column_name").isin([column.name for column in ORDER if column.dataType in kinds])
 
     values = orders.select(F.inline(F.array(*map(cell, ORDER)))).groupBy("column_name", *_SLOTS).count()
@@ -68,10 +68,12 @@ def suspected_replays(orders: DataFrame) -> DataFrame:
     A hash first discards the orders that are certainly unique. The rest are compared in full.
     """
     hashed = orders.withColumn("digest", F.xxhash64(*ORDER.names))
-    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = materialize(hashed.join(materialize(repeated), "digest", "left_semi"))
+    repeated = materialize(hashed.groupBy("digest").count().where(F.col("count") > 1))
+    hot = HotKeys.measure(repeated, ["digest"], weight="count")
+    suspects = materialize(hot.salted_join(hashed, repeated, salt=["seq"], how="left_semi"))
     # As fields of a struct, nulls compare equal.
-    copies = slice_by_value(suspects.select("seq", "digest", F.struct(*ORDER.names).alias("order")), ["digest", "order"])
+    whole_order = F.struct(*ORDER.names).alias("order")
+    copies = slice_by_value(suspects.select("seq", "digest", whole_order), ["digest", "order"])
     return (
         copies.with_running({"copy_number": F.lit(1)}, minima={"first_seq": F.col("seq")})
         .where(F.col("copy_number") > 1)
@@ -150,8 +152,9 @@ def order_price_audit(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(price < cost, "below_cost")
     )
     overcharge = ((price - F.col("catalog_price")) * F.col("quantity")).cast("double").alias("overcharge")
+    priced = materialize(orders.select("seq", *PRODUCT_KEY, "quantity", price, cost))
     return (
-        orders.join(listed, PRODUCT_KEY, "left")
+        salted_join(priced, listed, PRODUCT_KEY, salt=["seq"], how="left")
         .select("seq", "product", finding.alias("finding"), price, cost, "catalog_price", overcharge)
         .where(present("finding"))
     )

@@ -9,61 +9,45 @@ from pyspark.sql import functions as F
 from ordermill.functions.nulls import present
 from ordermill.functions.times import order_date
 from ordermill.operators.itemsets import frequent_pairs, frequent_sets
-from ordermill.operators.ranking import with_position
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.schemas import CLIENT_KEY
-from ordermill.session import run_concurrently
 from ordermill.sources.scratch import materialize
 
 
-def _basket_items(orders: DataFrame) -> DataFrame:
-    # The length of the first name keeps apart different name pairs that read the same when joined.
-    basket = F.concat_ws(":", F.unix_date(order_date()), F.octet_length("first_name"), *CLIENT_KEY)
-    used = orders.where(present(*CLIENT_KEY, "product", "order_datetime"))
-    return materialize(used.select(basket.alias("basket"), F.col("product").alias("item")).distinct())
-
-
-def _basket_count(items: DataFrame) -> int:
-    return items.select("basket").distinct().count()
-
-
-def _baskets_per_item(items: DataFrame) -> DataFrame:
-    return items.groupBy("item").agg(F.count("*").alias("baskets"))
-
-
 def products_bought_together(orders: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that share baskets, with their lift over what chance would give."""
-    items = _basket_items(orders)
-    steps = [
-        lambda: materialize(frequent_pairs(items, min_baskets).toDF("product_a", "product_b", "pair_baskets")),
-        lambda: materialize(_baskets_per_item(items)),
-        lambda: _basket_count(items),
-    ]
-    pairs, singles, all_baskets = run_concurrently(orders.sparkSession, steps)
-    counted = pairs
-    for side, other in ("ab", "ba"):
-        hot = HotKeys.measure(pairs, [f"product_{side}"])
-        counted = hot.salted_join(counted, singles.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{other}"])
-    lift = F.col("pair_baskets").cast("double") * all_baskets / F.col("baskets_a") / F.col("baskets_b")
-    return counted.select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    contents = _basket_contents(orders)
+    products, items = _as_numbers(contents, min_baskets)
+    pairs = materialize(frequent_pairs(items, min_baskets))
+
+    described = pairs
+    for side, other in (("a", "b"), ("b", "a")):
+        details = products.select(F.col("item").alias(f"item_{side}"), F.struct("product", "baskets").alias(side))
+        described = HotKeys.measure(pairs, [f"item_{side}"]).salted_join(described, details, salt=[f"item_{other}"])
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    lift = F.col("baskets").cast("double") * _basket_count(contents) / first["baskets"] / second["baskets"]
+    return described.select(
+        first["product"].alias("product_a"),
+        second["product"].alias("product_b"),
+        F.col("baskets").alias("pair_baskets"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+        lift.alias("lift"),
+    )
 
 
 def frequent_baskets(orders: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
     """All sets of two or more products that reach both thresholds, as candidates for bundles."""
-    items = _basket_items(orders)
-    all_baskets = _basket_count(items)
+    contents = _basket_contents(orders)
+    all_baskets = _basket_count(contents)
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
+    products, items = _as_numbers(contents, needed)
 
-    common = materialize(_baskets_per_item(items).where(F.col("baskets") >= needed))
-    numbers = materialize(with_position(common, ["baskets", "item"]).select("item", "position"))
-    numbered = salted_join(items, numbers, ["item"], salt=["basket"]).select("basket", F.col("position").alias("item"))
-    sets = frequent_sets(materialize(numbered), needed)
-
+    members = materialize(frequent_sets(items, needed)).withColumn("item", F.explode("items"))
     named = (
-        sets.withColumn("position", F.explode("items"))
-        .join(numbers, "position")
+        salted_join(members, products.select("item", "product"), ["item"], salt=["items"])
         .groupBy("items", "baskets")
-        .agg(F.sort_array(F.collect_list("item")).alias("products"))
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
     )
     return named.select(
         "products",
@@ -71,3 +55,22 @@ def frequent_baskets(orders: DataFrame, min_baskets: int = 3, min_support: Fract
         F.col("baskets").alias("basket_count"),
         F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
+
+
+def _basket_contents(orders: DataFrame) -> DataFrame:
+    # The length of the first name keeps apart different name pairs that read the same when joined.
+    basket = F.concat_ws(":", F.unix_date(order_date()), F.octet_length("first_name"), *CLIENT_KEY)
+    used = orders.where(present(*CLIENT_KEY, "product", "order_datetime"))
+    return materialize(used.select(basket.alias("basket"), "product").distinct())
+
+
+def _basket_count(contents: DataFrame) -> int:
+    return contents.select("basket").distinct().count()
+
+
+def _as_numbers(contents: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The products in enough baskets, with `item` numbers that rise with their count, and the baskets' items."""
+    counts = contents.groupBy("product").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    products = materialize(counts.orderBy("baskets", "product").withColumn("item", F.monotonically_increasing_id()))
+    items = salted_join(contents, products, ["product"], salt=["basket"]).select("basket", "item")
+    return products, materialize(items)

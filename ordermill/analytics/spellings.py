@@ -88,7 +88,8 @@ def _one_edit_away(unknown: DataFrame, forms: DataFrame) -> DataFrame:
         swapped_pair = F.reverse(F.substr("form", place, F.lit(2)))
         return F.overlay("form", swapped_pair, place) == F.col("known")
 
-    one_edit = (F.levenshtein("form", "known", 1) == 1) | F.exists(F.sequence(F.lit(1), F.length("form")), is_swapped_at)
+    one_swap = F.exists(F.sequence(F.lit(1), F.length("form")), is_swapped_at)
+    one_edit = (F.levenshtein("form", "known", 1) == 1) | one_swap
     return (
         candidates.join(known, "known_hash")
         .where((digits("form") == digits("known")) & one_edit)

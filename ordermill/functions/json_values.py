@@ -1,12 +1,14 @@
-"""Strict reading of JSON objects.
+"""Strict checks of JSON objects.
 
 A typed `from_json` would take a quoted number for a price and could not tell an absent field from
-an explicit null. Reading each field as a VARIANT keeps both facts, still inside the JVM.
+an explicit null. Reading each field as a VARIANT keeps both facts, still inside the JVM. That is
+slow, so a pattern first recognizes the objects that are laid out the usual way.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
@@ -17,24 +19,33 @@ _END_MARK = "end_of_payload"
 
 # The names that `schema_of_variant` gives to a JSON null, and to the decimals that fit a price.
 _NULL = "VOID"
-_PRICE_DECIMALS = [
-    f"DECIMAL({digits + scale},{scale})"
-    for digits in range(MONEY.precision - MONEY.scale + 1)
-    for scale in range(MONEY.scale + 1)
-]
+_PRICE_DECIMALS = r"\ADECIMAL\((?:\d,[012]|10,[012]|11,[12]|12,2)\)\z"
 
+# JSON values that are certain to be of each type.
+_PLAIN_VALUES = {
+    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    INTEGER: r"-?(?:0|[1-9]\d{0,17}+)",
+    MONEY: r"-?(?:0|[1-9]\d{0,9}+)(?:\.\d\d?)?",
+}
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
-    """Adds a struct with a variant per field. It is null unless the text is exactly one JSON object.
+
+def plain_object_pattern(types: Mapping[str, DataType]) -> str:
+    """A pattern for compact objects of just these fields, in this order, each null or of its type."""
+    members = (f'"{re.escape(name)}": ?(?:{_PLAIN_VALUES[data_type]}|null)' for name, data_type in types.items())
+    return r"\A\{" + ", ?".join(members) + r"\}\z"
+
+
+def inspect_object(text: Column, fields: Sequence[str], inspect: Callable[[Column], Column]) -> Column:
+    """Applies `inspect` to a struct with a variant per field, or to null unless the text is one JSON object.
 
     Spark stops reading after the first value and would overlook what follows, so the text is parsed
     as `[text, end mark]`, where the mark has to come second.
     """
     element = struct_of(**dict.fromkeys(fields, VariantType()), **{_END_MARK: BooleanType()})
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(marked, ArrayType(element), _STANDARD_JSON)
-    # A generator is evaluated once. A plain column would be copied into every filter that uses it.
-    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), _value_before_mark)))
+    # As the argument of a lambda, the parse runs once however often it is referred to.
+    parsed = F.array(F.from_json(marked, ArrayType(element), _STANDARD_JSON))
+    return F.transform(F.transform(parsed, _value_before_mark), inspect)[0]
 
 
 def _value_before_mark(values: Column) -> Column:
@@ -51,5 +62,5 @@ def is_null_or(data_type: DataType, value: Column) -> Column:
     if data_type == MONEY:
         # Integers may be too large, and numbers with an exponent, read as doubles, too fine.
         survives_cast = value.try_cast(MONEY).cast("double").eqNullSafe(value.try_cast("double"))
-        return kind.isin(_NULL, *_PRICE_DECIMALS) | (kind.isin("BIGINT", "DOUBLE") & survives_cast)
+        return kind.rlike(_PRICE_DECIMALS) | (kind.isin("BIGINT", "DOUBLE", _NULL) & survives_cast)
     raise ValueError(f"Messages carry no values of type {data_type.simpleString()}")

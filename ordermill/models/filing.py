@@ -50,11 +50,11 @@ def _votes(filed: DataFrame) -> DataFrame:
     contenders = top_per_group(uses, ["word"], [F.desc("uses"), F.desc("shelf")], most_shelves + 1).join(
         uses.groupBy("word").agg(F.sum("uses").alias("all_uses")), "word"
     )
+    places = words.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("own_rows").cast("int") + 1)))
     others_uses = F.col("uses") - or_zero("own_use")
     confinement = others_uses / (F.col("all_uses") - F.col("own_rows") + 1)
     best = (
-        salted_join(words, contenders, ["word"], salt=["product"])
-        .where(F.col("position") <= F.col("own_rows") + 1)
+        salted_join(places, contenders, ["word", "position"], salt=["product"])
         .join(filed.withColumn("own_use", F.lit(1)), ["product", "shelf"], "left")
         .where(others_uses > 0)
         .groupBy("product", "word")

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import salted_join
 from ordermill.sources.scratch import materialize
 
 _BATCHES_PER_MERGE = 200
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop()
     for earlier in reversed(passes):
         final = components.toDF("component", "final")
-        components = earlier.join(final, "component", "left").select(
+        components = salted_join(earlier, final, ["component"], salt=["node"], how="left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

@@ -51,7 +51,7 @@ def restock_facts(restocks: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Grain:
     """A level of detail at which facts are summarized.
 

@@ -1,115 +1,134 @@
 """Exact counts of the item pairs and sets that baskets share, for baskets of any size.
 
-The input has one row per `basket` and `item`. Ordinary baskets are small enough to pair up
-directly. A bulk buyer's basket is not, so two things keep it from dominating:
-
-- A pair needs at least two baskets, so it is still found when each item is taken out of the
-  largest basket that holds it. That one basket is then checked by a lookup. A lone giant basket
-  thus yields no pairs at all.
-- What remains of a large basket is cut into tiles, and pairs of tiles are spread over the tasks.
+The input has one row per `basket` and integer `item`. Ordinary baskets are small enough to pair up
+directly. Those of bulk buyers are not, so they are handled in two other ways:
+
+- Each item carries a bit for each of the very largest baskets, so a pair's count in those is a
+  bitwise AND. Since a pair needs two baskets, it is still found when an item is taken out of the
+  largest one that holds it. A lone giant basket thus yields no pairs at all.
+- What remains of large baskets is cut into tiles by a hash of the item. The same two tiles of all
+  baskets go to one task, which counts their pairs on the spot. Only frequent pairs ever leave it.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.nulls import or_zero
+from ordermill.functions.nulls import or_zero, present
+from ordermill.operators.skew import salted_join
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
-TILE_SIZE = 32
+LARGE_BASKET = 32
+
+_GIANT_BASKETS = 62
+_PAIRS_PER_TASK = 1_000_000
+_CELLS_PER_TASK = 4
+_MAX_TASKS_PER_PARTITION = 32
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_pairs(items: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each pair `item_a` < `item_b` that at least `min_baskets` share, with its number of `baskets`."""
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > tile_size))
-    if large.isEmpty():
-        return _counted(_pairs_within(_gathered(items, "basket")), min_baskets)
-
-    in_large = materialize(items.join(large, "basket"))
-    largest = materialize(in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest")))
-    set_aside = largest.select("item", "largest.basket")
-    tiles = _tiles(in_large.join(set_aside, ["item", "basket"], "left_anti"), tile_size)
-    ordinary = _gathered(items.join(large, "basket", "left_anti"), "basket")
-    pairs = _pairs_within(ordinary).union(_pairs_within(tiles)).union(_pairs_across(tiles))
-    counts = _with_basket_set_aside(_counted(pairs, min_baskets - 1), largest, in_large)
+    large = materialize(sizes.where(F.col("size") > large_basket))
+    counts = _count_directly(items) if large.isEmpty() else _count_with_large_baskets(items, large, min_baskets)
     return counts.where(F.col("baskets") >= min_baskets)
 
 
-def frequent_sets(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each set of two or more `items`, ascending, that at least `min_baskets` share, with its `baskets`.
 
     Sets grow by one item at a time, and only by an item that is frequent with their last one. The
     work is least if items are numbered from the rarest to the most common.
     """
-    pairs = materialize(frequent_pairs(items, min_baskets, tile_size))
+    pairs = materialize(frequent_pairs(items, min_baskets, large_basket))
     found = [pairs.select(F.array("item_a", "item_b").alias("items"), "baskets")]
     occurrences = None
     while not (extensions := materialize(_extensions(found[-1], pairs))).isEmpty():
         if occurrences is None:
             stems = extensions.select(F.slice("items", 1, 1).alias("items"), F.col("items")[1].alias("item"))
-            occurrences = _extended(items.select("basket", F.array("item").alias("items")), stems.distinct(), items)
-        occurrences = materialize(_extended(occurrences, extensions, items))
+            singles = items.select("basket", F.array("item").alias("items"))
+            occurrences = _extended(singles, stems.distinct(), items)
+        occurrences = _extended(occurrences, extensions, items)
         counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
         found.append(counts.where(F.col("baskets") >= min_baskets))
     return reduce(DataFrame.union, found)
 
 
-def _gathered(items: DataFrame, *keys: str) -> DataFrame:
-    return items.groupBy(*keys).agg(F.collect_list("item").alias("items"))
-
-
-def _tiles(items: DataFrame, tile_size: int) -> DataFrame:
-    tiled = items.withColumn("tiles", F.ceil(F.col("size") / tile_size))
-    return _gathered(tiled.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles")), "basket", "tiles", "tile")
+def _count_directly(items: DataFrame) -> DataFrame:
+    """Counts the pairs of baskets that are known to be small."""
+    return (
+        items.groupBy("basket")
+        .agg(F.collect_list("item").alias("items"))
+        .select(F.explode("items").alias("item_a"), "items")
+        .select("item_a", F.explode("items").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("baskets"))
+    )
 
 
-def _pairs_within(groups: DataFrame) -> DataFrame:
-    firsts = groups.where(F.size("items") > 1).select(F.explode("items").alias("item_a"), "items")
-    return firsts.select("item_a", F.explode("items").alias("item_b")).where(F.col("item_a") < F.col("item_b"))
+def _count_with_large_baskets(items: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Counts all pairs that may be frequent. Every cell of the tile grid is counted by one task."""
+    marked = _mark_giants(items, large)
+    in_large = marked.where("is_large")
+    tasks = _tasks_for(in_large)
+    tiles = math.ceil(math.sqrt(tasks * _CELLS_PER_TASK))
 
+    def tile_of(item: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(item)["id"]), F.lit(tiles))
 
-def _pairs_across(tiles: DataFrame) -> DataFrame:
-    tile, last_tile = F.col("tile"), F.col("tiles") - 1
-    lower = tiles.where(tile < last_tile).select(
-        "basket", tile.alias("low"), F.explode(F.sequence(tile + 1, last_tile)).alias("high"), "items"
+    tiled = in_large.groupBy("basket", "is_giant", tile_of("item").alias("row"))
+    rows = materialize(tiled.agg(F.collect_list("item").alias("firsts")))
+    columns = rows.select("basket", F.col("row").alias("column"), F.col("firsts").alias("seconds"))
+    weight = F.when(F.col("is_giant"), 0).otherwise(1).alias("weight")
+    cells = salted_join(rows, columns, ["basket"], salt=["row"]).select("row", "column", "firsts", "seconds", weight)
+    from_small_baskets = _count_directly(marked.where(~F.col("is_large"))).select(
+        tile_of("item_a"), tile_of("item_b"), F.array("item_a"), F.array("item_b"), "baskets"
     )
-    upper = tiles.where(tile > 0).select(
-        "basket", F.explode(F.sequence(F.lit(0), tile - 1)).alias("low"), tile.alias("high"), "items"
-    )
-    # A fixed number of partitions, because the rows are small compared with the pairs they yield.
-    meeting = ["basket", "low", "high"]
-    lower = lower.repartition(shuffle_partitions(tiles.sparkSession), *meeting)
+
+    a, b = F.col("a"), F.col("b")
+    in_giants = F.bit_count(a["giants"].bitwiseAND(b["giants"]))
     return (
-        lower.join(upper.withColumnRenamed("items", "others").hint("merge"), meeting)
-        .select(F.explode("items").alias("one"), "others")
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        cells.union(from_small_baskets)
+        .repartition(tasks, "row", "column")
+        .withColumn("a", F.explode("firsts"))
+        .withColumn("b", F.explode("seconds"))
+        .where((a["id"] < b["id"]) & ((F.col("weight") > 0) | (in_giants >= min_baskets)))
+        .groupBy("row", "column", a["id"].alias("item_a"), b["id"].alias("item_b"))
+        .agg((F.sum("weight") + F.max(in_giants)).alias("baskets"))
+        .drop("row", "column")
     )
 
 
-def _counted(pairs: DataFrame, min_baskets: int) -> DataFrame:
-    counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
-
+def _mark_giants(items: DataFrame, large: DataFrame) -> DataFrame:
+    """Turns each item into its `id` and the bits of its `giants`, and takes it out of the largest of them."""
+    giants = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(_GIANT_BASKETS)]
+    bits = F.map_from_arrays(F.lit(giants), F.lit([1 << place for place in range(len(giants))]))
+    baskets = large.withColumn("bit", F.try_element_at(bits, "basket").cast("long"))
+    sized = materialize(salted_join(items, baskets, ["basket"], salt=["item"], how="left"))
 
-def _with_basket_set_aside(counts: DataFrame, largest: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Adds the one basket that a pair may have lost: the smaller of its two items' largest ones."""
-    of_a, of_b = F.col("largest_a"), F.col("largest_b")
+    memberships = sized.where(present("bit")).groupBy("item").agg(F.bit_or("bit").alias("giants"))
+    is_in_larger_giant = F.col("giants").bitwiseAND(F.col("bit") - 1) != 0
+    item = F.struct(F.col("item").alias("id"), or_zero("giants").alias("giants"))
     return (
-        counts.join(largest.toDF("item_a", "largest_a"), "item_a", "left")
-        .join(largest.toDF("item_b", "largest_b"), "item_b", "left")
-        .withColumn("basket", F.when(of_a <= of_b, of_a["basket"]).when(of_b < of_a, of_b["basket"]))
-        .withColumn("item", F.when(of_a <= of_b, F.col("item_b")).otherwise(F.col("item_a")))
-        .join(in_large.select("basket", "item", F.lit(1).alias("holds_both")), ["basket", "item"], "left")
-        .select("item_a", "item_b", (F.col("baskets") + or_zero("holds_both")).alias("baskets"))
+        salted_join(sized, memberships, ["item"], salt=["basket"], how="left")
+        .where(~present("bit") | is_in_larger_giant)
+        .select("basket", item.alias("item"), present("size").alias("is_large"), present("bit").alias("is_giant"))
     )
 
 
+def _tasks_for(items: DataFrame) -> int:
+    """Sized by pairs, since Spark would go by the bytes of the tiles, which are few by comparison."""
+    pairs = items.groupBy("basket").count().agg(or_zero(F.sum(F.pow("count", 2) / 2))).first()[0]
+    partitions = shuffle_partitions(items.sparkSession)
+    return min(max(partitions, math.ceil(pairs / _PAIRS_PER_TASK)), partitions * _MAX_TASKS_PER_PARTITION)
+
+
 def _extensions(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each frequent set with every `item` that could follow it, judging by two of the subsets."""
     split = sets.select(
@@ -122,5 +141,5 @@ def _extensions(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _extended(occurrences: DataFrame, extensions: DataFrame, items: DataFrame) -> DataFrame:
     """The occurrences of sets whose basket also holds an extension's item, with that item added."""
-    held = occurrences.join(extensions, "items").join(items, ["basket", "item"])
-    return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
+    held = salted_join(occurrences, extensions, ["items"], salt=["basket"]).join(items, ["basket", "item"])
+    return materialize(held.select("basket", F.array_append("items", F.col("item")).alias("items")))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, VariantType
 
-from ordermill.functions.json_values import is_null_or, with_json_object
+from ordermill.functions.json_values import inspect_object, is_null_or, plain_object_pattern
 from ordermill.functions.nulls import empty_as_null
 from ordermill.functions.times import ISO_SECONDS, parse_order_time
-from ordermill.schemas import INTEGER, MONEY, ORDER, ORDER_EVENT, RESTOCK, TEXT
+from ordermill.schemas import INTEGER, MONEY, ORDER, ORDER_EVENT, RESTOCK, TEXT, struct_of
+
+_FIELD_OF_COLUMN = {"order_datetime": "date_of_order"}
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,6 @@ class Topic:
         return self.event[field].dataType
 
 
-_FIELD_OF_COLUMN = {"order_datetime": "date_of_order"}
-
 ORDERS = Topic("orders-topic", ORDER_EVENT, ORDER)
 RESTOCKS = Topic("warehouse_topic", RESTOCK, RESTOCK)
 
@@ -45,40 +43,53 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select("seq", payload.alias("payload"))
 
 
+def validate(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Adds the `reason` why a message can't be ingested, which is null for a valid one.
+
+    It is the first of `malformed`, `missing_field` and `wrong_type` that applies. Explicit nulls,
+    unreadable times and any further fields are accepted.
+    """
+
+    def first_fault(fields: Column) -> Column:
+        def all_are(data_type: DataType) -> Column:
+            values = [fields[name] for name in topic.required if topic.type_of(name) == data_type]
+            return F.forall(F.array(*values), lambda value: is_null_or(data_type, value))
+
+        return (
+            F.when(fields.isNull(), "malformed")
+            .when(F.exists(F.array(*(fields[name] for name in topic.required)), F.isnull), "missing_field")
+            .when(~(all_are(TEXT) & all_are(INTEGER) & all_are(MONEY)), "wrong_type")
+        )
+
+    # The usual layouts are those of a fresh event and of a republished history row.
+    layouts = ({name: topic.type_of(name) for name in names} for names in (topic.event.names, topic.required))
+    is_plainly_valid = F.col("payload").rlike("|".join(map(plain_object_pattern, layouts)))
+    fault = inspect_object(F.col("payload"), topic.required, first_fault)
+    return messages.withColumn("reason", F.when(is_plainly_valid, None).otherwise(fault))
+
+
 def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> DataFrame:
-    """Adds the topic's history columns to each message, and the `reason` if it can't be ingested.
+    """`validate`, plus the columns of the topic's history. Empty text and unreadable times become null.
 
-    The reason is the first of `malformed`, `missing_field` and `wrong_type` that applies. Explicit
-    nulls and unreadable times are accepted, and empty text becomes null. `extra` names optional
-    event fields to decode as well; they are null where absent or wrongly typed.
+    `extra` names optional event fields to decode as well; they are null where absent or wrongly typed.
     """
     fields = F.col("fields")
+    texts = [name for name in topic.required if topic.type_of(name) == TEXT]
+    schema = struct_of(**{name: TEXT if name in texts else VariantType() for name in [*topic.required, *extra]})
 
     def value(name: str) -> Column:
         if name in _FIELD_OF_COLUMN:
-            return parse_order_time(fields[_FIELD_OF_COLUMN[name]].try_cast(TEXT))
+            return parse_order_time(fields[_FIELD_OF_COLUMN[name]])
         converted = fields[name].try_cast(topic.type_of(name))
         return empty_as_null(converted) if topic.type_of(name) == TEXT else converted
 
-    return with_json_object(messages, "fields", F.col("payload"), [*topic.required, *extra]).select(
+    # A generator is evaluated once. A plain column would be parsed again by every filter on it.
+    parsed = validate(messages, topic).withColumn("fields", F.explode(F.array(F.from_json("payload", schema))))
+    return parsed.select(
         *messages.columns,
         *(value(name).alias(name) for name in topic.record.names),
         *(F.when(is_null_or(topic.type_of(name), fields[name]), value(name)).alias(name) for name in extra),
-        _reason(fields, topic).alias("reason"),
-    )
-
-
-def _reason(fields: Column, topic: Topic) -> Column:
-    """Loops over the fields, because a check per field makes generated code too long for the JVM to compile."""
-
-    def all_are(data_type: DataType) -> Column:
-        values = [fields[name] for name in topic.required if topic.type_of(name) == data_type]
-        return F.forall(F.array(*values), lambda value: is_null_or(data_type, value))
-
-    return (
-        F.when(fields.isNull(), "malformed")
-        .when(F.exists(F.array(*(fields[name] for name in topic.required)), F.isnull), "missing_field")
-        .when(~reduce(and_, map(all_are, (TEXT, INTEGER, MONEY))), "wrong_type")
+        "reason",
     )
 
 
@@ -88,7 +99,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame, topic: Topic) -> DataFrame:
-    """The invalid messages among the output of `decode`, as rows for the quarantine."""
+    """The invalid messages among the output of `validate` or `decode`, as rows for the quarantine."""
     invalid = decoded.where(F.col("reason").isNotNull())
     return invalid.select(F.lit(topic.name).alias("topic"), "seq", "reason", "payload")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.skew import SLICE, slice_by_sorting
+from ordermill.operators.skew import SLICE, slice_whole
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -20,4 +20,4 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def with_position(rows: DataFrame, order: Sequence[str], **running_sums: Column) -> DataFrame:
     """Numbers all rows from 1 in ascending `order`, and adds running sums along that order."""
     sums = {"position": F.lit(1), **running_sums}
-    return slice_by_sorting(rows, [], order).with_running(sums).drop(SLICE)
+    return slice_whole(rows, order).with_running(sums).drop(SLICE)

@@ -26,6 +26,7 @@ SLICE = "slice"
 _SLICES_PER_TASK = 4
 _HASH_BUCKETS_PER_SLICE = 16
 _MAX_HASH_BUCKETS = 1 << 18
+_CUT_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,15 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Counts rows per hash bucket of the key, so the result is small however many keys there are."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+        """Counts rows per hash bucket of the key, so the result is small however many keys there are.
+
+        If the rows have been counted before, `weight` names the column with their number.
+        """
         shares = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         buckets = min(shares * _HASH_BUCKETS_PER_SLICE, _MAX_HASH_BUCKETS)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-        sizes = dict(rows.groupBy(bucket).count().collect())
+        sizes = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
         fair_share = math.ceil(sum(sizes.values()) / shares)
         hot = {number: size for number, size in sizes.items() if size > fair_share}
         if not hot:
@@ -142,7 +146,7 @@ def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
     if parts < 2:
         return []
     shares = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.approxQuantile(column, shares, relativeError=0.1 / parts)))
+    return sorted(set(rows.approxQuantile(column, shares, relativeError=_CUT_TOLERANCE / parts)))
 
 
 def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
@@ -165,18 +169,25 @@ def slice_by_value(rows: DataFrame, keys: Sequence[str], order: str = "seq") ->
 
 
 def slice_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
-    """Slices hot keys along several columns of any type. Without keys, slices the whole table.
-
-    Spark draws new range boundaries at every evaluation, so the sliced rows are stored once.
-    """
-    hot = HotKeys.measure(rows, keys) if keys else HotKeys([], F.lit(True), shuffle_partitions(rows.sparkSession))
+    """Slices hot keys along several columns of any type, which together are unique within a key."""
+    hot = HotKeys.measure(rows, keys)
     sliced = rows.where(~hot.is_hot).withColumn(SLICE, F.lit(0))
     if hot.slices:
-        ranged = rows.where(hot.is_hot).repartitionByRange(hot.slices, *keys, *order)
-        sliced = sliced.unionByName(materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1)))
+        sliced = sliced.unionByName(_ranges_as_slices(rows.where(hot.is_hot).repartitionByRange(hot.slices, *order)))
     return Sliced(sliced, hot, list(order))
 
 
+def slice_whole(rows: DataFrame, order: Sequence[str]) -> Sliced:
+    """Slices a table as if all its rows had one key, for ranks and running totals over all of it."""
+    everything = HotKeys([], F.lit(True), shuffle_partitions(rows.sparkSession))
+    return Sliced(_ranges_as_slices(rows.repartitionByRange(*order)), everything, list(order))
+
+
+def _ranges_as_slices(ranged: DataFrame) -> DataFrame:
+    """Spark draws new range boundaries at every evaluation, so the numbered rows are stored once."""
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1))
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
 ) -> DataFrame:

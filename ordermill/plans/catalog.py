@@ -70,7 +70,9 @@ def load_sales(files: DataFrame, output: CatalogFolder) -> DataFrame:
     return output.sales.read()
 
 
-def write_ship_mode_tariff(tariff: DataFrame, output: CatalogFolder, prices: Sequence[float] = SHIP_MODE_PRICES) -> bool:
+def write_ship_mode_tariff(
+    tariff: DataFrame, output: CatalogFolder, prices: Sequence[float] = SHIP_MODE_PRICES
+) -> bool:
     """Exports a tariff that was priced by position, and returns whether it could.
 
     With more or fewer modes than prices the pairing would be a guess, so that is logged as an error

@@ -1,7 +1,7 @@
 """Publishing the sixteen reports as tables and CSV files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
 
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from ordermill.operators.facts import ORDER_GRAINS, RESTOCKS_BY_PRODUCT, order_facts, restock_facts
+from ordermill.operators.facts import ORDER_GRAINS, RESTOCKS_BY_PRODUCT, Grain, order_facts, restock_facts
 from ordermill.operators.reports import REPORTS, Report
 from ordermill.schemas import TEXT, struct_of
-from ordermill.session import cached, literal_table, run_concurrently
+from ordermill.session import literal_table, run_concurrently
 from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.folders import Folder
+from ordermill.sources.scratch import materialized
 from ordermill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -52,19 +53,18 @@ class Dashboard:
         The histories are reduced to five summaries that the reports share. A frame lists its files
         when it is made, so all reports see the same rows even while ingestion goes on.
         """
-        facts = order_facts(orders)
-        summaries = {grain.name: grain.summarize(facts) for grain in ORDER_GRAINS}
-        summaries[RESTOCKS_BY_PRODUCT.name] = RESTOCKS_BY_PRODUCT.summarize(restock_facts(restocks))
-        with ExitStack() as caches:
-            return self.publish({name: caches.enter_context(cached(rows)) for name, rows in summaries.items()})
+        facts = dict.fromkeys(ORDER_GRAINS, order_facts(orders)) | {RESTOCKS_BY_PRODUCT: restock_facts(restocks)}
+        with ExitStack() as summaries:
+            return self.publish(lambda grain: summaries.enter_context(materialized(grain.summarize(facts[grain]))))
 
-    def publish(self, summaries: Mapping[str, DataFrame]) -> list[str]:
-        """Replaces each report from the facts of its grain, and returns the names of those that failed.
+    def publish(self, summarize: Callable[[Grain], DataFrame]) -> list[str]:
+        """Replaces each report from the summary of its grain, and returns the names of those that failed.
 
         A report that fails is logged and keeps its previous contents; the others go ahead.
         """
-        errors = run_concurrently(self.spark, [partial(self._attempt, report, summaries) for report in self.reports])
-        error_of = dict(zip(self.tables, errors, strict=True))
+        grains = dict.fromkeys(report.grain for report in self.reports)
+        outcomes = run_concurrently(self.spark, [partial(self._publish_grain, grain, summarize) for grain in grains])
+        error_of = {name: error for outcome in outcomes for name, error in outcome.items()}
         self._log_refresh(error_of)
         return [name for name, error in error_of.items() if error]
 
@@ -80,14 +80,24 @@ class Dashboard:
         figures = reduce(DataFrame.union, published, zeros)
         return figures.groupBy("report").agg(F.sum("rows").alias("row_count"), F.sum("figure").alias("total"))
 
-    def _attempt(self, report: Report, summaries: Mapping[str, DataFrame]) -> str | None:
+    def _publish_grain(self, grain: Grain, summarize: Callable[[Grain], DataFrame]) -> dict[str, str | None]:
+        """The error, if any, of each report that is built from one summary."""
+        reports = [report for report in self.reports if report.grain is grain]
         try:
-            rows = report.build(summaries[report.grain.name])
-            self.tables[report.name].replace(rows, before_switch=partial(self._export, report))
+            summary = summarize(grain)
+        except Exception as error:
+            log.exception("Summary %s could not be built", grain.name)
+            return {report.name: _described(error) for report in reports}
+        errors = run_concurrently(self.spark, [partial(self._publish_report, report, summary) for report in reports])
+        return {report.name: error for report, error in zip(reports, errors, strict=True)}
+
+    def _publish_report(self, report: Report, summary: DataFrame) -> str | None:
+        try:
+            self.tables[report.name].replace(report.build(summary), before_switch=partial(self._export, report))
             self._register_view(report.name)
         except Exception as error:
             log.exception("Report %s could not be published", report.name)
-            return f"{type(error).__name__}: {error}"
+            return _described(error)
         return None
 
     def _export(self, report: Report, rows: DataFrame, stored: Folder) -> None:
@@ -120,5 +130,9 @@ class Dashboard:
         )
 
 
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

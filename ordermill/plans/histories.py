@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.messages import ORDERS, RESTOCKS, Topic, accepted, decode, encode, rejected
+from ordermill.operators.messages import ORDERS, RESTOCKS, Topic, accepted, decode, encode, rejected, validate
 from ordermill.operators.ranking import with_position
 from ordermill.operators.skew import salted_join
 from ordermill.schemas import ORDER
@@ -32,22 +32,17 @@ class Histories:
 
     def ingest(self, topic: Topic, messages: DataFrame, progress: Progress) -> None:
         """Puts each message in the history or the quarantine, once however often a batch is retried."""
-        if self.of(topic).head().covers(progress) and self.quarantine(topic).head().covers(progress):
-            return
-        decoded = decode(messages, topic)
         payload_if_invalid = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        with cached(decoded.withColumn("payload", payload_if_invalid)) as checked:
-            writes = [
-                lambda: self.of(topic).add(accepted(checked), progress),
-                lambda: self.quarantine(topic).append(rejected(checked, topic), progress),
-            ]
-            run_concurrently(self.spark, writes)
+        with cached(decode(messages, topic).withColumn("payload", payload_if_invalid)) as decoded:
+            self.quarantine(topic).append(rejected(decoded, topic).hint("rebalance"), progress)
+            # The history comes last, so that its progress vouches for both writes.
+            self.of(topic).add(accepted(decoded), progress)
 
 
 def quarantine_messages(order_messages: DataFrame, restock_messages: DataFrame, quarantine: StoredTable) -> None:
     """Validates both topics without ingesting them, and stores every invalid message with its reason."""
-    orders = rejected(decode(order_messages, ORDERS), ORDERS)
-    restocks = rejected(decode(restock_messages, RESTOCKS), RESTOCKS)
+    orders = rejected(validate(order_messages, ORDERS), ORDERS)
+    restocks = rejected(validate(restock_messages, RESTOCKS), RESTOCKS)
     quarantine.replace(orders.unionByName(restocks))
 
 

@@ -4,7 +4,9 @@ calendar AS (
     FROM daily
     GROUP BY category
 ), series AS (
-    SELECT category, order_date, coalesce(revenue, 0) AS revenue FROM calendar LEFT JOIN daily USING (category, order_date)
+    SELECT category, order_date, coalesce(revenue, 0) AS revenue
+    FROM calendar
+    LEFT JOIN daily USING (category, order_date)
 )
 SELECT
     category,

@@ -1,5 +1,8 @@
 WITH demand AS (
-    SELECT category, sub_category, product, sum(quantity)::BIGINT AS units FROM {{recent_sales}} WHERE age < 28 GROUP BY ALL
+    SELECT category, sub_category, product, sum(quantity)::BIGINT AS units
+    FROM {{recent_sales}}
+    WHERE age < 28
+    GROUP BY ALL
 ), stock AS (
     SELECT *, warehouse_quantity - 100 * max_order_quantity AS surplus FROM product_catalog
 )

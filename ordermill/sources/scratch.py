@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a
     Parquet table lets later steps prune columns and gives the optimizer the true size.
     """
-    folder = _new_folder(rows.sparkSession, "table")
+    return _stored_in(_new_folder(rows.sparkSession, "table"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, as long-running services need it."""
+    folder = Folder(rows.sparkSession, _shared_root(rows.sparkSession)).new_child("table")
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     folder.writer(rows).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -1,6 +1,8 @@
 """Replaying stored tables through a streaming job, to backfill it or to try it on past data."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,14 @@ DEFAULT_INSTALMENTS = 3
 _INSTALMENT = "instalment"
 
 
-def _numbered(rows: DataFrame, count: int, order: str) -> DataFrame:
-    return with_range_number(rows, order, quantile_cuts(rows, order, count), _INSTALMENT)
-
-
-def instalments(rows: DataFrame, count: int, order: str = "seq") -> list[DataFrame]:
-    """Cuts a table into `count` consecutive ranges of a numeric column, of about equal size."""
-    numbered = _numbered(rows, count, order)
-    return [numbered.where(F.col(_INSTALMENT) == number).drop(_INSTALMENT) for number in range(count)]
+def instalments(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cuts a table into at most `count` consecutive ranges of `seq`, of about equal size."""
+    ranges = []
+    for cut in quantile_cuts(rows, "seq", count):
+        is_earlier = F.col("seq") < F.lit(Decimal(int(cut)))
+        ranges.append(rows.where(is_earlier))
+        rows = rows.where(~is_earlier)
+    return [*ranges, rows]
 
 
 class Feed:
@@ -34,7 +36,8 @@ class Feed:
         root = Folder(spark, scratch_folder(spark, "feed"))
         self._waiting, self._inbox = root / "waiting", root / "inbox"
         self._delivered = 0
-        _numbered(rows, count, order).write.partitionBy(_INSTALMENT).parquet(self._waiting.path)
+        numbered = with_range_number(rows, order, quantile_cuts(rows, order, count), _INSTALMENT)
+        numbered.write.partitionBy(_INSTALMENT).parquet(self._waiting.path)
         self._inbox.make()
         self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox.path, recursiveFileLookup=True)
 
@@ -57,7 +60,7 @@ def replay(
     The job, or the query that it returns, must end once it has worked off what is there. As with a
     scheduled job, every run after the first resumes from its checkpoint.
     """
-    feeds = run_concurrently(tables[0].sparkSession, [lambda rows=rows: Feed(rows, count, order) for rows in tables])
+    feeds = run_concurrently(tables[0].sparkSession, [partial(Feed, rows, count, order) for rows in tables])
     for _ in range(count):
         for feed in feeds:
             feed.deliver_next()

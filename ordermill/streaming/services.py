@@ -1,7 +1,7 @@
 """The shop's long-running services: fulfilment, ingestion and the live dashboard."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
@@ -13,7 +13,6 @@ from ordermill.operators.messages import ORDERS, RESTOCKS, Topic
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment
 from ordermill.plans.histories import Histories
-from ordermill.session import run_concurrently
 from ordermill.sources.history import History
 from ordermill.sources.stored import Commit, Progress, StoredTable
 from ordermill.streaming.sinks import checkpoint_of, start_batches
@@ -33,7 +32,9 @@ def start_fulfilment(requests: DataFrame, fulfilment: Fulfilment, interval: str
     return start_batches(requests, fulfilment.run_batch, checkpoint_of(fulfilment.outcomes), interval)
 
 
-def start_ingest(messages: DataFrame, topic: Topic, histories: Histories, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame, topic: Topic, histories: Histories, interval: str | None = None
+) -> StreamingQuery:
     """Appends a topic's valid messages to its history, however late, and quarantines the others."""
     return start_batches(messages, partial(histories.ingest, topic), checkpoint_of(histories.of(topic)), interval)
 
@@ -98,12 +99,11 @@ class LiveDashboard:
     """
 
     def __init__(self, spark: SparkSession, output: str, database: str | None = None):
-        self.spark = spark
         self.histories = Histories(spark, f"{output}/histories")
         self.dashboard = Dashboard(spark, f"{output}/dashboard", database)
         summary = partial(RunningSummary, f"{output}/summaries")
-        self._summaries = [summary(grain, self.histories.orders, order_facts) for grain in ORDER_GRAINS]
-        self._summaries.append(summary(RESTOCKS_BY_PRODUCT, self.histories.restocks, restock_facts))
+        self._summaries = {grain: summary(grain, self.histories.orders, order_facts) for grain in ORDER_GRAINS}
+        self._summaries[RESTOCKS_BY_PRODUCT] = summary(RESTOCKS_BY_PRODUCT, self.histories.restocks, restock_facts)
         self._published: dict[History, Commit] = {}
 
     def run(self, order_messages: DataFrame, restock_messages: DataFrame, seconds: int = REFRESH_SECONDS) -> None:
@@ -122,12 +122,13 @@ class LiveDashboard:
         try:
             heads = {history: history.head() for history in (self.histories.orders, self.histories.restocks)}
             if heads != self._published:
-                top_ups = [partial(summary.up_to, heads[summary.history]) for summary in self._summaries]
-                names = [summary.grain.name for summary in self._summaries]
-                if self.dashboard.publish(dict(zip(names, run_concurrently(self.spark, top_ups), strict=True))):
-                    return False
-                self._published = heads
+                failed = self.dashboard.publish(partial(self._summary_at, heads))
+                self._published = {} if failed else heads
         except Exception:
             log.exception("The dashboard could not be refreshed; the next refresh will try again")
             return False
-        return True
+        return heads == self._published
+
+    def _summary_at(self, heads: Mapping[History, Commit], grain: Grain) -> DataFrame:
+        summary = self._summaries[grain]
+        return summary.up_to(heads[summary.history])

@@ -114,8 +114,8 @@ def test_upsert_keeps_stock_and_is_repeatable(spark, tmp_path):
     live.seed(builders.catalog(spark, {"warehouse_quantity": None}, {"product": "Idle"}, {"product": "Unpriced"}))
     sales = builders.sales(spark, {"sales": 12.0}, {"product": "New"}, {"product": "Unpriced", "quantity": None})
 
-    actions = upsert_catalog(live, sales).select("product", "action")
-    assert_rows(actions, [("Stapler", "updated"), ("New", "inserted"), ("Idle", "unchanged"), ("Unpriced", "unchanged")])
+    actions = dict(rows_of(upsert_catalog(live, sales).select("product", "action")))
+    assert actions == {"Stapler": "updated", "New": "inserted", "Idle": "unchanged", "Unpriced": "unchanged"}
     assert_rows(upsert_catalog(live, sales).select("action").distinct(), [("unchanged",)])
     assert_rows(
         live.read().select("product", F.col("price").cast("int"), "warehouse_quantity"),

@@ -30,9 +30,9 @@ def _count_subsets(baskets, sizes, min_baskets: int) -> dict[tuple, int]:
 
 @pytest.mark.parametrize("min_baskets", [2, 3])
 def test_pairs_from_small_and_tiled_baskets_equal_counting_all(spark, min_baskets):
-    baskets = _random_baskets(60, [1, 2, 3, 4] * 20 + [5, 9, 20, 20, 30, 45])
+    baskets = _random_baskets(60, [1, 2, 3, 4] * 20 + [5, 6] * 40 + [9, 20, 20, 30, 45])
     expected = [(*pair, count) for pair, count in _count_subsets(baskets, [2], min_baskets).items()]
-    assert_rows(frequent_pairs(_items(spark, baskets), min_baskets, tile_size=4), expected)
+    assert_rows(frequent_pairs(_items(spark, baskets), min_baskets, large_basket=4), expected)
 
 
 def test_a_lone_giant_basket_is_never_paired_up(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.messages import ORDERS, decode, encode, valid_orders
 from ordermill.queries.histories import republish_histories
+from ordermill.schemas import INTEGER, TEXT
 from ordermill.sources.topics import FolderBroker, from_kafka_records, to_kafka_records
 from tests import builders
 from tests.builders import payload
@@ -47,8 +48,44 @@ def test_reasons_for_rejecting_a_message(spark):
     assert_rows(decode(messages, ORDERS).select("payload", "reason"), expected)
 
 
+def _reason_by_json_module(text: str) -> str | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def fits(value: object, data_type) -> bool:
+        if value is None or data_type == TEXT:
+            return value is None or isinstance(value, str)
+        if data_type == INTEGER:
+            return type(value) is int and -(2**63) <= value < 2**63
+        return type(value) in (int, Decimal) and abs(value) < 10**10 and value * 100 % 1 == 0
+
+    try:
+        event = json.loads(text, parse_float=Decimal, parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    if not event.keys() >= set(ORDERS.required):
+        return "missing_field"
+    return None if all(fits(event[name], ORDERS.type_of(name)) for name in ORDERS.required) else "wrong_type"
+
+
+def test_events_with_one_character_changed_are_judged_like_the_json_module_does(spark):
+    # Deliberately corrupted payloads in the usual layout, made up for this test.
+    fields = json.loads(payload(product='é "a"\\', quantity=10**18 - 1, unit_price=9_999_999_999.5))
+    good = json.dumps({name: fields.get(name) for name in ORDERS.event.names})
+    edits = [(place, cut, new) for place in range(len(good)) for cut in (0, 1) for new in ["", *'"\\09.e-,} \n']]
+    texts = [good[:place] + new + good[place + cut :] for place, cut, new in edits]
+
+    decoded = decode(builders.messages(spark, *texts), ORDERS)
+    assert_rows(decoded.select("payload", "reason"), [(text, _reason_by_json_module(text)) for text in texts])
+    valid = [json.loads(text, parse_float=Decimal) for text in texts if _reason_by_json_module(text) is None]
+    assert_rows(
+        decoded.where("reason IS NULL").select("product", "quantity", "unit_price"),
+        [(event["product"], event["quantity"], Decimal(f"{event['unit_price']:.2f}")) for event in valid],
+    )
+
+
 def test_only_real_times_in_the_one_format_are_read(spark):
-    times = {"2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30), "2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
+    times = {text: datetime.fromisoformat(text) for text in ("2025-03-09T02:30:00", "2024-02-29T23:59:59")}
     unreadable = ["2025-02-29T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "2025-1-1T0:0:0", "2025-01-01"]
     unreadable += [f"2025-01-01T00:00:00{tail}" for tail in ("Z", ".5", "\n")] + ["2025-01-01 00:00:00", ""]
     times |= dict.fromkeys(unreadable)

@@ -36,8 +36,9 @@ def test_forecast_beats_the_recent_mean(spark, large_data_dir):
 
 def test_forecast_ignores_held_out_quantities(spark):
     known = [_days_ago(14, quantity=20), _days_ago(41, quantity=8), _days_ago(42, quantity=900)]
+    newcomer = _days_ago(13, category="New")
     small, large = (
-        demand.demand_forecast(builders.orders(spark, *known, _days_ago(0, quantity=units), _days_ago(13, category="New")))
+        demand.demand_forecast(builders.orders(spark, *known, newcomer, _days_ago(0, quantity=units)))
         for units in (1, 500)
     )
     assert_rows(large.drop("actual_units"), rows_of(small.drop("actual_units")))

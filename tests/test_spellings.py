@@ -30,7 +30,8 @@ def test_each_kind_of_match(spark):
         "twin": (None, "ambiguous"),
     }
     orders = builders.orders(spark, *({"product": name} for name in [*expected, None]))
-    catalog = builders.catalog(spark, *({"product": name} for name in listed), {"product": listed[0], "category": "Home"})
+    namesake = {"product": listed[0], "category": "Home"}
+    catalog = builders.catalog(spark, *({"product": name} for name in listed), namesake)
     assert_rows(product_spellings(orders, catalog), [(name, *match, 1) for name, match in expected.items()])
 
 

@@ -5,6 +5,7 @@ from threading import Event
 
 from pyspark.sql import functions as F
 
+from ordermill.operators.facts import BY_HOUR
 from ordermill.operators.messages import ORDERS, RESTOCKS, published_events, valid_orders, valid_restocks
 from ordermill.plans.fulfilment import Fulfilment
 from ordermill.plans.histories import Histories
@@ -70,7 +71,7 @@ def test_alerts_follow_state_across_batches_and_a_stop(spark, tmp_path):
 
 
 def _timed(spark, *events: tuple[float, str]):
-    rows = [{"published_at": BEFORE_CLOCK_CHANGE + timedelta(seconds=second), "payload": text} for second, text in events]
+    rows = [{"published_at": BEFORE_CLOCK_CHANGE + timedelta(seconds=at), "payload": text} for at, text in events]
     return builders.table(spark, MESSAGE, rows)
 
 
@@ -97,7 +98,8 @@ def test_restocks_match_orders_up_to_a_minute_away_in_any_batch(spark, tmp_path)
 
 def test_sessions_from_shuffled_batches_equal_those_of_sorted_orders(spark, tmp_path):
     chance = random.Random(3)
-    visits = [(chance.choice("AB"), BEFORE_CLOCK_CHANGE + timedelta(minutes=10 * chance.randrange(90))) for _ in range(80)]
+    step = timedelta(minutes=10)
+    visits = [(chance.choice("AB"), BEFORE_CLOCK_CHANGE + step * chance.randrange(90)) for _ in range(80)]
     expected = []
     for name, time in sorted(visits):
         if expected and expected[-1][0] == name and time - expected[-1][2] <= timedelta(minutes=30):
@@ -118,11 +120,11 @@ def test_live_dashboard_keeps_ingesting_and_retries_a_failed_refresh(spark, tmp_
     service = services.LiveDashboard(spark, str(tmp_path))
     publish, published = service.dashboard.publish, Event()
 
-    def publish_only_when_complete(summaries):
+    def publish_only_when_complete(summarize):
         orders.deliver_next()
-        if summaries["orders_per_hour"].agg(F.sum("orders")).first()[0] != 4:
+        if summarize(BY_HOUR).agg(F.sum("orders")).first()[0] != 4:
             raise OSError("simulated outage")
-        failed = publish(summaries)
+        failed = publish(summarize)
         published.set()
         return failed
 
