@@ -1,15 +1,12 @@
 """Checks on the history and the topics: what is missing, doubled, late or wrongly priced."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from ordermill.functions.aggregates import money_total, total
 from ordermill.functions.money import line_revenue, ratio
-from ordermill.functions.nulls import or_zero, present
+from ordermill.functions.nulls import any_of, or_zero, present
 from ordermill.functions.text import folded
 from ordermill.functions.times import order_date
 from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy
@@ -45,7 +42,7 @@ def history_quality_profile(orders: DataFrame) -> DataFrame:
         return F.col("column_name").isin([column.name for column in ORDER if column.dataType in kinds])
 
     values = orders.select(F.inline(F.array(*map(cell, ORDER)))).groupBy("column_name", *_SLOTS).count()
-    has_value, rows = reduce(or_, map(present, _SLOTS)), F.col("count")
+    has_value, rows = any_of(map(present, _SLOTS)), F.col("count")
     profile = values.groupBy("column_name").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(~has_value, rows)).alias("null_count"),

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 from ordermill.functions.nulls import present
 from ordermill.functions.times import order_date
 from ordermill.operators.itemsets import frequent_pairs, frequent_sets
-from ordermill.operators.skew import HotKeys, salted_join
+from ordermill.operators.skew import salted_join
 from ordermill.schemas import CLIENT_KEY
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_all
 
 
 def products_bought_together(orders: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that share baskets, with their lift over what chance would give."""
-    contents = _basket_contents(orders)
-    products, items = _as_numbers(contents, min_baskets)
+    baskets = _Baskets(orders)
+    products, items = baskets.as_numbers(min_baskets)
     pairs = materialize(frequent_pairs(items, min_baskets))
 
     described = pairs
     for side, other in (("a", "b"), ("b", "a")):
         details = products.select(F.col("item").alias(f"item_{side}"), F.struct("product", "baskets").alias(side))
-        described = HotKeys.measure(pairs, [f"item_{side}"]).salted_join(described, details, salt=[f"item_{other}"])
+        described = salted_join(described, details, [f"item_{side}"], salt=[f"item_{other}"], keyed_like=pairs)
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    lift = F.col("baskets").cast("double") * _basket_count(contents) / first["baskets"] / second["baskets"]
+    lift = F.col("baskets").cast("double") * baskets.count / first["baskets"] / second["baskets"]
     return described.select(
         first["product"].alias("product_a"),
         second["product"].alias("product_b"),
@@ -38,10 +38,9 @@ def products_bought_together(orders: DataFrame, min_baskets: int = 2) -> DataFra
 
 def frequent_baskets(orders: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
     """All sets of two or more products that reach both thresholds, as candidates for bundles."""
-    contents = _basket_contents(orders)
-    all_baskets = _basket_count(contents)
-    needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    products, items = _as_numbers(contents, needed)
+    baskets = _Baskets(orders)
+    needed = max(min_baskets, math.ceil(baskets.count * min_support))
+    products, items = baskets.as_numbers(needed)
 
     members = materialize(frequent_sets(items, needed)).withColumn("item", F.explode("items"))
     named = (
@@ -53,24 +52,35 @@ def frequent_baskets(orders: DataFrame, min_baskets: int = 3, min_support: Fract
         "products",
         F.size("products").alias("set_size"),
         F.col("baskets").alias("basket_count"),
-        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
+        F.try_divide("baskets", F.lit(baskets.count)).alias("support"),
     )
 
 
-def _basket_contents(orders: DataFrame) -> DataFrame:
-    # The length of the first name keeps apart different name pairs that read the same when joined.
-    basket = F.concat_ws(":", F.unix_date(order_date()), F.octet_length("first_name"), *CLIENT_KEY)
-    used = orders.where(present(*CLIENT_KEY, "product", "order_datetime"))
-    return materialize(used.select(basket.alias("basket"), "product").distinct())
+class _Baskets:
+    """The baskets of some orders. Most hold a single product, and are only counted."""
 
+    def __init__(self, orders: DataFrame):
+        # The length of the first name keeps apart different name pairs that read the same when joined.
+        visit = F.concat_ws(":", F.unix_date(order_date()), F.octet_length("first_name"), *CLIENT_KEY)
+        used = orders.where(present(*CLIENT_KEY, "product", "order_datetime"))
+        self._contents = materialize(used.select(visit.alias("visit"), "product").distinct())
+        self._sizes, self._products = materialize_all(
+            self._contents.groupBy("visit").agg(F.count("*").alias("size")),
+            self._contents.groupBy("product").agg(F.count("*").alias("baskets")),
+        )
+        self.count = self._sizes.count()
 
-def _basket_count(contents: DataFrame) -> int:
-    return contents.select("basket").distinct().count()
+    def as_numbers(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """The products that are in `min_baskets`, and their occurrences in baskets of several products.
 
-
-def _as_numbers(contents: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """The products in enough baskets, with `item` numbers that rise with their count, and the baskets' items."""
-    counts = contents.groupBy("product").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    products = materialize(counts.orderBy("baskets", "product").withColumn("item", F.monotonically_increasing_id()))
-    items = salted_join(contents, products, ["product"], salt=["basket"]).select("basket", "item")
-    return products, materialize(items)
+        `item` numbers rise with a product's number of `baskets`.
+        """
+        number = F.monotonically_increasing_id()
+        frequent = self._products.where(F.col("baskets") >= min_baskets)
+        products, mixed = materialize_all(
+            frequent.orderBy("baskets", "product").withColumn("item", number),
+            self._sizes.where(F.col("size") > 1).select("visit", number.alias("basket")),
+        )
+        in_mixed = salted_join(self._contents, mixed, ["visit"], salt=["product"])
+        items = salted_join(in_mixed, products, ["product"], salt=["basket"], keyed_like=self._contents)
+        return products, materialize(items.select("basket", "item"))

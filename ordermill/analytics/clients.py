@@ -10,7 +10,7 @@ from ordermill.functions.text import folded
 from ordermill.functions.times import order_date, order_month
 from ordermill.operators.components import connected_components
 from ordermill.operators.ranking import with_position
-from ordermill.operators.skew import HotKeys, salted_join
+from ordermill.operators.skew import salted_join
 from ordermill.schemas import CLIENT_KEY
 from ordermill.sources.scratch import materialize
 
@@ -118,6 +118,5 @@ def _anchors(requests: DataFrame) -> DataFrame:
     anchored = contacts
     for contact in ("email", "phone"):
         first_use = contacts.where(present(contact)).groupBy(contact).agg(F.min("seq").alias(f"{contact}_anchor"))
-        hot = HotKeys.measure(contacts, [contact])
-        anchored = hot.salted_join(anchored, first_use, salt=["seq"], how="left")
+        anchored = salted_join(anchored, first_use, [contact], salt=["seq"], how="left", keyed_like=contacts)
     return anchored.select("seq", F.coalesce("email_anchor", "phone_anchor", "seq").alias("anchor"), "phone_anchor")

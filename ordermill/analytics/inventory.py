@@ -60,7 +60,7 @@ def inventory_roll_forward(
     requests: DataFrame, catalog: DataFrame, tariffs: Tariffs, policy: RestockPolicy = SHOP_POLICY
 ) -> DataFrame:
     """Opening, sold, restocked and closing units per sub-category, with restock spend and closing value."""
-    products = with_units_sold(catalog, admit_requests(requests, catalog, tariffs).rows)
+    products = with_units_sold(catalog, admit_requests(requests, catalog, tariffs))
     sold, cost = F.col("sold_units"), F.col("production_price")
     restocked, closing = policy.units_added(sold), policy.stock_after(sold)
     return products.groupBy("category", "sub_category").agg(
@@ -92,7 +92,7 @@ def reorder_policy_backtest(
         for policy in policies
     ]
     return (
-        with_units_sold(catalog, admit_requests(requests, catalog, tariffs).rows)
+        with_units_sold(catalog, admit_requests(requests, catalog, tariffs))
         .select("category", "production_price", F.inline(F.array(*trials)))
         .groupBy("reorder_factor", "lot_factor", "category")
         .agg(

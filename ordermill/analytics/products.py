@@ -88,8 +88,11 @@ def product_price_history(orders: DataFrame) -> DataFrame:
             "total_quantity": F.col("quantity"),
         }
     )
-    runs = materialize(_join_runs(single_orders, sliced.group, sliced.within_slice))
+    runs = _join_runs(single_orders, sliced.group, sliced.within_slice)
+    return _join_across_cuts(materialize(runs)) if sliced.hot.slices else runs
 
+
+def _join_across_cuts(runs: DataFrame) -> DataFrame:
     at_a_cut = (F.col(SLICE) > 0) & ~present("previous_price", "next_seq")
     in_order = Window.partitionBy(*PRODUCT_KEY).orderBy("from_seq")
     loose_ends = runs.where(at_a_cut).withColumns(

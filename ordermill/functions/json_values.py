@@ -1,66 +1,78 @@
 """Strict checks of JSON objects.
 
-A typed `from_json` would take a quoted number for a price and could not tell an absent field from
-an explicit null. Reading each field as a VARIANT keeps both facts, still inside the JVM. That is
-slow, so a pattern first recognizes the objects that are laid out the usual way.
+A typed `from_json` is quick but lenient: it turns any value into text, rounds numbers, and can't
+tell an absent field from an explicit null. Reading a field as a VARIANT keeps all of that apart but
+is several times slower. So objects get a quick reading first, and only those in which it leaves a
+doubt are read again as variants.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-from ordermill.schemas import INTEGER, MONEY, TEXT, struct_of
+from ordermill.functions.money import round_money
+from ordermill.schemas import INTEGER, MONEY, TEXT
+
+# The types of a quick reading. A double, unlike a decimal, is never read from a quoted number.
+QUICK_TYPES = {TEXT: TEXT, INTEGER: INTEGER, MONEY: DoubleType()}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_payload"
+_MONEY_LIMIT = 10 ** (MONEY.precision - MONEY.scale)
+
+# How an object, array, boolean or number starts and looks once it has been read as text.
+_OTHER_VALUE_STARTS = '{["tf-0123456789'
+_OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dEe]+)\z)'
 
 # The names that `schema_of_variant` gives to a JSON null, and to the decimals that fit a price.
 _NULL = "VOID"
 _PRICE_DECIMALS = r"\ADECIMAL\((?:\d,[012]|10,[012]|11,[12]|12,2)\)\z"
 
-# JSON values that are certain to be of each type.
-_PLAIN_VALUES = {
-    TEXT: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
-    INTEGER: r"-?(?:0|[1-9]\d{0,17}+)",
-    MONEY: r"-?(?:0|[1-9]\d{0,9}+)(?:\.\d\d?)?",
-}
-
 
-def plain_object_pattern(types: Mapping[str, DataType]) -> str:
-    """A pattern for compact objects of just these fields, in this order, each null or of its type."""
-    members = (f'"{re.escape(name)}": ?(?:{_PLAIN_VALUES[data_type]}|null)' for name, data_type in types.items())
-    return r"\A\{" + ", ?".join(members) + r"\}\z"
-
-
-def inspect_object(text: Column, fields: Sequence[str], inspect: Callable[[Column], Column]) -> Column:
-    """Applies `inspect` to a struct with a variant per field, or to null unless the text is one JSON object.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The fields of `schema`, or null unless the whole text is exactly one JSON object.
 
     Spark stops reading after the first value and would overlook what follows, so the text is parsed
     as `[text, end mark]`, where the mark has to come second.
     """
-    element = struct_of(**dict.fromkeys(fields, VariantType()), **{_END_MARK: BooleanType()})
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    # As the argument of a lambda, the parse runs once however often it is referred to.
-    parsed = F.array(F.from_json(marked, ArrayType(element), _STANDARD_JSON))
-    return F.transform(F.transform(parsed, _value_before_mark), inspect)[0]
 
+    def value_before_mark(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), F.get(values, 0))
+
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"here"}}]'))
+    elements = ArrayType(StructType(list(schema)).add(_END_MARK, TEXT))
+    return computed_once(F.from_json(marked, elements, _STANDARD_JSON), value_before_mark)
 
-def _value_before_mark(values: Column) -> Column:
-    return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK], F.get(values, 0))
+
+def computed_once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, where `costly` is evaluated once however often `use` refers to it."""
+    return F.transform(F.array(costly), use)[0]
+
+
+def is_surely(data_type: DataType, name: str, quick_reading: Column, text: Column) -> Column:
+    """True if a quick reading of `text` proves that a field is of the type. Otherwise false or null."""
+    value = quick_reading[name]
+    if data_type == TEXT:
+        return ~(F.lit(_OTHER_VALUE_STARTS).contains(F.substring(value, 1, 1)) & value.rlike(_OTHER_VALUE))
+    if data_type == MONEY:
+        # A double hides digits beyond the fifteenth, which only the text shows.
+        is_short = text.rlike(rf'"{re.escape(name)}": ?-?\d+(?:\.\d\d?)?[,}}]')
+        return (value == round_money(value)) & (F.abs(value) < _MONEY_LIMIT) & is_short
+    return value.isNotNull()
 
 
-def is_null_or(data_type: DataType, value: Column) -> Column:
+def is_null_or(data_type: DataType, variant: Column) -> Column:
     """Whether the variant is an explicit null, or text, an integer or money that casts without loss."""
-    kind = F.schema_of_variant(value)
+    kind = F.schema_of_variant(variant)
     if data_type == TEXT:
         return kind.isin("STRING", _NULL)
     if data_type == INTEGER:
         return kind.isin("BIGINT", _NULL)
     if data_type == MONEY:
         # Integers may be too large, and numbers with an exponent, read as doubles, too fine.
-        survives_cast = value.try_cast(MONEY).cast("double").eqNullSafe(value.try_cast("double"))
+        survives_cast = variant.try_cast(MONEY).cast("double").eqNullSafe(variant.try_cast("double"))
         return kind.rlike(_PRICE_DECIMALS) | (kind.isin("BIGINT", "DOUBLE", _NULL) & survives_cast)
     raise ValueError(f"Messages carry no values of type {data_type.simpleString()}")

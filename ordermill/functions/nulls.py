@@ -1,15 +1,26 @@
-"""The shop's rules for missing values."""
+"""The shop's rules for missing values, and conditions over several columns."""
 
+from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where each of one or more conditions holds."""
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of one or more conditions holds."""
+    return reduce(or_, conditions)
+
+
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return all_of(F.col(name).isNotNull() for name in names)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -15,7 +15,7 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.nulls import present
 from ordermill.models.holdout import with_age
 from ordermill.operators.ranking import top_per_group, with_position
-from ordermill.operators.skew import HotKeys, salted_join, slice_by_sorting
+from ordermill.operators.skew import salted_join, slice_by_sorting
 from ordermill.schemas import CLIENT_KEY
 from ordermill.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def _owned(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The purchases with the product's `rank` for its name, and the client's number of products as `breadth`."""
     breadths = purchases.groupBy(*CLIENT_KEY).agg(F.count("*").alias("breadth"))
     ranked = salted_join(purchases, products.select("product", "rank"), ["product"], salt=CLIENT_KEY).drop("product")
-    return HotKeys.measure(purchases, CLIENT_KEY).salted_join(ranked, breadths, salt=["rank"])
+    return salted_join(ranked, breadths, CLIENT_KEY, salt=["rank"], keyed_like=purchases)
 
 
 def _companions(owned: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _companions(owned: DataFrame, products: DataFrame) -> DataFrame:
     )
     popularity = products.select(rank.alias("companion"), "popularity")
     described = salted_join(links, products.select("rank", "clients"), ["rank"], salt=["companion"])
-    described = HotKeys.measure(links, ["companion"]).salted_join(described, popularity, salt=["rank"])
+    described = salted_join(described, popularity, ["companion"], salt=["rank"], keyed_like=links)
 
     by_chance = 2 * F.col("clients") * F.col("popularity")
     excess = together - by_chance

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import or_zero, present
 from ordermill.operators.catalog import Tariffs
-from ordermill.operators.skew import SLICE, Sliced, slice_by_value
+from ordermill.operators.sizes import fits_broadcast
+from ordermill.operators.skew import SLICE, Sliced, salted_join, slice_by_value
 from ordermill.schemas import CATALOG, ORDER_EVENT, PRODUCT_KEY, RESTOCK_HISTORY
+from ordermill.sources.scratch import materialize
 
 OUT_OF_STOCK = "out_of_stock"
 
@@ -64,14 +66,21 @@ def _not_rejected() -> Column:
     return F.col("reason").isNull()
 
 
-def validate_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> Sliced:
-    """Adds each request's catalog row and shipping prices, and a `reason` if it is invalid."""
+def _fits_opening_stock() -> Column:
+    return F.col("quantity") <= F.col("warehouse_quantity")
+
+
+def _with_shipping_prices(requests: DataFrame, tariffs: Tariffs) -> DataFrame:
+    modes = tariffs.ship_modes.select("ship_mode", F.col("price").alias("ship_mode_price"))
+    types = tariffs.ship_types.select("ship_type", F.col("price").alias("ship_type_price"))
+    return requests.join(modes, "ship_mode", "left").join(types, "ship_type", "left")
+
 
-    def with_shipping_prices(rows: DataFrame) -> DataFrame:
-        modes = tariffs.ship_modes.select("ship_mode", F.col("price").alias("ship_mode_price"))
-        types = tariffs.ship_types.select("ship_type", F.col("price").alias("ship_type_price"))
-        return rows.join(modes, "ship_mode", "left").join(types, "ship_type", "left")
+def _listed(catalog: DataFrame) -> DataFrame:
+    return catalog.select(*CATALOG.names, F.lit(True).alias("listed"))
 
+
+def _with_reason(priced_requests: DataFrame) -> DataFrame:
     within_limit = F.coalesce(F.col("quantity").between(1, F.col("max_order_quantity")), F.lit(False))
     reason = (
         F.when(~present("listed"), "unknown_product")
@@ -80,42 +89,61 @@ def validate_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs)
         .when(~present("ship_type_price"), "unknown_ship_type")
         .when(~within_limit, "bad_quantity")
     )
+    return priced_requests.withColumn("reason", reason).drop("listed")
+
+
+def validate_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> Sliced:
+    """Adds each request's catalog row and shipping prices, and a `reason` if it is invalid."""
     return (
         slice_by_value(requests, PRODUCT_KEY)
-        .transform(with_shipping_prices)
-        .join(catalog.select(*CATALOG.names, F.lit(True).alias("listed")), "left")
-        .transform(lambda rows: rows.withColumn("reason", reason).drop("listed"))
+        .transform(lambda rows: _with_shipping_prices(rows, tariffs))
+        .join(_listed(catalog), "left")
+        .transform(_with_reason)
     )
 
 
-def admit_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> Sliced:
-    """`validate_requests`, with `out_of_stock` as the reason of valid requests that are refused."""
-    validated = validate_requests(requests, catalog, tariffs)
-    fits = F.col("quantity") <= F.col("warehouse_quantity")
-    may_refuse = F.col("warehouse_quantity") < F.col("max_order_quantity")
-    first_sales = (
-        validated.rows.where(may_refuse & fits & _not_rejected())
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.min("seq").alias("first_sale_seq"))
-    )
-    served = fits | F.coalesce(F.col("seq") > F.col("first_sale_seq"), F.lit(False))
-    reason = F.coalesce("reason", F.when(~served, OUT_OF_STOCK))
-    return validated.join(first_sales, "left").transform(
-        lambda rows: rows.withColumn("reason", reason).drop("first_sale_seq")
-    )
+def _first_sales(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> DataFrame:
+    """The `first_sale_seq` of the few products whose stock covers some valid requests but not all.
+
+    Both steps are stored, so that Spark sees how small they are and doesn't shuffle the requests.
+    """
+    stock = F.col("warehouse_quantity")
+    scarce = _listed(catalog).where((stock > 0) & (stock < F.col("max_order_quantity")))
+    if not fits_broadcast(scarce):
+        scarce = materialize(scarce)
+    asked = _with_reason(_with_shipping_prices(salted_join(requests, scarce, PRODUCT_KEY, salt=["seq"]), tariffs))
+    sales = asked.where(_not_rejected() & _fits_opening_stock())
+    return materialize(sales.groupBy(*PRODUCT_KEY).agg(F.min("seq").alias("first_sale_seq")))
+
+
+def _with_refusals(validated: DataFrame) -> DataFrame:
+    served = _fits_opening_stock() | F.coalesce(F.col("seq") > F.col("first_sale_seq"), F.lit(False))
+    return validated.withColumn("reason", F.coalesce("reason", F.when(~served, OUT_OF_STOCK))).drop("first_sale_seq")
+
+
+def admit_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> DataFrame:
+    """Each request with its catalog row and shipping prices, and a `reason` if it is invalid or refused.
+
+    This needs no sorting, so jobs that want only totals or rejects use it instead of `settle_requests`.
+    """
+    listed = salted_join(requests, _listed(catalog), PRODUCT_KEY, salt=["seq"], how="left")
+    first_sales = _first_sales(requests, catalog, tariffs)
+    known = salted_join(listed, first_sales, PRODUCT_KEY, salt=["seq"], how="left", keyed_like=requests)
+    return _with_refusals(_with_reason(_with_shipping_prices(known, tariffs)))
 
 
 def settle_requests(
     requests: DataFrame, catalog: DataFrame, tariffs: Tariffs, policy: RestockPolicy = SHOP_POLICY
 ) -> DataFrame:
-    """The outcome of every request: `admit_requests` plus `old_stock`, `new_stock` and `restocked`."""
-    taken = F.when(_not_rejected(), F.col("quantity")).otherwise(0)
-    sold = F.col("sold")
+    """The outcome of every request: the columns of `admit_requests`, `old_stock`, `new_stock` and `restocked`."""
+    taken, sold = F.when(_not_rejected(), F.col("quantity")).otherwise(0), F.col("sold")
     return (
-        admit_requests(requests, catalog, tariffs)
+        validate_requests(requests, catalog, tariffs)
+        .join(_first_sales(requests, catalog, tariffs), "left")
+        .transform(_with_refusals)
         .with_running({"sold": taken})
         .withColumns({"old_stock": policy.stock_after(sold - taken), "new_stock": policy.stock_after(sold)})
-        .withColumn("restocked", policy.lots_needed(sold) > policy.lots_needed(sold - taken))
+        .withColumn("restocked", _not_rejected() & (F.col("new_stock") > F.col("old_stock") - taken))
         .drop("sold", SLICE)
     )
 

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
-from ordermill.functions.json_values import inspect_object, is_null_or, plain_object_pattern
-from ordermill.functions.nulls import empty_as_null
+from ordermill.functions.json_values import QUICK_TYPES, computed_once, is_null_or, is_surely, parse_object
+from ordermill.functions.nulls import all_of, empty_as_null
 from ordermill.functions.times import ISO_SECONDS, parse_order_time
-from ordermill.schemas import INTEGER, MONEY, ORDER, ORDER_EVENT, RESTOCK, TEXT, struct_of
+from ordermill.schemas import ORDER, ORDER_EVENT, RESTOCK, TEXT, struct_of
 
+_FIELDS = "fields"
 _FIELD_OF_COLUMN = {"order_datetime": "date_of_order"}
 
 
@@ -43,54 +45,57 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select("seq", payload.alias("payload"))
 
 
-def validate(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Adds the `reason` why a message can't be ingested, which is null for a valid one.
+def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> DataFrame:
+    """Adds the columns of the topic's history, and the `reason` why a message can't be ingested.
 
-    It is the first of `malformed`, `missing_field` and `wrong_type` that applies. Explicit nulls,
-    unreadable times and any further fields are accepted.
+    The reason is the first of `malformed`, `missing_field` and `wrong_type` that applies, and null
+    for a valid message. Explicit nulls and further fields are accepted; empty text and unreadable
+    times become null. `extra` names optional event fields to decode as well; they are null where
+    absent or wrongly typed.
     """
+    quick_types = {name: QUICK_TYPES[topic.type_of(name)] for name in topic.required}
+    fields = parse_object(F.col("payload"), struct_of(**quick_types, **dict.fromkeys(extra, VariantType())))
+    # A generator is evaluated once. A plain column would be parsed again by every filter on it.
+    parsed = messages.withColumn(_FIELDS, F.explode_outer(F.array(fields)))
+    return parsed.select(
+        *messages.columns,
+        *(_history_value(column).alias(column.name) for column in topic.record),
+        *(_optional_value(topic.event[name]).alias(name) for name in extra),
+        _reason(topic).alias("reason"),
+    )
 
-    def first_fault(fields: Column) -> Column:
-        def all_are(data_type: DataType) -> Column:
-            values = [fields[name] for name in topic.required if topic.type_of(name) == data_type]
-            return F.forall(F.array(*values), lambda value: is_null_or(data_type, value))
 
-        return (
-            F.when(fields.isNull(), "malformed")
-            .when(F.exists(F.array(*(fields[name] for name in topic.required)), F.isnull), "missing_field")
-            .when(~(all_are(TEXT) & all_are(INTEGER) & all_are(MONEY)), "wrong_type")
-        )
+def _history_value(column: StructField) -> Column:
+    if column.name in _FIELD_OF_COLUMN:
+        return parse_order_time(F.col(_FIELDS)[_FIELD_OF_COLUMN[column.name]])
+    value = F.col(_FIELDS)[column.name].try_cast(column.dataType)
+    return empty_as_null(value) if column.dataType == TEXT else value
 
-    # The usual layouts are those of a fresh event and of a republished history row.
-    layouts = ({name: topic.type_of(name) for name in names} for names in (topic.event.names, topic.required))
-    is_plainly_valid = F.col("payload").rlike("|".join(map(plain_object_pattern, layouts)))
-    fault = inspect_object(F.col("payload"), topic.required, first_fault)
-    return messages.withColumn("reason", F.when(is_plainly_valid, None).otherwise(fault))
 
+def _optional_value(field: StructField) -> Column:
+    return F.when(is_null_or(field.dataType, F.col(_FIELDS)[field.name]), _history_value(field))
 
-def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> DataFrame:
-    """`validate`, plus the columns of the topic's history. Empty text and unreadable times become null.
 
-    `extra` names optional event fields to decode as well; they are null where absent or wrongly typed.
-    """
-    fields = F.col("fields")
-    texts = [name for name in topic.required if topic.type_of(name) == TEXT]
-    schema = struct_of(**{name: TEXT if name in texts else VariantType() for name in [*topic.required, *extra]})
+@cache
+def _reason(topic: Topic) -> Column:
+    """The first fault of a message. The expression is large, so streams don't build it for every batch."""
 
-    def value(name: str) -> Column:
-        if name in _FIELD_OF_COLUMN:
-            return parse_order_time(fields[_FIELD_OF_COLUMN[name]])
-        converted = fields[name].try_cast(topic.type_of(name))
-        return empty_as_null(converted) if topic.type_of(name) == TEXT else converted
+    def first_fault(variants: Column) -> Column:
+        def all_are(data_type: DataType) -> Column:
+            values = [variants[name] for name in topic.required if topic.type_of(name) == data_type]
+            return F.forall(F.array(*values), lambda value: is_null_or(data_type, value))
 
-    # A generator is evaluated once. A plain column would be parsed again by every filter on it.
-    parsed = validate(messages, topic).withColumn("fields", F.explode(F.array(F.from_json("payload", schema))))
-    return parsed.select(
-        *messages.columns,
-        *(value(name).alias(name) for name in topic.record.names),
-        *(F.when(is_null_or(topic.type_of(name), fields[name]), value(name)).alias(name) for name in extra),
-        "reason",
-    )
+        # `from_json` takes a field with a broken string for absent, whereas listing the keys fails on it.
+        return (
+            F.when(variants.isNull() | F.json_object_keys("payload").isNull(), "malformed")
+            .when(F.exists(F.array(*(variants[name] for name in topic.required)), F.isnull), "missing_field")
+            .when(~all_of(map(all_are, QUICK_TYPES)), "wrong_type")
+        )
+
+    payload = F.col("payload")
+    is_surely_valid = all_of(is_surely(topic.type_of(name), name, F.col(_FIELDS), payload) for name in topic.required)
+    as_variants = parse_object(payload, struct_of(**dict.fromkeys(topic.required, VariantType())))
+    return F.when(is_surely_valid, None).otherwise(computed_once(as_variants, first_fault))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame, topic: Topic) -> DataFrame:
-    """The invalid messages among the output of `validate` or `decode`, as rows for the quarantine."""
+    """The invalid messages among the output of `decode`, as rows for the quarantine."""
     invalid = decoded.where(F.col("reason").isNotNull())
     return invalid.select(F.lit(topic.name).alias("topic"), "seq", "reason", "payload")
 

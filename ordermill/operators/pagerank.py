@@ -32,7 +32,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = ITERATIONS, d
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        passed = hot.salted_join(moves, scores, salt=["target_id"])
+        # Hashing a partition's scores spares every iteration a sort of the far more numerous moves.
+        passed = hot.salted_join(moves, scores.hint("shuffle_hash"), salt=["target_id"])
         scores = passed.groupBy("target_id").agg(F.sum(passed_on).alias("score")).withColumnRenamed("target_id", "id")
     return numbered.join(scores, "id").select("node", "in_weight", "score")
 
@@ -55,9 +56,8 @@ def _moves(numbered: DataFrame, links: DataFrame) -> DataFrame:
     targets = numbered.select(
         F.col("node").alias("target"), F.col("id").alias("target_id"), (F.col("out_weight") == 0).alias("is_dead_end")
     )
-    hot_targets = HotKeys.measure(links, ["target"])
     with_source = salted_join(links, sources, ["source"], salt=["target"])
-    along_links = hot_targets.salted_join(with_source, targets, salt=["id"]).select(
+    along_links = salted_join(with_source, targets, ["target"], salt=["id"], keyed_like=links).select(
         "id", "target_id", "is_dead_end", (F.col("weight") / F.col("out_weight")).alias("share")
     )
     even_share = F.try_divide(F.lit(1.0), numbered.select(F.count("*")).scalar())

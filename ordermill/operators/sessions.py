@@ -34,20 +34,21 @@ def session_fragments(orders: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
 def merge_sessions(stored: DataFrame, fresh: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """The changes that `fresh` fragments make to `stored` sessions.
 
-    These are every session with a fresh part, and a row with nothing but its key for each stored
+    These are every session with a fresh part, and a row without `order_count` for each stored
     session that now belongs to one that starts earlier. A pause of exactly the gap doesn't split.
     """
-    parts = stored.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    parts = fresh.withColumn("is_fresh", F.lit(True)).union(stored.select(*fresh.columns, F.lit(False)))
     in_time = Window.partitionBy(*CLIENT_KEY).orderBy("session_start", "is_fresh")
     last_order = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("session_start") <= last_order + F.make_dt_interval(mins=F.lit(gap_minutes))
     opening = F.when(~F.coalesce(continues, F.lit(False)), F.col("session_start"))
-    start = F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = parts.withColumn("opening", opening).withColumn("start", start)
+    last_opening = F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = parts.withColumn("opening", opening).withColumn("start", last_opening)
 
-    measures = ["session_end", "order_count", "revenue"]
-    contribution = F.struct(F.col("start").alias("session_start"), *measures, F.col("is_fresh").alias("changed"))
-    deletion = F.struct("session_start", *(F.lit(None).alias(name) for name in measures), F.lit(True).alias("changed"))
+    sums, start = ["order_count", "revenue"], F.col("start").alias("session_start")
+    nulls = [F.lit(None).alias(name) for name in sums]
+    contribution = F.struct(start, "session_end", *sums, F.col("is_fresh").alias("changed"))
+    deletion = F.struct("session_start", "session_end", *nulls, F.lit(True).alias("changed"))
     superseded = ~F.col("is_fresh") & (F.col("session_start") != F.col("start"))
     effects = F.when(superseded, F.array(contribution, deletion)).otherwise(F.array(contribution))
     return (

@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import or_zero
+from ordermill.operators.sizes import fits_broadcast, fits_one_task
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
 SLICE = "slice"
 
 _SLICES_PER_TASK = 4
-_HASH_BUCKETS_PER_SLICE = 16
-_MAX_HASH_BUCKETS = 1 << 18
 _CUT_TOLERANCE = 0.1
 
 
@@ -39,23 +38,25 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-        """Counts rows per hash bucket of the key, so the result is small however many keys there are.
+        """Finds the keys that would fill more than a quarter of a task on their own.
 
-        If the rows have been counted before, `weight` names the column with their number.
+        There can't be more of those, or more slices, than four per shuffle partition. That bounds
+        what is collected here and copied in `join`, however large the table is. If the rows have
+        been counted before, `weight` names the column with their number.
         """
+        none = cls(list(keys), F.lit(False), 0)
+        if weight is None and fits_one_task(rows):
+            return none
         shares = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        buckets = min(shares * _HASH_BUCKETS_PER_SLICE, _MAX_HASH_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-        sizes = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
-        fair_share = math.ceil(sum(sizes.values()) / shares)
-        hot = {number: size for number, size in sizes.items() if size > fair_share}
-        if not hot:
-            return cls(list(keys), F.lit(False), 0)
-        return cls(list(keys), bucket.isin(sorted(hot)), math.ceil(sum(hot.values()) / fair_share))
+        digest = F.xxhash64(*keys)
+        sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("size"))
+        shares_filled = F.col("size") / sizes.select(F.sum("size")).scalar() * shares
+        hot = dict(sizes.select("digest", shares_filled.alias("shares")).where(F.col("shares") > 1).collect())
+        return cls(list(keys), digest.isin(sorted(hot)), math.ceil(sum(hot.values()))) if hot else none
 
     def join(self, sliced_rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join in which hot keys of `per_key` are copied to every slice."""
-        if not self.slices:
+        if not self.slices or fits_broadcast(per_key):
             return sliced_rows.join(per_key, self.keys, how)
         every_slice = F.sequence(F.lit(1), F.lit(self.slices))
         copies = per_key.withColumn(SLICE, F.explode(F.when(self.is_hot, every_slice).otherwise(F.array(F.lit(0)))))
@@ -63,7 +64,9 @@ class HotKeys:
 
     def salted_join(self, rows: DataFrame, per_key: DataFrame, salt: Sequence[str], how: str = "inner") -> DataFrame:
         """Like `join`, for rows in no particular order: a hash of the `salt` columns picks the slice."""
-        spread = F.pmod(F.hash(*salt), F.lit(max(self.slices, 1))) + 1
+        if not self.slices:
+            return rows.join(per_key, self.keys, how)
+        spread = F.pmod(F.hash(*salt), F.lit(self.slices)) + 1
         return self.join(rows.withColumn(SLICE, F.when(self.is_hot, spread).otherwise(0)), per_key, how).drop(SLICE)
 
 
@@ -78,7 +81,7 @@ class Sliced:
     @property
     def group(self) -> list[str]:
         """The columns that identify one slice of one key."""
-        return [*self.hot.keys, SLICE]
+        return [*self.hot.keys, SLICE] if self.hot.slices else self.hot.keys
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -103,38 +106,38 @@ class Sliced:
     def with_running(self, sums: Mapping[str, Column], minima: Mapping[str, Column] | None = None) -> DataFrame:
         """Adds sums and minima over each key's rows up to and including the current one."""
         minima = minima or {}
-        folds = {name: F.sum for name in sums} | {name: F.min for name in minima}
-        aggregates = {name: folds[name](value) for name, value in {**sums, **minima}.items()}
+        folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(minima, F.min)
+        values = {name: or_zero(value) for name, value in sums.items()} | dict(minima)
+        aggregates = {name: fold(values[name]) for name, fold in folds.items()}
+        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self.partitioned().withColumns({name: column.over(so_far) for name, column in aggregates.items()})
+        if not self.hot.slices:
+            return rows
 
         earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: fold(name).over(earlier_slices) for name, fold in folds.items()}
-        so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = {name: aggregate.over(so_far) for name, aggregate in aggregates.items()}
-
-        combined = {name: or_zero(name) + or_zero(F.col("carried")[name]) for name in sums}
+        combined = {name: F.col(name) + or_zero(F.col("carried")[name]) for name in sums}
         combined |= {name: F.least(name, F.col("carried")[name]) for name in minima}
-        return self._stitch(local, aggregates, carried).withColumns(combined).drop("carried")
+        return self._with_carried(rows, aggregates, carried).withColumns(combined).drop("carried")
 
     def with_previous(self, *names: str) -> DataFrame:
         """Adds `previous`, a struct of the named columns in the key's preceding row, or null."""
         values = F.struct(*names)
-        rows = self._stitch(
-            local={"previous": F.lag(values).over(self.within_slice)},
-            summary={"last": F.max_by(values, F.struct(*self.order))},
-            carried={"previous": F.lag("last").over(self._across_slices())},
-        )
+        rows = self.partitioned().withColumn("previous", F.lag(values).over(self.within_slice))
+        if not self.hot.slices:
+            return rows
+
+        summary = {"last": F.max_by(values, F.struct(*self.order))}
+        rows = self._with_carried(rows, summary, {"previous": F.lag("last").over(self._across_slices())})
         return rows.withColumn("previous", F.coalesce("previous", "carried.previous")).drop("carried")
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.hot.keys).orderBy(SLICE)
 
-    def _stitch(
-        self, local: Mapping[str, Column], summary: Mapping[str, Column], carried: Mapping[str, Column]
-    ) -> DataFrame:
-        """Adds the `local` columns, and the struct `carried` computed from one `summary` row per slice."""
+    def _with_carried(self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]) -> DataFrame:
+        """Adds the struct `carried`, which is computed from one `summary` row per slice of a hot key."""
         summaries = self.rows.where(self.hot.is_hot).groupBy(*self.group).agg(*_named(summary))
-        carries = summaries.select(*self.group, F.struct(*_named(carried)).alias("carried"))
-        return self.partitioned().withColumns(dict(local)).join(carries, self.group, "left")
+        return rows.join(summaries.select(*self.group, F.struct(*_named(carried)).alias("carried")), self.group, "left")
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:
@@ -189,7 +192,18 @@ def _ranges_as_slices(ranged: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Joins on `keys`, spreading the rows of hot keys over tasks by a hash of the `salt` columns."""
-    return HotKeys.measure(rows, keys).salted_join(rows, per_key, salt, how)
+    """Joins on `keys`, spreading the rows of hot keys over tasks by a hash of the `salt` columns.
+
+    A `per_key` that is small enough to broadcast leaves the rows where they are, so nothing is salted.
+    If `rows` are costly to compute twice, `keyed_like` names a cheaper table with the same keys.
+    """
+    if fits_broadcast(per_key):
+        return rows.join(per_key, list(keys), how)
+    return HotKeys.measure(rows if keyed_like is None else keyed_like, keys).salted_join(rows, per_key, salt, how)

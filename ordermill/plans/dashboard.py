@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import DoubleType
 
+from ordermill.functions.nulls import or_zero
 from ordermill.operators.facts import ORDER_GRAINS, RESTOCKS_BY_PRODUCT, Grain, order_facts, restock_facts
 from ordermill.operators.reports import REPORTS, Report
-from ordermill.schemas import TEXT, struct_of
+from ordermill.operators.sizes import fits_one_task
+from ordermill.schemas import INTEGER, TEXT, struct_of
 from ordermill.session import literal_table, run_concurrently
 from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.folders import Folder
-from ordermill.sources.scratch import materialized
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 # A report up to this size in Parquet is exported as one CSV file, a larger one in sorted parts.
 SINGLE_FILE_BYTES = 4 * 1024 * 1024
 
-_ATTEMPT = struct_of(report=TEXT, error=TEXT, published=BooleanType())
+_ENTRY = struct_of(report=TEXT, error=TEXT, rows=INTEGER, figure=DoubleType())
 
 
 class Dashboard:
@@ -54,8 +55,8 @@ class Dashboard:
         when it is made, so all reports see the same rows even while ingestion goes on.
         """
         facts = dict.fromkeys(ORDER_GRAINS, order_facts(orders)) | {RESTOCKS_BY_PRODUCT: restock_facts(restocks)}
-        with ExitStack() as summaries:
-            return self.publish(lambda grain: summaries.enter_context(materialized(grain.summarize(facts[grain]))))
+        with scratch_scope():
+            return self.publish(lambda grain: materialize(grain.summarize(facts[grain])))
 
     def publish(self, summarize: Callable[[Grain], DataFrame]) -> list[str]:
         """Replaces each report from the summary of its grain, and returns the names of those that failed.
@@ -69,22 +70,16 @@ class Dashboard:
         return [name for name, error in error_of.items() if error]
 
     def totals(self) -> DataFrame:
-        """Each published report's `row_count`, and the `total` of its main figure, as a control."""
-        names = literal_table(self.spark, [[name] for name in self.tables], struct_of(report=TEXT))
-        zeros = names.coalesce(1).select("report", F.lit(0).alias("rows"), F.lit(0.0).alias("figure"))
-        published = (
-            self.read(report.name).select(F.lit(report.name), F.lit(1), F.col(report.figure).cast("double"))
-            for report in self.reports
-            if self.tables[report.name].exists()
-        )
-        figures = reduce(DataFrame.union, published, zeros)
-        return figures.groupBy("report").agg(F.sum("rows").alias("row_count"), F.sum("figure").alias("total"))
+        """Each report's `row_count` and the `total` of its main figure, as a control of the last refresh."""
+        return self.status.read_version().select("report", or_zero("visible_rows").alias("row_count"), "total")
 
     def _publish_grain(self, grain: Grain, summarize: Callable[[Grain], DataFrame]) -> dict[str, str | None]:
         """The error, if any, of each report that is built from one summary."""
         reports = [report for report in self.reports if report.grain is grain]
         try:
             summary = summarize(grain)
+            if fits_one_task(summary):
+                summary = summary.coalesce(1)
         except Exception as error:
             log.exception("Summary %s could not be built", grain.name)
             return {report.name: _described(error) for report in reports}
@@ -116,14 +111,25 @@ class Dashboard:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(location)}")
 
     def _log_refresh(self, error_of: Mapping[str, str | None]) -> None:
-        attempts = [(name, error, self.tables[name].exists()) for name, error in error_of.items()]
-        entries = literal_table(self.spark, attempts, _ATTEMPT).join(self.totals(), "report")
+        """Records each attempt, with the rows and the total that readers now find in the report."""
+        attempts, contents = [], []
+        for report in self.reports:
+            is_visible = self.tables[report.name].exists()
+            attempts.append((report.name, error_of[report.name], 0 if is_visible else None, 0.0))
+            if is_visible:
+                contents.append(self.read(report.name).select(F.lit(report.name), F.lit(None), F.lit(1), report.figure))
+        entries = (
+            reduce(DataFrame.union, contents, literal_table(self.spark, attempts, _ENTRY).coalesce(1))
+            .groupBy("report")
+            .agg(F.max("error").alias("error"), F.sum("rows").alias("visible_rows"), F.sum("figure").alias("total"))
+        )
         self.status.append(
             entries.select(
                 F.lit(self.status.head().version + 1).alias("refresh"),
                 "report",
                 F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"),
-                F.when(F.col("published"), F.col("row_count")).alias("visible_rows"),
+                "visible_rows",
+                "total",
                 "error",
                 F.current_timestamp().alias("finished_at"),
             )

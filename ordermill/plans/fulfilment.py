@@ -6,8 +6,10 @@ from ordermill.operators import ledger
 from ordermill.operators.catalog import Tariffs
 from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy
 from ordermill.operators.messages import ORDERS, RESTOCKS, encode
+from ordermill.operators.sizes import fits_broadcast
 from ordermill.schemas import ORDER_REQUEST, PRODUCT_KEY
-from ordermill.session import cached, run_concurrently
+from ordermill.session import run_concurrently
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.stored import KeyedTable, Progress, StoredTable
 from ordermill.sources.topics import Broker, FolderBroker
 
@@ -56,7 +58,8 @@ class Fulfilment:
         self._publish_last_run()
         if self.outcomes.head().covers(progress):
             return
-        with cached(self.catalog.lookup(requests)) as stock:
+        with scratch_scope():
+            stock = _stock_for(requests, self.catalog)
             self.outcomes.append(ledger.settle_requests(requests, stock, self.tariffs, self.policy), progress)
         self._publish_last_run()
 
@@ -85,5 +88,12 @@ def advance_catalog(
     """
     if unseen := saved.unseen(requests, REQUESTS):
         fresh, progress = unseen
-        with cached(saved.lookup(fresh)) as stock:
-            saved.upsert(ledger.closing_stock(ledger.admit_requests(fresh, stock, tariffs).rows, policy), progress)
+        with scratch_scope():
+            admitted = ledger.admit_requests(fresh, _stock_for(fresh, saved), tariffs)
+            saved.upsert(ledger.closing_stock(admitted, policy), progress)
+
+
+def _stock_for(requests: DataFrame, saved: KeyedTable) -> DataFrame:
+    """The saved catalog, narrowed to the requested products if it is large."""
+    whole = saved.read()
+    return whole if fits_broadcast(whole) else materialize(saved.lookup(requests))

@@ -26,7 +26,7 @@ def restock_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that is turned down, with the reason."""
-    admitted = ledger.admit_requests(*read_fulfilment_inputs(spark, data_dir)).rows
+    admitted = ledger.admit_requests(*read_fulfilment_inputs(spark, data_dir))
     return ledger.rejected_requests(admitted).select("seq", "product", "quantity", "reason", "available_stock")
 
 

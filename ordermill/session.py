@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,22 +17,38 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# These only affect speed. Results are the same in any session and any time zone.
-TUNING = {
+# None of these affects a result. Results are the same in any session and any time zone.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams and refreshes run the same plans again and again, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A tuned session. Without `master`, the cluster is the one that `spark-submit` names."""
-    builder = SparkSession.builder.appName("ordermill").config(map={**TUNING, **(settings or {})})
+    """A session with `DEFAULTS` and `settings`. Without `master`, it is on the cluster that `spark-submit` names."""
+    builder = SparkSession.builder.appName("ordermill").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Changes a setting for the length of a block. A stream started in the block keeps it for good."""
+    with _changing_settings:
+        previous = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, previous)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,5 +76,5 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     All actions run to their end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

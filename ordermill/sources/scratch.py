@@ -2,56 +2,64 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import run_concurrently
 from ordermill.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] != "local":
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
-
-
-def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    folder = Folder(spark, _shared_root(spark)).new_child(label)
-    folder.remove_at_exit()
-    return folder
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new, empty folder on shared storage. It lasts until the application or the `scratch_scope` ends."""
     return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes `rows` once and reads them back from shared storage.
+    """Computes `rows` once and reads them back from a scratch folder.
 
     That cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a
     Parquet table lets later steps prune columns and gives the optimizer the true size.
     """
-    return _stored_in(_new_folder(rows.sparkSession, "table"), rows)
+    folder = _new_folder(rows.sparkSession, "table")
+    folder.writer(rows).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` for several independent tables, side by side."""
+    return run_concurrently(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but only for the length of a block, as long-running services need it."""
-    folder = Folder(rows.sparkSession, _shared_root(rows.sparkSession)).new_child("table")
-    try:
-        yield _stored_in(folder, rows)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """Removes the scratch folders that a block makes when it ends, so that services don't pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
-def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    folder.writer(rows).save(format="parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = Folder(spark, _shared_root(spark)).new_child(label)
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    return folder
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
+    return context.getCheckpointDir()

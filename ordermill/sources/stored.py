@@ -172,11 +172,18 @@ class KeyedTable(StoredTable):
         self.max_versions = max_versions
 
     def read(self) -> DataFrame:
-        return self._current(self.head())
+        head = self.head()
+        return self._newest(self._read(head), head)
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None, lasting: Column | None = None) -> DataFrame:
+        """The stored rows whose key, or the part of it named in `on`, occurs in `wanted`.
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows whose key, or the part of it named in `on`, occurs in `wanted`."""
-        return self._current(self.head(), wanted.select(*(on or self.keys)).distinct())
+        `lasting` is a further condition that lets the scan skip files. Once it holds for a row, it
+        must also hold for every row that later replaces or deletes it.
+        """
+        head, keys = self.head(), wanted.select(*(on or self.keys)).distinct()
+        rows = self._read(head) if lasting is None else self._read(head).where(lasting)
+        return self._newest(rows.join(keys, keys.columns, "left_semi").select(*rows.columns), head)
 
     def create(self, schema: StructType) -> None:
         super().create(StructType(list(schema)).add(self._VERSION, "long").add(self._DELETED, "boolean"))
@@ -202,16 +209,13 @@ class KeyedTable(StoredTable):
     def compact(self) -> None:
         """Rewrites the table with only the newest row of each key."""
         head = self.head()
-        self._write(head, self._stamped(self._current(head), head), None, replaces=True)
+        self._write(head, self._stamped(self._newest(self._read(head), head), head), None, replaces=True)
 
     def _stamped(self, rows: DataFrame, head: Commit, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if
         return rows.withColumns({self._VERSION: F.lit(head.version + 1).cast("long"), self._DELETED: deleted})
 
-    def _current(self, head: Commit, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._read(head)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+    def _newest(self, rows: DataFrame, head: Commit) -> DataFrame:
         if head.live_versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)

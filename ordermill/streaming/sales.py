@@ -92,15 +92,25 @@ class ShoppingSessions:
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         needed = orders.select(*CLIENT_KEY, "order_datetime", "unit_price", "quantity")
-        self.table.create(session_fragments(needed, self.gap_minutes).schema)
+        self.table.create(self._with_end_date(session_fragments(needed, self.gap_minutes)).schema)
         return start_batches(needed, self.add, checkpoint_of(self.table), interval)
 
     def add(self, orders: DataFrame, progress: Progress) -> None:
-        """Upserts the sessions that the orders touch, and deletes those that they supersede."""
+        """Upserts the sessions that the orders touch, and deletes those that they supersede.
+
+        Sessions that ended before the batch's earliest order can't be touched, and are not read.
+        """
         with cached(session_fragments(orders, self.gap_minutes)) as fresh:
-            stored = self.table.lookup(fresh, CLIENT_KEY)
-            changes = merge_sessions(stored, fresh, self.gap_minutes)
-            self.table.upsert(changes, progress, delete_if=F.col("order_count").isNull())
+            reach = F.min("session_start") - F.make_dt_interval(mins=F.lit(self.gap_minutes))
+            is_in_reach = F.col("end_date") >= fresh.select(reach.cast("date")).scalar()
+            changes = merge_sessions(self.table.lookup(fresh, CLIENT_KEY, is_in_reach), fresh, self.gap_minutes)
+            self.table.upsert(self._with_end_date(changes), progress, delete_if=~present("order_count"))
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("total_revenue", or_zero("revenue").cast("double")).drop("revenue")
+        revenue = or_zero("revenue").cast("double").alias("total_revenue")
+        return self.table.read().select(*CLIENT_KEY, "session_start", "session_end", "order_count", revenue)
+
+    @staticmethod
+    def _with_end_date(sessions: DataFrame) -> DataFrame:
+        """Parquet scans can skip files by a date, but not by a time without a zone."""
+        return sessions.withColumn("end_date", F.col("session_end").cast("date"))

@@ -11,7 +11,7 @@ from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.operators.reports import LOW_STOCK_THRESHOLD, is_low_stock, warehouse_overview
 from ordermill.operators.skew import slice_by_value
 from ordermill.schemas import PRODUCT_KEY
-from ordermill.session import cached
+from ordermill.session import cached, session_setting
 from ordermill.sources.stored import KeyedTable, Progress, StoredTable
 from ordermill.streaming.sinks import LiveAggregate, checkpoint_of, start_batches, start_stateful
 
@@ -113,7 +113,9 @@ class RestockTriggers:
         seen = restocks.select("restock_seq", "product", "new_warehouse_quantity")
         entries = self._matches(restocks, orders).unionByName(seen, allowMissingColumns=True)
         self.table.create(entries.schema)
-        return start_stateful(entries, self.table, self.table.append, interval, "append")
+        # An inner join emits nothing when only its watermark moves, so that needs no batch of its own.
+        with session_setting(self.table.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return start_stateful(entries, self.table, self.table.append, interval, "append")
 
     def read(self) -> DataFrame:
         """A row per matching pair, and one without an order for each restock that has no match."""

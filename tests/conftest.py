@@ -57,3 +57,17 @@ def configure(spark: SparkSession) -> Iterator:
     yield set_option
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Makes every size check fail, so that small tables are sliced, salted and shuffled like large ones."""
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request: pytest.FixtureRequest) -> None:
+    """Runs a test with the plans for small tables, and again with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

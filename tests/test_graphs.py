@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.analytics.clients import client_identity_groups
@@ -15,6 +16,8 @@ from ordermill.session import literal_table
 from tests import builders
 from tests.comparison import assert_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 def _groups_by_search(edges) -> list[set]:
     neighbours = defaultdict(set)

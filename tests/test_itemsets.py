@@ -12,6 +12,8 @@ from ordermill.session import literal_table
 from tests import builders
 from tests.comparison import assert_rows
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 def _random_baskets(items: int, sizes: list[int]) -> list[list[int]]:
     chance = random.Random(items)

@@ -9,6 +9,8 @@ from ordermill.operators.ledger import RestockPolicy
 from tests import builders
 from tests.comparison import assert_rows
 
+pytestmark = pytest.mark.usefixtures("at_any_size")
+
 
 def _random_shop(seed: int, largest_limit: int, largest_stock: int) -> tuple[list[dict], list[dict]]:
     """Products and valid requests. One product gets half the requests and starts almost sold out."""

@@ -5,8 +5,36 @@ import pytest
 from ordermill.queries.index import all_queries
 from ordermill.queries.sql import duckdb_sql, has_sql
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import odd_rows, write_tables
 
+STATED = [name for name in all_queries() if has_sql(name)]
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), duckdb_sql(name), data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED)
+def test_plan_for_large_tables_matches_the_sql_on_odd_rows(spark, odd_dir, name):
+    assert_matches_sql(all_queries()[name](spark, odd_dir), duckdb_sql(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_copes_with_empty_tables(spark, empty_dir, name):
+    result = all_queries()[name](spark, empty_dir)
+    if has_sql(name):
+        assert_matches_sql(result, duckdb_sql(name), empty_dir)
+    else:
+        assert result.collect() == []

@@ -32,7 +32,7 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of):
 
 
 def test_filters_on_decoded_fields_do_not_parse_a_message_again(plan_of):
-    assert len(re.findall(r"from_json\(StructField", plan_of("shipping_revenue"))) == 1
+    assert len(re.findall(r"from_json\(\S*?first_name,StringType", plan_of("shipping_revenue"))) == 1
 
 
 @pytest.mark.parametrize("name", ["request_rejects", "inventory_roll_forward", "reorder_policy_backtest"])
@@ -46,6 +46,10 @@ def test_nothing_is_broadcast_by_force_or_evaluated_in_python(plan_of, configure
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(name))
 
 
-def test_the_ledger_windows_requests_by_slice_and_only_summaries_by_product(plan_of):
+def test_the_ledger_shuffles_requests_once_if_no_product_is_hot(plan_of):
+    assert _operators(plan_of("stock_ledger"), "Exchange") == 1
+
+
+def test_the_ledger_windows_requests_by_slice_and_only_summaries_by_product(plan_of, as_if_large):
     windows = set(re.findall(r"windowspecdefinition\((.*?) ASC", re.sub(r"#\d+L?", "", plan_of("stock_ledger"))))
     assert windows == {"category, sub_category, product, slice, seq", "category, sub_category, product, slice"}

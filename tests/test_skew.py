@@ -6,6 +6,8 @@ from ordermill.operators.ranking import with_position
 from ordermill.operators.skew import salted_join, slice_by_sorting, slice_by_value
 from tests.comparison import assert_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 ROWS = 6000
 
 
