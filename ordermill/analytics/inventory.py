@@ -1,5 +1,6 @@
 """How long stock lasts, what lies idle, and what other restock policies would do."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +16,23 @@ from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy, admit_request
 from ordermill.schemas import PRODUCT_KEY
 
 TRIAL_POLICIES = (SHOP_POLICY, RestockPolicy(10, 100), RestockPolicy(2, 10), RestockPolicy(1, 2))
+# Safety stock of this many standard deviations lasts through 99 of 100 waits for a lot, if demand is normal.
+SAFETY_DEVIATIONS = 2.33
 
 
 def _sales(orders: DataFrame) -> DataFrame:
     return orders.where(present(*PRODUCT_KEY, "order_datetime") & (F.col("quantity") > 0))
 
 
+def _recent_sales(orders: DataFrame, days: int) -> DataFrame:
+    return _sales(orders).where(order_date() > F.date_sub(latest_order_date(orders), days))
+
+
 def stock_days_of_cover(
     catalog: DataFrame, orders: DataFrame, days: int = 28, policy: RestockPolicy = SHOP_POLICY
 ) -> DataFrame:
     """How many days each product's stock lasts at the demand of the last `days`, and when it needs more."""
-    recent = _sales(orders).where(order_date() > F.date_sub(latest_order_date(orders), days))
-    demand = recent.groupBy(*PRODUCT_KEY).agg(F.sum("quantity").alias("units"))
+    demand = _recent_sales(orders, days).groupBy(*PRODUCT_KEY).agg(F.sum("quantity").alias("units"))
     stock = F.col("warehouse_quantity")
     surplus = stock - policy.reorder_point()
 
@@ -42,6 +48,31 @@ def stock_days_of_cover(
     )
 
 
+def suggested_reorder_points(
+    catalog: DataFrame, orders: DataFrame, days: int = 91, lead_days: int = 7, policy: RestockPolicy = SHOP_POLICY
+) -> DataFrame:
+    """The reorder point that each product's demand calls for, and the capital it would free from the policy's.
+
+    The point covers the mean demand while a lot is on its way, plus a safety stock for how much
+    demand has varied over the last `days`, those without a sale included. It is at least one full order.
+    """
+    daily = _recent_sales(orders, days).groupBy(*PRODUCT_KEY, order_date()).agg(F.sum("quantity").alias("units"))
+    demand = daily.groupBy(*PRODUCT_KEY).agg(F.sum("units").alias("units"), F.sum(F.pow("units", 2)).alias("squares"))
+    mean = or_zero("units") / days
+    deviation = F.sqrt(F.greatest(days * F.col("squares") - F.pow("units", 2), F.lit(0))) / days
+    needed = F.ceil(mean * lead_days + deviation * (SAFETY_DEVIATIONS * math.sqrt(lead_days)))
+    suggested = F.greatest(needed, "max_order_quantity")
+    products = catalog.where(present("max_order_quantity")).join(demand, PRODUCT_KEY, "left")
+    return products.select(
+        *PRODUCT_KEY,
+        mean.alias("daily_units"),
+        deviation.alias("daily_deviation"),
+        policy.reorder_point().alias("reorder_point"),
+        suggested.alias("suggested_point"),
+        ((policy.reorder_point() - suggested) * F.col("production_price")).cast("double").alias("freed_capital"),
+    )
+
+
 def dead_stock(catalog: DataFrame, orders: DataFrame, days: int = 90) -> DataFrame:
     """Stocked products without a sale in the last `days`, with the money tied up in them."""
     last_sales = _sales(orders).groupBy(*PRODUCT_KEY).agg(F.max(order_date()).alias("last_sale_date"))

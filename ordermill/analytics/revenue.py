@@ -1,4 +1,4 @@
-"""Revenue by hierarchy, week, day, checkout choice and shipping.
+"""Revenue by hierarchy, month, week, day, checkout choice and shipping.
 
 Orders are reduced to their periods first, so the windows here span a calendar, not the orders.
 """
@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import money_total, total
-from ordermill.functions.money import line_revenue, ratio
+from ordermill.functions.money import CENT, line_revenue, ratio
 from ordermill.functions.nulls import or_zero, present
-from ordermill.functions.times import order_date, order_week
+from ordermill.functions.times import latest_order_date, order_date, order_month, order_week
 from ordermill.operators.catalog import Tariffs
-from ordermill.operators.facts import Grain, order_facts
+from ordermill.operators.facts import BY_CHECKOUT, Grain, order_facts
 from ordermill.operators.reports import mean_order_value, total_profit
 from ordermill.schemas import CHECKOUT_CHOICES, CLIENT_KEY, PRODUCT_KEY
 
@@ -104,24 +104,71 @@ def daily_revenue_anomalies(orders: DataFrame, tolerance: float = 5) -> DataFram
     )
 
 
+def revenue_bridge(orders: DataFrame) -> DataFrame:
+    """Explains each category's change in sales from one month to the next by four effects that add up to it.
+
+    Of a product that sold in both months, the change in units at the old mean price is volume, and
+    the rest is price. Products that sold in only one of them were gained or lost. Returns are left out.
+    """
+    monthly = (
+        orders.where(present(*PRODUCT_KEY, "order_datetime", "unit_price") & (F.col("quantity") > 0))
+        .groupBy(*PRODUCT_KEY, order_month().alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    )
+
+    def months_ago(age: int, name: str) -> Column:
+        return F.max(F.when(F.col("age") == age, F.col(name)))
+
+    compared = (
+        monthly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(*PRODUCT_KEY, F.add_months("month", "age").alias("order_month"))
+        .agg(
+            months_ago(0, "revenue").alias("new"),
+            months_ago(1, "revenue").alias("old"),
+            ratio(months_ago(0, "units") - months_ago(1, "units"), months_ago(1, "units")).alias("growth"),
+        )
+        .where(F.col("order_month") <= latest_order_date(orders))
+    )
+    new, old = F.col("new"), F.col("old")
+    volume = F.rint((old * 100).cast("double") * F.col("growth")).cast("long") * F.lit(CENT)
+    return compared.groupBy("category", "order_month").agg(
+        money_total(old).alias("previous_revenue"),
+        money_total(volume).alias("volume_effect"),
+        money_total(new - old - volume).alias("price_effect"),
+        money_total(F.when(old.isNull(), new)).alias("gained_products_effect"),
+        money_total(F.when(new.isNull(), -old)).alias("lost_products_effect"),
+        money_total(new).alias("total_revenue"),
+    )
+
+
 def checkout_mix(orders: DataFrame) -> DataFrame:
     """Orders, distinct clients and mean value for every combination of checkout choices. Null means all.
 
-    A `cube` would shuffle each client once per combination. Here a client's few distinct choices
-    meet once, and are expanded and counted on the spot.
+    A `cube` over the orders would shuffle each client once per combination. Here a client's few
+    distinct choices meet once, and are expanded and counted on the spot.
     """
-    grain = Grain("client_choices", [*CLIENT_KEY, *CHECKOUT_CHOICES], ["orders", "priced_orders", "revenue"])
-    choices = grain.summarize(order_facts(orders.where(present(*CHECKOUT_CHOICES)))).repartition(*CLIENT_KEY)
-    for name in CHECKOUT_CHOICES:
-        choices = choices.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    combinations = grain.summarize(choices).groupBy(*CHECKOUT_CHOICES)
-    return combinations.agg(
-        F.sum("orders").alias("order_count"),
-        F.count_if(present(*CLIENT_KEY)).alias("client_count"),
-        mean_order_value().alias("avg_order_value"),
+    used = orders.where(present(*CHECKOUT_CHOICES))
+    chosen = used.where(present(*CLIENT_KEY)).select(*CLIENT_KEY, *CHECKOUT_CHOICES).distinct()
+    clients = _in_every_combination(chosen.repartition(*CLIENT_KEY)).distinct().groupBy(*CHECKOUT_CHOICES).count()
+    return (
+        _in_every_combination(BY_CHECKOUT.summarize(order_facts(used)))
+        .unionByName(clients, allowMissingColumns=True)
+        .groupBy(*CHECKOUT_CHOICES)
+        .agg(
+            F.sum("orders").alias("order_count"),
+            total("count").alias("client_count"),
+            mean_order_value().alias("avg_order_value"),
+        )
     )
 
 
+def _in_every_combination(rows: DataFrame) -> DataFrame:
+    """Repeats each row for every subset of the checkout choices, with null for those left out."""
+    for name in CHECKOUT_CHOICES:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows
+
+
 def shipping_revenue(events: DataFrame, tariffs: Tariffs) -> DataFrame:
     """Shipping income per mode and type, next to what the tariffs would have charged.
 

@@ -13,13 +13,22 @@ from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.plans.catalog import CatalogFolder, prepare_catalog_from_folder, upsert_catalog
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment, saved_catalog
-from ordermill.plans.histories import Histories, ImportedLogs, republish
+from ordermill.plans.histories import Histories, ImportedLogs, export_log, republish
+from ordermill.plans.incremental import DailyFigures, ProductSales
 from ordermill.plans.shop import Shop
 from ordermill.queries.index import all_queries
 from ordermill.session import build_session
-from ordermill.sources.csv_files import CATALOG_CSV, SHIP_MODES_CSV, SHIP_TYPES_CSV, Dimension, read_dimension
+from ordermill.sources.csv_files import (
+    CATALOG_CSV,
+    SHIP_MODES_CSV,
+    SHIP_TYPES_CSV,
+    CsvExports,
+    Dimension,
+    read_dimension,
+)
 from ordermill.sources.history import read_history
 from ordermill.sources.topics import Broker, FolderBroker, KafkaBroker
+from ordermill.streaming.live_tables import LIVE_TABLES
 from ordermill.streaming.services import REFRESH_SECONDS, LiveDashboard, ingest_topics, start_fulfilment
 
 _KAFKA_SCHEME = "kafka://"
@@ -36,9 +45,13 @@ _HELP = {
     "logs": "folder of CSV history files",
     "orders": "order history: a stored one, or plain Parquet",
     "restocks": "restock history: a stored one, or plain Parquet",
+    "table": "one of: %(choices)s",
+    "followed": "output folder of the follow command",
+    "name": "one of the queries below",
     "data_dir": "folder of input tables, each named NAME.parquet",
     "output": "folder for the job's results and progress",
 }
+_CHOICES = {"table": list(LIVE_TABLES), "name": list(all_queries())}
 
 # A command returns a message if part of its work failed.
 Command = Callable[[SparkSession, argparse.Namespace], str | None]
@@ -86,10 +99,20 @@ def _import_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     imported.append_to(Histories(spark, args.histories).of(topic))
 
 
+def _export_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export both histories as CSV, in arrival order."""
+    for name, history in zip(("orders", "restocks"), _histories(spark, args), strict=True):
+        export_log(history, name, CsvExports(spark, args.output))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append quarantined orders whose only fault is a quoted number. Ingestion must be paused."""
+    Histories(spark, args.histories).recover_orders()
+
+
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send two Parquet histories to the topics, to fill a new consumer."""
-    orders, restocks = _parquet(spark, args.orders, "order_history"), _parquet(spark, args.restocks, "restock_history")
-    republish(orders, restocks, _broker(spark, args.topics))
+    """Send both histories to the topics, to fill a new consumer."""
+    republish(*_histories(spark, args), _broker(spark, args.topics))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,9 +124,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Rebuild and publish all sixteen reports."""
-    orders = read_history(spark, args.orders, schemas.ORDER_HISTORY)
-    restocks = read_history(spark, args.restocks, schemas.RESTOCK_HISTORY)
-    return _failed_reports(Dashboard(spark, args.output, args.database).refresh(orders, restocks))
+    return _failed_reports(Dashboard(spark, args.output, args.database).refresh(*_histories(spark, args)))
+
+
+def _top_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new and late orders into the stored product sales and daily figures, and export both as CSV."""
+    orders, exports = Histories(spark, args.histories).orders, CsvExports(spark, f"{args.output}/csv")
+    for name, kind in {"sales_by_product": ProductSales, "daily_figures": DailyFigures}.items():
+        report = kind(spark, f"{args.output}/tables/{name}")
+        report.catch_up(orders)
+        exports.replace(name, report.read().orderBy(*report.grain.keys))
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> str | None:
@@ -114,6 +144,16 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> str | None:
     return service.run(*streams, seconds=args.every)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one live table current from the topics."""
+    LIVE_TABLES[args.table].start(spark, args.output, _broker(spark, args.topics), _interval(args)).awaitTermination()
+
+
+def _export_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a live table as CSV. Its stream may keep running."""
+    CsvExports(spark, args.output).replace(args.table, LIVE_TABLES[args.table].open(spark, args.followed).read())
+
+
 def _shop(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Run everything from past sales and requests to the published reports."""
     sales, requests = _parquet(spark, args.sales, "past_sales"), _parquet(spark, args.requests, "order_requests")
@@ -133,6 +173,11 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
+def _histories(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    orders = read_history(spark, args.orders, schemas.ORDER_HISTORY)
+    return orders, read_history(spark, args.restocks, schemas.RESTOCK_HISTORY)
+
+
 def _dimension(spark: SparkSession, path: str, dimension: Dimension) -> DataFrame:
     if path.rstrip("/").endswith(".csv"):
         return read_dimension(spark, path, dimension)
@@ -163,15 +208,25 @@ def _failed_reports(names: Sequence[str]) -> str | None:
     return f"These reports could not be published: {', '.join(names)}" if names else None
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _query_list() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, *paths: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path, help=_HELP[path])
+        for argument in arguments:
+            command.add_argument(argument, choices=_CHOICES.get(argument), metavar=argument, help=_HELP[argument])
         return command
 
     add("prepare-catalog", _prepare_catalog, "workbooks", "output")
@@ -184,14 +239,19 @@ def _parser() -> argparse.ArgumentParser:
     fulfil.add_argument("--reorder-factor", type=int, default=SHOP_POLICY.reorder_factor, metavar="N")
     fulfil.add_argument("--lot-factor", type=int, default=SHOP_POLICY.lot_factor, metavar="N")
     ingest = add("ingest", _ingest, "topics", "histories")
-    for command in (fulfil, ingest):
+    follow = add("follow", _follow, "table", "topics", "output")
+    add("export-live", _export_live, "table", "followed", "output")
+    for command in (fulfil, ingest, follow):
         command.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch this often")
 
     import_logs = add("import-logs", _import_logs, "logs", "histories")
     import_logs.add_argument("--restocks", action="store_true", help="the files hold restocks, not orders")
+    add("export-logs", _export_logs, "orders", "restocks", "output")
+    add("recover", _recover, "histories")
     add("republish", _republish, "orders", "restocks", "topics")
     add("compact", _compact, "histories")
 
+    add("top-up", _top_up, "histories", "output")
     refresh = add("refresh", _refresh, "orders", "restocks", "output")
     live = add("live", _live, "topics", "output")
     live.add_argument("--every", type=int, default=REFRESH_SECONDS, metavar="SECONDS", help="default: %(default)s")
@@ -200,9 +260,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (refresh, live, shop):
         command.add_argument("--database", help="existing database in which to publish each report as a view")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help=_HELP["data_dir"])
+    query = add("query", _query, "name", "data_dir")
+    query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     query.add_argument("--save", metavar="PATH", help="new folder to write the result to, as Parquet")
     return parser
 
@@ -211,6 +270,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Runs one command, and returns 1 if part of its work failed."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    if problem := args.run(build_session(), args):
+    if problem := args.run(build_session(settings=dict(args.conf)), args):
         logging.getLogger(__name__).error(problem)
     return 1 if problem else 0

@@ -1,8 +1,12 @@
 """Amounts, ratios and rounding. Amounts stay decimal until they are reported."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENT = Decimal("0.01")
+
 
 def line_revenue() -> Column:
     """What an order earns, without shipping. Null if its price or quantity is."""

@@ -18,6 +18,11 @@ def parse_order_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_SECONDS_SHAPE), text.try_cast(TIME))
 
 
+def time_text(time: Column) -> Column:
+    """The time as `yyyy-MM-ddTHH:mm:ss`. Unlike `date_format`, this doesn't go through the session's zone."""
+    return F.replace(F.substring_index(time.cast("string"), ".", 1), F.lit(" "), F.lit("T"))
+
+
 def order_date() -> Column:
     """The calendar date of `order_datetime`."""
     return F.col("order_datetime").cast("date")

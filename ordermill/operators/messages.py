@@ -109,6 +109,14 @@ def rejected(decoded: DataFrame, topic: Topic) -> DataFrame:
     return invalid.select(F.lit(topic.name).alias("topic"), "seq", "reason", "payload")
 
 
+def with_numbers_unquoted(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Mends numbers that were sent as text, such as `"3"` or `"12,50"`. Anything doubtful is left alone."""
+    names = "|".join(name for name in topic.required if topic.type_of(name) != TEXT)
+    quoted = rf'([{{,]\s*"(?:{names})"\s*:\s*)"(-?\d+)'
+    whole_numbers = F.regexp_replace("payload", quoted + '"', "$1$2")
+    return messages.withColumn("payload", F.regexp_replace(whole_numbers, quoted + r'[.,](\d\d?)"', "$1$2.$3"))
+
+
 def valid_orders(messages: DataFrame, *extra: str) -> DataFrame:
     """The orders in valid messages, with any `extra` event fields that the history would drop."""
     return accepted(decode(messages, ORDERS, extra))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,8 +23,11 @@ from ordermill.operators.sizes import fits_broadcast, fits_one_task
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
+Columns = Mapping[str, Column]
+
 SLICE = "slice"
 
+_NONE: Columns = MappingProxyType({})
 _SLICES_PER_TASK = 4
 _CUT_TOLERANCE = 0.1
 
@@ -103,11 +107,10 @@ class Sliced:
         """Joins on the key. Windows that follow reuse the join's partitioning."""
         return replace(self, rows=self.hot.join(self.rows, per_key, how))
 
-    def with_running(self, sums: Mapping[str, Column], minima: Mapping[str, Column] | None = None) -> DataFrame:
-        """Adds sums and minima over each key's rows up to and including the current one."""
-        minima = minima or {}
-        folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(minima, F.min)
-        values = {name: or_zero(value) for name, value in sums.items()} | dict(minima)
+    def with_running(self, sums: Columns = _NONE, minima: Columns = _NONE, maxima: Columns = _NONE) -> DataFrame:
+        """Adds sums, minima and maxima over each key's rows up to and including the current one."""
+        folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(minima, F.min) | dict.fromkeys(maxima, F.max)
+        values = {**{name: or_zero(value) for name, value in sums.items()}, **minima, **maxima}
         aggregates = {name: fold(values[name]) for name, fold in folds.items()}
         so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.partitioned().withColumns({name: column.over(so_far) for name, column in aggregates.items()})
@@ -118,6 +121,7 @@ class Sliced:
         carried = {name: fold(name).over(earlier_slices) for name, fold in folds.items()}
         combined = {name: F.col(name) + or_zero(F.col("carried")[name]) for name in sums}
         combined |= {name: F.least(name, F.col("carried")[name]) for name in minima}
+        combined |= {name: F.greatest(name, F.col("carried")[name]) for name in maxima}
         return self._with_carried(rows, aggregates, carried).withColumns(combined).drop("carried")
 
     def with_previous(self, *names: str) -> DataFrame:
@@ -134,13 +138,13 @@ class Sliced:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.hot.keys).orderBy(SLICE)
 
-    def _with_carried(self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]) -> DataFrame:
+    def _with_carried(self, rows: DataFrame, summary: Columns, carried: Columns) -> DataFrame:
         """Adds the struct `carried`, which is computed from one `summary` row per slice of a hot key."""
         summaries = self.rows.where(self.hot.is_hot).groupBy(*self.group).agg(*_named(summary))
         return rows.join(summaries.select(*self.group, F.struct(*_named(carried)).alias("carried")), self.group, "left")
 
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
+def _named(columns: Columns) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 

@@ -1,5 +1,8 @@
 """Fulfilment jobs: requests go in; events, rejects and a catalog with current stock come out."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import ledger
@@ -64,14 +67,17 @@ class Fulfilment:
         self._publish_last_run()
 
     def _publish_last_run(self) -> None:
-        run = Progress("outcomes", self.outcomes.head().version)
-        if run.position == 0 or self.catalog.head().covers(run):
+        head = self.outcomes.head()
+        run = Progress("outcomes", head.version)
+        if head.version == 0 or self.catalog.head().covers(run):
             return
         outcomes = self.outcomes.read_version()
         rejects = ledger.rejected_requests(outcomes).select(*ORDER_REQUEST.names, "reason", "available_stock")
+        # Both topics get the same time, by which consumers match a restock to its order.
+        publish = partial(self.broker.publish, batch=head.version, time=datetime.fromisoformat(head.written_at))
         writes = [
-            lambda: self.broker.publish(RESTOCKS, encode(ledger.restock_events(outcomes)), run.position),
-            lambda: self.broker.publish(ORDERS, encode(ledger.order_events(outcomes)), run.position),
+            lambda: publish(RESTOCKS, encode(ledger.restock_events(outcomes))),
+            lambda: publish(ORDERS, encode(ledger.order_events(outcomes))),
             lambda: self.rejects.append(rejects, run),
         ]
         run_concurrently(self.spark, writes)

@@ -1,19 +1,35 @@
 """Jobs that move orders and restocks between messages, log files and the stored histories."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.messages import ORDERS, RESTOCKS, Topic, accepted, decode, encode, rejected
+from ordermill.operators.messages import (
+    ORDERS,
+    RESTOCKS,
+    Topic,
+    accepted,
+    decode,
+    encode,
+    rejected,
+    valid_orders,
+    with_numbers_unquoted,
+)
 from ordermill.operators.ranking import with_position
 from ordermill.operators.skew import salted_join
-from ordermill.schemas import ORDER
+from ordermill.schemas import INTEGER, ORDER
 from ordermill.session import cached, run_concurrently
+from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import History, OrderHistory, RestockHistory
-from ordermill.sources.history_logs import logged_rows, read_log_files, skipped_logs
+from ordermill.sources.history_logs import as_log, logged_rows, read_log_files, skipped_logs
 from ordermill.sources.stored import Progress, StoredTable
 from ordermill.sources.topics import Broker
 
+RECOVERED = "recovered"
+
 
 class Histories:
     """Both histories in one folder, with a quarantine per topic for the messages they can't take."""
@@ -38,6 +54,19 @@ class Histories:
             # The history comes last, so that its progress vouches for both writes.
             self.of(topic).add(accepted(decoded), progress)
 
+    def recover_orders(self) -> None:
+        """Appends the newly quarantined orders whose only fault is a number that was sent as text.
+
+        The quarantine keeps them as evidence. Restocks are not recovered, because a stock level that
+        is appended late would pass for the current one.
+        """
+        quarantine = self.quarantine(ORDERS)
+        head, examined = quarantine.head(), self.orders.head().positions.get(RECOVERED, 0)
+        if head.version > examined:
+            mistyped = quarantine.read_after(examined, head).where(F.col("reason") == "wrong_type")
+            mended = with_numbers_unquoted(mistyped.select("seq", "payload"), ORDERS)
+            self.orders.add(valid_orders(mended), Progress(RECOVERED, head.version))
+
 
 def quarantine_messages(order_messages: DataFrame, restock_messages: DataFrame, quarantine: StoredTable) -> None:
     """Validates both topics without ingesting them, and stores every invalid message with its reason."""
@@ -48,13 +77,26 @@ def quarantine_messages(order_messages: DataFrame, restock_messages: DataFrame,
 
 def republish(orders: DataFrame, restocks: DataFrame, broker: Broker, batch: int = 0) -> None:
     """Sends both histories to their topics, so that a new consumer can be filled from the start."""
+    publish = partial(broker.publish, batch=batch, time=datetime.now())
     sends = [
-        lambda: broker.publish(ORDERS, encode(orders), batch),
-        lambda: broker.publish(RESTOCKS, encode(restocks), batch),
+        lambda: publish(ORDERS, encode(_with_plain_seq(orders))),
+        lambda: publish(RESTOCKS, encode(_with_plain_seq(restocks))),
     ]
     run_concurrently(orders.sparkSession, sends)
 
 
+def _with_plain_seq(history: DataFrame) -> DataFrame:
+    """Renumbers the rows of a stored history, whose `seq` across appends is too wide for a message."""
+    if history.schema["seq"].dataType == INTEGER:
+        return history
+    return with_position(history, ["seq"]).withColumn("seq", F.col("position")).drop("position")
+
+
+def export_log(history: DataFrame, name: str, exports: CsvExports) -> None:
+    """Replaces a CSV copy of a history. `ImportedLogs` reads it back in the same order."""
+    exports.replace(name, as_log(history))
+
+
 class ImportedLogs:
     """Orders or restocks from CSV history files, typed and keyed by `path` and `position`."""
 

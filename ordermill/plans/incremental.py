@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import ratio
 from ordermill.functions.nulls import or_zero, present
 from ordermill.operators.facts import Grain, order_facts
+from ordermill.sources.history import History
 from ordermill.sources.stored import KeyedTable, Progress
 
 
@@ -32,6 +33,11 @@ class StoredSummary:
             fresh = fresh.join(stored, list(self.grain.keys), "left").withColumns(merged).drop("stored")
         self.table.upsert(fresh, progress)
 
+    def catch_up(self, history: History) -> None:
+        """Merges the appends of a stored history that have not been merged yet."""
+        head, merged = history.head(), self.table.head().positions.get("history", 0)
+        self.merge(history.arrivals(head, after=merged), Progress("history", head.version))
+
     def _summarize(self, orders: DataFrame, added: bool) -> DataFrame:
         facts = order_facts(orders).withColumn("added_orders", F.lit(int(added)))
         return self.grain.summarize(facts.where(present(*self.grain.keys)))

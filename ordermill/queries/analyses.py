@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics import baskets, clients, inventory, products, revenue, sketches
+from ordermill.analytics import baskets, clients, inventory, products, returns, revenue, sketches
 from ordermill.queries.inputs import read_catalog, read_fulfilment_inputs, read_order_events, read_orders, read_tariffs
 from ordermill.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue_anomalies(read_orders(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in sales, split into volume, price, and gained and lost products."""
+    return revenue.revenue_bridge(read_orders(spark, data_dir))
+
+
+def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase that it undoes, and what is amiss with it."""
+    return returns.return_matches(read_orders(spark, data_dir))
+
+
 def checkout_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, clients and order value for every combination of payment and shipping."""
     return revenue.checkout_mix(read_orders(spark, data_dir))
@@ -93,6 +103,11 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_days_of_cover(read_catalog(spark, data_dir), read_orders(spark, data_dir))
 
 
+def suggested_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder point that each product's recent demand calls for, beside the shop's fixed one."""
+    return inventory.suggested_reorder_points(read_catalog(spark, data_dir), read_orders(spark, data_dir))
+
+
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocked products without a sale in 90 days."""
     return inventory.dead_stock(read_catalog(spark, data_dir), read_orders(spark, data_dir))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import money_total
 from ordermill.functions.money import line_revenue
-from ordermill.operators.messages import ORDERS, RESTOCKS
-from ordermill.plans.histories import Histories, ImportedLogs, quarantine_messages, republish
+from ordermill.operators.messages import ORDERS, RESTOCKS, Topic
+from ordermill.plans.histories import RECOVERED, Histories, ImportedLogs, export_log, quarantine_messages, republish
 from ordermill.queries.inputs import read_orders, read_restocks, read_topics
 from ordermill.schemas import ORDER_HISTORY, RESTOCK_HISTORY
+from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import OrderHistory
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.stored import Progress, StoredTable
@@ -42,6 +43,35 @@ def import_order_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.rows.read()
 
 
+def order_log_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the order history as CSV, imports that into a new history, and returns it, numbered from 1."""
+    return _moved_through_csv(read_orders(spark, data_dir), ORDERS)
+
+
+def restock_log_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the restock history as CSV, imports that into a new history, and returns it, numbered from 1."""
+    return _moved_through_csv(read_restocks(spark, data_dir), RESTOCKS)
+
+
+def _moved_through_csv(rows: DataFrame, topic: Topic) -> DataFrame:
+    spark = rows.sparkSession
+    exports = CsvExports(spark, scratch_folder(spark, "export"))
+    export_log(rows, "history", exports)
+    imported = ImportedLogs(spark, scratch_folder(spark, "logs"), topic.record)
+    imported.add_folder(exports.path("history"))
+    history = Histories(spark, scratch_folder(spark, "histories")).of(topic)
+    imported.append_to(history)
+    return history.read().select(*history.columns)
+
+
+def recover_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingests the order topic, mends quoted numbers in its quarantine, and returns the orders won back."""
+    histories = Histories(spark, scratch_folder(spark, "histories"))
+    histories.ingest(ORDERS, read_table(spark, data_dir, "order_messages"), Progress(ORDERS.name, 0))
+    histories.recover_orders()
+    return histories.orders.read().where(F.col("source") == RECOVERED).select(*ORDER_HISTORY.names)
+
+
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantines the invalid messages of both topics, and returns them with their reasons."""
     quarantine = StoredTable(spark, scratch_folder(spark, "quarantine"))

@@ -46,7 +46,7 @@ class History(StoredTable):
     def arrivals(self, head: Commit | None = None, after: int = 0) -> DataFrame:
         """The rows added after version `after`, with `seq` widened to order rows of all appends."""
         head = head or self.head()
-        rows = self._read(head, first_version=min(after + 1, head.version)).where(F.col("append") > after)
+        rows = self.read_after(min(after, head.version - 1), head).where(F.col("append") > after)
         append_offset = F.col("append").cast("decimal(12,0)") * F.lit(str(_SEQ_VALUES)).cast("decimal(20,0)")
         return rows.withColumn("seq", append_offset + F.col("seq")).select(*self.columns)
 

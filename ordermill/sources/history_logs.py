@@ -1,4 +1,4 @@
-"""Orders or restocks from CSV history files, each with its position in its file.
+"""Histories as CSV files: writing them, and reading each record with its position in its file.
 
 Spark's CSV reader doesn't number records, and their order is the only trace of arrival order. So
 each file is first cut into records by a pattern, and `from_csv` then reads those.
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.text import parse_as
-from ordermill.schemas import TEXT, struct_of
+from ordermill.functions.times import time_text
+from ordermill.schemas import TEXT, TIME, struct_of
 from ordermill.sources.csv_files import CSV_DIALECT
 from ordermill.sources.tables import read_files
 
@@ -22,6 +23,12 @@ _RECORD = f"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 _BEFORE_HEADER = r"\A(?:\x{FEFF}|(?:\r?\n)*+)"
 
 
+def as_log(history: DataFrame) -> DataFrame:
+    """A history's rows the way its CSV files hold them: in arrival order, without `seq`, times to the second."""
+    times = {column.name: time_text(F.col(column.name)) for column in history.schema if column.dataType == TIME}
+    return history.orderBy("seq").drop("seq").withColumns(times)
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and text `content` of every CSV file below a folder."""
     return read_files(spark, folder, "*.csv").withColumn("content", F.col("content").cast("string"))

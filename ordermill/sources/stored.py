@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,7 @@ class Commit:
     base: int = 1
     positions: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
+    written_at: str | None = None
 
     @property
     def live_versions(self) -> int:
@@ -48,9 +50,9 @@ class Commit:
         return progress.position <= self.positions[progress.source]
 
     def followed_by(self, schema: StructType, progress: Progress | None, replaces: bool) -> Commit:
-        version = self.version + 1
+        version, now = self.version + 1, datetime.now().isoformat()
         positions = self.positions | ({progress.source: progress.position} if progress else {})
-        return Commit(version, version if replaces else self.base, positions, schema.jsonValue())
+        return Commit(version, version if replaces else self.base, positions, schema.jsonValue(), now)
 
 
 class StoredTable:
@@ -81,6 +83,10 @@ class StoredTable:
         head = self.head()
         return self._scan(StructType.fromJson(head.schema), self.version_path(version or head.version))
 
+    def read_after(self, version: int, head: Commit) -> DataFrame:
+        """The rows of the versions after `version`, up to `head`. There must be at least one such version."""
+        return self._read(head, first_version=version + 1)
+
     def unseen(self, rows: DataFrame, source: str) -> tuple[DataFrame, Progress] | None:
         """The rows after the last `seq` taken from `source`, with the progress to save for them."""
         position = self.head().positions.get(source)

@@ -3,23 +3,30 @@
 Both give streams with the columns of `schemas.MESSAGE`, so jobs work with either.
 """
 
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ordermill.operators.messages import Topic
-from ordermill.schemas import MESSAGE, TIME
+from ordermill.schemas import MESSAGE, TEXT, TIME
 from ordermill.sources.folders import Folder
 
+_DAMAGED_LINE = "damaged_line"
 _KAFKA_PARTITION_BITS = 16
 
 
 class Broker(Protocol):
     """A place to publish messages to and to stream them from."""
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int) -> None:
-        """Sends the output of `messages.encode`. A retry passes the same `batch` number."""
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
+        """Sends the output of `messages.encode`. A retry passes the same `batch` number.
+
+        `time` becomes their `published_at`, unless the broker has a clock of its own.
+        """
 
     def subscribe(self, topic: Topic) -> DataFrame:
         """The topic as a stream, from its earliest message."""
@@ -36,16 +43,14 @@ class FolderBroker:
         self.folder = Folder(spark, path)
         self._stream_options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int) -> None:
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
         target = self._batch_folder(topic, batch)
         if target.exists():
             return
         line = F.concat(
             F.lit('{"seq":'),
             F.col("seq").cast("string"),
-            F.lit(',"published_at":"'),
-            F.replace(F.localtimestamp().cast("string"), F.lit(" "), F.lit("T")),
-            F.lit('","payload":'),
+            F.lit(f',"published_at":"{time.isoformat()}","payload":'),
             F.col("payload"),
             F.lit("}"),
         )
@@ -54,13 +59,12 @@ class FolderBroker:
             staged.publish_as(target)
 
     def subscribe(self, topic: Topic) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE).options(**self._stream_options)
-        return reader.json(self._topic_path(topic), recursiveFileLookup=True)
+        return _messages_in(self._topic_path(topic), self.spark.readStream.options(**self._stream_options))
 
     def read(self, topic: Topic, batch: int | None = None) -> DataFrame:
         """The messages of one batch, or all that were published so far."""
         path = self._topic_path(topic) if batch is None else self._batch_folder(topic, batch).path
-        return self.spark.read.schema(MESSAGE).json(path, recursiveFileLookup=True)
+        return _messages_in(path, self.spark.read)
 
     def _batch_folder(self, topic: Topic, batch: int) -> Folder:
         return self.folder / f"{topic.name}/batch-{batch:010d}"
@@ -71,6 +75,13 @@ class FolderBroker:
         return folder.path
 
 
+def _messages_in(path: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    """A damaged line becomes its own payload, so that it reaches the quarantine whole."""
+    schema = StructType(list(MESSAGE)).add(_DAMAGED_LINE, TEXT)
+    lines = reader.json(path, schema, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGED_LINE)
+    return lines.select("seq", "published_at", F.coalesce("payload", _DAMAGED_LINE).alias("payload"))
+
+
 class KafkaBroker:
     """Topics in Kafka. Needs Spark's Kafka connector. A retried batch is delivered again."""
 
@@ -79,7 +90,7 @@ class KafkaBroker:
         self._connection = {"kafka.bootstrap.servers": servers}
         self._stream_options = {"maxOffsetsPerTrigger": max_messages_per_batch} if max_messages_per_batch else {}
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int) -> None:
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._connection, topic=topic.name).save()
 
     def subscribe(self, topic: Topic) -> DataFrame:

@@ -29,14 +29,14 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Each stored row of the first sheet: its number, and its values by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _locate_parts(archive)
-        strings = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
+        strings = [_text(*item) for item in _elements(archive, strings_part, "si")] if strings_part else []
         number = 0
-        for row in _elements(archive, sheet_part, "row"):
+        for row, namespace in _elements(archive, sheet_part, "row"):
             number = int(row.get("r", number + 1))
             values, column = {}, 0
             for cell in row:
                 column = _column_number(cell.get("r", "")) or column + 1
-                values[column] = _value(cell, strings)
+                values[column] = _value(cell, namespace, strings)
             yield number, values
 
 
@@ -49,22 +49,19 @@ def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
         if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
             strings_part = part
     first_sheet = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
-    attributes = {_local(name): value for name, value in first_sheet.attrib.items()}
+    attributes = {name.rpartition("}")[2]: value for name, value in first_sheet.attrib.items()}
     return parts[attributes["id"]], strings_part
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """Each element of that name with its namespace, which differs between versions of the format."""
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local(element.tag) == name:
-                yield element
+            if element.tag.endswith(name) and element.tag.rpartition("}")[2] == name:
+                yield element, element.tag.removesuffix(name)
                 element.clear()
 
 
-def _local(name: str) -> str:
-    return name.rpartition("}")[2]
-
-
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -72,20 +69,19 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: ElementTree.Element, namespace: str) -> str:
     """Joins plain and formatted runs, leaving out phonetic hints."""
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def _value(cell: ElementTree.Element, strings: list[str]) -> Cell:
+def _value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> Cell:
     """Text or a number. Empty cells, errors and booleans have no value."""
-    children = {_local(child.tag): child for child in cell}
-    if "is" in children:
-        return _text(children["is"])
-    stored = children["v"].text if "v" in children else None
-    if not stored:
+    if (inline := cell.find(namespace + "is")) is not None:
+        return _text(inline, namespace)
+    if not (stored := cell.findtext(namespace + "v")):
         return None
     match cell.get("t", "n"):
         case "s":

@@ -1,5 +1,6 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with expected rows, or with DuckDB's."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -30,6 +31,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True), key=_sort_key)
 
 
+def csv_rows(export: Path) -> list[list[str]]:
+    """The header of a CSV export, then the rows of all its parts in order."""
+    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(export.glob("*.csv"))]
+    return [parts[0][0], *(row for part in parts for row in part[1:])]
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)

@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ordermill.session import build_session
+from tests.settings import AS_IF_LARGE, changed_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -46,24 +48,17 @@ def large_data_dir(data_root: Path) -> str:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Sets a session option for one test."""
-    previous = {}
-
-    def set_option(name: str, value: str) -> None:
-        previous.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_option
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Makes every size check fail, so that small tables are sliced, salted and shuffled like large ones."""
-    configure("spark.sql.files.openCostInBytes", "1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Gives a test's small tables the plans for large ones."""
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

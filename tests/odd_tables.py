@@ -1,5 +1,7 @@
 """A whole data folder of awkward rows. Every name, contact and damaged message is made up for the tests."""
 
+import csv
+import io
 import json
 import random
 from collections.abc import Mapping, Sequence
@@ -12,12 +14,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermill import schemas
+from ordermill.sources.workbooks import SALES_HEADERS
+from tests import builders
 
-# In code point order the last two names sort the other way round than in UTF-16.
-_NAMES = ["Ada", "ada", " Ada", "NA", "", 'a,"b"\\\r\n', "￮", "\U0001f33f"]
-_SHELVES = [("Office", "Tools"), ("Garden", "Tools"), ("Garden", "null"), ("\U0001f33f", " "), ("￮", "x")]
+# The last two names swap places between code point order and UTF-16 order.
+_NAMES = ["Ada", "ada", " Ada", "NA", "", 'a,"b"\\\r\n', "\uffee", "\U0001f33f"]
+_SHELVES = [("Office", "Tools"), ("Garden", "Tools"), ("Garden", "null"), ("\U0001f33f", " "), ("\uffee", "x")]
 _PRODUCTS = [(*shelf, name) for shelf in _SHELVES for name in ["Stapler", "stapler ", "7", *_NAMES[5:]]]
 _PRICES = [Decimal(text) for text in ("0.00", "0.01", "0.46", "19.99", "-2.50", "99999999.99")]
+_STOCKS = [-1, 0, 2, 99, 100, 301]
 # Turns of the year and of the clocks, a leap day, and a date long before the others.
 _MOMENTS = ["2024-12-29T23:30", "2024-12-31T23:30", "2025-03-09T01:30", "2024-11-03T00:30", "2024-02-29", "1969-12-31"]
 _CHOICES = {
@@ -33,7 +38,7 @@ _CHOICES = {
     "ship_type": ["Courier", "Courier", "Locker", "Locker", "Drone"],
     "max_order_quantity": [0, 1, 1, 2, 3, 40],
     **dict.fromkeys(["price", "unit_price", "production_price", "ship_mode_price", "ship_type_price"], _PRICES),
-    **dict.fromkeys(["warehouse_quantity", "old_warehouse_quantity", "new_warehouse_quantity"], [-1, 0, 2, 99, 100, 301]),
+    **dict.fromkeys(["warehouse_quantity", "old_warehouse_quantity", "new_warehouse_quantity"], _STOCKS),
 }
 _HOT_PRODUCT = dict(zip(schemas.PRODUCT_KEY, _PRODUCTS[0], strict=True))
 _HOT_CLIENT = {"first_name": "Ada", "last_name": "Reed"}
@@ -60,6 +65,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "past_sales": _sequenced(chance, 200),
         "order_messages": _messages(chance, 300, schemas.ORDER_EVENT.names),
         "restock_messages": _messages(chance, 300, schemas.RESTOCK.names),
+        "sales_workbooks": [{"path": f"{number}.xlsx", "content": _workbook(chance, number)} for number in range(9)],
+        "order_log_files": [{"path": f"{number}.csv", "content": _order_log(chance, number)} for number in range(9)],
         "product_catalog": catalog,
         "ship_modes": [{"ship_mode": "Same Day", "price": _PRICES[3]}, {"ship_mode": "Economy", "price": _PRICES[0]}],
         "ship_types": [{"ship_type": "Courier", "price": _PRICES[2]}, {"ship_type": "Locker", "price": _PRICES[0]}],
@@ -72,7 +79,7 @@ def _row(chance: random.Random) -> dict:
     time += timedelta(days=chance.choice([0, 0, 7, 28]), minutes=30 * chance.randrange(5), seconds=chance.randrange(2))
     row = {name: chance.choice(values) for name, values in _CHOICES.items()}
     row |= dict(zip(schemas.PRODUCT_KEY, chance.choice(_PRODUCTS), strict=True))
-    row |= {"order_datetime": time, "date_of_order": time.isoformat() if chance.random() < 0.9 else "2025-02-30T00:00:00"}
+    row |= {"order_datetime": time, "date_of_order": time.isoformat() if chance.random() < 0.9 else "yesterday"}
     for hot in (_HOT_PRODUCT, _HOT_CLIENT):
         row |= hot if chance.random() < 1 / 3 else {}
     return {name: None if chance.random() < _NULL_SHARE else value for name, value in row.items()}
@@ -85,6 +92,19 @@ def _sequenced(chance: random.Random, count: int) -> list[dict]:
     return [row | {"seq": seq} for row, seq in zip(rows, chance.sample(range(-(2**61), 2**61), count), strict=True)]
 
 
+def _workbook(chance: random.Random, count: int) -> bytes:
+    lines = [SALES_HEADERS, *([row[name] for name in schemas.SALES_LINE.names] for row in _sequenced(chance, count))]
+    return builders.workbook(builders.sheet_xml(dict(enumerate(lines, 1)))) if count else b"not a workbook"
+
+
+def _order_log(chance: random.Random, count: int) -> str:
+    content = io.StringIO()
+    writer = csv.DictWriter(content, schemas.ORDER.names, extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows(row | {"order_datetime": row["date_of_order"]} for row in _sequenced(chance, count))
+    return content.getvalue()
+
+
 def _messages(chance: random.Random, count: int, fields: Sequence[str]) -> list[dict]:
     def payload(row: dict) -> str | None:
         event = {name: float(row[name]) if isinstance(row[name], Decimal) else row[name] for name in fields}
@@ -93,7 +113,8 @@ def _messages(chance: random.Random, count: int, fields: Sequence[str]) -> list[
         spoilt = chance.choice(fields)
         without = {name: value for name, value in reversed(event.items()) if name != spoilt}
         mistyped = [json.dumps(without | {spoilt: value}) for value in ("3", 1.005, True, {"a": [1]}, 2)]
-        return chance.choice([None, "", "[]", json.dumps(event)[:-1], json.dumps(without), *mistyped])
+        all_quoted = json.dumps({name: str(value) for name, value in event.items()})
+        return chance.choice([None, "", "[]", json.dumps(event)[:-1], json.dumps(without), all_quoted, *mistyped])
 
     start = datetime(2025, 3, 9, 1, 30)
     in_order = enumerate(sorted(_sequenced(chance, count), key=lambda row: row["seq"]))

@@ -1,4 +1,3 @@
-import csv
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,7 +12,7 @@ from ordermill.plans.incremental import DailyFigures, ProductSales
 from ordermill.plans.shop import Shop
 from ordermill.sources.stored import Progress
 from tests import builders
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, csv_rows
 from tests.faults import stopping_at
 
 REPORT = {report.name: report for report in reports.REPORTS}
@@ -58,11 +57,6 @@ def test_shop_doubles_nothing_when_rerun_after_a_stop(spark, tmp_path):
     assert shop.histories.quarantine(ORDERS).read().count() == 0
 
 
-def _csv_rows(folder) -> list[list[str]]:
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(folder.glob("*.csv"))]
-    return [parts[0][0], *(row for part in parts for row in part[1:])]
-
-
 @pytest.mark.parametrize("single_file_bytes", [2**20, 0])
 def test_reports_are_exported_in_order_and_named_in_a_database(spark, tmp_path, monkeypatch, single_file_bytes):
     monkeypatch.setattr("ordermill.plans.dashboard.SINGLE_FILE_BYTES", single_file_bytes)
@@ -71,9 +65,9 @@ def test_reports_are_exported_in_order_and_named_in_a_database(spark, tmp_path,
     orders = builders.orders(spark, *({"product": name, "ship_type": name} for name in "cbca"))
     assert dashboard.refresh(orders, builders.restocks(spark)) == []
 
-    by_key = _csv_rows(tmp_path / "csv/revenue_by_product.csv")
+    by_key = csv_rows(tmp_path / "csv/revenue_by_product.csv")
     assert by_key == [["product", "total_revenue"], ["a", "10.0"], ["b", "10.0"], ["c", "20.0"]]
-    assert [row[0] for row in _csv_rows(tmp_path / "csv/orders_by_ship_type.csv")] == ["ship_type", "c", "a", "b"]
+    assert [row[0] for row in csv_rows(tmp_path / "csv/orders_by_ship_type.csv")] == ["ship_type", "c", "a", "b"]
     assert_rows(spark.table("shop.revenue_by_product"), [("a", 10.0), ("b", 10.0), ("c", 20.0)])
 
 
@@ -88,7 +82,7 @@ def test_a_failing_report_keeps_its_previous_rows_and_holds_up_no_other(spark, t
     assert dashboard.refresh(orders.where("seq = 1"), restocks) == []
     assert dashboard.refresh(orders, restocks) == ["revenue_by_product"]
     assert_rows(spark.table("dashboard_revenue_by_product"), [("a", 10.0)])
-    assert len(_csv_rows(tmp_path / "csv/revenue_by_product.csv")) == 2
+    assert len(csv_rows(tmp_path / "csv/revenue_by_product.csv")) == 2
 
     assert Dashboard(spark, str(tmp_path), reports=sound).refresh(orders, restocks) == []
     status = dashboard.status.read()

@@ -1,12 +1,18 @@
+from decimal import Decimal
+
 import pytest
 
 from ordermill.cli import main
+from ordermill.operators.messages import ORDERS, valid_orders
 from ordermill.plans.catalog import CatalogFolder
 from ordermill.plans.dashboard import Dashboard
+from ordermill.plans.fulfilment import Fulfilment
+from ordermill.plans.histories import Histories
 from ordermill.schemas import ORDER, RESTOCK
+from ordermill.sources.topics import FolderBroker
 from ordermill.sources.workbooks import SALES_HEADERS
 from tests import builders
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, csv_rows
 
 
 @pytest.fixture
@@ -20,6 +26,11 @@ def _write(path, content: bytes) -> None:
     path.write_bytes(content)
 
 
+def _column(export, name: str) -> list[str]:
+    header, *rows = csv_rows(export)
+    return [row[header.index(name)] for row in rows]
+
+
 def _write_workbook(path, modes: list[str]) -> None:
     lines = [SALES_HEADERS, *([mode, "Office", "Tools", "Stapler", 20, 2] for mode in modes)]
     _write(path, builders.workbook(builders.sheet_xml(dict(enumerate(lines, 1)))))
@@ -49,6 +60,31 @@ def test_from_workbooks_and_old_logs_to_the_dashboard(spark, tmp_path, run):
     assert_rows(CatalogFolder(spark, str(tmp_path / "closing")).read_catalog().select("warehouse_quantity"), [(2197,)])
 
 
+def test_live_tables_follow_what_fulfilment_publishes(spark, tmp_path, run):
+    job = Fulfilment(str(tmp_path / "served"), builders.catalog(spark, {}), builders.tariffs(spark))
+    job.run(builders.requests(spark, {"quantity": 2}, {}))
+    for table in ("live_stock", "restock_triggers"):
+        assert run(f"follow {table} @served/topics @{table}") == 0
+        assert run(f"export-live {table} @{table} @csv") == 0
+    assert _column(tmp_path / "csv/live_stock.csv", "live_stock") == ["2197"]
+    assert _column(tmp_path / "csv/restock_triggers.csv", "order_seq") == ["1"]
+
+
+def test_stored_histories_are_merged_exported_and_republished_in_arrival_order(spark, tmp_path, run):
+    orders = Histories(spark, str(tmp_path / "histories")).orders
+    for source, order in {"old": {"seq": 9, "unit_price": 4}, "new": {"seq": 1}}.items():
+        orders.catch_up(builders.orders(spark, order), source)
+        assert run("top-up @histories @reports") == 0
+    assert run("top-up @histories @reports") == 0
+    assert run("export-logs @histories/orders @histories/restocks @logs") == 0
+    assert run("republish @histories/orders @histories/restocks @topics") == 0
+
+    assert csv_rows(tmp_path / "reports/csv/sales_by_product.csv")[1:] == [["Stapler", "2", "14.0", "4.0"]]
+    assert _column(tmp_path / "logs/orders.csv", "unit_price") == ["4.00", "10.00"]
+    received = valid_orders(FolderBroker(spark, str(tmp_path / "topics")).read(ORDERS))
+    assert_rows(received.select("seq", "unit_price"), [(1, Decimal(4)), (2, Decimal(10))])
+
+
 def test_a_withheld_tariff_fails_the_command_but_not_the_catalog(tmp_path, run):
     _write_workbook(tmp_path / "books/sales.xlsx", ["Same Day"])
     assert run("prepare-catalog @books @dims") == 1

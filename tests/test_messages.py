@@ -27,6 +27,8 @@ def test_reasons_for_rejecting_a_message(spark):
             f" \n{good}\t",
             payload(quantity=None, product="", date_of_order="soon", warehouse_quantity="many"),
             payload(origin={"quantity": "nested"}, end_of_payload="any"),
+            json.dumps(json.loads(good), indent=2, sort_keys=True, separators=(" ,", " : ")),
+            *(payload(product=text) for text in ("7", "-1e5", "true", "null", "{}", "[1]", '"')),
             *(_with_literal("quantity", text) for text in ("-0", str(2**63 - 1), str(-(2**63)))),
             *(_with_literal("unit_price", text) for text in ("3", "0.05", "1.500", "1.25e1", "-9999999999.99", "0.0")),
         ],
@@ -37,7 +39,10 @@ def test_reasons_for_rejecting_a_message(spark):
         ],
         "missing_field": ["{}", good.replace('"quantity"', '"Quantity"'), f'{{"order": {good}, "product": 1}}'],
         "wrong_type": [
-            *(payload(product=value) for value in (1, True, [], {})),
+            *(payload(product=value) for value in (1, -0.5, True, False, [], {})),
+            _with_literal("product", "1e999"),
+            *(_with_literal("unit_price", text) for text in ("29.359999999999999", '"NaN"', '""')),
+            payload(origin={"unit_price": 1.5}, unit_price=1.005),
             *(_with_literal("quantity", text) for text in ('"1"', "1.0", "1e2", "[1]", str(2**63))),
             *(_with_literal("unit_price", text) for text in ('"1.5"', "1.005", "1e-3", "1e400", "true")),
             *(_with_literal("unit_price", text) for text in ("10000000000", "10000000000.0", "10000000000.25")),
@@ -109,12 +114,21 @@ def test_orders_survive_a_topic_folder_and_a_retry_publishes_nothing(spark, tmp_
         {"first_name": None, "quantity": None, "unit_price": 0, "production_price": None, "order_datetime": None},
     )
     broker = FolderBroker(spark, str(tmp_path))
-    broker.publish(ORDERS, encode(orders), 1)
-    broker.publish(ORDERS, encode(orders), 1)
+    broker.publish(ORDERS, encode(orders), 1, builders.NOON)
+    broker.publish(ORDERS, encode(orders), 1, builders.NOON)
     received = valid_orders(broker.read(ORDERS)).where("published_at IS NOT NULL")
     assert_rows(received.drop("published_at"), rows_of(orders))
 
 
+def test_a_damaged_line_in_a_topic_folder_is_rejected_with_its_content(spark, tmp_path):
+    # A line that breaks off, made up for this test.
+    line = '{"seq":1,"published_at":"2025-05-05T12:00:00","payload":{"product":"Stap'
+    (tmp_path / ORDERS.name).mkdir()
+    (tmp_path / ORDERS.name / "part.json").write_text(line)
+    received = decode(FolderBroker(spark, str(tmp_path)).read(ORDERS), ORDERS)
+    assert_rows(received.select("payload", "reason"), [(line, "malformed")])
+
+
 def test_republished_messages_decode_to_the_histories(spark, data_dir):
     expected = {}
     for topic, name in (("orders-topic", "order_history"), ("warehouse_topic", "restock_history")):

@@ -1,40 +1,45 @@
-"""Every query that SQL can state returns what DuckDB computes from the same tables."""
+"""Every query runs on ordinary, odd and empty tables, and returns what DuckDB computes where SQL can state it."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from ordermill.queries.index import all_queries
 from ordermill.queries.sql import duckdb_sql, has_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.odd_tables import odd_rows, write_tables
+from tests.settings import AS_IF_LARGE, changed_settings
 
-STATED = [name for name in all_queries() if has_sql(name)]
+CASES = [(tables, name) for tables in ("ordinary", "odd", "empty") for name in all_queries()]
+CONCURRENT_QUERIES = 5
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+def _check(spark, folder: str, name: str, is_empty: bool) -> None:
+    result = all_queries()[name](spark, folder)
+    if has_sql(name):
+        assert_matches_sql(result, duckdb_sql(name), folder)
+    else:
+        assert (rows_of(result) == []) == is_empty
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), duckdb_sql(name), data_dir)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_plan_for_large_tables_matches_the_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), duckdb_sql(name), odd_dir)
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = all_queries()[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, duckdb_sql(name), empty_dir)
-    else:
-        assert result.collect() == []
+def checks(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Runs the selected checks of one set of tables side by side, since each leaves most cores idle.
+
+    The odd tables get the plans for large ones, so that both kinds of plan are compared with SQL.
+    """
+    tables = request.param
+    built = {"odd": odd_rows(seed=1), "empty": {}}
+    folder = write_tables(tmp_path_factory.mktemp(tables), built[tables]) if tables in built else data_dir
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["checks"] == tables]
+    with changed_settings(spark, AS_IF_LARGE if tables == "odd" else {}):
+        pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+        yield {name: pool.submit(_check, spark, folder, name, tables == "empty") for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("checks", "name"), CASES, indirect=["checks"])
+def test_query(checks, name):
+    checks[name].result()

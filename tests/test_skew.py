@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.ranking import with_position
-from ordermill.operators.skew import salted_join, slice_by_sorting, slice_by_value
+from ordermill.operators.skew import HotKeys, salted_join, slice_by_sorting, slice_by_value
 from tests.comparison import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -33,9 +33,11 @@ def sliced(request, rows):
 
 def test_running_values_equal_those_of_a_plain_window(rows, sliced):
     whole = Window.partitionBy("key").orderBy("seq")
-    expected = rows.select("seq", F.coalesce(F.sum("value").over(whole), F.lit(0)), F.min("value").over(whole))
-    running = sliced.with_running({"total": F.col("value")}, minima={"lowest": F.col("value")})
-    assert_rows(running.select("seq", "total", "lowest"), rows_of(expected))
+    value = F.col("value")
+    total, lowest, highest = (fold(value).over(whole) for fold in (F.sum, F.min, F.max))
+    expected = rows.select("seq", F.coalesce(total, F.lit(0)), lowest, highest)
+    running = sliced.with_running({"total": value}, minima={"lowest": value}, maxima={"highest": value})
+    assert_rows(running.select("seq", "total", "lowest", "highest"), rows_of(expected))
 
 
 def test_previous_rows_equal_those_of_a_plain_window(rows, sliced):
@@ -45,6 +47,15 @@ def test_previous_rows_equal_those_of_a_plain_window(rows, sliced):
     assert_rows(previous, rows_of(expected))
 
 
+def test_only_the_oversized_key_is_hot(rows):
+    assert_rows(rows.where(HotKeys.measure(rows, ["key"]).is_hot).select("key").distinct(), [(0,)])
+
+
+def test_a_table_that_fits_one_task_is_not_sliced(rows, configure):
+    configure("spark.sql.files.openCostInBytes", "4m")
+    assert HotKeys.measure(rows, ["key"]).slices == 0
+
+
 def test_no_slice_holds_much_of_the_hot_key(sliced):
     assert sliced.rows.groupBy(*sliced.group).count().agg(F.max("count")).first()[0] < ROWS / 10
 

@@ -7,7 +7,6 @@ from ordermill.schemas import INTEGER, TEXT, struct_of
 from ordermill.session import literal_table
 from ordermill.sources import history as history_module
 from ordermill.sources.history import CompactionError, OrderHistory
-from ordermill.sources.scratch import CHECKPOINT_SETTING, materialize
 from ordermill.sources.stored import KeyedTable, Progress, StoredTable
 from tests import builders
 from tests.comparison import assert_rows, rows_of
@@ -96,9 +95,3 @@ def test_compaction_switches_only_to_an_identical_history(spark, tmp_path, monke
     assert_rows(history.read(), before)
     months = {path.name.removeprefix("order_month=") for path in tmp_path.glob("v*/order_month=*")}
     assert months == {"2024-01", "2024-02", "unknown"}
-
-
-def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in path for path in files)

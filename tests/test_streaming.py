@@ -10,8 +10,10 @@ from ordermill.operators.messages import ORDERS, RESTOCKS, published_events, val
 from ordermill.plans.fulfilment import Fulfilment
 from ordermill.plans.histories import Histories
 from ordermill.schemas import MESSAGE
+from ordermill.sources.stored import Progress
 from ordermill.streaming import sales, services, stock
 from ordermill.streaming.replay import Feed, replay
+from ordermill.streaming.sinks import STREAM
 from tests import builders
 from tests.builders import payload
 from tests.comparison import assert_rows
@@ -62,7 +64,7 @@ def test_a_product_can_climb_into_the_top_list_from_outside(spark, tmp_path):
     assert_rows(leaders.read(), [("b", 3)])
 
 
-def test_alerts_follow_state_across_batches_and_a_stop(spark, tmp_path):
+def test_alerts_follow_state_across_batches_and_a_stop(spark, tmp_path, as_if_large):
     levels = [100, 99, 5, 5, 5, None, 100, 100]
     messages = builders.messages(spark, *(payload(new_warehouse_quantity=level) for level in levels))
     alerts = stock.LowStockAlerts(spark, str(tmp_path))
@@ -113,6 +115,19 @@ def test_sessions_from_shuffled_batches_equal_those_of_sorted_orders(spark, tmp_
     assert_rows(sessions.read().select("first_name", "session_start", "session_end", "order_count"), expected)
 
 
+def test_a_superseded_session_stays_deleted_when_older_days_are_skipped(spark, tmp_path):
+    midnight = datetime(2025, 5, 6)
+    minutes = [-2000, 10, -20, -50, 35, 3000]
+    orders = builders.orders(spark, *({"order_datetime": midnight + timedelta(minutes=at)} for at in minutes))
+    sessions, feed = sales.ShoppingSessions(spark, str(tmp_path)), Feed(orders.where("seq <= 2"), 1)
+    feed.deliver_next()
+    sessions.start(feed.stream).awaitTermination()
+    sessions.add(orders.where("seq IN (3, 4)"), Progress(STREAM, 1))
+    sessions.add(orders.where("seq > 4"), Progress(STREAM, 2))
+    expected = [(midnight + timedelta(minutes=at), count) for at, count in [(-2000, 1), (-50, 4), (3000, 1)]]
+    assert_rows(sessions.read().select("session_start", "order_count"), expected)
+
+
 def test_live_dashboard_keeps_ingesting_and_retries_a_failed_refresh(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(services, "MAX_SUMMARY_VERSIONS", 1)
     orders = Feed(builders.messages(spark, *(payload(unit_price=price) for price in (1, 2, 3, 4))), 2)
