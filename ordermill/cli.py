@@ -26,7 +26,7 @@ from ordermill.sources.csv_files import (
     Dimension,
     read_dimension,
 )
-from ordermill.sources.history import read_history
+from ordermill.sources.history import OrderHistory, RestockHistory
 from ordermill.sources.topics import Broker, FolderBroker, KafkaBroker
 from ordermill.streaming.live_tables import LIVE_TABLES
 from ordermill.streaming.services import REFRESH_SECONDS, LiveDashboard, ingest_topics, start_fulfilment
@@ -116,7 +116,7 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the histories' many small appends. Ingestion must be paused."""
+    """Rewrite the histories' recent appends now, rather than when they are due. Ingestion must be paused."""
     histories = Histories(spark, args.histories)
     histories.orders.compact()
     histories.restocks.compact()
@@ -174,8 +174,7 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    orders = read_history(spark, args.orders, schemas.ORDER_HISTORY)
-    return orders, read_history(spark, args.restocks, schemas.RESTOCK_HISTORY)
+    return OrderHistory.rows_in(spark, args.orders), RestockHistory.rows_in(spark, args.restocks)
 
 
 def _dimension(spark: SparkSession, path: str, dimension: Dimension) -> DataFrame:

@@ -16,6 +16,16 @@ def money_total(amount: Column | str) -> Column:
     return total(amount).cast("double")
 
 
+def precise_mean(value: Column) -> Column:
+    """The mean of doubles, without the drift that a plain `avg` gathers over millions of rows.
+
+    Each value is split into a multiple of 1/1024, which adds up exactly, and a remainder that is
+    too small for its rounding errors to show.
+    """
+    coarse = F.rint(value * 1024) / 1024
+    return F.avg(coarse) + F.avg(value - coarse)
+
+
 def seq_with_value(name: str) -> Column:
     """The row's `seq` if the column has a value, else null."""
     return F.when(F.col(name).isNotNull(), F.col("seq"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.aggregates import precise_mean
 from ordermill.functions.money import is_finite, ratio, round_money
 from ordermill.functions.nulls import present
 from ordermill.operators.ranking import with_position
@@ -36,11 +37,11 @@ def with_unit_price(sales: DataFrame) -> DataFrame:
 
 def product_stats(sales: DataFrame) -> DataFrame:
     """Each product's largest quantity and the unweighted mean of its finite unit prices."""
-    price = F.col("price")
+    finite_price = F.when(is_finite(F.col("price")), F.col("price"))
     return (
         with_unit_price(sales.where(present(*PRODUCT_KEY)))
         .groupBy(*PRODUCT_KEY)
-        .agg(F.max("quantity").alias("max_order_quantity"), F.avg(F.when(is_finite(price), price)).alias("price"))
+        .agg(F.max("quantity").alias("max_order_quantity"), precise_mean(finite_price).alias("price"))
     )
 
 

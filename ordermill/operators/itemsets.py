@@ -55,7 +55,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, large_basket: int = LARGE_
             occurrences = _extended(singles, stems.distinct(), items)
         occurrences = _extended(occurrences, extensions, items)
         counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
-        found.append(counts.where(F.col("baskets") >= min_baskets))
+        found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
     return reduce(DataFrame.union, found)
 
 

@@ -125,8 +125,3 @@ def valid_orders(messages: DataFrame, *extra: str) -> DataFrame:
 def valid_restocks(messages: DataFrame) -> DataFrame:
     """The restocks in valid messages."""
     return accepted(decode(messages, RESTOCKS))
-
-
-def published_events(messages: DataFrame, topic: Topic) -> DataFrame:
-    """The inverse of `encode` for a topic's own events: every field as it was sent, without validation."""
-    return messages.select("seq", F.from_json("payload", topic.event).alias("event")).select("seq", "event.*")

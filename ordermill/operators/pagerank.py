@@ -5,10 +5,13 @@ sum in every iteration. Instead one extra node, the pool, mirrors their combined
 whatever they receive, and links evenly to everybody.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
+from ordermill.operators.sizes import fits_broadcast
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.sources.scratch import materialize
 
@@ -24,7 +27,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = ITERATIONS, d
     links = materialize(links)
     numbered = materialize(_numbered_nodes(nodes, links))
     moves = materialize(_moves(numbered, links))
-    hot = HotKeys.measure(moves, ["id"])
+    with_scores = _score_join(moves, numbered)
     from_pool = F.col("id") == _POOL
     passed_on = F.col("share") * (damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0.0))
 
@@ -32,12 +35,20 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = ITERATIONS, d
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        # Hashing a partition's scores spares every iteration a sort of the far more numerous moves.
-        passed = hot.salted_join(moves, scores.hint("shuffle_hash"), salt=["target_id"])
+        passed = with_scores(scores)
         scores = passed.groupBy("target_id").agg(F.sum(passed_on).alias("score")).withColumnRenamed("target_id", "id")
     return numbered.join(scores, "id").select("node", "in_weight", "score")
 
 
+def _score_join(moves: DataFrame, numbered: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How each iteration gives the moves their scores, of which there is one per row of `numbered`."""
+    if fits_broadcast(numbered):
+        return lambda scores: moves.join(F.broadcast(scores), "id")
+    hot = HotKeys.measure(moves, ["id"])
+    # Hashing a partition's scores spares a sort of the far more numerous moves.
+    return lambda scores: hot.salted_join(moves, scores.hint("shuffle_hash"), salt=["target_id"])
+
+
 def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
     incoming = links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))

@@ -21,9 +21,6 @@ from ordermill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-# A report up to this size in Parquet is exported as one CSV file, a larger one in sorted parts.
-SINGLE_FILE_BYTES = 4 * 1024 * 1024
-
 _ENTRY = struct_of(report=TEXT, error=TEXT, rows=INTEGER, figure=DoubleType())
 
 
@@ -95,10 +92,10 @@ class Dashboard:
             return _described(error)
         return None
 
-    def _export(self, report: Report, rows: DataFrame, stored: Folder) -> None:
+    def _export(self, report: Report, rows: DataFrame) -> None:
+        """Writes a small report as one CSV file, and a large one in sorted parts."""
         order = report.export_order()
-        is_small = stored.size() <= SINGLE_FILE_BYTES
-        ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
+        ordered = rows.coalesce(1).sortWithinPartitions(*order) if fits_one_task(rows) else rows.orderBy(*order)
         self.exports.replace(report.name, ordered)
 
     def _register_view(self, name: str) -> None:

@@ -29,6 +29,8 @@ from ordermill.sources.stored import Progress, StoredTable
 from ordermill.sources.topics import Broker
 
 RECOVERED = "recovered"
+# An import reads each file whole, so exported ones are kept to some tens of megabytes.
+RECORDS_PER_LOG_FILE = 250_000
 
 
 class Histories:
@@ -63,7 +65,7 @@ class Histories:
         quarantine = self.quarantine(ORDERS)
         head, examined = quarantine.head(), self.orders.head().positions.get(RECOVERED, 0)
         if head.version > examined:
-            mistyped = quarantine.read_after(examined, head).where(F.col("reason") == "wrong_type")
+            mistyped = quarantine.read_at(head, after=examined).where(F.col("reason") == "wrong_type")
             mended = with_numbers_unquoted(mistyped.select("seq", "payload"), ORDERS)
             self.orders.add(valid_orders(mended), Progress(RECOVERED, head.version))
 
@@ -94,7 +96,7 @@ def _with_plain_seq(history: DataFrame) -> DataFrame:
 
 def export_log(history: DataFrame, name: str, exports: CsvExports) -> None:
     """Replaces a CSV copy of a history. `ImportedLogs` reads it back in the same order."""
-    exports.replace(name, as_log(history))
+    exports.replace(name, as_log(history), RECORDS_PER_LOG_FILE)
 
 
 class ImportedLogs:

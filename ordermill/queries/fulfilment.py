@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import ledger
-from ordermill.operators.messages import ORDERS, RESTOCKS, published_events
+from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.queries.inputs import read_fulfilment_inputs
 from ordermill.schemas import PRODUCT_KEY
@@ -35,7 +35,7 @@ def fulfil_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, catalog, tariffs = read_fulfilment_inputs(spark, data_dir)
     broker = FolderBroker(spark, scratch_folder(spark, "topics"))
     Fulfilment(scratch_folder(spark, "fulfilment"), catalog, tariffs, broker).run(requests)
-    return published_events(broker.read(ORDERS), ORDERS)
+    return broker.read_events(ORDERS)
 
 
 def fulfil_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def fulfil_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output, broker = scratch_folder(spark, "fulfilment"), FolderBroker(spark, scratch_folder(spark, "topics"))
     replay([requests], lambda stream: start_fulfilment(stream, Fulfilment(output, catalog, tariffs, broker)))
 
-    orders = published_events(broker.read(ORDERS), ORDERS).withColumnRenamed("warehouse_quantity", "stock_after")
-    restocks = published_events(broker.read(RESTOCKS), RESTOCKS).withColumnsRenamed(
+    orders = broker.read_events(ORDERS).withColumnRenamed("warehouse_quantity", "stock_after")
+    restocks = broker.read_events(RESTOCKS).withColumnsRenamed(
         {"old_warehouse_quantity": "stock_before", "new_warehouse_quantity": "stock_after"}
     )
     moves = orders.withColumn("topic", F.lit(ORDERS.name)).unionByName(

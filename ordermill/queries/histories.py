@@ -61,7 +61,7 @@ def _moved_through_csv(rows: DataFrame, topic: Topic) -> DataFrame:
     imported.add_folder(exports.path("history"))
     history = Histories(spark, scratch_folder(spark, "histories")).of(topic)
     imported.append_to(history)
-    return history.read().select(*history.columns)
+    return history.read().select(*history.schema.names)
 
 
 def recover_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:

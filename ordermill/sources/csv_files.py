@@ -1,6 +1,7 @@
 """CSV exports of reports and dimensions, and reading the dimensions back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.functions.nulls import empty_as_null
-from ordermill.sources.folders import Folder, OwnFolder
+from ordermill.sources.folders import Folder
 
 # Standard CSV: quotes in a field are doubled, and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -60,20 +61,19 @@ class CsvExports:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        self._written: dict[str, OwnFolder] = {}
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder.path}/{name}.csv"
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Writes the rows in their present order, with a header in every part."""
+    def replace(self, name: str, rows: DataFrame, rows_per_part: int = 0) -> None:
+        """Writes the rows in their present order, with a header in every part. 0 sets parts no limit."""
         target = Folder(self.folder.spark, self.path(name))
         with self.folder.staging() as staged:
-            staged.writer(rows).save(format="csv", header=True, **CSV_DIALECT)
-            outdated = self._set_aside(name, target)
-            self._written[name] = staged.publish_as(target)
-        if outdated:
-            outdated.remove()
+            staged.writer(rows).save(format="csv", header=True, maxRecordsPerFile=rows_per_part, **CSV_DIALECT)
+            with self._set_aside(name, target) if target.exists() else nullcontext():
+                staged.publish_as(target)
+        self._written.add(name)
 
     def replace_dimension(self, dimension: Dimension, rows: DataFrame) -> None:
         self.replace(dimension.name, rows.select(*dimension.schema.names).toDF(*dimension.headers))
@@ -81,10 +81,16 @@ class CsvExports:
     def read_dimension(self, dimension: Dimension) -> DataFrame:
         return read_dimension(self.folder.spark, self.path(dimension.name), dimension)
 
-    def _set_aside(self, name: str, target: Folder) -> OwnFolder | None:
-        """Moves the current export out of the way, and returns it if this run wrote it."""
-        if not target.exists():
-            return None
+    @contextmanager
+    def _set_aside(self, name: str, target: Folder) -> Iterator[None]:
+        """Moves the current export out of the way, and puts it back unless the block provides a new one."""
         shelf = (self.folder / "_replaced").new_child(name)
-        target.move_to(shelf / f"{name}.csv")
-        return shelf if self._written.pop(name, None) else None
+        previous = shelf / f"{name}.csv"
+        target.move_to(previous)
+        try:
+            yield
+        finally:
+            if not target.exists():
+                previous.move_to(target)
+        if name in self._written:
+            shelf.remove()

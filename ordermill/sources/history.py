@@ -4,7 +4,11 @@
 number of the `append` that brought it; rows arrive by append, and within one by `seq`.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,31 +16,47 @@ from ordermill.functions.money import line_revenue
 from ordermill.functions.times import order_date
 from ordermill.schemas import ORDER_HISTORY, RESTOCK_HISTORY
 from ordermill.session import literal_table, run_concurrently
-from ordermill.sources.folders import Folder
 from ordermill.sources.stored import Commit, Progress, StoredTable
 
 UNKNOWN_MONTH = "unknown"
+# About a day of batches at the usual interval.
+MAX_APPENDS = 3000
 
 _SEQ_VALUES = 2**64
 
 
 class CompactionError(RuntimeError):
-    """The rewritten history differs from the old one, which therefore stays in use."""
+    """The rewritten rows differ from the old ones, which therefore stay in use."""
+
 
+class History(StoredTable, ABC):
+    """A history that is created empty if absent, never truncated, and compacted every `max_appends` appends."""
 
-class History(StoredTable):
-    """A history that is created empty if absent, and never truncated."""
+    schema: StructType
+    partition_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, max_appends: int = MAX_APPENDS):
         super().__init__(spark, path)
-        self.columns = schema.names
+        self.max_appends = max_appends
         if not self.exists():
-            self.create(self._labelled(literal_table(spark, [], schema), "", 0).schema)
+            self.create(self._labelled(literal_table(spark, [], self.schema), "", 0).schema)
+
+    @classmethod
+    def rows_in(cls, spark: SparkSession, path: str) -> DataFrame:
+        """The `arrivals` of the history at `path`, or the rows of the plain Parquet table there."""
+        if StoredTable(spark, path).exists():
+            return cls(spark, path).arrivals()
+        return spark.read.schema(cls.schema).parquet(path)
 
     def add(self, rows: DataFrame, progress: Progress) -> None:
         """Appends rows of `progress.source`, unless the history has already reached `progress`."""
         head = self.head()
-        self._write(head, self._labelled(rows, progress.source, head.version + 1), progress, replaces=False)
+        if head.covers(progress):
+            return
+        commit = head.adding(progress)
+        self._write(self._labelled(rows, progress.source, commit.version), head, commit)
+        if commit.recent_versions >= self.max_appends:
+            self.compact()
 
     def catch_up(self, rows: DataFrame, source: str) -> None:
         """Appends those rows of a table whose `seq` is beyond the last one taken from `source`."""
@@ -46,58 +66,64 @@ class History(StoredTable):
     def arrivals(self, head: Commit | None = None, after: int = 0) -> DataFrame:
         """The rows added after version `after`, with `seq` widened to order rows of all appends."""
         head = head or self.head()
-        rows = self.read_after(min(after, head.version - 1), head).where(F.col("append") > after)
+        rows = self.read_at(head, after=min(after, head.version - 1)).where(F.col("append") > after)
         append_offset = F.col("append").cast("decimal(12,0)") * F.lit(str(_SEQ_VALUES)).cast("decimal(20,0)")
-        return rows.withColumn("seq", append_offset + F.col("seq")).select(*self.columns)
+        return rows.withColumn("seq", append_offset + F.col("seq")).select(*self.schema.names)
 
-    def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), F.lit(append).cast("long").alias("append"), *self.columns)
+    def compact(self) -> None:
+        """Rewrites the appends since the last compaction as one version, sorted by partition and arrival.
 
+        Readers switch to it only once its count, total and checksum are found unchanged.
+        """
+        head = self.head()
+        if not head.recent_versions:
+            return
+        appended = self.read_at(head, after=head.base - 1)
 
-class RestockHistory(History):
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RESTOCK_HISTORY)
+        def verify(rewritten: DataFrame) -> None:
+            old, new = run_concurrently(self.spark, [partial(self._controls, rows) for rows in (appended, rewritten)])
+            if old != new:
+                raise CompactionError(f"Expected {old} in {self.folder.path}, but the rewrite has {new}")
 
+        self._write(self._laid_out(appended), head, head.compacting(), self.partition_by, verify)
 
-class OrderHistory(History):
-    """Orders also carry their `order_month`, on which a compacted history prunes its folders."""
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Ranges spread even the fullest partition over many tasks."""
+        layout = [*self.partition_by, "append", "seq"]
+        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ORDER_HISTORY)
+    def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
+        labels = F.lit(source).alias("source"), F.lit(append).cast("long").alias("append")
+        return rows.select(*labels, *self.schema.names)
 
-    def compact(self) -> None:
-        """Rewrites the history by order month, and switches readers to it if nothing has changed."""
-        head = self.head()
-        orders = self._read(head)
+    def _controls(self, rows: DataFrame) -> Row:
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+        controls = {"count": F.count("*"), "total": F.sum(self._value()), "checksum": checksum}
+        return rows.agg(*(control.alias(name) for name, control in controls.items())).first()
 
-        def verify(rewritten: DataFrame, _: Folder) -> None:
-            old, new = run_concurrently(self.spark, [lambda: _fingerprint(orders), lambda: _fingerprint(rewritten)])
-            if old != new:
-                raise CompactionError(f"Expected {old} in {self.folder.path}, but the rewrite has {new}")
+    @abstractmethod
+    def _value(self) -> Column:
+        """What a row is worth, for the control total."""
 
-        self._write(head, _by_month(orders), None, replaces=True, partition_by=["order_month"], before_switch=verify)
 
-    def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
-        month = F.coalesce(F.substring_index(order_date().cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
-        return super()._labelled(rows, source, append).withColumn("order_month", month)
+class RestockHistory(History):
+    """The restocks, which have no time and therefore no partitions."""
 
+    schema = RESTOCK_HISTORY
 
-def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a stored history in arrival order, or those of a plain Parquet table."""
-    if StoredTable(spark, path).exists():
-        return History(spark, path, schema).arrivals()
-    return spark.read.schema(schema).parquet(path)
+    def _value(self) -> Column:
+        return F.col("production_price") * F.col("new_warehouse_quantity")
 
 
-def _by_month(orders: DataFrame) -> DataFrame:
-    """Lays orders out by month and arrival. Ranges spread even the busiest month over many tasks."""
-    layout = ["order_month", "append", "seq"]
-    return orders.repartitionByRange(*layout).sortWithinPartitions(*layout)
+class OrderHistory(History):
+    """Orders also carry their `order_month`, on which a compacted history prunes its folders."""
+
+    schema = ORDER_HISTORY
+    partition_by = ("order_month",)
 
+    def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
+        month = F.coalesce(F.substring_index(order_date().cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
+        return super()._labelled(rows, source, append).withColumn("order_month", month)
 
-def _fingerprint(orders: DataFrame) -> Row:
-    return orders.agg(
-        F.count("*").alias("orders"),
-        F.sum(line_revenue()).alias("revenue"),
-        F.sum(F.xxhash64(*orders.columns).cast("decimal(20,0)")).alias("checksum"),
-    ).first()
+    def _value(self) -> Column:
+        return line_revenue()

@@ -22,6 +22,8 @@ _LINE_END = r"\r?(?:\n|\z)"
 _RECORD = f"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 _BEFORE_HEADER = r"\A(?:\x{FEFF}|(?:\r?\n)*+)"
 
+_RECORDS_PER_STRETCH = 1024
+
 
 def as_log(history: DataFrame) -> DataFrame:
     """A history's rows the way its CSV files hold them: in arrival order, without `seq`, times to the second."""
@@ -53,7 +55,8 @@ def logged_rows(files: DataFrame, schema: StructType) -> DataFrame:
     # Files are very uneven, so their records are dealt out again before the costly part.
     raw = (
         records.where(F.col("position") > 0)
-        .hint("rebalance", "path")
+        .withColumn("stretch", F.floor(F.col("position") / _RECORDS_PER_STRETCH))
+        .hint("rebalance", "path", "stretch")
         .withColumn("raw", F.from_csv("record", as_text, CSV_DIALECT))
     )
     typed = [parse_as(F.col("raw")[column.name], column.dataType).alias(column.name) for column in schema]

@@ -1,16 +1,18 @@
 """Parquet tables that change atomically and ignore input they have already taken in.
 
-A table is a folder of numbered versions, each one Spark write that was renamed into place. A
-version either adds to those before it or replaces them. Its `_commit.json` says which, and how
-far each source has been read, so data and progress are always saved together.
+Spark's own overwrite is not atomic, and a micro-batch may be run twice. So a table is a folder of
+numbered versions, each one Spark write that was renamed into place. The `_commit.json` of the
+latest says which versions count and how far each source has been read, so data and progress are
+always saved together.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,16 +33,18 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table, which consists of the versions from `base` to `version`."""
+    """The state of a table, which consists of the `compacted` versions and those from `base` to `version`."""
 
     version: int = 0
     base: int = 1
+    compacted: list[int] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     written_at: str | None = None
 
     @property
-    def live_versions(self) -> int:
+    def recent_versions(self) -> int:
+        """The number of versions from `base` on."""
         return self.version - self.base + 1
 
     def covers(self, progress: Progress | None) -> bool:
@@ -49,10 +53,18 @@ class Commit:
             return False
         return progress.position <= self.positions[progress.source]
 
-    def followed_by(self, schema: StructType, progress: Progress | None, replaces: bool) -> Commit:
-        version, now = self.version + 1, datetime.now().isoformat()
-        positions = self.positions | ({progress.source: progress.position} if progress else {})
-        return Commit(version, version if replaces else self.base, positions, schema.jsonValue(), now)
+    def adding(self, progress: Progress | None = None) -> Commit:
+        """The next state, if the new version adds to all others."""
+        reached = {progress.source: progress.position} if progress else {}
+        return replace(self, version=self.version + 1, positions=self.positions | reached)
+
+    def replacing(self, progress: Progress | None = None) -> Commit:
+        """The next state, if the new version stands for the whole table."""
+        return replace(self.adding(progress), base=self.version + 1, compacted=[])
+
+    def compacting(self) -> Commit:
+        """The next state, if the new version stands for those from `base` on."""
+        return replace(self.adding(), base=self.version + 2, compacted=[*self.compacted, self.version + 1])
 
 
 class StoredTable:
@@ -76,17 +88,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned frame."""
-        return self._read(self.head())
+        return self.read_at(self.head())
+
+    def read_at(self, head: Commit, after: int = 0) -> DataFrame:
+        """The rows at `head` that lie in versions beyond `after`, of which there must be at least one."""
+        if head.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        schema = StructType.fromJson(head.schema)
+        # A compacted version may have partition folders, and then needs a scan of its own.
+        groups = [[version] for version in head.compacted if version > after]
+        groups.append(range(max(head.base, after + 1), head.version + 1))
+        scans = (self._scan(schema, *map(self.version_path, versions)) for versions in groups if versions)
+        return reduce(DataFrame.union, scans)
 
     def read_version(self, version: int | None = None) -> DataFrame:
         """The rows of one version alone, by default the latest."""
         head = self.head()
         return self._scan(StructType.fromJson(head.schema), self.version_path(version or head.version))
 
-    def read_after(self, version: int, head: Commit) -> DataFrame:
-        """The rows of the versions after `version`, up to `head`. There must be at least one such version."""
-        return self._read(head, first_version=version + 1)
-
     def unseen(self, rows: DataFrame, source: str) -> tuple[DataFrame, Progress] | None:
         """The rows after the last `seq` taken from `source`, with the progress to save for them."""
         position = self.head().positions.get(source)
@@ -99,67 +118,54 @@ class StoredTable:
         head = self.head()
         if head.version == 0:
             with self.folder.staging() as staged:
-                self._publish(staged, head, head.followed_by(schema, None, replaces=True))
+                self._publish(staged, schema, head, head.replacing())
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Adds rows, unless the table has already reached `progress`."""
-        self._write(self.head(), rows, progress, replaces=False)
+        head = self.head()
+        if not head.covers(progress):
+            self._write(rows, head, head.adding(progress))
 
     def replace(
         self,
         rows: DataFrame,
         progress: Progress | None = None,
-        before_switch: Callable[[DataFrame, Folder], None] | None = None,
+        before_switch: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replaces all rows, unless the table has already reached `progress`.
 
-        `before_switch` is given the written rows and their folder. If it raises, readers keep the
-        old rows.
+        `before_switch` is given the rows as written. If it raises, readers keep the old ones.
         """
-        self._write(self.head(), rows, progress, replaces=True, before_switch=before_switch)
-
-    def compact(self) -> None:
-        """Rewrites many small appends as one version with files of a good size."""
         head = self.head()
-        self._write(head, self._read(head).hint("rebalance"), None, replaces=True)
-
-    def _read(self, head: Commit, first_version: int = 1) -> DataFrame:
-        if head.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        schema = StructType.fromJson(head.schema)
-        first, *later = map(self.version_path, range(max(head.base, first_version), head.version + 1))
-        # Only the first version can have partition folders, so it needs a scan of its own.
-        rows = self._scan(schema, first)
-        return rows.unionByName(self._scan(schema, *later)) if later else rows
+        if not head.covers(progress):
+            self._write(rows, head, head.replacing(progress), before_switch=before_switch)
 
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
         self,
-        head: Commit,
         rows: DataFrame,
-        progress: Progress | None,
-        replaces: bool,
+        head: Commit,
+        commit: Commit,
         partition_by: Sequence[str] = (),
-        before_switch: Callable[[DataFrame, Folder], None] | None = None,
+        before_switch: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        if head.covers(progress):
-            return
         with self.folder.staging() as staged:
             staged.writer(rows).save(format="parquet", partitionBy=list(partition_by))
             if before_switch:
-                before_switch(self._scan(rows.schema, staged.path), staged)
-            self._publish(staged, head, head.followed_by(rows.schema, progress, replaces))
+                before_switch(self._scan(rows.schema, staged.path))
+            self._publish(staged, rows.schema, head, commit)
 
-    def _publish(self, staged: OwnFolder, previous: Commit, commit: Commit) -> None:
+    def _publish(self, staged: OwnFolder, schema: StructType, head: Commit, commit: Commit) -> None:
+        commit = replace(commit, schema=schema.jsonValue(), written_at=datetime.now().isoformat())
         staged.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))
-        target = Folder(self.spark, self.version_path(commit.version))
-        self._written[commit.version] = staged.publish_as(target)
-        if commit.base > previous.base:
-            # The versions just replaced stay for readers under way. Older ones of this run can go.
-            for version in [version for version in self._written if version < previous.base]:
-                self._written.pop(version).remove()
+        self._written[commit.version] = staged.publish_as(Folder(self.spark, self.version_path(commit.version)))
+        if commit.base > head.base:
+            # The versions just superseded stay for readers under way. Older ones of this run can go.
+            for version in self._written.keys() - head.compacted:
+                if version < head.base:
+                    self._written.pop(version).remove()
 
 
 class KeyedTable(StoredTable):
@@ -179,7 +185,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         head = self.head()
-        return self._newest(self._read(head), head)
+        return self._newest(self.read_at(head), head)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None, lasting: Column | None = None) -> DataFrame:
         """The stored rows whose key, or the part of it named in `on`, occurs in `wanted`.
@@ -188,7 +194,7 @@ class KeyedTable(StoredTable):
         must also hold for every row that later replaces or deletes it.
         """
         head, keys = self.head(), wanted.select(*(on or self.keys)).distinct()
-        rows = self._read(head) if lasting is None else self._read(head).where(lasting)
+        rows = self.read_at(head) if lasting is None else self.read_at(head).where(lasting)
         return self._newest(rows.join(keys, keys.columns, "left_semi").select(*rows.columns), head)
 
     def create(self, schema: StructType) -> None:
@@ -207,22 +213,17 @@ class KeyedTable(StoredTable):
         head = self.head()
         if head.covers(progress):
             return
-        if head.live_versions >= self.max_versions:
-            self.compact()
+        if head.recent_versions >= self.max_versions:
+            self._write(self._stamped(self._newest(self.read_at(head), head), head), head, head.replacing())
             head = self.head()
-        self._write(head, self._stamped(rows, head, delete_if), progress, replaces=False)
-
-    def compact(self) -> None:
-        """Rewrites the table with only the newest row of each key."""
-        head = self.head()
-        self._write(head, self._stamped(self._newest(self._read(head), head), head), None, replaces=True)
+        self._write(self._stamped(rows, head, delete_if), head, head.adding(progress))
 
     def _stamped(self, rows: DataFrame, head: Commit, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if
         return rows.withColumns({self._VERSION: F.lit(head.version + 1).cast("long"), self._DELETED: deleted})
 
     def _newest(self, rows: DataFrame, head: Commit) -> DataFrame:
-        if head.live_versions > 1:
+        if head.recent_versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.where(~F.col(self._DELETED)).drop("_age", self._VERSION, self._DELETED)

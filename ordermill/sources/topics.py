@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordermill.operators.messages import Topic
-from ordermill.schemas import MESSAGE, TEXT, TIME
+from ordermill.schemas import INTEGER, MESSAGE, TEXT, TIME, struct_of
 from ordermill.sources.folders import Folder
 
 _DAMAGED_LINE = "damaged_line"
@@ -66,6 +66,11 @@ class FolderBroker:
         path = self._topic_path(topic) if batch is None else self._batch_folder(topic, batch).path
         return _messages_in(path, self.spark.read)
 
+    def read_events(self, topic: Topic) -> DataFrame:
+        """All events published so far, with every field as it was sent and without validation."""
+        reader = self.spark.read.schema(struct_of(seq=INTEGER, payload=topic.event))
+        return reader.json(self._topic_path(topic), recursiveFileLookup=True).select("seq", "payload.*")
+
     def _batch_folder(self, topic: Topic, batch: int) -> Folder:
         return self.folder / f"{topic.name}/batch-{batch:010d}"
 

@@ -85,7 +85,7 @@ class RunningSummary:
         if not head.covers(progress):
             arrivals = self.history.arrivals(history_head, after=head.positions.get(progress.source, 0))
             fresh = self.grain.summarize(self.to_facts(arrivals))
-            if head.live_versions < MAX_SUMMARY_VERSIONS:
+            if head.recent_versions < MAX_SUMMARY_VERSIONS:
                 self.table.append(fresh, progress)
             else:
                 self.table.replace(self.grain.summarize(self.table.read().unionByName(fresh)), progress)

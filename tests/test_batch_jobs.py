@@ -1,11 +1,10 @@
 from dataclasses import replace
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import reports
-from ordermill.operators.messages import ORDERS, RESTOCKS, published_events
+from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.plans.incremental import DailyFigures, ProductSales
@@ -29,7 +28,7 @@ def test_fulfilment_completes_a_stopped_run_before_serving_more(spark, tmp_path)
     done = job()
     done.run(requests)
 
-    orders, restocks = (published_events(done.broker.read(topic), topic) for topic in (ORDERS, RESTOCKS))
+    orders, restocks = (done.broker.read_events(topic) for topic in (ORDERS, RESTOCKS))
     assert_rows(orders.select("seq", "warehouse_quantity"), [(1, 2198), (3, 2197)])
     assert_rows(restocks.select("seq", "old_warehouse_quantity"), [(1, 200)])
     assert_rows(done.rejects.read().select("seq", "reason"), [(2, "bad_quantity")])
@@ -57,9 +56,7 @@ def test_shop_doubles_nothing_when_rerun_after_a_stop(spark, tmp_path):
     assert shop.histories.quarantine(ORDERS).read().count() == 0
 
 
-@pytest.mark.parametrize("single_file_bytes", [2**20, 0])
-def test_reports_are_exported_in_order_and_named_in_a_database(spark, tmp_path, monkeypatch, single_file_bytes):
-    monkeypatch.setattr("ordermill.plans.dashboard.SINGLE_FILE_BYTES", single_file_bytes)
+def test_reports_are_exported_in_order_and_named_in_a_database(spark, tmp_path, at_any_size):
     spark.sql("CREATE DATABASE IF NOT EXISTS shop")
     dashboard = Dashboard(spark, str(tmp_path), "shop", [REPORT["revenue_by_product"], REPORT["orders_by_ship_type"]])
     orders = builders.orders(spark, *({"product": name, "ship_type": name} for name in "cbca"))

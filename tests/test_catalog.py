@@ -14,6 +14,7 @@ from ordermill.sources.csv_files import SHIP_MODES_CSV, read_dimension
 from ordermill.sources.stored import KeyedTable
 from tests import builders
 from tests.comparison import assert_rows, rows_of
+from tests.faults import stopping_at
 
 
 def test_prices_are_unweighted_means_of_the_usable_lines(spark):
@@ -50,6 +51,22 @@ def test_production_prices_follow_numpy_for_every_price_up_to_1000(spark):
     assert np.array_equal(priced["production_price"], np.round(priced["price"] * 0.75, 2))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_best_sellers_mean_of_exactly_half_a_cent_goes_to_the_even_cent(spark, partitions):
+    amount = F.when(F.col("id") % 2 == 0, 1000.005).otherwise(1000.015)
+    line = {**dict.fromkeys(PRODUCT_KEY, amount.cast("string")), "sales": amount, "quantity": F.lit(1)}
+    prices = catalog.build_catalog(spark.range(4_000_000, numPartitions=partitions).withColumns(line))
+    assert_rows(prices.select("product", "price"), [("1000.005", Decimal("1000.00")), ("1000.015", Decimal("1000.02"))])
+
+
+def test_a_stopped_export_leaves_the_previous_one_in_place(spark, tmp_path):
+    output = CatalogFolder(spark, str(tmp_path))
+    output.write_catalog(builders.catalog(spark, {"product": "Old"}))
+    with stopping_at("catalog.csv"):
+        output.write_catalog(builders.catalog(spark, {"product": "New"}))
+    assert_rows(output.read_catalog().select("product"), [("Old",)])
+
+
 def test_ship_modes_are_priced_by_first_appearance_or_by_name(spark):
     sales = builders.sales(spark, *({"ship_mode": mode} for mode in [None, "c", "a", "c", "b"]))
     by_position = catalog.ship_mode_tariff(sales, [1.5, 0])

@@ -8,13 +8,15 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from ordermill.plans.histories import ImportedLogs
+from ordermill.plans.histories import ImportedLogs, export_log
 from ordermill.queries.histories import import_order_logs
 from ordermill.schemas import INTEGER, ORDER, TABLES, TEXT, TIME
 from ordermill.session import literal_table
+from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import OrderHistory
 from ordermill.sources.history_logs import logged_rows
-from tests.comparison import assert_rows
+from tests import builders
+from tests.comparison import assert_rows, csv_rows
 
 HEADER = ",".join(ORDER.names)
 
@@ -72,8 +74,16 @@ def test_sample_logs_are_read_like_the_csv_module_does(spark, large_data_dir):
     assert_rows(import_order_logs(spark, large_data_dir), expected)
 
 
+def test_a_history_is_exported_in_files_of_bounded_length_that_sort_by_arrival(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.plans.histories.RECORDS_PER_LOG_FILE", 2)
+    orders = builders.orders(spark, *({"seq": -number, "first_name": str(number)} for number in range(5)))
+    export_log(orders, "orders", CsvExports(spark, str(tmp_path)))
+    assert max(len(part.read_text().splitlines()) for part in tmp_path.glob("orders.csv/*.csv")) == 1 + 2
+    assert [row[0] for row in csv_rows(tmp_path / "orders.csv")] == ["first_name", *"43210"]
+
+
 def test_each_file_is_imported_once_and_keeps_its_place(spark, tmp_path):
-    first = {"c.csv": f"﻿{HEADER}\nCy", "b.csv": f"{HEADER}\nAda\nBo\n", "other.csv": f"{HEADER},more\nEd"}
+    first = {"c.csv": f"\ufeff{HEADER}\nCy", "b.csv": f"{HEADER}\nAda\nBo\n", "other.csv": f"{HEADER},more\nEd"}
     imported, history = ImportedLogs(spark, str(tmp_path / "logs")), OrderHistory(spark, str(tmp_path / "history"))
     for contents in (first, first | {"a.csv": f"{HEADER}\nDi"}):
         imported.add(_files(spark, contents))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schemas import INTEGER, TEXT, struct_of
 from ordermill.session import literal_table
-from ordermill.sources import history as history_module
-from ordermill.sources.history import CompactionError, OrderHistory
+from ordermill.sources.history import CompactionError, OrderHistory, RestockHistory
 from ordermill.sources.stored import KeyedTable, Progress, StoredTable
 from tests import builders
 from tests.comparison import assert_rows, rows_of
@@ -61,7 +60,7 @@ def test_upserts_and_deletes_hold_across_compaction(spark, tmp_path):
         table.upsert(_pairs(spark, **changes), delete_if=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
-    assert table.head().live_versions == 2
+    assert table.head().recent_versions == 2
     assert_rows(table.lookup(_pairs(spark, b=0, c=0, z=0)), [("b", 4)])
 
 
@@ -87,7 +86,7 @@ def test_compaction_switches_only_to_an_identical_history(spark, tmp_path, monke
     before = rows_of(history.read())
 
     with monkeypatch.context() as patch, pytest.raises(CompactionError):
-        patch.setattr(history_module, "_by_month", lambda orders: orders.withColumn("ship_type", F.lit("changed")))
+        patch.setattr(history, "_laid_out", lambda orders: orders.withColumn("ship_type", F.lit("changed")))
         history.compact()
     assert_rows(history.read(), before)
 
@@ -95,3 +94,17 @@ def test_compaction_switches_only_to_an_identical_history(spark, tmp_path, monke
     assert_rows(history.read(), before)
     months = {path.name.removeprefix("order_month=") for path in tmp_path.glob("v*/order_month=*")}
     assert months == {"2024-01", "2024-02", "unknown"}
+
+
+def test_a_history_compacts_its_new_appends_and_leaves_the_compacted_ones_alone(spark, tmp_path):
+    history = RestockHistory(spark, str(tmp_path), max_appends=2)
+    versions = []
+    for batch in range(6):
+        history.add(builders.restocks(spark, {"seq": -batch, "product": str(batch)}), Progress("topic", batch))
+        versions.append(history.head().version)
+
+    assert [history.read_version(version).count() for version in history.head().compacted] == [1, 2, 2]
+    assert [row.product for row in history.arrivals().orderBy("seq").collect()] == list("012345")
+    for batch, version in enumerate(versions):
+        assert history.arrivals(after=version).count() == 5 - batch
+    assert not (tmp_path / f"v{2:010d}").exists()

@@ -6,7 +6,7 @@ from threading import Event
 from pyspark.sql import functions as F
 
 from ordermill.operators.facts import BY_HOUR
-from ordermill.operators.messages import ORDERS, RESTOCKS, published_events, valid_orders, valid_restocks
+from ordermill.operators.messages import ORDERS, RESTOCKS, valid_orders, valid_restocks
 from ordermill.plans.fulfilment import Fulfilment
 from ordermill.plans.histories import Histories
 from ordermill.schemas import MESSAGE
@@ -45,7 +45,7 @@ def test_fulfilment_stream_resumes_from_a_stop_before_stock_was_saved(spark, tmp
     job = Fulfilment(str(tmp_path), builders.catalog(spark, {}), builders.tariffs(spark))
     requests = builders.requests(spark, {}, {}, {}, {})
     _replay_with_a_stop(requests, lambda stream: services.start_fulfilment(stream, job), job.catalog.folder.path)
-    events = published_events(job.broker.read(ORDERS), ORDERS)
+    events = job.broker.read_events(ORDERS)
     assert_rows(events.select("seq", "warehouse_quantity"), [(1, 2199), (2, 2198), (3, 2197), (4, 2196)])
     assert job.broker.read(RESTOCKS).count() == 1
     assert_rows(job.catalog.read().select("warehouse_quantity"), [(2196,)])
