@@ -6,7 +6,7 @@ the same estimate whatever the order or repetition of the rows.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_revenue
@@ -23,11 +23,18 @@ QUANTILE_ACCURACY = 5_000
 # With this many counters a product's count is off by about 0.02% of the month's orders at most.
 TRACKED_PRODUCTS = 10_000
 
+_MERGE_BRANCHES = 256
+
 
 def _client_sketch() -> Column:
     return F.theta_sketch_agg(F.xxhash64(*CLIENT_KEY), SKETCH_LOG_ENTRIES).alias("sketch")
 
 
+def _in_branches(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups for a first merge. With few keys, one task would otherwise merge a sketch from every other."""
+    return rows.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES).groupBy(*keys, "branch")
+
+
 def approx_active_clients(orders: DataFrame, days: int = 28) -> DataFrame:
     """Estimated distinct clients on each order date, and in the `days` that end on it."""
     daily = (
@@ -50,7 +57,9 @@ def approx_active_clients(orders: DataFrame, days: int = 28) -> DataFrame:
 
 def approx_shared_clients(orders: DataFrame) -> DataFrame:
     """Estimated clients of each category, and of each two in common. Only the sketches are paired."""
-    sketches = materialize(orders.where(present(*CLIENT_KEY, "category")).groupBy("category").agg(_client_sketch()))
+    used = orders.where(present(*CLIENT_KEY, "category")).select(*CLIENT_KEY, "category")
+    branches = _in_branches(used, "category").agg(_client_sketch())
+    sketches = branches.groupBy("category").agg(F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).alias("sketch"))
     numbered = materialize(with_position(sketches, ["category"]))
     earlier = numbered.toDF("category_a", "sketch_a", "partner")
     later = (
@@ -83,11 +92,15 @@ def approx_best_sellers(orders: DataFrame, min_share: float = 0.005, tolerance:
     """Per month, every product with `min_share` of the orders, and none more than `tolerance` below it."""
     cutoff = min_share - tolerance / 2
     most_that_qualify = math.ceil(1 / (min_share - tolerance))
-    leaders = F.call_function("approx_top_k", F.col("product"), F.lit(most_that_qualify), F.lit(TRACKED_PRODUCTS))
+    used = orders.where(present("product", "order_datetime")).select("product", order_month().alias("order_month"))
+    counters = F.call_function("approx_top_k_accumulate", F.col("product"), F.lit(TRACKED_PRODUCTS))
+    merged = F.call_function("approx_top_k_combine", F.col("counters"), F.lit(TRACKED_PRODUCTS))
     return (
-        orders.where(present("product", "order_datetime"))
-        .groupBy(order_month().alias("order_month"))
-        .agg(F.count("*").alias("month_orders"), leaders.alias("leaders"))
+        _in_branches(used, "order_month")
+        .agg(F.count("*").alias("orders"), counters.alias("counters"))
+        .groupBy("order_month")
+        .agg(F.sum("orders").alias("month_orders"), merged.alias("counters"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("counters"), F.lit(most_that_qualify)))
         .select("order_month", F.inline("leaders").alias("product", "estimated_orders"), "month_orders")
         .where(F.col("estimated_orders") >= F.col("month_orders") * cutoff)
     )

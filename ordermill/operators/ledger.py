@@ -39,9 +39,11 @@ class RestockPolicy:
             raise ValueError("A restock policy needs 1 <= reorder_factor <= lot_factor")
 
     def reorder_point(self) -> Column:
+        """The stock below which a sale sets off a restock."""
         return F.col("max_order_quantity") * self.reorder_factor
 
     def lot_size(self) -> Column:
+        """The units that one restock adds."""
         return F.col("max_order_quantity") * self.lot_factor
 
     def lots_needed(self, sold: Column) -> Column:

@@ -29,16 +29,18 @@ SLICE = "slice"
 
 _NONE: Columns = MappingProxyType({})
 _SLICES_PER_TASK = 4
+_PROBES_PER_SLICE = 500
 _CUT_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Which keys are too large for one task, and into how many slices their rows are cut."""
+    """Which keys are too large for one task, how many `rows` they hold, and into how many `slices` those are cut."""
 
     keys: list[str]
     is_hot: Column
     slices: int
+    rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
@@ -55,8 +57,11 @@ class HotKeys:
         digest = F.xxhash64(*keys)
         sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("size"))
         shares_filled = F.col("size") / sizes.select(F.sum("size")).scalar() * shares
-        hot = dict(sizes.select("digest", shares_filled.alias("shares")).where(F.col("shares") > 1).collect())
-        return cls(list(keys), digest.isin(sorted(hot)), math.ceil(sum(hot.values()))) if hot else none
+        hot = sizes.withColumn("shares", shares_filled).where(F.col("shares") > 1).collect()
+        if not hot:
+            return none
+        slices, hot_rows = math.ceil(sum(key.shares for key in hot)), sum(key.size for key in hot)
+        return cls(list(keys), digest.isin(sorted(key.digest for key in hot)), slices, hot_rows)
 
     def join(self, sliced_rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join in which hot keys of `per_key` are copied to every slice."""
@@ -170,7 +175,11 @@ def slice_by_value(rows: DataFrame, keys: Sequence[str], order: str = "seq") ->
     The rows are scanned more than once, so store or cache them first if they are costly.
     """
     hot = HotKeys.measure(rows, keys)
-    cuts = quantile_cuts(rows.where(hot.is_hot), order, hot.slices)
+    if not hot.slices:
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), hot, [order])
+    # As in Spark's own range partitioning, a bounded number of probes is enough to place the cuts.
+    probes = rows.select(*keys, order).sample(min(1.0, hot.slices * _PROBES_PER_SLICE / hot.rows), seed=0)
+    cuts = quantile_cuts(probes.where(hot.is_hot), order, hot.slices)
     numbered = with_range_number(rows, order, cuts, SLICE)
     return Sliced(numbered.withColumn(SLICE, F.when(hot.is_hot, F.col(SLICE) + 1).otherwise(0)), hot, [order])
 

@@ -35,6 +35,7 @@ class CatalogFolder:
         self.skipped_files = StoredTable(spark, f"{path}/skipped_files")
 
     def write_catalog(self, catalog: DataFrame) -> None:
+        """Replaces the catalog export, sorted by product."""
         self.exports.replace_dimension(CATALOG_CSV, catalog.orderBy(*PRODUCT_KEY))
 
     def write_all(self, catalog: DataFrame, tariffs: Tariffs) -> None:

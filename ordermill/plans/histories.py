@@ -43,9 +43,11 @@ class Histories:
         self.restocks = RestockHistory(spark, f"{path}/restocks")
 
     def of(self, topic: Topic) -> History:
+        """The history that a topic feeds."""
         return self.orders if topic == ORDERS else self.restocks
 
     def quarantine(self, topic: Topic) -> StoredTable:
+        """The topic's invalid messages, each with its `reason` and `payload`."""
         return StoredTable(self.spark, f"{self.path}/quarantine/{topic.name}")
 
     def ingest(self, topic: Topic, messages: DataFrame, progress: Progress) -> None:

@@ -52,6 +52,7 @@ class ProductSales(StoredSummary):
         super().__init__(spark, path, self.GRAIN)
 
     def read(self) -> DataFrame:
+        """The report as a rebuild from all merged orders would give it."""
         return self.table.read().select(
             "product",
             or_zero("quantity").alias("total_quantity"),

@@ -65,6 +65,7 @@ class LiveTopExpress:
         self.k = k
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Starts or resumes counting. The counts of all products are kept as state, so any can climb."""
         counts = reports.express_order_counts(order_facts(orders))
         self.table.create(counts.schema)
         return start_stateful(counts, self.table, self._rerank, interval, "update")
@@ -91,6 +92,7 @@ class ShoppingSessions:
         self.gap_minutes = gap_minutes
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Starts or resumes merging a stream of orders into the stored sessions."""
         needed = orders.select(*CLIENT_KEY, "order_datetime", "unit_price", "quantity")
         self.table.create(self._with_end_date(session_fragments(needed, self.gap_minutes)).schema)
         return start_batches(needed, self.add, checkpoint_of(self.table), interval)
@@ -107,6 +109,7 @@ class ShoppingSessions:
             self.table.upsert(self._with_end_date(changes), progress, delete_if=~present("order_count"))
 
     def read(self) -> DataFrame:
+        """All sessions so far, including those that a later order may still extend."""
         revenue = or_zero("revenue").cast("double").alias("total_revenue")
         return self.table.read().select(*CLIENT_KEY, "session_start", "session_end", "order_count", revenue)
 

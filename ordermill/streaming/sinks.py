@@ -69,9 +69,11 @@ class LiveAggregate(ABC):
         """One row per value of `keys`."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Starts or resumes the stream. The table can be read from then on."""
         rows = self.aggregate(stream)
         self.table.create(rows.schema)
         return start_stateful(rows, self.table, self.table.upsert, interval, "update")
 
     def read(self) -> DataFrame:
+        """The aggregate as of the last finished batch."""
         return self.table.read()

@@ -67,6 +67,7 @@ class LowStockAlerts:
         self.threshold = threshold
 
     def start(self, restocks: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Starts or resumes the log. Restocks must arrive in `seq` order from batch to batch."""
         stock = F.col("new_warehouse_quantity")
         state = F.when(is_low_stock(stock, self.threshold), "low").otherwise("recovered")
         levels = restocks.where(present(*PRODUCT_KEY, "new_warehouse_quantity")).select(

@@ -11,7 +11,6 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.odd_tables import odd_rows, write_tables
 from tests.settings import AS_IF_LARGE, changed_settings
 
-CASES = [(tables, name) for tables in ("ordinary", "odd", "empty") for name in all_queries()]
 CONCURRENT_QUERIES = 5
 
 
@@ -23,7 +22,7 @@ def _check(spark, folder: str, name: str, is_empty: bool) -> None:
         assert (rows_of(result) == []) == is_empty
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
 def checks(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """Runs the selected checks of one set of tables side by side, since each leaves most cores idle.
 
@@ -40,6 +39,6 @@ def checks(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[str, Fut
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("checks", "name"), CASES, indirect=["checks"])
+@pytest.mark.parametrize("name", all_queries())
 def test_query(checks, name):
     checks[name].result()
