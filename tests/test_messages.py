@@ -107,6 +107,12 @@ def test_text_is_kept_as_sent_and_bad_optional_fields_become_null(spark):
     )
 
 
+def test_the_last_value_of_a_repeated_field_counts(spark):
+    repeated = '{"quantity": "many", "unit_price": 1, "product": [], ' + payload(quantity=2).removeprefix("{")
+    orders = valid_orders(builders.messages(spark, repeated))
+    assert_rows(orders.select("quantity", "unit_price", "product"), [(2, Decimal(10), "Stapler")])
+
+
 def test_orders_survive_a_topic_folder_and_a_retry_publishes_nothing(spark, tmp_path):
     orders = builders.orders(
         spark,
