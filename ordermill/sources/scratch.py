@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -21,15 +21,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Computes `rows` once and reads them back from a scratch folder.
 
     That cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a
-    Parquet table lets later steps prune columns and gives the optimizer the true size.
+    Parquet table lets later steps prune columns and gives the optimizer the true size. `options`
+    go to the Parquet writer.
     """
+    return _through(_new_folder(rows.sparkSession, "table"), rows, options)
+
+
+@contextmanager
+def materialized(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+    """`materialize` for a large table that is needed only within a block, and removed after it."""
     folder = _new_folder(rows.sparkSession, "table")
-    folder.writer(rows).save(format="parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    try:
+        yield _through(folder, rows, options)
+    finally:
+        folder.remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -45,6 +54,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _through(folder: OwnFolder, rows: DataFrame, options: Mapping[str, str] | None) -> DataFrame:
+    folder.writer(rows).options(**(options or {})).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = Folder(spark, _shared_root(spark)).new_child(label)
     if cleanup := _scope.get():
