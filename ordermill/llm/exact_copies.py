@@ -8,7 +8,8 @@ Most documents are alone after the first 64 bytes. Only the others go on, withou
 read, and digits grow sixteenfold per pass, so that a megabyte takes five passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from ordermill.llm.storage import store, store_briefly
 from ordermill.operators.skew import HotKeys
 
 _BUCKET = ["group", "digit"]
+_RESULTS = ("row_hash", "keep_id", "group_size", "kept")
 _DIGIT_GROWTH = 16
 _WIDEST_DIGIT = 4 << 20
 
@@ -37,13 +39,15 @@ def find_exact_copies(docs: DataFrame, carry: Sequence[str] = (), first_digit: i
 
     settled: list[DataFrame] = []
     width = first_digit
-    while not settled or not rows.isEmpty():
-        # Rows get the numbers that break ties when they are first stored, so no group ends before that.
-        split = _split(rows, width, may_end=bool(settled))
-        settled.append(split.where("settled"))
-        rows = split.where(~F.col("settled"))
-        width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
-    return with_carried(reduce(DataFrame.unionByName, settled), "row_hash", "keep_id", "group_size", "kept")
+    with ExitStack() as passes:
+        while not settled or not rows.isEmpty():
+            # Rows get the numbers that break ties when they are first stored, so no group ends before that.
+            with _split(rows, width, may_end=bool(settled)) as split:
+                split = passes.enter_context(store_briefly(split))
+            settled.append(split.where("settled").select(CARRIED, *_RESULTS))
+            rows = split.where(~F.col("settled"))
+            width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
+        return with_carried(store(reduce(DataFrame.unionByName, settled)), *_RESULTS)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -51,7 +55,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return take_rows(docs, find_exact_copies(docs), F.count_if("kept"))
 
 
-def _split(rows: DataFrame, width: int, may_end: bool) -> DataFrame:
+@contextmanager
+def _split(rows: DataFrame, width: int, may_end: bool) -> Iterator[DataFrame]:
     """Splits each group by the next `width` bytes. Buckets are counted before the shuffle, and large ones salted."""
     rows = rows.select(
         CARRIED,
@@ -68,17 +73,15 @@ def _split(rows: DataFrame, width: int, may_end: bool) -> DataFrame:
         hot = HotKeys.measure(shared, _BUCKET, weight="members")
         alone = F.col("bucket").isNull()
         settled = alone | ((F.length("digit") < width) & F.lit(may_end))
-        return store(
-            hot.salted_join(rows, shared, salt=["row_hash", "row"], how="left").select(
-                CARRIED,
-                "doc_id",
-                "row_hash",
-                F.monotonically_increasing_id().alias("row"),
-                F.col("bucket").alias("group"),
-                F.when(~settled, F.col("rest")).alias("rest"),
-                settled.alias("settled"),
-                F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-                F.coalesce("members", F.lit(1)).alias("group_size"),
-                (alone | (F.col("first.row") == F.col("row"))).alias("kept"),
-            )
+        yield hot.salted_join(rows, shared, salt=["row_hash", "row"], how="left").select(
+            CARRIED,
+            "doc_id",
+            "row_hash",
+            F.monotonically_increasing_id().alias("row"),
+            F.col("bucket").alias("group"),
+            F.when(~settled, F.col("rest")).alias("rest"),
+            settled.alias("settled"),
+            F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+            F.coalesce("members", F.lit(1)).alias("group_size"),
+            (alone | (F.col("first.row") == F.col("row"))).alias("kept"),
         )

@@ -4,17 +4,16 @@ A host that mostly serves junk also serves junk that no rule catches. So rule fa
 per host, and each host's rate is shrunk towards that of the typical host by a beta prior fitted to
 all of them: two bad documents out of two say little, two thousand out of two thousand a lot.
 
-Everything is built from Spark's own functions, and the texts are read once and never shuffled.
+Everything is built from Spark's own functions, and judging reads the texts once and shuffles none.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.expressions import WORD, let, or_empty, words_of
-from ordermill.llm.rows import CARRIED, carried, with_carried
+from ordermill.llm.rows import row_hash, take_rows
 from ordermill.llm.storage import store
 from ordermill.operators.skew import salted_join
 
@@ -55,10 +54,8 @@ class BetaPrior:
     strength: float
 
 
-def judge_documents(
-    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per document: `doc_id`, the `carry` columns, the `SIGNALS` and the verdict.
+def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+    """One row per document: `doc_id`, `row_hash`, the `SIGNALS` and the verdict.
 
     - `word_chars`: code points in words. `n_symbols`: characters among `#*$%&|<>`.
     - `n_lines`: lines with a word. `n_dup_lines`: those of them that equal an earlier one.
@@ -69,22 +66,21 @@ def judge_documents(
     A null text is empty, and so too short. A document with a null host has no host rate and is
     judged on its own. Repeated rows each count and each get a row. A value equal to a limit passes.
     """
-    texts = docs.select(carried(["doc_id", *carry]), "doc_id", F.col(host).alias("host"), or_empty("text").alias("text"))
+    texts = docs.select("doc_id", row_hash(docs), F.col(host).alias("host"), or_empty("text").alias("text"))
     broken = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.failures().items())))
-    measured = store(_with_signals(texts).select(CARRIED, "doc_id", "host", *SIGNALS, broken.alias("failed_rules")))
+    measured = store(_with_signals(texts).select("doc_id", "row_hash", "host", *SIGNALS, broken.alias("failed_rules")))
 
     hosts = judge_hosts(measured.select("host", (F.size("failed_rules") > 0).alias("failed")), rules)
     blocked = F.coalesce("host_blocked", F.lit(False))
-    judged = salted_join(measured, hosts, ["host"], salt=["doc_id", "word_chars"], how="left").withColumns(
+    judged = salted_join(measured, hosts, ["host"], salt=["row_hash"], how="left").withColumns(
         {"host_blocked": blocked, "kept": (F.size("failed_rules") == 0) & ~blocked}
     )
-    return with_carried(judged, *SIGNALS, "failed_rules", "host_failure_rate", "host_blocked", "kept")
+    return judged.select("doc_id", "row_hash", *SIGNALS, "failed_rules", "host_failure_rate", "host_blocked", "kept")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns as they were."""
-    wrapped = docs.select("doc_id", "text", F.col(host).alias("host"), carried(docs.columns).alias("document"))
-    return judge_documents(wrapped, rules, "host", carry=["document"]).where("kept").select("document.*")
+    return take_rows(docs, judge_documents(docs, rules, host), F.count_if("kept"))
 
 
 def judge_hosts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

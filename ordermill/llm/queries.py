@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.llm import warc
 from ordermill.llm.exact_copies import find_exact_copies
 from ordermill.llm.expressions import or_empty, squeeze_spaces
+from ordermill.llm.katz import score_corpus
 from ordermill.llm.mixing import plan_mix
+from ordermill.llm.near_copies import find_near_copies
 from ordermill.llm.packing import pack_pieces
+from ordermill.llm.passages import find_passages
 from ordermill.llm.quality import judge_documents
 from ordermill.llm.secret_scan import KNOWN_FORMS, find_secrets
 from ordermill.llm.tokens import tokenize_pieces
@@ -97,6 +100,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 between five-word shingles."""
+    return find_near_copies(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     rules = literal_table(spark, URL_RULES, struct_of(host=TEXT, path=TEXT, verdict=TEXT))
@@ -110,6 +118,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage that a document repeats from an earlier one, with its place in both, in words."""
+    return find_passages(read_documents(spark, data_dir)).drop("row_hash")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, with counts and a checksum of those that have a known form."""
     known = [form.kind for form in KNOWN_FORMS]
@@ -140,3 +153,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_pages(spark, data_dir), folder, UNKNOWN_DATE)
     records = warc.resolve_revisits(warc.read_archives(spark, folder, payloads=False))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a trigram model learnt from four fifths of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    return score_corpus(read_documents(spark, data_dir), ~held_out).withColumnRenamed("unigram_score", "base_score")

@@ -25,6 +25,16 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64(*(part for value in values for part in (value.isNull(), value.cast("string")))).alias("row_hash")
 
 
+def row_key() -> Column:
+    """`doc_id` and `row_hash` as one `key` that is never null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_hash").alias("key")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row, carried whole, with its `key`."""
+    return docs.select("doc_id", row_hash(docs), carried(docs.columns)).select(row_key(), CARRIED)
+
+
 def by_id(id_column: str, *tie_breakers: str) -> Column:
     """A struct that sorts by an id, nulls last, and then by the `tie_breakers`."""
     return F.struct(F.col(id_column).isNull().alias("without_id"), id_column, *tie_breakers)
@@ -36,10 +46,8 @@ def take_rows(docs: DataFrame, decisions: DataFrame, times: Column) -> DataFrame
     `decisions` name rows by `doc_id` and `row_hash`, and `times` aggregates those about one row.
     Repeated rows are folded before the join, so neither side has a hot key.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_hash").alias("key")
-    wanted = decisions.groupBy(key).agg(times.alias("times")).where(F.col("times") > 0)
-    distinct = docs.select("doc_id", row_hash(docs), carried(docs.columns)).select(key, CARRIED).dropDuplicates(["key"])
-    return with_carried(repeat(distinct.join(wanted, "key"), "times"))
+    wanted = decisions.groupBy(row_key()).agg(times.alias("times")).where(F.col("times") > 0)
+    return with_carried(repeat(keyed_rows(docs).dropDuplicates(["key"]).join(wanted, "key"), "times"))
 
 
 def repeat(rows: DataFrame, times: str, step: int = 10_000) -> DataFrame:
