@@ -1,8 +1,10 @@
 """Serving requests from stock that is never replenished.
 
-A refusal doesn't end a product's sales, since a smaller request may still fit. Each pass therefore
-serves the longest run of requests that fits, by a running sum, and keeps only the later requests
-that are no larger than what is left. Once little is left, the rest is settled in one step.
+A refusal doesn't end a product's sales, since a smaller request may still fit. Call a request small
+if it asks for at most half of the stock. Small ones are served and large ones refused, which a running
+sum settles, until a large one fits or a small one doesn't. Either way less than half of the stock is
+then left, so the number of passes grows only with its logarithm. Each pass stores the later requests
+that could still fit. Once little is left, the rest is settled in one step.
 """
 
 from functools import reduce
@@ -10,9 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.aggregates import total
 from ordermill.operators.ranking import top_per_group
-from ordermill.operators.skew import Sliced
+from ordermill.operators.skew import SLICE, Sliced
 from ordermill.schemas import PRODUCT_KEY
 from ordermill.sources.scratch import materialize
 
@@ -27,14 +28,15 @@ def deplete(valid: Sliced, small_stock: int = SMALL_STOCK) -> DataFrame:
     stock = F.col("warehouse_quantity")
     passes, waiting = [], valid
     while True:
-        passes.append(materialize(_serve_until_refusal(waiting)))
-        short = passes[-1].where(F.col("refused_seq").isNotNull() & (stock > 0))
+        passes.append(materialize(_serve_until_halved(waiting)))
+        halved = passes[-1].where(F.col("turning_seq").isNotNull() & (stock > 0))
         waiting = (
-            valid.transform(lambda rows: rows.drop("warehouse_quantity"))
-            .join(short.select(*PRODUCT_KEY, "warehouse_quantity", "refused_seq"))
-            .where((F.col("seq") > F.col("refused_seq")) & (F.col("quantity") <= stock))
+            waiting.transform(lambda rows: rows.select(*PRODUCT_KEY, SLICE, "seq", "quantity"))
+            .join(halved.select(*PRODUCT_KEY, "warehouse_quantity", "turning_seq"))
+            .where((F.col("seq") > F.col("turning_seq")) & (F.col("quantity") <= stock))
+            .transform(materialize)
         )
-        most_left = short.agg(F.max(stock)).first()[0] or 0
+        most_left = waiting.rows.agg(F.max(stock)).first()[0] or 0
         if most_left <= small_stock:
             break
 
@@ -48,19 +50,28 @@ def deplete(valid: Sliced, small_stock: int = SMALL_STOCK) -> DataFrame:
     return asked.join(accepted, PRODUCT_KEY)
 
 
-def _serve_until_refusal(waiting: Sliced) -> DataFrame:
-    fits = F.col("wanted") <= F.col("warehouse_quantity")
-    accepted_units = total(F.when(fits, F.col("quantity")))
+def _serve_until_halved(waiting: Sliced) -> DataFrame:
+    stock, quantity = F.col("warehouse_quantity"), F.col("quantity")
+    is_small = quantity <= F.shiftright(stock, 1)
+    sums = {"wanted": quantity, "small_orders": is_small.cast("long"), "small_units": F.when(is_small, quantity)}
+    orders, units = F.col("small_orders"), F.col("small_units")
+
+    turns = F.when(is_small, units > stock).otherwise(units + quantity <= stock)
+    sign = F.when(is_small, -1).otherwise(1)
+    after = F.struct("seq", (orders + sign).alias("orders"), (units + sign * quantity).alias("units"))
+    turn = F.min(F.when(turns, after))
+    accepted_units = F.coalesce(turn["units"], F.max(units))
     return (
-        waiting.with_running({"wanted": F.col("quantity")})
+        waiting.with_running(sums)
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.count("*").alias("orders"),
             F.sum("quantity").alias("units"),
-            F.count_if(fits).alias("accepted_orders"),
+            F.min(F.when(F.col("wanted") > stock, F.col("seq"))).alias("refused_seq"),
+            F.coalesce(turn["orders"], F.max(orders)).alias("accepted_orders"),
             accepted_units.alias("accepted_units"),
-            F.min(F.when(~fits, F.col("seq"))).alias("refused_seq"),
-            (F.min("warehouse_quantity") - accepted_units).alias("warehouse_quantity"),
+            turn["seq"].alias("turning_seq"),
+            (F.min(stock) - accepted_units).alias("warehouse_quantity"),
         )
     )
 

@@ -135,7 +135,7 @@ def _extensions(sets: DataFrame, pairs: DataFrame) -> DataFrame:
         "items", F.slice("items", 1, F.size("items") - 1).alias("stem"), F.element_at("items", -1).alias("item_a")
     )
     siblings = split.select("stem", F.col("item_a").alias("item_b"))
-    followed = split.join(pairs, "item_a").join(siblings, ["stem", "item_b"], "left_semi")
+    followed = salted_join(split, pairs, ["item_a"], salt=["items"]).join(siblings, ["stem", "item_b"], "left_semi")
     return followed.select("items", F.col("item_b").alias("item"))
 
 

@@ -10,13 +10,13 @@ refused, and from then on the stock follows from the units sold so far, which is
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import or_zero, present
 from ordermill.operators.catalog import Tariffs
 from ordermill.operators.sizes import fits_broadcast
-from ordermill.operators.skew import SLICE, Sliced, salted_join, slice_by_value
+from ordermill.operators.skew import SLICE, HotKeys, Sliced, slice_by_value
 from ordermill.schemas import CATALOG, ORDER_EVENT, PRODUCT_KEY, RESTOCK_HISTORY
 from ordermill.sources.scratch import materialize
 
@@ -104,18 +104,9 @@ def validate_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs)
     )
 
 
-def _first_sales(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) -> DataFrame:
-    """The `first_sale_seq` of the few products whose stock covers some valid requests but not all.
-
-    Both steps are stored, so that Spark sees how small they are and doesn't shuffle the requests.
-    """
-    stock = F.col("warehouse_quantity")
-    scarce = _listed(catalog).where((stock > 0) & (stock < F.col("max_order_quantity")))
-    if not fits_broadcast(scarce):
-        scarce = materialize(scarce)
-    asked = _with_reason(_with_shipping_prices(salted_join(requests, scarce, PRODUCT_KEY, salt=["seq"]), tariffs))
-    sales = asked.where(_not_rejected() & _fits_opening_stock())
-    return materialize(sales.groupBy(*PRODUCT_KEY).agg(F.min("seq").alias("first_sale_seq")))
+def _is_scarce() -> Column:
+    """Whether the opening stock covers some valid requests but not all."""
+    return F.col("warehouse_quantity").between(1, F.col("max_order_quantity") - 1)
 
 
 def _with_refusals(validated: DataFrame) -> DataFrame:
@@ -128,25 +119,61 @@ def admit_requests(requests: DataFrame, catalog: DataFrame, tariffs: Tariffs) ->
 
     This needs no sorting, so jobs that want only totals or rejects use it instead of `settle_requests`.
     """
-    listed = salted_join(requests, _listed(catalog), PRODUCT_KEY, salt=["seq"], how="left")
-    first_sales = _first_sales(requests, catalog, tariffs)
-    known = salted_join(listed, first_sales, PRODUCT_KEY, salt=["seq"], how="left", keyed_like=requests)
-    return _with_refusals(_with_reason(_with_shipping_prices(known, tariffs)))
+    listed = _listed(catalog)
+    hot = HotKeys(PRODUCT_KEY, {}) if fits_broadcast(listed) else HotKeys.measure(requests, PRODUCT_KEY)
+
+    def validated(products: DataFrame, how: str) -> DataFrame:
+        return _with_reason(_with_shipping_prices(hot.salted_join(requests, products, ["seq"], how), tariffs))
+
+    # Both steps are stored, so that Spark sees how small they are and doesn't shuffle the requests for them.
+    scarce = listed.where(_is_scarce())
+    sales = validated(scarce if fits_broadcast(scarce) else materialize(scarce), "inner")
+    sales = sales.where(_not_rejected() & _fits_opening_stock()).groupBy(*PRODUCT_KEY)
+    first_sales = materialize(sales.agg(F.min("seq").alias("first_sale_seq")))
+    return _with_refusals(hot.salted_join(validated(listed, "left"), first_sales, ["seq"], "left"))
+
+
+def _slice_openings(validated: Sliced) -> DataFrame:
+    """For each slice of a hot or scarce product: the product's `first_sale_seq`, and the units `sold_before` the slice.
+
+    One scan gives both. Requests are summed before the shuffle, except those for more than a scarce
+    product's opening stock, whose fate depends on their place.
+    """
+    one_slice, fits = [*PRODUCT_KEY, SLICE], _fits_opening_stock()
+    is_served = ~present("doubtful_seq") | (F.col("doubtful_seq") > F.col("first_fit"))
+    slices = (
+        validated.rows.where(_not_rejected() & (F.col("warehouse_quantity") > 0) & (validated.hot.is_hot | _is_scarce()))
+        .groupBy(*one_slice, F.when(~fits, F.col("seq")).alias("doubtful_seq"))
+        .agg(F.sum("quantity").alias("units"), F.min(F.when(fits, F.col("seq"))).alias("first_fit"))
+        .withColumn("first_fit", F.min("first_fit").over(Window.partitionBy(*one_slice)))
+        .groupBy(*one_slice, "first_fit")
+        .agg(F.sum("units").alias("units"), F.sum(F.when(is_served, F.col("units"))).alias("units_from_first_fit"))
+    )
+    in_order = Window.partitionBy(*PRODUCT_KEY).orderBy(SLICE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sold = F.when(F.min("first_fit").over(earlier).isNull(), F.col("units_from_first_fit")).otherwise(F.col("units"))
+    openings = slices.withColumns({"sold": sold, "first_sale_seq": F.min("first_fit").over(in_order)})
+    return materialize(openings.select(*one_slice, "first_sale_seq", F.sum("sold").over(earlier).alias("sold_before")))
 
 
 def settle_requests(
     requests: DataFrame, catalog: DataFrame, tariffs: Tariffs, policy: RestockPolicy = SHOP_POLICY
 ) -> DataFrame:
-    """The outcome of every request: the columns of `admit_requests`, `old_stock`, `new_stock` and `restocked`."""
+    """The outcome of every request: the columns of `admit_requests`, `old_stock`, `new_stock` and `restocked`.
+
+    The requests are read three times, for a sample, for the totals of the slices and for the outcomes.
+    """
+    validated = validate_requests(requests, catalog, tariffs)
+    openings = _slice_openings(validated).select(*validated.group, "first_sale_seq", "sold_before")
+    admitted = validated.transform(lambda rows: _with_refusals(rows.join(openings, validated.group, "left")))
     taken, sold = F.when(_not_rejected(), F.col("quantity")).otherwise(0), F.col("sold")
+    so_far = admitted.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        validate_requests(requests, catalog, tariffs)
-        .join(_first_sales(requests, catalog, tariffs), "left")
-        .transform(_with_refusals)
-        .with_running({"sold": taken})
+        admitted.partitioned()
+        .withColumn("sold", or_zero("sold_before") + F.sum(taken).over(so_far))
         .withColumns({"old_stock": policy.stock_after(sold - taken), "new_stock": policy.stock_after(sold)})
         .withColumn("restocked", _not_rejected() & (F.col("new_stock") > F.col("old_stock") - taken))
-        .drop("sold", SLICE)
+        .drop("sold", "sold_before", SLICE)
     )
 
 

@@ -10,8 +10,11 @@ Where the cuts fall affects only the balance of the tasks, never a result.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from types import MappingProxyType
 
 from pyspark.ml.feature import Bucketizer
@@ -19,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import or_zero
-from ordermill.operators.sizes import fits_broadcast, fits_one_task
-from ordermill.session import shuffle_partitions
+from ordermill.operators.sizes import estimated_bytes, fits_broadcast
+from ordermill.session import cached, shuffle_partitions
 from ordermill.sources.scratch import materialize
 
 Columns = Mapping[str, Column]
@@ -29,54 +32,74 @@ SLICE = "slice"
 
 _NONE: Columns = MappingProxyType({})
 _SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 500
+_PROBES_PER_SLICE, _FEWEST_PROBES_PER_SLICE = 200, 20
+_GUESSED_ROW_BYTES = 32
 _CUT_TOLERANCE = 0.1
 
 
+def _digest(keys: Sequence[str]) -> Column:
+    """A hash of the key that is short enough to be exact as a double."""
+    return (F.shiftright(F.xxhash64(*keys), 12) if keys else F.lit(0)).alias("digest")
+
+
+def _shares(rows: DataFrame) -> int:
+    return _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Which keys are too large for one task, how many `rows` they hold, and into how many `slices` those are cut."""
+    """The keys that are too large for one task: for the digest of each, the `spans` of its slice numbers.
+
+    A key is hot if it would fill more than a quarter of a task, and gets a slice for each such share.
+    So all of them together have at most eight slices per shuffle partition. That bounds what is
+    collected here and how often `join` copies, however large the table is.
+    """
 
     keys: list[str]
-    is_hot: Column
-    slices: int
-    rows: int = 0
+    spans: Mapping[int, range]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-        """Finds the keys that would fill more than a quarter of a task on their own.
-
-        There can't be more of those, or more slices, than four per shuffle partition. That bounds
-        what is collected here and copied in `join`, however large the table is. If the rows have
-        been counted before, `weight` names the column with their number.
-        """
-        none = cls(list(keys), F.lit(False), 0)
-        if weight is None and fits_one_task(rows):
-            return none
-        shares = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        digest = F.xxhash64(*keys)
-        sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("size"))
-        shares_filled = F.col("size") / sizes.select(F.sum("size")).scalar() * shares
-        hot = sizes.withColumn("shares", shares_filled).where(F.col("shares") > 1).collect()
-        if not hot:
-            return none
-        slices, hot_rows = math.ceil(sum(key.shares for key in hot)), sum(key.size for key in hot)
-        return cls(list(keys), digest.isin(sorted(key.digest for key in hot)), slices, hot_rows)
+        """Counts the rows of each key. If they have been counted before, `weight` names the column with their number."""
+        sizes = rows.groupBy(_digest(keys)).agg(F.sum(weight or F.lit(1)).alias("size"))
+        share = F.greatest(sizes.select(F.sum("size")).scalar() / _shares(rows), F.lit(1))
+        hot = sizes.select("digest", F.ceil(F.col("size") / share).alias("slices")).where("slices > 1").collect()
+        return cls(list(keys), {digest: range(1, slices + 1) for digest, slices in hot})
+
+    @property
+    def slices(self) -> int:
+        """The number of slices of all hot keys together."""
+        return sum(map(len, self.spans.values()))
+
+    @cached_property
+    def is_hot(self) -> Column:
+        return _digest(self.keys).isin(sorted(self.spans)) if self.spans else F.lit(False)
+
+    def copies(self, per_key: DataFrame) -> DataFrame:
+        """Each row once for every slice of its own key."""
+        entries = (f"{digest}L, array({span[0]}, {span[-1]})" for digest, span in sorted(self.spans.items()))
+        ends = F.expr(f"map({', '.join(entries)})").cast("map<long,array<int>>")[_digest(self.keys)]
+        slices = F.when(self.is_hot, F.sequence(ends[0], ends[1])).otherwise(F.array(F.lit(0)))
+        return per_key.withColumn(SLICE, F.explode(slices))
 
     def join(self, sliced_rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        """An inner, left, semi or anti join in which hot keys of `per_key` are copied to every slice."""
-        if not self.slices or fits_broadcast(per_key):
+        """An inner, left, semi or anti join in which each slice of a hot key meets its own copy of `per_key`."""
+        if not self.spans or fits_broadcast(per_key):
             return sliced_rows.join(per_key, self.keys, how)
-        every_slice = F.sequence(F.lit(1), F.lit(self.slices))
-        copies = per_key.withColumn(SLICE, F.explode(F.when(self.is_hot, every_slice).otherwise(F.array(F.lit(0)))))
-        return sliced_rows.join(copies, [*self.keys, SLICE], how)
+        return sliced_rows.join(self.copies(per_key), [*self.keys, SLICE], how)
 
     def salted_join(self, rows: DataFrame, per_key: DataFrame, salt: Sequence[str], how: str = "inner") -> DataFrame:
         """Like `join`, for rows in no particular order: a hash of the `salt` columns picks the slice."""
-        if not self.slices:
+        if not self.spans:
             return rows.join(per_key, self.keys, how)
-        spread = F.pmod(F.hash(*salt), F.lit(self.slices)) + 1
-        return self.join(rows.withColumn(SLICE, F.when(self.is_hot, spread).otherwise(0)), per_key, how).drop(SLICE)
+        by_count = defaultdict(list)
+        for digest, span in sorted(self.spans.items(), key=lambda entry: (-len(entry[1]), entry[0])):
+            by_count[len(span)].append(digest)
+        count = F.coalesce(*(F.when(F.col(SLICE).isin(digests), count) for count, digests in by_count.items()))
+        picked = F.when(self.is_hot, F.pmod(F.xxhash64(*salt), count).cast("int") + 1)
+        salted = rows.withColumn(SLICE, _digest(self.keys)).withColumn(SLICE, or_zero(picked))
+        from_one = replace(self, spans={digest: range(1, len(span) + 1) for digest, span in self.spans.items()})
+        return from_one.join(salted, per_key, how).drop(SLICE)
 
 
 @dataclass(frozen=True)
@@ -170,32 +193,62 @@ def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name:
 
 
 def slice_by_value(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Sliced:
-    """Slices hot keys at quantiles of a numeric column that is unique within a key.
+    """Slices each hot key at its own quantiles of a numeric column that is unique within a key.
 
     The rows are scanned more than once, so store or cache them first if they are costly.
     """
-    hot = HotKeys.measure(rows, keys)
-    if not hot.slices:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), hot, [order])
-    # As in Spark's own range partitioning, a bounded number of probes is enough to place the cuts.
-    probes = rows.select(*keys, order).sample(min(1.0, hot.slices * _PROBES_PER_SLICE / hot.rows), seed=0)
-    cuts = quantile_cuts(probes.where(hot.is_hot), order, hot.slices)
-    numbered = with_range_number(rows, order, cuts, SLICE)
-    return Sliced(numbered.withColumn(SLICE, F.when(hot.is_hot, F.col(SLICE) + 1).otherwise(0)), hot, [order])
+    cuts_of = dict(sorted(_sampled_cuts(rows, keys, order).items()))
+    if not cuts_of:
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), HotKeys(list(keys), {}), [order])
+
+    # A row's rank among the hot keys and its rank among all cuts make one number, along which all slices lie in a row.
+    all_cuts = sorted({cut for cuts in cuts_of.values() for cut in cuts})
+    stride, starts, spans = len(all_cuts) + 1, [], {}
+    for rank, (digest, cuts) in enumerate(cuts_of.items(), 1):
+        spans[digest] = range(len(starts) + 1, len(starts) + len(cuts) + 2)
+        starts += [rank * stride, *(rank * stride + bisect_right(all_cuts, cut) for cut in cuts)]
+    hot = HotKeys(list(keys), spans)
+    ranked = with_range_number(rows.withColumn("_place", _digest(keys)), "_place", list(cuts_of), "_key_rank")
+    ranked = with_range_number(ranked, order, all_cuts, "_cut_rank")
+    placed = ranked.withColumn("_place", F.col("_key_rank").cast("long") * stride + F.col("_cut_rank"))
+    numbered = with_range_number(placed, "_place", starts, SLICE).drop("_place", "_key_rank", "_cut_rank")
+    return Sliced(numbered.withColumn(SLICE, F.when(hot.is_hot, F.col(SLICE)).otherwise(0)), hot, [order])
+
+
+def _sampled_cuts(rows: DataFrame, keys: Sequence[str], order: str, count: int | None = None) -> dict[int, list[float]]:
+    """The hot keys and their cuts, both from one bounded sample, as in Spark's own range partitioning.
+
+    The number of rows is guessed from their bytes, and counted only if that gives too few probes.
+    """
+    shares = _shares(rows)
+    wanted = shares * _PROBES_PER_SLICE
+    expected_rows = estimated_bytes(rows) // _GUESSED_ROW_BYTES if count is None else count
+    fraction = wanted / max(expected_rows, wanted)
+    with cached(rows.sample(fraction, seed=0).select(_digest(keys), F.col(order).cast("double").alias("at"))) as probes:
+        drawn = probes.count()
+        if fraction < 1 and count is None and drawn < shares * _FEWEST_PROBES_PER_SLICE:
+            return _sampled_cuts(rows, keys, order, rows.count())
+        per_slice = min(drawn, wanted) // shares + 1
+        by_key = probes.sample(wanted / max(drawn, wanted), seed=1).groupBy("digest")
+        cuts = F.filter(F.sort_array(F.collect_list("at")), lambda _, rank: (rank > 0) & (rank % per_slice == 0))
+        return dict(by_key.agg(F.array_distinct(cuts).alias("cuts")).where("size(cuts) > 0").collect())
 
 
 def slice_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
-    """Slices hot keys along several columns of any type, which together are unique within a key."""
+    """Slices hot keys along several columns of any type. Rows that tie in all of them stay together."""
     hot = HotKeys.measure(rows, keys)
-    sliced = rows.where(~hot.is_hot).withColumn(SLICE, F.lit(0))
-    if hot.slices:
-        sliced = sliced.unionByName(_ranges_as_slices(rows.where(hot.is_hot).repartitionByRange(hot.slices, *order)))
-    return Sliced(sliced, hot, list(order))
+    whole = rows.where(~hot.is_hot).withColumn(SLICE, F.lit(0))
+    if not hot.spans:
+        return Sliced(whole, hot, list(order))
+    cut = _ranges_as_slices(rows.where(hot.is_hot).repartitionByRange(hot.slices, *keys, *order))
+    ends = cut.groupBy(_digest(keys)).agg(F.min(SLICE), F.max(SLICE)).collect()
+    spans = {digest: range(first, last + 1) for digest, first, last in ends}
+    return Sliced(whole.unionByName(cut), HotKeys(list(keys), spans), list(order))
 
 
 def slice_whole(rows: DataFrame, order: Sequence[str]) -> Sliced:
     """Slices a table as if all its rows had one key, for ranks and running totals over all of it."""
-    everything = HotKeys([], F.lit(True), shuffle_partitions(rows.sparkSession))
+    everything = HotKeys([], {0: range(1, shuffle_partitions(rows.sparkSession) + 1)})
     return Sliced(_ranges_as_slices(rows.repartitionByRange(*order)), everything, list(order))
 
 

@@ -1,9 +1,10 @@
 import random
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from ordermill.operators import ledger
+from ordermill.operators import depletion, ledger
 from ordermill.operators.depletion import deplete
 from ordermill.operators.ledger import RestockPolicy
 from tests import builders
@@ -66,6 +67,32 @@ def test_depletion_equals_serving_requests_one_by_one(spark, small_stock):
     )
 
 
+def test_alternating_requests_need_few_passes(spark):
+    product = {"product": "p", "max_order_quantity": 10_000, "warehouse_quantity": 10_000}
+    requests = [{"product": "p", "quantity": units} for sold in range(7, 10_000, 7) for units in (7, 10_001 - sold)]
+    inputs = builders.requests(spark, *requests), builders.catalog(spark, product), builders.tariffs(spark)
+    with patch.object(depletion, "_serve_until_halved", wraps=depletion._serve_until_halved) as one_pass:
+        served = deplete(ledger.validate_requests(*inputs))
+    accepted = [units for _, _, units, is_accepted, *_ in _served_one_by_one([product], requests, 0, 0) if is_accepted]
+    assert_rows(served.select("accepted_orders", "accepted_units"), [(len(accepted), sum(accepted))])
+    assert one_pass.call_count <= 15
+
+
+def test_the_ledger_reads_the_requests_three_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    products, requests = _random_shop(seed=1, largest_limit=12, largest_stock=30)
+    rows = builders.requests(spark, *requests)
+    inputs = rows.mapInArrow(counted, rows.schema), builders.catalog(spark, *products), builders.tariffs(spark)
+    ledger.settle_requests(*inputs).write.format("noop").mode("append").save()
+    assert reads.value <= 3 * len(requests)
+
+
 def test_landing_on_the_reorder_point_causes_no_restock(spark):
     requests = builders.requests(spark, {"quantity": 2}, {"quantity": 1, "date_of_order": "soon"})
     stock = builders.catalog(spark, {"warehouse_quantity": 202, "price": None})

@@ -46,10 +46,10 @@ def test_nothing_is_broadcast_by_force_or_evaluated_in_python(plan_of, configure
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(name))
 
 
-def test_the_ledger_shuffles_requests_once_if_no_product_is_hot(plan_of):
+def test_the_ledger_shuffles_requests_once(plan_of):
     assert _operators(plan_of("stock_ledger"), "Exchange") == 1
 
 
-def test_the_ledger_windows_requests_by_slice_and_only_summaries_by_product(plan_of, as_if_large):
+def test_the_ledger_windows_requests_by_slice_at_any_size(plan_of, at_any_size):
     windows = set(re.findall(r"windowspecdefinition\((.*?) ASC", re.sub(r"#\d+L?", "", plan_of("stock_ledger"))))
-    assert windows == {"category, sub_category, product, slice, seq", "category, sub_category, product, slice"}
+    assert windows == {"category, sub_category, product, slice, seq"}

@@ -51,9 +51,29 @@ def test_only_the_oversized_key_is_hot(rows):
     assert_rows(rows.where(HotKeys.measure(rows, ["key"]).is_hot).select("key").distinct(), [(0,)])
 
 
-def test_a_table_that_fits_one_task_is_not_sliced(rows, configure):
+def test_a_small_table_is_sliced_like_a_large_one(rows, configure):
     configure("spark.sql.files.openCostInBytes", "4m")
-    assert HotKeys.measure(rows, ["key"]).slices == 0
+    assert HotKeys.measure(rows, ["key"]).slices == 17
+
+
+@pytest.mark.parametrize("partitions", [40, 4000])
+def test_copies_grow_in_step_with_the_partitions(spark, configure, partitions):
+    """The number of rows falls with the square of the key, so ever more keys are hot."""
+    rows = spark.range(1, 50_000, numPartitions=1).select(F.col("id").alias("seq"), F.expr("50000 div id").alias("key"))
+    keys = spark.range(50_001, numPartitions=1).toDF("key")
+    configure("spark.sql.shuffle.partitions", str(partitions))
+    for hot in (HotKeys.measure(rows, ["key"]), slice_by_value(rows, ["key"]).hot):
+        assert 3 * partitions < hot.copies(keys).where("slice > 0").count() <= 8 * partitions
+
+
+def test_keys_that_are_hot_at_different_times_are_each_cut_evenly(spark):
+    rows = spark.range(ROWS).select(F.col("id").alias("seq"), F.expr("id div 1500").alias("key"))
+    assert slice_by_value(rows, ["key"]).rows.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < ROWS / 25
+
+
+def test_every_slice_meets_its_keys_row_in_a_join(spark, rows, sliced):
+    names = spark.range(300).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    assert_rows(sliced.join(names).rows.select("seq", "name"), rows_of(rows.join(names, "key").select("seq", "name")))
 
 
 def test_no_slice_holds_much_of_the_hot_key(sliced):
