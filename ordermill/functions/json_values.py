@@ -6,27 +6,34 @@ is several times slower. So objects get a quick reading first, and only those in
 doubt are read again as variants.
 """
 
-import re
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-from ordermill.functions.money import round_money
 from ordermill.schemas import INTEGER, MONEY, TEXT
 
 # The types of a quick reading. A double, unlike a decimal, is never read from a quoted number.
 QUICK_TYPES = {TEXT: TEXT, INTEGER: INTEGER, MONEY: DoubleType()}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end_of_payload"
+# The mark's value is drawn anew in each process, so no sender can supply it.
+_END_MARK, _END_VALUE = "end_of_payload", secrets.token_hex(16)
 _MONEY_LIMIT = 10 ** (MONEY.precision - MONEY.scale)
 
 # How an object, array, boolean or number starts and looks once it has been read as text.
 _OTHER_VALUE_STARTS = '{["tf-0123456789'
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\dEe]+)\z)'
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"\A-?(\d+)\.?(\d*)[eE]?([-+]?\d*)\z"
+# A value, in any field, with more decimals than money has or with an exponent.
+_FINE_NUMBER = r":\s*+-?\d++(?:\.\d{3}|(?:\.\d++)?[eE])"
+# Spark's parser fails on numbers of over 1,000 characters. Three runs of this many digits stay below that.
+_LONGEST_DIGIT_RUN = 300
+
 # The names that `schema_of_variant` gives to a JSON null, and to the decimals that fit a price.
 _NULL = "VOID"
 _PRICE_DECIMALS = r"\ADECIMAL\((?:\d,[012]|10,[012]|11,[12]|12,2)\)\z"
@@ -40,9 +47,9 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
 
     def value_before_mark(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), F.get(values, 0))
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == _END_VALUE), F.get(values, 0))
 
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"here"}}]'))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"{_END_VALUE}"}}]'))
     elements = ArrayType(StructType(list(schema)).add(_END_MARK, TEXT))
     return computed_once(F.from_json(marked, elements, _STANDARD_JSON), value_before_mark)
 
@@ -59,8 +66,7 @@ def is_surely(data_type: DataType, name: str, quick_reading: Column, text: Colum
         return ~(F.lit(_OTHER_VALUE_STARTS).contains(F.substring(value, 1, 1)) & value.rlike(_OTHER_VALUE))
     if data_type == MONEY:
         # A double hides digits beyond the fifteenth, which only the text shows.
-        is_short = text.rlike(rf'"{re.escape(name)}": ?-?\d+(?:\.\d\d?)?[,}}]')
-        return (value == round_money(value)) & (F.abs(value) < _MONEY_LIMIT) & is_short
+        return (F.abs(value) < _MONEY_LIMIT) & ~text.rlike(_FINE_NUMBER)
     return value.isNotNull()
 
 
@@ -76,3 +82,22 @@ def is_null_or(data_type: DataType, variant: Column) -> Column:
         survives_cast = variant.try_cast(MONEY).cast("double").eqNullSafe(variant.try_cast("double"))
         return kind.rlike(_PRICE_DECIMALS) | (kind.isin("BIGINT", "DOUBLE", _NULL) & survives_cast)
     raise ValueError(f"Messages carry no values of type {data_type.simpleString()}")
+
+
+def with_short_numbers(text: Column) -> Column:
+    """Cuts overlong runs of digits outside strings, so that a number in a field of no interest can't spoil the parse."""
+    return F.regexp_replace(text, rf'("{_STRING_BODY}"?)|(\d{{{_LONGEST_DIGIT_RUN}}})\d++', "$1$2")
+
+
+def with_numbers_as_text(text: Column) -> Column:
+    """Puts each number of a valid JSON text in quotes, which lets it be read digit for digit."""
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[-+.\dEe]*+)', '"$1$2"')
+
+
+def is_whole_cents(number: Column) -> Column:
+    """Whether a JSON number, given as text, has nothing but zeros beyond its second decimal. Null if it is null."""
+    whole, decimals, exponent = (F.regexp_extract(number, _NUMBER, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, decimals), F.lit("0")))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    is_exact = (significant - F.length(whole) - shift <= MONEY.scale) & (F.abs(shift) < _LONGEST_DIGIT_RUN / 2)
+    return (significant == 0) | is_exact

@@ -8,12 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
-from ordermill.functions.json_values import QUICK_TYPES, computed_once, is_null_or, is_surely, parse_object
+from ordermill.functions.json_values import (
+    QUICK_TYPES,
+    computed_once,
+    is_null_or,
+    is_surely,
+    is_whole_cents,
+    parse_object,
+    with_numbers_as_text,
+    with_short_numbers,
+)
 from ordermill.functions.nulls import all_of, empty_as_null
 from ordermill.functions.times import ISO_SECONDS, parse_order_time
-from ordermill.schemas import ORDER, ORDER_EVENT, RESTOCK, TEXT, struct_of
+from ordermill.schemas import MONEY, ORDER, ORDER_EVENT, RESTOCK, TEXT, struct_of
 
 _FIELDS = "fields"
+_LONGEST_NUMBER = 1000
 _FIELD_OF_COLUMN = {"order_datetime": "date_of_order"}
 
 
@@ -54,7 +64,7 @@ def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> Data
     absent or wrongly typed.
     """
     quick_types = {name: QUICK_TYPES[topic.type_of(name)] for name in topic.required}
-    fields = parse_object(F.col("payload"), struct_of(**quick_types, **dict.fromkeys(extra, VariantType())))
+    fields = parse_object(_parsable_payload(), struct_of(**quick_types, **dict.fromkeys(extra, VariantType())))
     # A generator is evaluated once. A plain column would be parsed again by every filter on it.
     parsed = messages.withColumn(_FIELDS, F.explode_outer(F.array(fields)))
     return parsed.select(
@@ -65,6 +75,11 @@ def decode(messages: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> Data
     )
 
 
+def _parsable_payload() -> Column:
+    payload = F.col("payload")
+    return F.when(F.octet_length(payload) > _LONGEST_NUMBER, with_short_numbers(payload)).otherwise(payload)
+
+
 def _history_value(column: StructField) -> Column:
     if column.name in _FIELD_OF_COLUMN:
         return parse_order_time(F.col(_FIELDS)[_FIELD_OF_COLUMN[column.name]])
@@ -87,12 +102,17 @@ def _reason(topic: Topic) -> Column:
 
         # `from_json` takes a field with a broken string for absent, whereas listing the keys fails on it.
         return (
-            F.when(variants.isNull() | F.json_object_keys("payload").isNull(), "malformed")
+            F.when(variants.isNull() | F.json_object_keys(payload).isNull(), "malformed")
             .when(F.exists(F.array(*(variants[name] for name in topic.required)), F.isnull), "missing_field")
-            .when(~all_of(map(all_are, QUICK_TYPES)), "wrong_type")
+            .when(~all_of(map(all_are, QUICK_TYPES)) | ~computed_once(written_prices, all_whole_cents), "wrong_type")
         )
 
-    payload = F.col("payload")
+    def all_whole_cents(written: Column) -> Column:
+        return F.forall(F.array(*(written[name] for name in prices)), is_whole_cents)
+
+    payload = _parsable_payload()
+    prices = {name: TEXT for name in topic.required if topic.type_of(name) == MONEY}
+    written_prices = F.from_json(with_numbers_as_text(F.col("payload")), struct_of(**prices))
     is_surely_valid = all_of(is_surely(topic.type_of(name), name, F.col(_FIELDS), payload) for name in topic.required)
     as_variants = parse_object(payload, struct_of(**dict.fromkeys(topic.required, VariantType())))
     return F.when(is_surely_valid, None).otherwise(computed_once(as_variants, first_fault))
@@ -103,10 +123,10 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("payload", "reason")
 
 
-def rejected(decoded: DataFrame, topic: Topic) -> DataFrame:
+def rejected(decoded: DataFrame, topic: Topic, *more: Column) -> DataFrame:
     """The invalid messages among the output of `decode`, as rows for the quarantine."""
     invalid = decoded.where(F.col("reason").isNotNull())
-    return invalid.select(F.lit(topic.name).alias("topic"), "seq", "reason", "payload")
+    return invalid.select(F.lit(topic.name).alias("topic"), "seq", "reason", "payload", *more)
 
 
 def with_numbers_unquoted(messages: DataFrame, topic: Topic) -> DataFrame:
