@@ -1,5 +1,7 @@
 """Returns, which the history holds as orders with a negative quantity."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def return_matches(orders: DataFrame, return_days: int = RETURN_DAYS) -> DataFra
     """Each return with the client's latest earlier purchase of that product name, and a `finding`.
 
     The finding is the first that applies of `no_purchase`, `more_than_bought`, `dearer_than_bought`
-    and `late`, or else `ok`. Orders without a client, product or time can't be matched and are left out.
+    and `late`, or else `ok`. A return is more than was bought if all units sent back since the purchase
+    are, whatever their findings. Orders without a client, product or time can't be matched and are left out.
     """
     quantity, purchase = F.col("quantity"), F.col("purchase")
     traded = orders.where(present(*_OWNERSHIP, "order_datetime") & (quantity != 0)).select(
@@ -29,17 +32,19 @@ def return_matches(orders: DataFrame, return_days: int = RETURN_DAYS) -> DataFra
     returned = materialize(traded.where(quantity < 0).select(*_OWNERSHIP).distinct())
     related = materialize(salted_join(traded, returned, _OWNERSHIP, salt=["seq"], how="left_semi"))
 
-    if_purchase = F.when(quantity > 0, F.struct("order_datetime", "seq", "quantity", "unit_price"))
+    if_purchase = F.when(quantity > 0, F.struct("order_datetime", "seq", "quantity", "unit_price", "returned"))
     days_kept = F.datediff(order_date(), purchase["order_datetime"].cast("date"))
     finding = (
         F.when(purchase.isNull(), "no_purchase")
-        .when(-quantity > purchase["quantity"], "more_than_bought")
+        .when(F.col("returned") - purchase["returned"] > purchase["quantity"], "more_than_bought")
         .when(F.col("unit_price") > purchase["unit_price"], "dearer_than_bought")
         .when(days_kept > return_days, "late")
         .otherwise("ok")
     )
+    in_order = slice_by_sorting(related, _OWNERSHIP, ["order_datetime", "seq"])
+    counted = in_order.with_running({"returned": F.when(quantity < 0, -quantity)})
     return (
-        slice_by_sorting(related, _OWNERSHIP, ["order_datetime", "seq"])
+        replace(in_order, rows=materialize(counted))
         .with_running(maxima={"purchase": if_purchase})
         .where(quantity < 0)
         .select(

@@ -13,13 +13,14 @@ from ordermill.functions.money import line_revenue
 from ordermill.functions.nulls import present
 from ordermill.functions.times import order_date, order_month
 from ordermill.operators.ranking import with_position
+from ordermill.operators.skew import salted_join
 from ordermill.schemas import CLIENT_KEY
 from ordermill.sources.scratch import materialize
 
 # 2^14 entries give a standard error of 0.8%.
 SKETCH_LOG_ENTRIES = 14
-# A quantile's rank is off by at most 1 / accuracy of the group.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size puts a quantile's rank within about 0.04% of the group.
+QUANTILE_ENTRIES = 8_000
 # With this many counters a product's count is off by about 0.02% of the month's orders at most.
 TRACKED_PRODUCTS = 10_000
 
@@ -30,6 +31,10 @@ def _client_sketch() -> Column:
     return F.theta_sketch_agg(F.xxhash64(*CLIENT_KEY), SKETCH_LOG_ENTRIES).alias("sketch")
 
 
+def _merged_sketch() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).alias("sketch")
+
+
 def _in_branches(rows: DataFrame, *keys: str) -> GroupedData:
     """Groups for a first merge. With few keys, one task would otherwise merge a sketch from every other."""
     return rows.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES).groupBy(*keys, "branch")
@@ -37,11 +42,9 @@ def _in_branches(rows: DataFrame, *keys: str) -> GroupedData:
 
 def approx_active_clients(orders: DataFrame, days: int = 28) -> DataFrame:
     """Estimated distinct clients on each order date, and in the `days` that end on it."""
-    daily = (
-        orders.where(present(*CLIENT_KEY, "order_datetime"))
-        .groupBy(order_date().alias("day"))
-        .agg(F.count("*").alias("orders"), _client_sketch())
-    )
+    used = orders.where(present(*CLIENT_KEY, "order_datetime")).select(*CLIENT_KEY, order_date().alias("day"))
+    branches = _in_branches(used, "day").agg(F.count("*").alias("orders"), _client_sketch())
+    daily = branches.groupBy("day").agg(F.sum("orders").alias("orders"), _merged_sketch())
     windows = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     is_own_day = F.col("age") == 0
     return (
@@ -59,7 +62,7 @@ def approx_shared_clients(orders: DataFrame) -> DataFrame:
     """Estimated clients of each category, and of each two in common. Only the sketches are paired."""
     used = orders.where(present(*CLIENT_KEY, "category")).select(*CLIENT_KEY, "category")
     branches = _in_branches(used, "category").agg(_client_sketch())
-    sketches = branches.groupBy("category").agg(F.theta_union_agg("sketch", SKETCH_LOG_ENTRIES).alias("sketch"))
+    sketches = branches.groupBy("category").agg(_merged_sketch())
     numbered = materialize(with_position(sketches, ["category"]))
     earlier = numbered.toDF("category_a", "sketch_a", "partner")
     later = (
@@ -67,7 +70,7 @@ def approx_shared_clients(orders: DataFrame) -> DataFrame:
         .where(F.col("position") > 1)
         .withColumn("partner", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
     )
-    return later.join(earlier, "partner").select(
+    return salted_join(later, earlier, ["partner"], salt=["position"]).select(
         "category_a",
         "category_b",
         F.theta_sketch_estimate("sketch_a").alias("clients_a"),
@@ -79,13 +82,17 @@ def approx_shared_clients(orders: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order values per category and month."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx(line_revenue().cast("double"), list(shares.values()), QUANTILE_ACCURACY)
+    used = orders.where(present("category", "order_datetime", "unit_price", "quantity")).select(
+        "category", order_month().alias("order_month"), line_revenue().cast("double").alias("value")
+    )
     months = (
-        orders.where(present("category", "order_datetime", "unit_price", "quantity"))
-        .groupBy("category", order_month().alias("order_month"))
-        .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
+        _in_branches(used, "category", "order_month")
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_ENTRIES).alias("sketch"))
+        .groupBy("category", "order_month")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_ENTRIES).alias("sketch"))
     )
-    return months.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(shares)}).drop("quantiles")
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in shares.items()}
+    return months.withColumns({"order_count": F.kll_sketch_get_n_double("sketch"), **quantiles}).drop("sketch")
 
 
 def approx_best_sellers(orders: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:

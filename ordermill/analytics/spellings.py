@@ -21,12 +21,13 @@ def canonical(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.upper(name), r"(?U)\s+", " "))
 
 
-def product_spellings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_spellings(orders: DataFrame, catalog: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Every ordered `product` name with its `catalog_product`, the kind of `match` and its `order_count`.
 
     A match is `exact`, a `variant` in case or white space, or a `typo`: one character missing, added,
     replaced or swapped with its neighbour. Names whose digits differ are different models. A name
-    that is `ambiguous` between catalog products, or `unmatched`, gets none.
+    that is `ambiguous` between catalog products, or `unmatched`, gets none. Names with fewer than
+    `min_typo_length` characters are never taken for typos; 0 tries them all.
     """
     ordered = orders.where(present("product")).groupBy("product").agg(F.count("*").alias("order_count"))
     listed = catalog.select("product").distinct()
@@ -37,7 +38,8 @@ def product_spellings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("form", canonical("product"))
         .join(forms, "form", "left")
     )
-    typos = _one_edit_away(names.where(~present("first")).select("form").distinct(), forms)
+    unknown = names.where(~present("first") & (F.length("form") >= min_typo_length))
+    typos = _one_edit_away(unknown.select("form").distinct(), forms)
 
     first, last = F.coalesce("first", "typo.first"), F.coalesce("last", "typo.last")
     match = (
@@ -75,7 +77,6 @@ def _with_shortened(forms: DataFrame, name: str) -> DataFrame:
 
 def _one_edit_away(unknown: DataFrame, forms: DataFrame) -> DataFrame:
     """Each unknown `form` that has catalog forms one edit away, with their name range as `typo`."""
-    unknown = unknown.where(F.length("form") >= MIN_TYPO_LENGTH)
     known = forms.withColumnRenamed("form", "known").withColumn("known_hash", F.xxhash64("known"))
     # The catalog is the large side, so only two hashes per shortened name are shuffled.
     neighbours = _with_shortened(known, "known").select("shortened", "known_hash")

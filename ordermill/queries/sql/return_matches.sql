@@ -1,3 +1,7 @@
+WITH trades AS (
+    SELECT *, sum(greatest(-quantity, 0)) OVER (PARTITION BY first_name, last_name, product ORDER BY order_datetime, seq) AS returned
+    FROM order_history
+)
 SELECT
     back.seq,
     back.first_name,
@@ -8,13 +12,13 @@ SELECT
     (back.order_datetime::DATE - bought.order_datetime::DATE)::INTEGER AS days_kept,
     CASE
         WHEN bought.seq IS NULL THEN 'no_purchase'
-        WHEN -back.quantity > bought.quantity THEN 'more_than_bought'
+        WHEN back.returned - bought.returned > bought.quantity THEN 'more_than_bought'
         WHEN back.unit_price > bought.unit_price THEN 'dearer_than_bought'
         WHEN days_kept > 30 THEN 'late'
         ELSE 'ok'
     END AS finding
-FROM order_history AS back
-LEFT JOIN order_history AS bought
+FROM trades AS back
+LEFT JOIN trades AS bought
     ON bought.first_name = back.first_name AND bought.last_name = back.last_name AND bought.product = back.product
     AND bought.quantity > 0
     AND (

@@ -25,14 +25,16 @@ def test_the_four_effects_lead_from_one_months_sales_to_the_next(spark):
 
 
 def test_a_return_is_judged_by_the_latest_purchase_before_it(spark):
-    purchases = [_on_day(5, quantity=2), _on_day(1, quantity=9), _on_day(6, first_name="Bo", quantity=9)]
+    purchases = [_on_day(5, quantity=3), _on_day(1, quantity=9), _on_day(6, first_name="Bo", quantity=1)]
     returns = [
         (_on_day(0, quantity=-1), None, "no_purchase"),
-        (_on_day(2, quantity=-3), 2, "ok"),
-        (_on_day(7, quantity=-3), 1, "more_than_bought"),
+        (_on_day(2, quantity=-9), 2, "ok"),
         (_on_day(7, quantity=-1, unit_price=10.01), 1, "dearer_than_bought"),
-        (_on_day(35, quantity=-2, unit_price=None), 1, "ok"),
+        (_on_day(35, quantity=-1, unit_price=None), 1, "ok"),
         (_on_day(36, quantity=-1), 1, "late"),
+        (_on_day(37, quantity=-1), 1, "more_than_bought"),
+        (_on_day(7, first_name="Bo", quantity=-1), 3, "ok"),
+        (_on_day(7, first_name="Bo", quantity=-1), 3, "more_than_bought"),
     ]
     orders = builders.orders(spark, *purchases, *(order for order, *_ in returns), {"quantity": -1, "product": None})
     expected = [(seq, *outcome) for seq, (_, *outcome) in enumerate(returns, len(purchases) + 1)]
