@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import schemas
 from ordermill.operators.catalog import Tariffs
 from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy
-from ordermill.operators.messages import ORDERS, RESTOCKS
+from ordermill.operators.messages import ORDERS, RESTOCKS, Topic
 from ordermill.plans.catalog import CatalogFolder, prepare_catalog_from_folder, upsert_catalog
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment, saved_catalog
-from ordermill.plans.histories import Histories, ImportedLogs, export_log, republish
+from ordermill.plans.histories import Histories, republish
 from ordermill.plans.incremental import DailyFigures, ProductSales
+from ordermill.plans.logs import ImportedLogs, export_log
+from ordermill.plans.mart import SalesMart
 from ordermill.plans.shop import Shop
 from ordermill.queries.index import all_queries
 from ordermill.session import build_session
@@ -43,6 +45,9 @@ _HELP = {
     "topics": f"folder of topics, or {_KAFKA_SCHEME}HOST:PORT",
     "histories": "folder of both stored histories",
     "logs": "folder of CSV history files",
+    "order_logs": "folder of CSV order histories",
+    "restock_logs": "folder of CSV restock histories",
+    "new_orders": "Parquet table of orders; those loaded before are passed over",
     "orders": "order history: a stored one, or plain Parquet",
     "restocks": "restock history: a stored one, or plain Parquet",
     "table": "one of: %(choices)s",
@@ -79,8 +84,11 @@ def _fulfil(spark: SparkSession, args: argparse.Namespace) -> None:
     broker = _broker(spark, args.topics) if args.topics else None
     policy = RestockPolicy(args.reorder_factor, args.lot_factor)
     fulfilment = Fulfilment(args.output, catalog, _tariffs(spark, args), broker, policy)
+    if args.edit:
+        fulfilment.apply_edit(_dimension(spark, args.edit, CATALOG_CSV))
     if args.stream or args.every:
-        requests = spark.readStream.schema(schemas.ORDER_REQUEST).parquet(args.requests)
+        limit = {"maxFilesPerTrigger": args.max_batch} if args.max_batch else {}
+        requests = spark.readStream.schema(schemas.ORDER_REQUEST).options(**limit).parquet(args.requests)
         start_fulfilment(requests, fulfilment, _interval(args)).awaitTermination()
     else:
         fulfilment.run(_parquet(spark, args.requests, "order_requests"))
@@ -88,15 +96,24 @@ def _fulfil(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append both topics to the histories, and quarantine invalid messages."""
-    ingest_topics(*_subscriptions(spark, args.topics), Histories(spark, args.histories), _interval(args))
+    ingest_topics(*_subscriptions(spark, args), Histories(spark, args.histories), _interval(args))
 
 
 def _import_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append CSV history files to a stored history, each file once."""
-    topic = RESTOCKS if args.restocks else ORDERS
-    imported = ImportedLogs(spark, f"{args.histories}/imports/{topic.name}", topic.record)
-    imported.add_folder(args.logs)
-    imported.append_to(Histories(spark, args.histories).of(topic))
+    """Append finished CSV history files to a stored history, each record once."""
+    _poll_logs(spark, args.logs, RESTOCKS if args.restocks else ORDERS, args.histories, finished=True)
+
+
+def _follow_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the records that growing CSV histories have completed since the last run."""
+    _poll_logs(spark, args.order_logs, ORDERS, args.histories, args.finished)
+    _poll_logs(spark, args.restock_logs, RESTOCKS, args.histories, args.finished)
+
+
+def _poll_logs(spark: SparkSession, folder: str, topic: Topic, histories: str, finished: bool) -> None:
+    imported = ImportedLogs(spark, f"{histories}/imports/{topic.name}", topic.record)
+    imported.add_folder(folder, finished)
+    imported.append_to(Histories(spark, histories).of(topic))
 
 
 def _export_logs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +128,8 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send both histories to the topics, to fill a new consumer."""
-    republish(*_histories(spark, args), _broker(spark, args.topics))
+    """Send both histories to the topics, to fill a new consumer. A later run sends only what was added."""
+    republish(*_histories(spark, args), _broker(spark, args.topics), args.outbox)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,9 +153,14 @@ def _top_up(spark: SparkSession, args: argparse.Namespace) -> None:
         exports.replace(name, report.read().orderBy(*report.grain.keys))
 
 
+def _load_mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new orders to a fact table with client, product and checkout dimensions."""
+    SalesMart(spark, args.output).load(_parquet(spark, args.new_orders, "order_history"))
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Ingest both topics and refresh all reports on a timer."""
-    service, streams = LiveDashboard(spark, args.output, args.database), _subscriptions(spark, args.topics)
+    service, streams = LiveDashboard(spark, args.output, args.database), _subscriptions(spark, args)
     if args.once:
         return None if service.catch_up(*streams) else "The dashboard is not up to date"
     return service.run(*streams, seconds=args.every)
@@ -146,7 +168,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> str | None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live table current from the topics."""
-    LIVE_TABLES[args.table].start(spark, args.output, _broker(spark, args.topics), _interval(args)).awaitTermination()
+    broker = _broker(spark, args.topics, args.max_batch)
+    LIVE_TABLES[args.table].start(spark, args.output, broker, _interval(args)).awaitTermination()
 
 
 def _export_live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +201,7 @@ def _histories(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame
 
 
 def _dimension(spark: SparkSession, path: str, dimension: Dimension) -> DataFrame:
-    if path.rstrip("/").endswith(".csv"):
+    if path.rstrip("/").lower().endswith(".csv"):
         return read_dimension(spark, path, dimension)
     return spark.read.schema(dimension.schema).parquet(path)
 
@@ -188,14 +211,14 @@ def _tariffs(spark: SparkSession, args: argparse.Namespace) -> Tariffs:
     return Tariffs(modes, _dimension(spark, args.ship_types, SHIP_TYPES_CSV))
 
 
-def _broker(spark: SparkSession, address: str) -> Broker:
+def _broker(spark: SparkSession, address: str, max_batch: int | None = None) -> Broker:
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(_KAFKA_SCHEME))
-    return FolderBroker(spark, address)
+        return KafkaBroker(spark, address.removeprefix(_KAFKA_SCHEME), max_batch)
+    return FolderBroker(spark, address, max_batch)
 
 
-def _subscriptions(spark: SparkSession, address: str) -> tuple[DataFrame, DataFrame]:
-    broker = _broker(spark, address)
+def _subscriptions(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    broker = _broker(spark, args.topics, args.max_batch)
     return broker.subscribe(ORDERS), broker.subscribe(RESTOCKS)
 
 
@@ -234,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fulfil = add("fulfil", _fulfil, "requests", "catalog", "ship_modes", "ship_types", "output")
     fulfil.add_argument("--topics", help=f"{_HELP['topics']} (default: OUTPUT/topics)")
+    fulfil.add_argument("--edit", metavar="CATALOG", help="hand-edited catalog that replaces the saved one, once")
     fulfil.add_argument("--stream", action="store_true", help="read the requests as a stream of files")
     fulfil.add_argument("--reorder-factor", type=int, default=SHOP_POLICY.reorder_factor, metavar="N")
     fulfil.add_argument("--lot-factor", type=int, default=SHOP_POLICY.lot_factor, metavar="N")
@@ -245,17 +269,23 @@ def _parser() -> argparse.ArgumentParser:
 
     import_logs = add("import-logs", _import_logs, "logs", "histories")
     import_logs.add_argument("--restocks", action="store_true", help="the files hold restocks, not orders")
+    follow_logs = add("follow-logs", _follow_logs, "order_logs", "restock_logs", "histories")
+    follow_logs.add_argument("--finished", action="store_true", help="writing has ended: take unterminated records too")
     add("export-logs", _export_logs, "orders", "restocks", "output")
     add("recover", _recover, "histories")
-    add("republish", _republish, "orders", "restocks", "topics")
+    resend = add("republish", _republish, "orders", "restocks", "topics")
+    resend.add_argument("--outbox", metavar="FOLDER", help="where to record what was sent; needed with Kafka")
     add("compact", _compact, "histories")
 
+    add("load-mart", _load_mart, "new_orders", "output")
     add("top-up", _top_up, "histories", "output")
     refresh = add("refresh", _refresh, "orders", "restocks", "output")
     live = add("live", _live, "topics", "output")
     live.add_argument("--every", type=int, default=REFRESH_SECONDS, metavar="SECONDS", help="default: %(default)s")
     live.add_argument("--once", action="store_true", help="work off what has arrived, refresh and end")
     shop = add("shop", _shop, "sales", "requests", "ship_modes", "ship_types", "output")
+    for command in (fulfil, ingest, follow, live):
+        command.add_argument("--max-batch", type=int, metavar="N", help="most files, or Kafka messages, in a batch")
     for command in (refresh, live, shop):
         command.add_argument("--database", help="existing database in which to publish each report as a view")
 

@@ -4,8 +4,9 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -31,3 +32,11 @@ def or_zero(value: Column | str) -> Column:
 def empty_as_null(text: Column) -> Column:
     """Null in place of empty text. Words such as `NA` and `null` are ordinary text."""
     return F.when(text != "", text)
+
+
+def or_absent(rows: DataFrame, optional: StructType) -> list[Column]:
+    """The `optional` columns, with typed nulls for those that `rows` lack."""
+    return [
+        F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in optional
+    ]

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import precise_mean
@@ -22,6 +22,8 @@ COST_RATIO = 0.75
 SHIP_MODE_PRICES = (3, 0, 7, 15)
 SHIP_TYPE_PRICES = {"Courier": 10, "Parcel Machine": 0, "Pick-up Point": 0}
 
+_VALUES = [name for name in CATALOG.names if name not in PRODUCT_KEY]
+
 
 class Tariffs(NamedTuple):
     """The shipping price per ship mode and per ship type."""
@@ -88,12 +90,36 @@ def merge_catalogs(live: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
     Known products keep their stock, and any value that the rebuilt catalog lacks.
     """
-    values = [name for name in CATALOG.names if name not in PRODUCT_KEY]
     old, new = F.col("old"), F.col("new")
-    both = live.select(*PRODUCT_KEY, F.struct(*values).alias("old")).join(
-        rebuilt.select(*PRODUCT_KEY, F.struct(*values).alias("new")), PRODUCT_KEY, "full"
-    )
-    updated = F.struct(*(F.coalesce(new[name], old[name]).alias(name) for name in values))
+    both, updated = _side_by_side(live, rebuilt), _newest_values()
     merged = F.when(old.isNull(), new).otherwise(updated.withField("warehouse_quantity", old["warehouse_quantity"]))
     action = F.when(old.isNull(), "inserted").when(F.col("merged") == old, "unchanged").otherwise("updated")
     return both.withColumn("merged", merged).select(*PRODUCT_KEY, "merged.*", action.alias("action"))
+
+
+def edit_catalog(live: DataFrame, edited: DataFrame) -> DataFrame:
+    """Applies a catalog that was edited by hand, and says in `action` what changed.
+
+    Its values replace the live ones, stock included, except where they are null. Products that it
+    lacks are `removed`.
+    """
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(new.isNull(), "removed")
+        .when(old.isNull(), "inserted")
+        .when(F.col("merged") == old, "unchanged")
+        .otherwise("updated")
+    )
+    both = _side_by_side(live, edited).withColumn("merged", _newest_values())
+    return both.select(*PRODUCT_KEY, "merged.*", action.alias("action"))
+
+
+def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    values = F.struct(*_VALUES)
+    return old.select(*PRODUCT_KEY, values.alias("old")).join(
+        new.select(*PRODUCT_KEY, values.alias("new")), PRODUCT_KEY, "full"
+    )
+
+
+def _newest_values() -> Column:
+    return F.struct(*(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in _VALUES))

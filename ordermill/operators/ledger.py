@@ -184,6 +184,13 @@ def stock_ledger(outcomes: DataFrame) -> DataFrame:
     return valid.select("seq", *PRODUCT_KEY, "quantity", accepted, "old_stock", "new_stock", "restocked")
 
 
+def request_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each request's `outcome`, and if that is `accepted` its prices and the stock that it left."""
+    figures = {"unit_price": "price", "production_price": "production_price", "warehouse_quantity": "new_stock"}
+    if_accepted = (F.when(_not_rejected(), F.col(column)).alias(name) for name, column in figures.items())
+    return outcomes.select("seq", "product", F.coalesce("reason", F.lit("accepted")).alias("outcome"), *if_accepted)
+
+
 def order_events(outcomes: DataFrame) -> DataFrame:
     """A priced event per accepted request, with the stock left after it and any restock."""
     return (

@@ -12,11 +12,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.files.openCostInBytes`, the least that is worth a task."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesOpenCostInBytes()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so that a join needs no shuffle."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

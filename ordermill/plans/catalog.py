@@ -31,7 +31,7 @@ class CatalogFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.exports = CsvExports(spark, path)
-        self.sales = StoredTable(spark, f"{path}/sales")
+        self.decoded = StoredTable(spark, f"{path}/sales")
         self.skipped_files = StoredTable(spark, f"{path}/skipped_files")
 
     def write_catalog(self, catalog: DataFrame) -> None:
@@ -47,6 +47,9 @@ class CatalogFolder:
         ]
         run_concurrently(self.spark, exports)
 
+    def read_sales(self) -> DataFrame:
+        return sales_lines(self.decoded.read())
+
     def read_catalog(self) -> DataFrame:
         return self.exports.read_dimension(CATALOG_CSV)
 
@@ -62,13 +65,9 @@ class CatalogFolder:
 
 def load_sales(files: DataFrame, output: CatalogFolder) -> DataFrame:
     """Stores the lines of workbooks, given as `path` and `content`, and lists the skipped files."""
-    decoded = materialize(decode_workbooks(files))
-    writes = [
-        lambda: output.sales.replace(with_unit_price(sales_lines(decoded))),
-        lambda: output.skipped_files.replace(skipped_workbooks(decoded)),
-    ]
-    run_concurrently(output.spark, writes)
-    return output.sales.read()
+    output.decoded.replace(with_unit_price(decode_workbooks(files)))
+    output.skipped_files.replace(skipped_workbooks(output.decoded.read()))
+    return output.read_sales()
 
 
 def write_ship_mode_tariff(

@@ -1,27 +1,37 @@
 """Publishing the sixteen reports as tables and CSV files."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ordermill.functions.nulls import or_zero
 from ordermill.operators.facts import ORDER_GRAINS, RESTOCKS_BY_PRODUCT, Grain, order_facts, restock_facts
 from ordermill.operators.reports import REPORTS, Report
-from ordermill.operators.sizes import fits_one_task
 from ordermill.schemas import INTEGER, TEXT, struct_of
 from ordermill.session import literal_table, run_concurrently
 from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.folders import Folder
 from ordermill.sources.scratch import materialize, scratch_scope
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.stored import LogTable, Progress, StoredTable
 
 log = logging.getLogger(__name__)
 
-_ENTRY = struct_of(report=TEXT, error=TEXT, rows=INTEGER, figure=DoubleType())
+_REFRESHES = "refreshes"
+_ATTEMPT = struct_of(report=TEXT, error=TEXT, visible_rows=INTEGER, total=DoubleType())
+
+
+class _Attempt(NamedTuple):
+    """How publishing a report went, with the rows and the total that readers now find in it."""
+
+    report: str
+    error: str | None
+    visible_rows: int | None = 0
+    total: float = 0.0
 
 
 class Dashboard:
@@ -39,7 +49,7 @@ class Dashboard:
         self.reports = reports
         self.tables = {report.name: StoredTable(spark, f"{output}/tables/{report.name}") for report in reports}
         self.exports = CsvExports(spark, f"{output}/csv")
-        self.status = StoredTable(spark, f"{output}/status")
+        self.status = LogTable(spark, f"{output}/status")
 
     def read(self, name: str) -> DataFrame:
         """A report as last published."""
@@ -62,41 +72,44 @@ class Dashboard:
         """
         grains = dict.fromkeys(report.grain for report in self.reports)
         outcomes = run_concurrently(self.spark, [partial(self._publish_grain, grain, summarize) for grain in grains])
-        error_of = {name: error for outcome in outcomes for name, error in outcome.items()}
-        self._log_refresh(error_of)
-        return [name for name, error in error_of.items() if error]
+        attempts = [attempt for outcome in outcomes for attempt in outcome]
+        self._log_refresh(attempts)
+        return [attempt.report for attempt in attempts if attempt.error]
 
     def totals(self) -> DataFrame:
         """Each report's `row_count` and the `total` of its main figure, as a control of the last refresh."""
-        return self.status.read_version().select("report", or_zero("visible_rows").alias("row_count"), "total")
+        last = self.status.read_version().where(F.col("refresh") == self.status.head().positions[_REFRESHES])
+        return last.select("report", or_zero("visible_rows").alias("row_count"), "total")
 
-    def _publish_grain(self, grain: Grain, summarize: Callable[[Grain], DataFrame]) -> dict[str, str | None]:
-        """The error, if any, of each report that is built from one summary."""
+    def _publish_grain(self, grain: Grain, summarize: Callable[[Grain], DataFrame]) -> list[_Attempt]:
         reports = [report for report in self.reports if report.grain is grain]
         try:
             summary = summarize(grain)
-            if fits_one_task(summary):
-                summary = summary.coalesce(1)
         except Exception as error:
             log.exception("Summary %s could not be built", grain.name)
-            return {report.name: _described(error) for report in reports}
-        errors = run_concurrently(self.spark, [partial(self._publish_report, report, summary) for report in reports])
-        return {report.name: error for report, error in zip(reports, errors, strict=True)}
+            return [self._failure(report, error) for report in reports]
+        return run_concurrently(self.spark, [partial(self._publish_report, report, summary) for report in reports])
 
-    def _publish_report(self, report: Report, summary: DataFrame) -> str | None:
+    def _publish_report(self, report: Report, summary: DataFrame) -> _Attempt:
+        """The controls are taken while the report is written, so it needn't be read again for them."""
         try:
-            self.tables[report.name].replace(report.build(summary), before_switch=partial(self._export, report))
+            written = Observation()
+            rows = report.build(summary).observe(written, *_controls(report))
+            self.tables[report.name].replace(rows, before_switch=partial(self._export, report))
             self._register_view(report.name)
         except Exception as error:
             log.exception("Report %s could not be published", report.name)
-            return _described(error)
-        return None
+            return self._failure(report, error)
+        return _Attempt(report.name, None, **written.get)
+
+    def _failure(self, report: Report, error: Exception) -> _Attempt:
+        is_visible = self.tables[report.name].exists()
+        controls = self.read(report.name).agg(*_controls(report)).first() if is_visible else [None]
+        return _Attempt(report.name, f"{type(error).__name__}: {error}", *controls)
 
     def _export(self, report: Report, rows: DataFrame) -> None:
-        """Writes a small report as one CSV file, and a large one in sorted parts."""
-        order = report.export_order()
-        ordered = rows.coalesce(1).sortWithinPartitions(*order) if fits_one_task(rows) else rows.orderBy(*order)
-        self.exports.replace(report.name, ordered)
+        """Writes sorted parts. Adaptive execution makes one part of a small report."""
+        self.exports.replace(report.name, rows.orderBy(*report.export_order()))
 
     def _register_view(self, name: str) -> None:
         table = self.tables[name]
@@ -107,34 +120,22 @@ class Dashboard:
         view = f"{_quoted(self.database)}.{name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(location)}")
 
-    def _log_refresh(self, error_of: Mapping[str, str | None]) -> None:
-        """Records each attempt, with the rows and the total that readers now find in the report."""
-        attempts, contents = [], []
-        for report in self.reports:
-            is_visible = self.tables[report.name].exists()
-            attempts.append((report.name, error_of[report.name], 0 if is_visible else None, 0.0))
-            if is_visible:
-                contents.append(self.read(report.name).select(F.lit(report.name), F.lit(None), F.lit(1), report.figure))
-        entries = (
-            reduce(DataFrame.union, contents, literal_table(self.spark, attempts, _ENTRY).coalesce(1))
-            .groupBy("report")
-            .agg(F.max("error").alias("error"), F.sum("rows").alias("visible_rows"), F.sum("figure").alias("total"))
-        )
-        self.status.append(
-            entries.select(
-                F.lit(self.status.head().version + 1).alias("refresh"),
-                "report",
-                F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"),
-                "visible_rows",
-                "total",
-                "error",
-                F.current_timestamp().alias("finished_at"),
-            )
+    def _log_refresh(self, attempts: Sequence[_Attempt]) -> None:
+        refresh = self.status.head().positions.get(_REFRESHES, 0) + 1
+        entries = literal_table(self.spark, attempts, _ATTEMPT).select(
+            F.lit(refresh).alias("refresh"),
+            "report",
+            F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"),
+            "visible_rows",
+            "total",
+            "error",
+            F.current_timestamp().alias("finished_at"),
         )
+        self.status.append(entries.coalesce(1), Progress(_REFRESHES, refresh))
 
 
-def _described(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
+def _controls(report: Report) -> list[Column]:
+    return [F.count("*").alias("visible_rows"), or_zero(F.sum(report.figure)).cast("double").alias("total")]
 
 
 def _quoted(identifier: str) -> str:

@@ -1,23 +1,28 @@
 """Fulfilment jobs: requests go in; events, rejects and a catalog with current stock come out."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators import ledger
-from ordermill.operators.catalog import Tariffs
+from ordermill.operators.arrivals import unseen_rows
+from ordermill.operators.catalog import Tariffs, edit_catalog, merge_catalogs
 from ordermill.operators.ledger import SHOP_POLICY, RestockPolicy
 from ordermill.operators.messages import ORDERS, RESTOCKS, encode
 from ordermill.operators.sizes import fits_broadcast
-from ordermill.schemas import ORDER_REQUEST, PRODUCT_KEY
-from ordermill.session import run_concurrently
+from ordermill.schemas import CATALOG, ORDER_REQUEST, PRODUCT_KEY
+from ordermill.session import literal_table, run_concurrently
 from ordermill.sources.scratch import materialize, scratch_scope
-from ordermill.sources.stored import KeyedTable, Progress, StoredTable
+from ordermill.sources.stored import KeyedTable, LogTable, Progress
 from ordermill.sources.topics import Broker, FolderBroker
 
 REQUESTS = "requests"
 
+_GIVEN, _EDITED = "given_catalog", "edited_catalog"
+
 
 def saved_catalog(spark: SparkSession, output: str) -> KeyedTable:
     """The catalog that fulfilment keeps in its output folder."""
@@ -27,6 +32,9 @@ def saved_catalog(spark: SparkSession, output: str) -> KeyedTable:
 class Fulfilment:
     """Serves requests from a saved catalog, which starts as `catalog` and is kept from run to run.
 
+    A `catalog` that differs from the one given last time is merged in: its products, prices and limits
+    take effect, and known products keep their stock. To set stock or remove products, use `apply_edit`.
+
     A run first commits the outcome of all its requests in one write. Events, rejects and stock are
     derived from that stored outcome, so a run that stops midway is completed by the next one.
     """
@@ -44,32 +52,51 @@ class Fulfilment:
         self.tariffs = tariffs
         self.policy = policy
         self.broker = broker or FolderBroker(self.spark, f"{output}/topics")
-        self.outcomes = StoredTable(self.spark, f"{output}/outcomes")
-        self.rejects = StoredTable(self.spark, f"{output}/rejects")
+        self.outcomes = LogTable(self.spark, f"{output}/outcomes", cluster_by=["seq"])
+        self.rejects = LogTable(self.spark, f"{output}/rejects")
         self.catalog = saved_catalog(self.spark, output)
-        self.catalog.seed(catalog)
+        self._take_in(catalog, _GIVEN, merge_catalogs)
+
+    def apply_edit(self, edited: DataFrame) -> None:
+        """Lets a hand-edited catalog take effect. The same edit, given again at the next start, resets nothing."""
+        self._take_in(edited, _EDITED, edit_catalog)
 
     def run(self, requests: DataFrame) -> None:
-        """Serves the requests whose `seq` is beyond the last one served."""
-        if unseen := self.outcomes.unseen(requests, REQUESTS):
-            self.run_batch(*unseen)
-        else:
-            self._publish_last_run()
+        """Serves, in `seq` order, the requests that have no outcome yet.
 
-    def run_batch(self, requests: DataFrame, progress: Progress) -> None:
-        """Serves one batch of requests, unless `progress` shows that it was served before."""
+        The outcomes are the one record of what was served, for batch runs and streams alike. A request
+        that turns up after later ones is served from the stock as it is then.
+        """
         self._publish_last_run()
-        if self.outcomes.head().covers(progress):
-            return
         with scratch_scope():
-            stock = _stock_for(requests, self.catalog)
-            self.outcomes.append(ledger.settle_requests(requests, stock, self.tariffs, self.policy), progress)
+            if unseen := unseen_rows(requests, self.outcomes, REQUESTS):
+                fresh, progress = unseen
+                stock = _stock_for(fresh, self.catalog)
+                self.outcomes.append(ledger.settle_requests(fresh, stock, self.tariffs, self.policy), progress)
         self._publish_last_run()
 
+    def read_outcomes(self) -> DataFrame:
+        """Every request so far with its `outcome`, `accepted` or a reason, and the figures of its order event."""
+        if self.outcomes.exists():
+            return ledger.request_outcomes(self.outcomes.read())
+        none = literal_table(self.spark, [], ORDER_REQUEST)
+        return ledger.request_outcomes(ledger.settle_requests(none, self.catalog.read(), self.tariffs))
+
+    def _take_in(self, catalog: DataFrame, kind: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """A catalog is known by its checksum, which is saved together with the changes that it makes."""
+        (checksum,) = catalog.agg(F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct(*CATALOG.names)))), F.lit(0))).first()
+        head, progress = self.catalog.head(), Progress(kind, checksum, is_new=True)
+        if head.version == 0:
+            self.catalog.upsert(catalog, progress)
+        elif head.positions.get(kind) != checksum:
+            self._publish_last_run()
+            changes = combine(self.catalog.read(), catalog).where(F.col("action") != "unchanged")
+            self.catalog.upsert(changes, progress, delete_if=F.col("action") == "removed", without=["action"])
+
     def _publish_last_run(self) -> None:
         head = self.outcomes.head()
         run = Progress("outcomes", head.version)
-        if head.version == 0 or self.catalog.head().covers(run):
+        if head.recent_versions == 0 or self.catalog.head().covers(run):
             return
         outcomes = self.outcomes.read_version()
         rejects = ledger.rejected_requests(outcomes).select(*ORDER_REQUEST.names, "reason", "available_stock")
@@ -90,13 +117,22 @@ def advance_catalog(
 ) -> None:
     """Applies new requests to the saved stock without producing events, so nothing is sorted.
 
-    The stock and the last applied `seq` are saved together, so a repeated run changes nothing.
+    A run first logs the `seq` of its requests together with the stock after them. The catalog follows
+    from that log, so a stopped run is completed and a repeated one changes nothing.
     """
-    if unseen := saved.unseen(requests, REQUESTS):
-        fresh, progress = unseen
-        with scratch_scope():
-            admitted = ledger.admit_requests(fresh, _stock_for(fresh, saved), tariffs)
-            saved.upsert(ledger.closing_stock(admitted, policy), progress)
+    runs = LogTable(saved.spark, f"{saved.folder.path}/_runs", cluster_by=["seq"])
+
+    def save_last_run() -> None:
+        if (head := runs.head()).recent_versions:
+            saved.upsert(runs.read_version().where(F.col("seq").isNull()).drop("seq"), Progress("runs", head.version))
+
+    save_last_run()
+    with scratch_scope():
+        if unseen := unseen_rows(requests, runs, REQUESTS):
+            fresh, progress = unseen
+            closing = ledger.closing_stock(ledger.admit_requests(fresh, _stock_for(fresh, saved), tariffs), policy)
+            runs.append(fresh.select("seq").unionByName(closing, allowMissingColumns=True), progress)
+    save_last_run()
 
 
 def _stock_for(requests: DataFrame, saved: KeyedTable) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Jobs that move orders and restocks between messages, log files and the stored histories."""
+"""Jobs that move orders and restocks between messages and the stored histories."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from ordermill.functions.aggregates import total
+from ordermill.functions.nulls import or_absent, present
+from ordermill.operators.arrivals import unseen_rows
 from ordermill.operators.messages import (
     ORDERS,
     RESTOCKS,
@@ -19,28 +21,22 @@ from ordermill.operators.messages import (
     with_numbers_unquoted,
 )
 from ordermill.operators.ranking import with_position
-from ordermill.operators.skew import salted_join
-from ordermill.schemas import INTEGER, ORDER
+from ordermill.schemas import BROKER_PLACE, INTEGER
 from ordermill.session import cached, run_concurrently
-from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import History, OrderHistory, RestockHistory
-from ordermill.sources.history_logs import as_log, logged_rows, read_log_files, skipped_logs
-from ordermill.sources.stored import Progress, StoredTable
-from ordermill.sources.topics import Broker
+from ordermill.sources.stored import LogTable, Progress, StoredTable
+from ordermill.sources.topics import Broker, FolderBroker
 
 RECOVERED = "recovered"
-# An import reads each file whole, so exported ones are kept to some tens of megabytes.
-RECORDS_PER_LOG_FILE = 250_000
 
 
 class Histories:
     """Both histories in one folder, with a quarantine per topic for the messages they can't take."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
         self.orders = OrderHistory(spark, f"{path}/orders")
         self.restocks = RestockHistory(spark, f"{path}/restocks")
+        self._quarantines = {topic: LogTable(spark, f"{path}/quarantine/{topic.name}") for topic in (ORDERS, RESTOCKS)}
 
     def of(self, topic: Topic) -> History:
         """The history that a topic feeds."""
@@ -48,16 +44,34 @@ class Histories:
 
     def quarantine(self, topic: Topic) -> StoredTable:
         """The topic's invalid messages, each with its `reason` and `payload`."""
-        return StoredTable(self.spark, f"{self.path}/quarantine/{topic.name}")
+        return self._quarantines[topic]
 
     def ingest(self, topic: Topic, messages: DataFrame, progress: Progress) -> None:
         """Puts each message in the history or the quarantine, once however often a batch is retried."""
         payload_if_invalid = F.when(F.col("reason").isNotNull(), F.col("payload"))
+        quarantine = self.quarantine(topic)
+        traces = *or_absent(messages, BROKER_PLACE), F.lit(quarantine.head().version + 1).cast(INTEGER).alias("append")
         with cached(decode(messages, topic).withColumn("payload", payload_if_invalid)) as decoded:
-            self.quarantine(topic).append(rejected(decoded, topic).hint("rebalance"), progress)
+            quarantine.append(rejected(decoded, topic, *traces).hint("rebalance"), progress)
             # The history comes last, so that its progress vouches for both writes.
             self.of(topic).add(accepted(decoded), progress)
 
+    def partition_accounts(self) -> DataFrame:
+        """Per Kafka topic and partition: where a restart continues, what became of its messages, and their `units`."""
+        stored = []
+        for topic, units in ((ORDERS, "quantity"), (RESTOCKS, "new_warehouse_quantity")):
+            place = F.lit(topic.name).alias("topic"), F.col("partition").alias("partition_id"), "offset"
+            stored.append(self.of(topic).read().select(*place, F.lit(True).alias("is_valid"), F.col(units).alias("units")))
+            if self.quarantine(topic).exists():
+                stored.append(self.quarantine(topic).read().select(*place, F.lit(False), F.lit(None)))
+        by_partition = reduce(DataFrame.union, stored).where(present("partition_id")).groupBy("topic", "partition_id")
+        return by_partition.agg(
+            (F.max("offset") + 1).alias("next_offset"),
+            F.count_if("is_valid").alias("ingested"),
+            F.count_if(~F.col("is_valid")).alias("quarantined"),
+            total("units").alias("units"),
+        )
+
     def recover_orders(self) -> None:
         """Appends the newly quarantined orders whose only fault is a number that was sent as text.
 
@@ -67,7 +81,8 @@ class Histories:
         quarantine = self.quarantine(ORDERS)
         head, examined = quarantine.head(), self.orders.head().positions.get(RECOVERED, 0)
         if head.version > examined:
-            mistyped = quarantine.read_at(head, after=examined).where(F.col("reason") == "wrong_type")
+            unexamined = quarantine.read_at(head, after=examined).where(F.col("append") > examined)
+            mistyped = unexamined.where(F.col("reason") == "wrong_type")
             mended = with_numbers_unquoted(mistyped.select("seq", "payload"), ORDERS)
             self.orders.add(valid_orders(mended), Progress(RECOVERED, head.version))
 
@@ -79,64 +94,40 @@ def quarantine_messages(order_messages: DataFrame, restock_messages: DataFrame,
     quarantine.replace(orders.unionByName(restocks))
 
 
-def republish(orders: DataFrame, restocks: DataFrame, broker: Broker, batch: int = 0) -> None:
-    """Sends both histories to their topics, so that a new consumer can be filled from the start."""
-    publish = partial(broker.publish, batch=batch, time=datetime.now())
-    sends = [
-        lambda: publish(ORDERS, encode(_with_plain_seq(orders))),
-        lambda: publish(RESTOCKS, encode(_with_plain_seq(restocks))),
-    ]
+def republish(orders: DataFrame, restocks: DataFrame, broker: Broker, outbox: str | None = None) -> None:
+    """Sends both histories to their topics, so that a new consumer can be filled from the start.
+
+    What was sent is recorded in the folder `outbox`, so a later run sends only the rows added since.
+    Topics in a folder keep their own outbox.
+    """
+    if outbox is None and not isinstance(broker, FolderBroker):
+        raise ValueError("Republishing to this broker needs an outbox folder")
+    outbox = outbox or f"{broker.folder.path}/_outbox"
+    histories = {ORDERS: orders, RESTOCKS: restocks}
+    sends = [partial(_send_new_rows, rows, topic, broker, f"{outbox}/{topic.name}") for topic, rows in histories.items()]
     run_concurrently(orders.sparkSession, sends)
 
 
+def _send_new_rows(history: DataFrame, topic: Topic, broker: Broker, outbox: str) -> None:
+    """Rows are queued before they are sent, so a stopped run sends the very same batch again."""
+    queued, sent = (StoredTable(history.sparkSession, f"{outbox}/{name}") for name in ("queued", "sent"))
+
+    def send_last_batch() -> None:
+        head = queued.head()
+        batch = Progress("queued", head.version)
+        if head.version and not sent.head().covers(batch):
+            rows = queued.read_version()
+            broker.publish(topic, encode(rows), head.version, datetime.fromisoformat(head.written_at), "history")
+            sent.replace(rows.groupBy().count(), batch)
+
+    send_last_batch()
+    if unseen := unseen_rows(_with_plain_seq(history), queued, "history"):
+        queued.append(*unseen)
+        send_last_batch()
+
+
 def _with_plain_seq(history: DataFrame) -> DataFrame:
     """Renumbers the rows of a stored history, whose `seq` across appends is too wide for a message."""
     if history.schema["seq"].dataType == INTEGER:
         return history
     return with_position(history, ["seq"]).withColumn("seq", F.col("position")).drop("position")
-
-
-def export_log(history: DataFrame, name: str, exports: CsvExports) -> None:
-    """Replaces a CSV copy of a history. `ImportedLogs` reads it back in the same order."""
-    exports.replace(name, as_log(history), RECORDS_PER_LOG_FILE)
-
-
-class ImportedLogs:
-    """Orders or restocks from CSV history files, typed and keyed by `path` and `position`."""
-
-    SOURCE = "logs"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = ORDER):
-        self.spark = spark
-        self.schema = schema
-        self.rows = StoredTable(spark, f"{path}/rows")
-        self.skipped_files = StoredTable(spark, f"{path}/skipped_files")
-
-    def add(self, files: DataFrame) -> None:
-        """Imports the files, given as `path` and `content`, that have not been imported before."""
-        if self.rows.exists():
-            files = files.join(self.rows.read().select("path").distinct(), "path", "left_anti")
-        writes = [
-            lambda: self.rows.append(logged_rows(files, self.schema)),
-            lambda: self.skipped_files.replace(skipped_logs(files, self.schema)),
-        ]
-        run_concurrently(self.spark, writes)
-
-    def add_folder(self, folder: str) -> None:
-        """Imports the new CSV files at any depth below a folder."""
-        self.add(read_log_files(self.spark, folder))
-
-    def append_to(self, history: History) -> None:
-        """Appends each import that the history lacks, ordered by path and position."""
-        appended = history.head().positions.get(self.SOURCE, 0)
-        for version in range(appended + 1, self.rows.head().version + 1):
-            history.add(_with_seq(self.rows.read_version(version)), Progress(self.SOURCE, version))
-
-
-def _with_seq(rows: DataFrame) -> DataFrame:
-    """Numbers the records of all files in one sequence, by adding an offset per file."""
-    files = rows.groupBy("path").agg(F.max("position").alias("records"))
-    offset = (F.col("through") - F.col("records")).alias("offset")
-    offsets = with_position(files, ["path"], through=F.col("records")).select("path", offset)
-    numbered = salted_join(rows, offsets, ["path"], salt=["position"])
-    return numbered.withColumn("seq", F.col("offset") + F.col("position"))

@@ -26,7 +26,7 @@ class StoredSummary:
         fresh = self._summarize(orders, added=True)
         if self.table.exists():
             measures = [name for name in fresh.columns if name not in self.grain.keys]
-            stored = self.table.read().select(*self.grain.keys, F.struct(*measures).alias("stored"))
+            stored = self.table.lookup(fresh).select(*self.grain.keys, F.struct(*measures).alias("stored"))
             old = F.col("stored")
             merged = {name: or_zero(old[name]) + or_zero(name) for name in self.grain.sums}
             merged |= {name: F.coalesce(old[name], name) for pair in self.grain.earliest for name in pair}

@@ -34,8 +34,7 @@ class Shop:
         catalog, tariffs = self.dimensions.read_catalog(), self.dimensions.read_tariffs()
         fulfilment = Fulfilment(f"{self.output}/fulfilment", catalog, tariffs, self.broker)
         fulfilment.run(requests)
-        last_batch = fulfilment.outcomes.head().version
-        run_concurrently(self.spark, [partial(self._ingest, topic, last_batch) for topic in (ORDERS, RESTOCKS)])
+        run_concurrently(self.spark, [partial(self._ingest, topic) for topic in (ORDERS, RESTOCKS)])
         return self.dashboard.refresh(self.histories.orders.arrivals(), self.histories.restocks.arrivals())
 
     def product_overview(self) -> DataFrame:
@@ -45,7 +44,7 @@ class Shop:
         profit = self.dashboard.read("profit_by_product_category")
         return profit.join(restocked, PRODUCT_KEY, "left").join(stock, PRODUCT_KEY, "left")
 
-    def _ingest(self, topic: Topic, last_batch: int) -> None:
+    def _ingest(self, topic: Topic) -> None:
         ingested = self.histories.of(topic).head().positions.get(topic.name, 0)
-        for batch in range(ingested + 1, last_batch + 1):
+        for batch in self.broker.batches(topic, after=ingested):
             self.histories.ingest(topic, self.broker.read(topic, batch), Progress(topic.name, batch))

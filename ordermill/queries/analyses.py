@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics import baskets, clients, inventory, products, returns, revenue, sketches
-from ordermill.queries.inputs import read_catalog, read_fulfilment_inputs, read_order_events, read_orders, read_tariffs
+from ordermill.analytics import baskets, clients, inventory, products, returns, revenue, sketches, turnover
+from ordermill.queries.inputs import (
+    read_catalog,
+    read_fulfilment_inputs,
+    read_order_events,
+    read_orders,
+    read_tariffs,
+    read_topics,
+)
 from ordermill.sources.tables import read_table
 
 
@@ -113,6 +120,11 @@ def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.dead_stock(read_catalog(spark, data_dir), read_orders(spark, data_dir))
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's average stock over time, how often it turned over, and how long it ran low."""
+    return turnover.inventory_turnover(*read_topics(spark, data_dir))
+
+
 def inventory_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock from opening to closing per sub-category."""
     return inventory.inventory_roll_forward(*read_fulfilment_inputs(spark, data_dir))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import ledger
+from ordermill.operators.catalog import build_catalog
 from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.queries.inputs import read_fulfilment_inputs
 from ordermill.schemas import PRODUCT_KEY
-from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.scratch import materialize, scratch_folder
+from ordermill.sources.tables import read_table
 from ordermill.sources.topics import FolderBroker
 from ordermill.streaming.replay import instalments, replay
 from ordermill.streaming.services import start_fulfilment
@@ -62,3 +64,20 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in instalments(requests, 2):
         advance_catalog(saved, run, tariffs)
     return saved.read()
+
+
+def restart_with_edited_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serves the first half of the period from past sales' catalog and the rest from the edited one, with every outcome."""
+    requests, edited, tariffs = read_fulfilment_inputs(spark, data_dir)
+    output, first = scratch_folder(spark, "fulfilment"), materialize(build_catalog(read_table(spark, data_dir, "past_sales")))
+    lowest, highest = requests.agg(F.min("seq"), F.max("seq")).first()
+    after_edit = F.col("seq") > ((lowest or 0) + (highest or 0)) // 2
+
+    job = Fulfilment(output, first, tariffs)
+    job.run(requests.where(~after_edit))
+    for run in instalments(requests.where(after_edit), 2):
+        job = Fulfilment(output, first, tariffs)
+        job.apply_edit(edited)
+        job.run(run)
+    outcomes = job.read_outcomes()
+    return outcomes.select("seq", "product", after_edit.alias("after_edit"), *outcomes.columns[2:])

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import money_total
 from ordermill.functions.money import line_revenue
 from ordermill.operators.messages import ORDERS, RESTOCKS, Topic
-from ordermill.plans.histories import RECOVERED, Histories, ImportedLogs, export_log, quarantine_messages, republish
+from ordermill.plans.histories import RECOVERED, Histories, quarantine_messages, republish
+from ordermill.plans.logs import ImportedLogs, export_log
+from ordermill.plans.mart import SalesMart
 from ordermill.queries.inputs import read_orders, read_restocks, read_topics
 from ordermill.schemas import ORDER_HISTORY, RESTOCK_HISTORY
 from ordermill.sources.csv_files import CsvExports
@@ -40,7 +42,14 @@ def import_order_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imports the CSV order logs, and returns the typed orders with their file and position."""
     imported = ImportedLogs(spark, scratch_folder(spark, "logs"))
     imported.add(read_table(spark, data_dir, "order_log_files"))
-    return imported.rows.read()
+    return imported.read().drop("poll")
+
+
+def import_restock_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imports the CSV restock logs, and returns the typed restocks with their file and position."""
+    imported = ImportedLogs(spark, scratch_folder(spark, "logs"), RESTOCKS.record)
+    imported.add(read_table(spark, data_dir, "restock_log_files"))
+    return imported.read().drop("poll")
 
 
 def order_log_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +111,11 @@ def compact_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("seq").alias("last_seq"),
         money_total(line_revenue()).alias("total_revenue"),
     )
+
+
+def load_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the orders into a star schema in two steps, and returns its facts with their stable ids."""
+    mart = SalesMart(spark, scratch_folder(spark, "mart"))
+    for orders in instalments(read_orders(spark, data_dir), 2):
+        mart.load(orders)
+    return mart.facts.read()

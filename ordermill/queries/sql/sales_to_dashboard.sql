@@ -7,5 +7,5 @@ SELECT
     (sum(new_stock) FILTER (restocked))::BIGINT AS total_added,
     arg_max(new_stock, seq) FILTER (restocked) AS current_stock
 FROM {{settled_requests}}
-WHERE accepted
+WHERE accepted AND '' NOT IN (category, sub_category, product, ship_mode, ship_type)
 GROUP BY ALL

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -119,6 +120,8 @@ RESTOCK = struct_of(
 ORDER_HISTORY = _sequenced(ORDER)
 RESTOCK_HISTORY = _sequenced(RESTOCK)
 MESSAGE = struct_of(seq=INTEGER, published_at=TIME, payload=TEXT)
+FILE = struct_of(path=TEXT, content=BinaryType())
+BROKER_PLACE = struct_of(partition=IntegerType(), offset=INTEGER)
 
 TABLES = {
     "order_history": ORDER_HISTORY,
@@ -130,6 +133,7 @@ TABLES = {
     "ship_modes": SHIP_MODES,
     "ship_types": SHIP_TYPES,
     "past_sales": _sequenced(SALES_LINE),
-    "sales_workbooks": struct_of(path=TEXT, content=BinaryType()),
+    "sales_workbooks": FILE,
     "order_log_files": struct_of(path=TEXT, content=TEXT),
+    "restock_log_files": struct_of(path=TEXT, content=TEXT),
 }

@@ -56,12 +56,16 @@ def read_dimension(spark: SparkSession, path: str, dimension: Dimension) -> Data
 class CsvExports:
     """A folder of exports. `<name>.csv` is a folder of parts that is only ever replaced whole.
 
-    An export that an earlier run left there is not deleted but moved to `_replaced`.
+    An export that an earlier run left there is not deleted but moved to `_replaced`. If a run was
+    killed between that and putting the new one in its place, opening the folder brings the old one back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self._written: set[str] = set()
+        self._replaced = self.folder / "_replaced"
+        for name in self._replaced.children():
+            self._restore(name)
 
     def path(self, name: str) -> str:
         return f"{self.folder.path}/{name}.csv"
@@ -84,13 +88,18 @@ class CsvExports:
     @contextmanager
     def _set_aside(self, name: str, target: Folder) -> Iterator[None]:
         """Moves the current export out of the way, and puts it back unless the block provides a new one."""
-        shelf = (self.folder / "_replaced").new_child(name)
-        previous = shelf / f"{name}.csv"
-        target.move_to(previous)
+        last = (self._replaced / name).last_child("*")
+        number = int(last.path.rpartition("/")[2].partition("-")[0]) + 1 if last else 1
+        shelf = (self._replaced / name).new_child(f"{number:010d}")
+        target.move_to(shelf / f"{name}.csv")
         try:
             yield
         finally:
-            if not target.exists():
-                previous.move_to(target)
+            self._restore(name)
         if name in self._written:
             shelf.remove()
+
+    def _restore(self, name: str) -> None:
+        target = Folder(self.folder.spark, self.path(name))
+        if not target.exists() and (shelf := (self._replaced / name).last_child("*")) and (shelf / f"{name}.csv").exists():
+            (shelf / f"{name}.csv").move_to(target)

@@ -62,6 +62,17 @@ class Folder:
         children = self._files.globStatus((self / pattern)._location)
         return self / children[-1].getPath().getName() if children else None
 
+    def children(self) -> list[str]:
+        """The names of what the folder holds, if it exists."""
+        return [child.getPath().getName() for child in self._files.listStatus(self._location)] if self.exists() else []
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of each file at any depth, hidden and empty ones too."""
+        listing, prefix = self._files.listFiles(self._location, True), len(self.uri()) + 1
+        while listing.hasNext():
+            file = listing.next()
+            yield file.getPath().toString()[prefix:], file.getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
         stream = self._files.open((self / name)._location)

@@ -1,7 +1,8 @@
 """The append-only order and restock histories.
 
 `seq` orders rows within one source only. Each row therefore also records its `source` and the
-number of the `append` that brought it; rows arrive by append, and within one by `seq`.
+number of the `append` that brought it; rows arrive by append, and within one by `seq`. Rows that
+came through Kafka also have their `partition` and `offset`.
 """
 
 from abc import ABC, abstractmethod
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.money import line_revenue
+from ordermill.functions.nulls import or_absent
 from ordermill.functions.times import order_date
-from ordermill.schemas import ORDER_HISTORY, RESTOCK_HISTORY
+from ordermill.operators.arrivals import unseen_rows
+from ordermill.schemas import BROKER_PLACE, ORDER_HISTORY, RESTOCK_HISTORY
 from ordermill.session import literal_table, run_concurrently
 from ordermill.sources.stored import Commit, Progress, StoredTable
 
@@ -59,8 +62,8 @@ class History(StoredTable, ABC):
             self.compact()
 
     def catch_up(self, rows: DataFrame, source: str) -> None:
-        """Appends those rows of a table whose `seq` is beyond the last one taken from `source`."""
-        if unseen := self.unseen(rows, source):
+        """Appends those rows of a table whose `seq` hasn't been taken from `source`, however late they come."""
+        if unseen := unseen_rows(rows, self, source, self.read().where(F.col("source") == source)):
             self.add(*unseen)
 
     def arrivals(self, head: Commit | None = None, after: int = 0) -> DataFrame:
@@ -85,7 +88,7 @@ class History(StoredTable, ABC):
             if old != new:
                 raise CompactionError(f"Expected {old} in {self.folder.path}, but the rewrite has {new}")
 
-        self._write(self._laid_out(appended), head, head.compacting(), self.partition_by, verify)
+        self._write(self._laid_out(appended), head, head.compacting(head.compacted), self.partition_by, verify)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Ranges spread even the fullest partition over many tasks."""
@@ -94,7 +97,7 @@ class History(StoredTable, ABC):
 
     def _labelled(self, rows: DataFrame, source: str, append: int) -> DataFrame:
         labels = F.lit(source).alias("source"), F.lit(append).cast("long").alias("append")
-        return rows.select(*labels, *self.schema.names)
+        return rows.select(*labels, *self.schema.names, *or_absent(rows, BROKER_PLACE))
 
     def _controls(self, rows: DataFrame) -> Row:
         checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))

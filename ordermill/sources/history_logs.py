@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.functions.json_values import computed_once
 from ordermill.functions.text import parse_as
 from ordermill.functions.times import time_text
 from ordermill.schemas import TEXT, TIME, struct_of
 from ordermill.sources.csv_files import CSV_DIALECT
-from ordermill.sources.tables import read_files
+from ordermill.sources.tables import NOT_READ, read_files
 
 # A field may open with a quoted part, the only place where a line break doesn't end the record.
 _QUOTED_PART = r'"(?:[^"]++|"")*+"?'
@@ -22,6 +23,7 @@ _LINE_END = r"\r?(?:\n|\z)"
 _RECORD = f"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 _BEFORE_HEADER = r"\A(?:\x{FEFF}|(?:\r?\n)*+)"
 
+_PART_NAME = r"part-(\d+)-[^/]*-c(\d+)\.csv\z"
 _RECORDS_PER_STRETCH = 1024
 
 
@@ -33,7 +35,7 @@ def as_log(history: DataFrame) -> DataFrame:
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and text `content` of every CSV file below a folder."""
-    return read_files(spark, folder, "*.csv").withColumn("content", F.col("content").cast("string"))
+    return read_files(spark, folder, "csv").withColumn("content", F.col("content").cast("string"))
 
 
 def _has_header(schema: StructType) -> Column:
@@ -41,23 +43,61 @@ def _has_header(schema: StructType) -> Column:
     return F.col("content").rlike(_BEFORE_HEADER + header + _LINE_END)
 
 
-def skipped_logs(files: DataFrame, schema: StructType) -> DataFrame:
-    """The `path` and `reason` of the files whose header doesn't list the schema's columns."""
-    return files.where(~_has_header(schema)).select("path", F.lit("unexpected header").alias("reason"))
+def split_logs(files: DataFrame, schema: StructType, finished: bool = True) -> DataFrame:
+    """Each file's `path`, its `records` after the header, and a `reason` if it is no log of the schema.
 
-
-def logged_rows(files: DataFrame, schema: StructType) -> DataFrame:
-    """A typed row per record, with its `path` and `position`. Unreadable values become null."""
-    records = files.where(_has_header(schema)).select(
-        "path", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
+    Unless writing has `finished`, a header or record counts only once its line break has arrived.
+    """
+    content = F.col("content")
+    lines = F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    if not finished:
+        # One more character either joins an open record or starts one, so the last is never complete.
+        lines = F.regexp_extract_all(F.concat(content, F.lit("?")), F.lit(_RECORD), 0)
+        lines = computed_once(lines, lambda all_lines: F.slice(all_lines, 1, F.size(all_lines) - 1))
+    reason = (
+        F.when(content.isNull(), NOT_READ)
+        .when(F.size("lines") == 0, "empty" if finished else "no header yet")
+        .when(~_has_header(schema), "unexpected header")
     )
+    records = F.when(F.col("reason").isNull(), F.slice("lines", 2, F.size("lines"))).alias("records")
+    # A generator is evaluated once. A plain column would be split again by every filter on it.
+    return files.withColumn("lines", F.explode(F.array(lines))).withColumn("reason", reason).select("path", records, "reason")
+
+
+def record_checksum(record: Column, position: Column) -> Column:
+    return F.xxhash64(position.cast("long"), record)
+
+
+def checksum_of_first(records: Column, count: Column) -> Column:
+    """The exclusive or of the `record_checksum` of the first records."""
+    checksums = F.transform(F.slice(records, 1, count.cast("int")), lambda record, at: record_checksum(record, at + 1))
+    return F.aggregate(checksums, F.lit(0).cast("long"), lambda so_far, checksum: so_far.bitwiseXOR(checksum))
+
+
+def typed_records(logs: DataFrame, schema: StructType, after: Column, *kept: str) -> DataFrame:
+    """A typed row for each record beyond the position `after`, with `path`, `position`, `checksum` and the `kept` columns."""
+    tail = F.slice("records", (after + 1).cast("int"), F.size("records"))
+    records = logs.select("path", *kept, after.alias("after"), F.posexplode(tail).alias("position", "record"))
+    position = (F.col("after") + F.col("position") + 1).cast("long")
     as_text = struct_of(**dict.fromkeys(schema.names, TEXT)).simpleString()
     # Files are very uneven, so their records are dealt out again before the costly part.
     raw = (
-        records.where(F.col("position") > 0)
-        .withColumn("stretch", F.floor(F.col("position") / _RECORDS_PER_STRETCH))
+        records.withColumn("stretch", F.floor(F.col("position") / _RECORDS_PER_STRETCH))
         .hint("rebalance", "path", "stretch")
         .withColumn("raw", F.from_csv("record", as_text, CSV_DIALECT))
     )
     typed = [parse_as(F.col("raw")[column.name], column.dataType).alias(column.name) for column in schema]
-    return raw.select("path", F.col("position").cast("long"), *typed)
+    checksum = record_checksum(F.col("record"), position).alias("checksum")
+    return raw.select("path", position.alias("position"), *typed, checksum, *kept)
+
+
+def logged_rows(files: DataFrame, schema: StructType) -> DataFrame:
+    """A typed row per record, with its `path` and `position`. Unreadable values become null."""
+    return typed_records(split_logs(files, schema), schema, F.lit(0)).drop("checksum")
+
+
+def export_order(path: Column) -> Column:
+    """Sorts paths as text, except that the parts of an export go by their task and file numbers, however long."""
+    stem = F.regexp_replace(path, _PART_NAME, "part-")
+    task, file = (F.regexp_extract(path, _PART_NAME, group).try_cast("long") for group in (1, 2))
+    return F.struct(stem.alias("stem"), task.alias("task"), file.alias("file"), path.alias("path"))

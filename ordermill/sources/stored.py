@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,13 +22,19 @@ from pyspark.sql.types import StructType
 from ordermill.sources.folders import Folder, OwnFolder
 
 _COMMIT_FILE = "_commit.json"
+# A merge leaves a version alone if it is more than this many times as large as all later ones together.
+_MERGE_RATIO = 4
 
 
 class Progress(NamedTuple):
-    """How far a source has been read: a micro-batch id, or the last `seq`."""
+    """How far a source has been read, such as a micro-batch id.
+
+    `is_new` vouches that the input hasn't been taken in before, even if the position doesn't rise.
+    """
 
     source: str
     position: int
+    is_new: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,7 @@ class Commit:
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether the table has already taken in its source up to this point."""
-        if progress is None or progress.source not in self.positions:
+        if progress is None or progress.is_new or progress.source not in self.positions:
             return False
         return progress.position <= self.positions[progress.source]
 
@@ -62,9 +68,9 @@ class Commit:
         """The next state, if the new version stands for the whole table."""
         return replace(self.adding(progress), base=self.version + 1, compacted=[])
 
-    def compacting(self) -> Commit:
-        """The next state, if the new version stands for those from `base` on."""
-        return replace(self.adding(), base=self.version + 2, compacted=[*self.compacted, self.version + 1])
+    def compacting(self, untouched: Sequence[int]) -> Commit:
+        """The next state, if the new version stands for all but the `untouched` ones."""
+        return replace(self.adding(), base=self.version + 2, compacted=[*untouched, self.version + 1])
 
 
 class StoredTable:
@@ -106,13 +112,6 @@ class StoredTable:
         head = self.head()
         return self._scan(StructType.fromJson(head.schema), self.version_path(version or head.version))
 
-    def unseen(self, rows: DataFrame, source: str) -> tuple[DataFrame, Progress] | None:
-        """The rows after the last `seq` taken from `source`, with the progress to save for them."""
-        position = self.head().positions.get(source)
-        fresh = rows if position is None else rows.where(F.col("seq") > position)
-        last_seq = fresh.agg(F.max("seq")).first()[0]
-        return None if last_seq is None else (fresh, Progress(source, last_seq))
-
     def create(self, schema: StructType) -> None:
         """Creates the table without rows if it is absent. An existing table is left alone."""
         head = self.head()
@@ -120,11 +119,17 @@ class StoredTable:
             with self.folder.staging() as staged:
                 self._publish(staged, schema, head, head.replacing())
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Adds rows, unless the table has already reached `progress`."""
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        before_switch: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Adds rows, unless the table has already reached `progress`. `before_switch` works as in `replace`."""
         head = self.head()
         if not head.covers(progress):
-            self._write(rows, head, head.adding(progress))
+            head = self._tidied(head)
+            self._write(rows, head, head.adding(progress), before_switch=before_switch)
 
     def replace(
         self,
@@ -140,6 +145,10 @@ class StoredTable:
         if not head.covers(progress):
             self._write(rows, head, head.replacing(progress), before_switch=before_switch)
 
+    def _tidied(self, head: Commit) -> Commit:
+        """The state after any upkeep that is due before rows are added."""
+        return head
+
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -158,7 +167,9 @@ class StoredTable:
             self._publish(staged, rows.schema, head, commit)
 
     def _publish(self, staged: OwnFolder, schema: StructType, head: Commit, commit: Commit) -> None:
-        commit = replace(commit, schema=schema.jsonValue(), written_at=datetime.now().isoformat())
+        # Messages are ordered by this time, so it keeps rising even when the clock is set back.
+        earliest = datetime.fromisoformat(head.written_at) + timedelta(microseconds=1) if head.written_at else datetime.min
+        commit = replace(commit, schema=schema.jsonValue(), written_at=max(datetime.now(), earliest).isoformat())
         staged.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))
         self._written[commit.version] = staged.publish_as(Folder(self.spark, self.version_path(commit.version)))
         if commit.base > head.base:
@@ -168,20 +179,47 @@ class StoredTable:
                     self._written.pop(version).remove()
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which an upsert writes only the rows that change.
+class LogTable(StoredTable):
+    """A table for frequent small appends, whose versions are merged after every `max_versions` of them.
 
-    Reading keeps each key's newest row. Every `max_versions` upserts the table is rewritten, which
-    bounds the number of rows per key.
+    Large old versions stay as they are until the later ones have grown to a quarter of their size. So
+    the number of versions, and how often a row is rewritten, grow only with the logarithm of the table.
+    Merged rows are sorted by `cluster_by`, which lets scans skip files.
     """
 
+    def __init__(self, spark: SparkSession, path: str, max_versions: int = 16, cluster_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.max_versions = max_versions
+        self.cluster_by = list(cluster_by)
+
+    def _tidied(self, head: Commit) -> Commit:
+        if head.recent_versions < self.max_versions:
+            return head
+        versions = [*head.compacted, *range(head.base, head.version + 1)]
+        sizes = [Folder(self.spark, self.version_path(version)).size() for version in versions]
+        large = [at for at in range(len(sizes) - 1) if sizes[at] > _MERGE_RATIO * sum(sizes[at + 1 :])]
+        untouched = versions[: large[-1] + 1] if large else []
+        rows = self._merged(self.read_at(head, after=max(untouched, default=0)), is_whole=not untouched)
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        self._write(rows, head, head.compacting(untouched))
+        return self.head()
+
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return rows.hint("rebalance")
+
+
+class KeyedTable(LogTable):
+    """A table with one row per key. An upsert writes only the rows that change, and reading keeps the newest."""
+
     _VERSION = "_version"
     _DELETED = "_deleted"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16, cluster_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, max_versions, cluster_by)
         self.keys = list(keys)
-        self.max_versions = max_versions
 
     def read(self) -> DataFrame:
         head = self.head()
@@ -205,25 +243,33 @@ class KeyedTable(StoredTable):
         if not self.exists():
             self.upsert(rows)
 
-    def upsert(self, rows: DataFrame, progress: Progress | None = None, delete_if: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        delete_if: Column | None = None,
+        without: Sequence[str] = (),
+    ) -> None:
         """Inserts or replaces one row per key, unless the table has already reached `progress`.
 
-        A row for which `delete_if` holds removes its key instead.
+        A row for which `delete_if` holds removes its key instead. Rows are stored `without` the named columns.
         """
         head = self.head()
-        if head.covers(progress):
-            return
-        if head.recent_versions >= self.max_versions:
-            self._write(self._stamped(self._newest(self.read_at(head), head), head), head, head.replacing())
-            head = self.head()
-        self._write(self._stamped(rows, head, delete_if), head, head.adding(progress))
+        if not head.covers(progress):
+            head = self._tidied(head)
+            self._write(self._stamped(rows, head, delete_if).drop(*without), head, head.adding(progress))
 
     def _stamped(self, rows: DataFrame, head: Commit, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if
         return rows.withColumns({self._VERSION: F.lit(head.version + 1).cast("long"), self._DELETED: deleted})
 
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """A deletion must be remembered for as long as an older version may hold its key."""
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._VERSION)))
+        newest = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.where(~F.col(self._DELETED)) if is_whole else newest
+
     def _newest(self, rows: DataFrame, head: Commit) -> DataFrame:
-        if head.recent_versions > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col(self._DELETED)).drop("_age", self._VERSION, self._DELETED)
+        if head.recent_versions + len(head.compacted) > 1:
+            rows = self._merged(rows, is_whole=False)
+        return rows.where(~F.col(self._DELETED)).drop(self._VERSION, self._DELETED)

@@ -1,13 +1,20 @@
 """Input tables and folders of input files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.session import literal_table
 from ordermill.sources.folders import Folder
 
+NOT_READ = "not read: hidden name or other extension"
+
+# The names that Spark's file listing leaves out.
+_HIDDEN = re.compile(r"(?:\A|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(?:/|\Z)")
 # Tables whose rows take far longer to decode than to shuffle.
-_COSTLY_TO_DECODE = {"order_messages", "restock_messages", "sales_workbooks", "order_log_files"}
+_COSTLY_TO_DECODE = {"order_messages", "restock_messages", "sales_workbooks", "order_log_files", "restock_log_files"}
 _MIN_BYTES_PER_TASK = 64 * 1024
 _SCAN_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -29,8 +36,24 @@ def _over_all_cores(rows: DataFrame, location: Folder) -> DataFrame:
     return rows.repartition(tasks, rows.columns[0])
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching file at any depth: its `path` below the folder, and its `content`."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    relative_path = F.substr("path", F.lit(len(Folder(spark, folder).uri()) + 2))
-    return files.select(relative_path.alias("path"), "content")
+def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """One row per file at any depth: its `path` below the folder, and its `content`.
+
+    The content is null if the file is `NOT_READ`: it lacks the extension, in any case, or Spark hides
+    it because a name on its path starts with `_` or `.`. Only Spark's own success markers get no row.
+    """
+    location = Folder(spark, folder)
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+    relative_path = F.substr("path", F.lit(len(location.uri()) + 2))
+
+    def is_wanted(path: str) -> bool:
+        return path.lower().endswith(f".{extension}") and not _HIDDEN.search(path)
+
+    overlooked = (
+        (path, b"" if is_wanted(path) else None)
+        for path, size in location.files()
+        if not (size and is_wanted(path)) and path.rpartition("/")[2] != "_SUCCESS"
+    )
+    read = files.where(F.col("length") > 0).select(relative_path.alias("path"), "content")
+    return read.union(literal_table(spark, overlooked, schemas.FILE))

@@ -3,6 +3,7 @@
 Both give streams with the columns of `schemas.MESSAGE`, so jobs work with either.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 from typing import Protocol
 
@@ -12,9 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordermill.operators.messages import Topic
-from ordermill.schemas import INTEGER, MESSAGE, TEXT, TIME, struct_of
+from ordermill.schemas import BROKER_PLACE, INTEGER, MESSAGE, TEXT, TIME, struct_of
 from ordermill.sources.folders import Folder
 
+EVENTS = "batch"
+
 _DAMAGED_LINE = "damaged_line"
 _KAFKA_PARTITION_BITS = 16
 
@@ -22,8 +25,8 @@ _KAFKA_PARTITION_BITS = 16
 class Broker(Protocol):
     """A place to publish messages to and to stream them from."""
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
-        """Sends the output of `messages.encode`. A retry passes the same `batch` number.
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime, series: str = EVENTS) -> None:
+        """Sends the output of `messages.encode`. A retry passes the same `batch` number of the same `series`.
 
         `time` becomes their `published_at`, unless the broker has a clock of its own.
         """
@@ -43,8 +46,8 @@ class FolderBroker:
         self.folder = Folder(spark, path)
         self._stream_options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
-        target = self._batch_folder(topic, batch)
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime, series: str = EVENTS) -> None:
+        target = self._batch_folder(topic, batch, series)
         if target.exists():
             return
         line = F.concat(
@@ -71,8 +74,14 @@ class FolderBroker:
         reader = self.spark.read.schema(struct_of(seq=INTEGER, payload=topic.event))
         return reader.json(self._topic_path(topic), recursiveFileLookup=True).select("seq", "payload.*")
 
-    def _batch_folder(self, topic: Topic, batch: int) -> Folder:
-        return self.folder / f"{topic.name}/batch-{batch:010d}"
+    def batches(self, topic: Topic, after: int) -> Iterator[int]:
+        """The numbers of the batches of events that were published after one, in order."""
+        last = (self.folder / topic.name).last_child(f"{EVENTS}-*")
+        numbers = range(after + 1, int(last.path.rpartition("-")[2]) + 1) if last else ()
+        return (batch for batch in numbers if self._batch_folder(topic, batch).exists())
+
+    def _batch_folder(self, topic: Topic, batch: int, series: str = EVENTS) -> Folder:
+        return self.folder / f"{topic.name}/{series}-{batch:010d}"
 
     def _topic_path(self, topic: Topic) -> str:
         folder = self.folder / topic.name
@@ -95,12 +104,16 @@ class KafkaBroker:
         self._connection = {"kafka.bootstrap.servers": servers}
         self._stream_options = {"maxOffsetsPerTrigger": max_messages_per_batch} if max_messages_per_batch else {}
 
-    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime) -> None:
+    def publish(self, topic: Topic, messages: DataFrame, batch: int, time: datetime, series: str = EVENTS) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._connection, topic=topic.name).save()
 
     def subscribe(self, topic: Topic) -> DataFrame:
+        return from_kafka_records(self.records(topic))
+
+    def records(self, topic: Topic) -> DataFrame:
+        """The topic as a stream of rows in the connector's own form."""
         reader = self.spark.readStream.format("kafka").options(**self._connection, **self._stream_options)
-        return from_kafka_records(reader.load(subscribe=topic.name, startingOffsets="earliest", includeHeaders=True))
+        return reader.load(subscribe=topic.name, startingOffsets="earliest", includeHeaders=True)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -110,11 +123,15 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages for Kafka rows. Without a `seq` header, the order is by offset, then by partition."""
+    """Messages for Kafka rows. Without a `seq` header, the order is by offset, then by partition.
+
+    They keep their `partition` and `offset`, by which ingested rows can be traced to the broker.
+    """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)["value"]
     by_offset = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
     return records.select(
         F.coalesce(header.cast("string").try_cast("long"), by_offset).alias("seq"),
         F.col("timestamp").cast(TIME).alias("published_at"),
         F.col("value").cast("string").alias("payload"),
+        *BROKER_PLACE.names,
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.schemas import INTEGER, SALES_LINE, TEXT, struct_of
 from ordermill.sources import xlsx
-from ordermill.sources.tables import read_files
+from ordermill.sources.tables import NOT_READ, read_files
 
 # The headers of the sales columns, in the order of `SALES_LINE`.
 SALES_HEADERS = ("Ship Mode", "Category", "Sub-Category", "Product Name", "Sales", "Quantity")
@@ -33,7 +33,7 @@ class _MissingColumns(Exception):
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `content` of every workbook below a folder."""
-    return read_files(spark, folder, "*.xlsx")
+    return read_files(spark, folder, "xlsx")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -61,10 +61,12 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=_DECODED_ARROW)
 
 
-def _decode_file(path: str, content: bytes) -> list[tuple]:
+def _decode_file(path: str, content: bytes | None) -> list[tuple]:
     """All of a file's lines or none, since damage may only show near the end."""
     try:
-        return [(path, None, *line) for line in _read_lines(content)]
+        if content is not None:
+            return [(path, None, *line) for line in _read_lines(content)]
+        reason = NOT_READ
     except _MissingColumns as missing:
         reason = f"missing columns: {missing}"
     except xlsx.DAMAGE as error:

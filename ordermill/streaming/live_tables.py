@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,5 +59,6 @@ LIVE_TABLES = {
     "warehouse_stock": Subscription(stock.LiveWarehouse, _restocks),
     "low_stock_alerts": Subscription(stock.LowStockAlerts, _restocks),
     "live_stock": Subscription(stock.LiveStock, _stock_readings),
-    "restock_triggers": Subscription(stock.RestockTriggers, _restocks_and_orders),
+    "restock_triggers": Subscription(partial(stock.RestockTriggers, same_seq=True), _restocks_and_orders),
+    "restock_triggers_by_time": Subscription(stock.RestockTriggers, _restocks_and_orders),
 }

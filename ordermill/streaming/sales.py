@@ -88,7 +88,7 @@ class ShoppingSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = SESSION_GAP_MINUTES):
-        self.table = KeyedTable(spark, path, [*CLIENT_KEY, "session_start"])
+        self.table = KeyedTable(spark, path, [*CLIENT_KEY, "session_start"], cluster_by=["end_date", *CLIENT_KEY])
         self.gap_minutes = gap_minutes
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -24,12 +24,12 @@ MAX_SUMMARY_VERSIONS = 16
 
 
 def start_fulfilment(requests: DataFrame, fulfilment: Fulfilment, interval: str | None = None) -> StreamingQuery:
-    """Serves a stream of requests, which must arrive in `seq` order from batch to batch.
+    """Serves a stream of requests, each once, even if a batch run or another stream has seen it too.
 
     Each batch goes through the batch ledger with the saved catalog as its state. Unlike per-key
     state in the stream, that spreads a product on promotion over many tasks.
     """
-    return start_batches(requests, fulfilment.run_batch, checkpoint_of(fulfilment.outcomes), interval)
+    return start_batches(requests, lambda batch, _: fulfilment.run(batch), checkpoint_of(fulfilment.outcomes), interval)
 
 
 def start_ingest(

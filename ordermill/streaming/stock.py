@@ -11,12 +11,15 @@ from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.operators.reports import LOW_STOCK_THRESHOLD, is_low_stock, warehouse_overview
 from ordermill.operators.skew import slice_by_value
 from ordermill.schemas import PRODUCT_KEY
-from ordermill.session import cached, session_setting
-from ordermill.sources.stored import KeyedTable, Progress, StoredTable
-from ordermill.streaming.sinks import LiveAggregate, checkpoint_of, start_batches, start_stateful
+from ordermill.session import cached
+from ordermill.sources.stored import KeyedTable, LogTable, Progress
+from ordermill.streaming.sinks import STREAM, LiveAggregate, checkpoint_of, start_batches
 
 MATCH_SECONDS = 60
 
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
+
 
 class LiveWarehouse(LiveAggregate):
     """Both warehouse reports in one table. The order in which batches arrive doesn't matter."""
@@ -62,7 +65,7 @@ class LowStockAlerts:
     """A log of the restock messages at which a product became `low`, or `recovered`."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = LOW_STOCK_THRESHOLD):
-        self.alerts = StoredTable(spark, f"{path}/alerts")
+        self.alerts = LogTable(spark, f"{path}/alerts")
         self.states = KeyedTable(spark, f"{path}/states", PRODUCT_KEY)
         self.threshold = threshold
 
@@ -98,57 +101,66 @@ class LowStockAlerts:
 class RestockTriggers:
     """Matches each restock to the orders that report the same stock at about the same time.
 
-    A watermarked outer join would hold back the last unmatched restocks for as long as the topics
-    are quiet. So every restock is stored at once, next to the matches, and `read` combines the two.
-    Messages may reach the job up to `max_delay` out of `published_at` order.
+    Both topics are kept in one table, sorted by hour, and each batch is matched against the hours
+    that it touches. So there is no watermark, and a message counts however late it is delivered.
+
+    Fulfilment gives a restock the `seq` of its order, and all events of a run the same time. For its
+    topics use `same_seq`, which finds exactly the one order that caused each restock.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seconds: int = MATCH_SECONDS, max_delay: str = "1 hour"):
-        self.table = StoredTable(spark, path)
-        self.seconds = seconds
-        self.max_delay = max_delay
+    def __init__(self, spark: SparkSession, path: str, seconds: int = MATCH_SECONDS, same_seq: bool = False):
+        self.events = LogTable(spark, f"{path}/events", cluster_by=["hour", "is_order", "seq"])
+        self.matches = LogTable(spark, f"{path}/matches")
+        self._reach = seconds * _MICROS_PER_SECOND
+        self._same = [*PRODUCT_KEY, "stock", "slot", *["seq"] * same_seq]
 
     def start(self, restocks: DataFrame, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Starts the join. Orders need their `warehouse_quantity` decoded."""
-        restocks = restocks.withColumnRenamed("seq", "restock_seq")
-        seen = restocks.select("restock_seq", "product", "new_warehouse_quantity")
-        entries = self._matches(restocks, orders).unionByName(seen, allowMissingColumns=True)
-        self.table.create(entries.schema)
-        # An inner join emits nothing when only its watermark moves, so that needs no batch of its own.
-        with session_setting(self.table.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return start_stateful(entries, self.table, self.table.append, interval, "append")
+        """Starts or resumes matching. Orders need their `warehouse_quantity` decoded."""
+        time = clock_micros(F.col("published_at"))
 
-    def read(self) -> DataFrame:
-        """A row per matching pair, and one without an order for each restock that has no match."""
-        entries = self.table.read()
-        matches = entries.where(present("order_seq"))
-        unmatched = entries.where(~present("order_seq")).join(
-            matches.select("restock_seq").distinct(), "restock_seq", "left_anti"
+        def as_events(rows: DataFrame, is_order: bool, stock: str, quantity: Column) -> DataFrame:
+            columns = F.lit(is_order), "seq", *PRODUCT_KEY, stock, quantity, time, F.floor(time / _MICROS_PER_HOUR)
+            return rows.select(*columns).toDF("is_order", "seq", *PRODUCT_KEY, "stock", "quantity", "time", "hour")
+
+        comparable = orders.where(present(*PRODUCT_KEY, "warehouse_quantity", "published_at"))
+        events = as_events(comparable, True, "warehouse_quantity", F.col("quantity")).union(
+            as_events(restocks, False, "new_warehouse_quantity", F.lit(None))
         )
-        return matches.unionByName(unmatched)
+        self.events.create(events.withColumn("batch", F.lit(0).cast("long")).schema)
+        self.matches.create(self._pairs(self.events.read(), self.events.read()).schema)
+        return start_batches(events, self._match, checkpoint_of(self.matches), interval)
 
-    def _matches(self, restocks: DataFrame, orders: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """A row per matching pair, and one without an order for each restock that has no match."""
+        head = self.matches.head()
+        matches, last_batch = self.matches.read_at(head), head.positions.get(STREAM, -1)
+        restocks = self.events.read().where(~F.col("is_order") & (F.col("batch") <= last_batch))
+        restocks = restocks.select("seq", "product", "stock").toDF("restock_seq", "product", "new_warehouse_quantity")
+        unmatched = restocks.join(matches.select("restock_seq").distinct(), "restock_seq", "left_anti")
+        return matches.unionByName(unmatched, allowMissingColumns=True)
+
+    def _match(self, batch: DataFrame, progress: Progress) -> None:
+        self.events.append(batch.withColumn("batch", F.lit(progress.position).cast("long")), progress)
+        fresh = self.events.read_version()
+        hours = fresh.select(F.explode(self._within_reach(_MICROS_PER_HOUR))).distinct().collect()
+        nearby = self.events.read().where(F.col("hour").isin([hour for (hour,) in hours]))
+        is_order, is_earlier = F.col("is_order"), F.col("batch") < progress.position
+        new_restocks = self._pairs(fresh.where(~is_order), nearby.where(is_order))
+        new_orders = self._pairs(nearby.where(~is_order & is_earlier), fresh.where(is_order))
+        self.matches.append(new_restocks.union(new_orders), progress)
+
+    def _within_reach(self, period: int) -> Column:
+        """The numbers of the periods in which a partner of an event may lie."""
+        return F.sequence(*(F.floor((F.col("time") + shift) / period) for shift in (-self._reach, self._reach)))
+
+    def _pairs(self, restocks: DataFrame, orders: DataFrame) -> DataFrame:
         """Joins on a time slot as well, so that a best seller's recurring stock levels stay apart."""
-        published = F.timestamp_micros(clock_micros(F.col("published_at")))
-
-        def slot(time: str, shift: int = 0) -> Column:
-            return F.floor((F.unix_seconds(time) + shift) / (2 * self.seconds))
-
-        nearby_slots = F.sequence(slot("restocked_at", -self.seconds), slot("restocked_at", self.seconds))
-        timed_restocks = (
-            restocks.select("restock_seq", *PRODUCT_KEY, "new_warehouse_quantity", published.alias("restocked_at"))
-            .withColumn("slot", F.explode(nearby_slots))
-            .withWatermark("restocked_at", self.max_delay)
-        )
-        timed_orders = (
-            orders.withColumnsRenamed({"seq": "order_seq", "warehouse_quantity": "new_warehouse_quantity"})
-            .select("order_seq", *PRODUCT_KEY, "new_warehouse_quantity", "quantity", published.alias("ordered_at"))
-            .withColumn("slot", slot("ordered_at"))
-            .withWatermark("ordered_at", self.max_delay)
-        )
-        tolerance = F.expr(f"INTERVAL {self.seconds:d} SECONDS")
-        same = [timed_restocks[name] == timed_orders[name] for name in (*PRODUCT_KEY, "new_warehouse_quantity", "slot")]
-        close = F.col("ordered_at").between(F.col("restocked_at") - tolerance, F.col("restocked_at") + tolerance)
-        return timed_restocks.join(timed_orders, [*same, close]).select(
-            "restock_seq", "order_seq", timed_restocks["product"], timed_restocks["new_warehouse_quantity"], "quantity"
+        slot = 2 * self._reach + 1
+        restocks = restocks.withColumn("slot", F.explode(self._within_reach(slot)))
+        restocks = restocks.select(*self._same, F.col("seq").alias("restock_seq"), F.col("time").alias("restocked_at"))
+        orders = orders.withColumn("slot", F.floor(F.col("time") / slot))
+        return (
+            restocks.join(orders.select(*self._same, F.col("seq").alias("order_seq"), "quantity", "time"), self._same)
+            .where(F.abs(F.col("time") - F.col("restocked_at")) <= self._reach)
+            .select("restock_seq", "order_seq", "product", F.col("stock").alias("new_warehouse_quantity"), "quantity")
         )

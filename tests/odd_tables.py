@@ -66,7 +66,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "order_messages": _messages(chance, 300, schemas.ORDER_EVENT.names),
         "restock_messages": _messages(chance, 300, schemas.RESTOCK.names),
         "sales_workbooks": [{"path": f"{number}.xlsx", "content": _workbook(chance, number)} for number in range(9)],
-        "order_log_files": [{"path": f"{number}.csv", "content": _order_log(chance, number)} for number in range(9)],
+        "order_log_files": [_log(chance, number, schemas.ORDER.names) for number in range(9)],
+        "restock_log_files": [_log(chance, number, schemas.RESTOCK.names) for number in range(9)],
         "product_catalog": catalog,
         "ship_modes": [{"ship_mode": "Same Day", "price": _PRICES[3]}, {"ship_mode": "Economy", "price": _PRICES[0]}],
         "ship_types": [{"ship_type": "Courier", "price": _PRICES[2]}, {"ship_type": "Locker", "price": _PRICES[0]}],
@@ -97,12 +98,12 @@ def _workbook(chance: random.Random, count: int) -> bytes:
     return builders.workbook(builders.sheet_xml(dict(enumerate(lines, 1)))) if count else b"not a workbook"
 
 
-def _order_log(chance: random.Random, count: int) -> str:
+def _log(chance: random.Random, count: int, fields: Sequence[str]) -> dict:
     content = io.StringIO()
-    writer = csv.DictWriter(content, schemas.ORDER.names, extrasaction="ignore")
+    writer = csv.DictWriter(content, fields, extrasaction="ignore")
     writer.writeheader()
     writer.writerows(row | {"order_datetime": row["date_of_order"]} for row in _sequenced(chance, count))
-    return content.getvalue()
+    return {"path": f"{count}.csv", "content": content.getvalue()}
 
 
 def _messages(chance: random.Random, count: int, fields: Sequence[str]) -> list[dict]:

@@ -1,6 +1,8 @@
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import reports
@@ -8,10 +10,12 @@ from ordermill.operators.messages import ORDERS, RESTOCKS
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.plans.incremental import DailyFigures, ProductSales
+from ordermill.plans.mart import SalesMart
 from ordermill.plans.shop import Shop
+from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.stored import Progress
 from tests import builders
-from tests.comparison import assert_rows, csv_rows
+from tests.comparison import assert_rows, csv_rows, rows_of
 from tests.faults import stopping_at
 
 REPORT = {report.name: report for report in reports.REPORTS}
@@ -46,6 +50,65 @@ def test_saved_catalog_survives_a_stop_and_ignores_a_repeated_run(spark, tmp_pat
     assert_rows(saved.read().select("warehouse_quantity"), [(2199,)])
 
 
+def test_late_and_repeated_requests_are_each_served_once(spark, tmp_path):
+    requests, catalog, tariffs = builders.requests(spark, {}, {}, {}, {}), builders.catalog(spark, {}), builders.tariffs(spark)
+    job, saved = Fulfilment(str(tmp_path / "events"), catalog, tariffs), saved_catalog(spark, str(tmp_path / "stock"))
+    saved.seed(catalog)
+    for run in (requests.where("seq IN (1, 3)"), requests.union(requests)):
+        job.run(run)
+        advance_catalog(saved, run, tariffs)
+    events = job.broker.read_events(ORDERS).select("seq", "warehouse_quantity")
+    assert_rows(events, [(1, 2199), (3, 2198), (2, 2197), (4, 2196)])
+    assert_rows(saved.read().select("warehouse_quantity"), [(2196,)])
+    with pytest.raises(ValueError, match="no seq"):
+        job.run(builders.requests(spark, {"seq": None}))
+
+
+def test_a_changed_catalog_keeps_the_stock_and_an_edit_sets_it_once(spark, tmp_path):
+    requests = builders.requests(spark, {}, {}, {"product": "New"}, {}, {"product": "New"}, {})
+    changed = builders.catalog(spark, {"price": 12}, {"product": "New"})
+    edit = builders.catalog(spark, {"price": None, "warehouse_quantity": 500})
+    for last_seq, catalog, edited in [(1, builders.catalog(spark, {}), None), (3, changed, None), (5, changed, edit), (6, changed, edit)]:
+        job = Fulfilment(str(tmp_path), catalog, builders.tariffs(spark))
+        if edited:
+            job.apply_edit(edited)
+        job.run(requests.where(F.col("seq") <= last_seq))
+    accepted = [(1, 10, 2199), (2, 12, 2198), (3, 10, 2199), (4, 12, 499), (6, 12, 498)]
+    assert_rows(
+        job.read_outcomes().select("seq", "outcome", "unit_price", "warehouse_quantity"),
+        [(5, "unknown_product", None, None), *((seq, "accepted", Decimal(price), stock) for seq, price, stock in accepted)],
+    )
+
+
+def test_the_mart_keeps_its_ids_and_gives_back_the_orders_despite_a_stop(spark, tmp_path):
+    orders = builders.orders(spark, {}, {"first_name": None}, {"first_name": ""}, {"first_name": None, "product": "A"})
+    mart = SalesMart(spark, str(tmp_path))
+    mart.load(orders.where("seq <= 2"))
+    first_facts = rows_of(mart.facts.read())
+    with stopping_at("facts"):
+        mart.load(orders)
+    for _ in range(2):
+        mart.load(orders)
+
+    joined = mart.facts.read()
+    assert_rows(joined.where("seq <= 2"), first_facts)
+    for name, dimension in mart.dimensions.items():
+        joined = joined.join(dimension.read(), name)
+    assert_rows(joined.select(*orders.columns), rows_of(orders))
+    assert [dimension.read().count() for dimension in mart.dimensions.values()] == [3, 2, 1]
+
+
+def test_an_export_that_a_kill_left_on_the_shelf_is_brought_back(spark, tmp_path, monkeypatch):
+    for number in (1, 2):
+        CsvExports(spark, str(tmp_path)).replace("report", spark.range(number, number + 1, numPartitions=1))
+    with monkeypatch.context() as patch, stopping_at("report.csv"):
+        patch.setattr(CsvExports, "_restore", lambda *_: None)
+        CsvExports(spark, str(tmp_path)).replace("report", spark.range(1))
+    assert not (tmp_path / "report.csv").exists()
+    CsvExports(spark, str(tmp_path))
+    assert csv_rows(tmp_path / "report.csv") == [["id"], ["2"]]
+
+
 def test_shop_doubles_nothing_when_rerun_after_a_stop(spark, tmp_path):
     inputs = builders.sales(spark, {"sales": 20.0, "quantity": 2}), builders.requests(spark, {"quantity": 2}, {})
     with stopping_at(f"quarantine/{ORDERS.name}"):

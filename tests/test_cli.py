@@ -1,9 +1,11 @@
 from decimal import Decimal
+from unittest.mock import MagicMock, call
 
 import pytest
 
+from ordermill import cli
 from ordermill.cli import main
-from ordermill.operators.messages import ORDERS, valid_orders
+from ordermill.operators.messages import ORDERS, RESTOCKS, valid_orders
 from ordermill.plans.catalog import CatalogFolder
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment
@@ -91,6 +93,28 @@ def test_a_withheld_tariff_fails_the_command_but_not_the_catalog(tmp_path, run):
     assert {path.name for path in (tmp_path / "dims").glob("*.csv")} == {"catalog.csv", "ship_types.csv"}
 
 
+def test_kafka_is_subscribed_from_the_start_with_the_batch_limit(run, monkeypatch):
+    session = MagicMock()
+    for name, stub in {"build_session": lambda **_: session, "Histories": MagicMock(), "ingest_topics": MagicMock()}.items():
+        monkeypatch.setattr(cli, name, stub)
+    assert run("ingest kafka://broker.example:9092 histories --max-batch 500") == 0
+
+    session.readStream.format.assert_called_with("kafka")
+    options = session.readStream.format.return_value.options
+    options.assert_called_with(**{"kafka.bootstrap.servers": "broker.example:9092", "maxOffsetsPerTrigger": 500})
+    assert options.return_value.load.call_args_list == [
+        call(subscribe=topic.name, startingOffsets="earliest", includeHeaders=True) for topic in (ORDERS, RESTOCKS)
+    ]
+
+
+def test_a_folder_of_topics_is_read_within_the_batch_limit(spark, tmp_path, run):
+    (tmp_path / "topics").mkdir()
+    for seq in (1, 2):
+        _write(tmp_path / f"topics/{ORDERS.name}/{seq}.json", f'{{"seq":{seq},"payload":{builders.payload()}}}'.encode())
+    assert run("ingest @topics @histories --max-batch 1") == 0
+    assert_rows(Histories(spark, str(tmp_path / "histories")).orders.read().groupBy("append").count().drop("append"), [(1,), (1,)])
+
+
 def test_a_query_is_saved_by_name(spark, data_dir, tmp_path, run):
     assert run(f"query orders_by_hour {data_dir} --save @hours") == 0
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 24

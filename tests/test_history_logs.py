@@ -7,14 +7,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
-from ordermill.plans.histories import ImportedLogs, export_log
-from ordermill.queries.histories import import_order_logs
-from ordermill.schemas import INTEGER, ORDER, TABLES, TEXT, TIME
+from ordermill.plans.logs import ANOTHER_LOG, CHANGED, SHORTER, ImportedLogs, export_log
+from ordermill.queries.histories import import_order_logs, import_restock_logs
+from ordermill.schemas import INTEGER, ORDER, RESTOCK, TABLES, TEXT, TIME
 from ordermill.session import literal_table
 from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import OrderHistory
 from ordermill.sources.history_logs import logged_rows
+from ordermill.sources.tables import NOT_READ
 from tests import builders
 from tests.comparison import assert_rows, csv_rows
 
@@ -38,12 +40,12 @@ def _value(text: str, data_type):
     return number if number * 100 == int(number * 100) and abs(number) < 10**10 else None
 
 
-def _records_by_csv_module(path: str, content: str) -> Iterator[tuple]:
-    header, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
-    if header == ORDER.names:
+def _records_by_csv_module(path: str, content: str, schema=ORDER) -> Iterator[tuple]:
+    records = filter(None, csv.reader(io.StringIO(content, newline="")))
+    if next(records, None) == schema.names:
         for position, fields in enumerate(records, 1):
-            padded = fields + [""] * len(ORDER)
-            yield path, position, *(_value(text, column.dataType) for text, column in zip(padded, ORDER))
+            padded = fields + [""] * len(schema)
+            yield path, position, *(_value(text, column.dataType) for text, column in zip(padded, schema))
 
 
 def _files(spark, contents: dict[str, str]):
@@ -68,14 +70,18 @@ def test_random_awkward_files_are_read_like_the_csv_module_does(spark):
     assert_rows(logged_rows(_files(spark, contents), ORDER), expected)
 
 
-def test_sample_logs_are_read_like_the_csv_module_does(spark, large_data_dir):
-    files = pq.read_table(f"{large_data_dir}/order_log_files.parquet").to_pylist()
-    expected = [row for file in files for row in _records_by_csv_module(**file)]
-    assert_rows(import_order_logs(spark, large_data_dir), expected)
+@pytest.mark.parametrize(
+    ("query", "table", "schema"),
+    [(import_order_logs, "order_log_files", ORDER), (import_restock_logs, "restock_log_files", RESTOCK)],
+)
+def test_sample_logs_are_read_like_the_csv_module_does(spark, large_data_dir, query, table, schema):
+    files = pq.read_table(f"{large_data_dir}/{table}.parquet").to_pylist()
+    expected = [row for file in files for row in _records_by_csv_module(**file, schema=schema)]
+    assert_rows(query(spark, large_data_dir), expected)
 
 
 def test_a_history_is_exported_in_files_of_bounded_length_that_sort_by_arrival(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordermill.plans.histories.RECORDS_PER_LOG_FILE", 2)
+    monkeypatch.setattr("ordermill.plans.logs.RECORDS_PER_LOG_FILE", 2)
     orders = builders.orders(spark, *({"seq": -number, "first_name": str(number)} for number in range(5)))
     export_log(orders, "orders", CsvExports(spark, str(tmp_path)))
     assert max(len(part.read_text().splitlines()) for part in tmp_path.glob("orders.csv/*.csv")) == 1 + 2
@@ -91,3 +97,48 @@ def test_each_file_is_imported_once_and_keeps_its_place(spark, tmp_path):
 
     assert_rows(imported.skipped_files.read(), [("other.csv", "unexpected header")])
     assert [row.first_name for row in history.arrivals().orderBy("seq").collect()] == ["Ada", "Bo", "Cy", "Di"]
+
+
+def test_a_growing_log_gives_each_record_once_and_never_half_written(spark, tmp_path):
+    whole = f'{HEADER}\r\nAda\r\n"B\no"\nCy'
+    polls = [
+        (HEADER, "no header yet"),
+        (f"{HEADER}\r\nAda\r", None),
+        (f'{HEADER}\r\nAda\r\n"B\n', None),
+        (whole, None),
+        (f"{HEADER}\nAda\n", SHORTER),
+        (f"{HEADER}\nAda\nBob\nCy\n", CHANGED),
+    ]
+    imported, history = ImportedLogs(spark, str(tmp_path / "logs")), OrderHistory(spark, str(tmp_path / "history"))
+    for content, reason in polls:
+        imported.add(_files(spark, {"orders.csv": content}), finished=False)
+        assert_rows(imported.skipped_files.read(), [("orders.csv", reason)] if reason else [])
+    imported.append_to(history)
+    for content in (whole, f"{HEADER}\nDi"):
+        imported.add(_files(spark, {"orders.csv": content}))
+    imported.append_to(history)
+
+    assert_rows(imported.skipped_files.read(), [("orders.csv", ANOTHER_LOG)])
+    stored = [("Ada", 1, 3), ("B\no", 2, 4), ("Cy", 3, 7), ("Di", 1, 8)]
+    assert_rows(imported.read().select("first_name", "position", "poll"), stored)
+    assert [row.first_name for row in history.arrivals().orderBy("seq").collect()] == [name for name, *_ in stored]
+
+
+def test_every_file_of_a_folder_is_read_or_listed(spark, tmp_path):
+    unread = ["_q1.csv", ".hidden/a.csv", "notes.txt"]
+    for name in ["a.csv", "B.CSV", "_year=2023/c.csv", "empty.csv", *unread]:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("" if name == "empty.csv" else f"{HEADER}\nAda")
+    imported = ImportedLogs(spark, str(tmp_path / "logs"))
+    imported.add_folder(str(tmp_path / "in"))
+    assert_rows(imported.read().select("path"), [("a.csv",), ("B.CSV",), ("_year=2023/c.csv",)])
+    assert_rows(imported.skipped_files.read(), [("empty.csv", "empty"), *((name, NOT_READ) for name in unread)])
+
+
+def test_more_than_a_thousand_parts_of_an_export_keep_their_order(spark, tmp_path):
+    parts = [(0, number) for number in range(1003)] + [(99_999, 0), (100_000, 0)]
+    files = {f"part-{task:05d}-3f-c7-c{file:03d}.csv": f"{HEADER}\n{row}" for row, (task, file) in enumerate(parts)}
+    imported, history = ImportedLogs(spark, str(tmp_path / "logs")), OrderHistory(spark, str(tmp_path / "history"))
+    imported.add(_files(spark, files))
+    imported.append_to(history)
+    assert [int(row.first_name) for row in history.arrivals().orderBy("seq").collect()] == list(range(len(parts)))

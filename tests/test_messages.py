@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ordermill.operators.messages import ORDERS, decode, encode, valid_orders
+from ordermill.plans.histories import republish
 from ordermill.queries.histories import republish_histories
 from ordermill.schemas import INTEGER, TEXT
 from ordermill.sources.topics import FolderBroker, from_kafka_records, to_kafka_records
 from tests import builders
 from tests.builders import payload
 from tests.comparison import assert_rows, rows_of
+from tests.faults import stopping_at
 
 
 def _with_literal(field: str, literal: str) -> str:
@@ -27,6 +29,8 @@ def test_reasons_for_rejecting_a_message(spark):
             f" \n{good}\t",
             payload(quantity=None, product="", date_of_order="soon", warehouse_quantity="many"),
             payload(origin={"quantity": "nested"}, end_of_payload="any"),
+            *(_with_literal("note", text) for text in ("7" * 1200, f"-0.{'7' * 1200}e5", f'["{"7" * 1200}"]')),
+            *(_with_literal("unit_price", text) for text in ("0e-400", "100e-4", "1.5" + "0" * 50)),
             json.dumps(json.loads(good), indent=2, sort_keys=True, separators=(" ,", " : ")),
             *(payload(product=text) for text in ("7", "-1e5", "true", "null", "{}", "[1]", '"')),
             *(_with_literal("quantity", text) for text in ("-0", str(2**63 - 1), str(-(2**63)))),
@@ -34,7 +38,7 @@ def test_reasons_for_rejecting_a_message(spark):
         ],
         "malformed": [
             *(None, "", "ping", "null", "7", '"text"', "[]", f"[{good}]", good[:-1], good.replace('"', "'")),
-            *(good + tail for tail in (" x", "}", ",", "]", good, f",{good}")),
+            *(good + tail for tail in (" x", "}", ",", "]", good, f",{good}", ',{"end_of_payload":1}] junk')),
             *(_with_literal("quantity", text) for text in ("NaN", "01", "1,")),
         ],
         "missing_field": ["{}", good.replace('"quantity"', '"Quantity"'), f'{{"order": {good}, "product": 1}}'],
@@ -43,6 +47,9 @@ def test_reasons_for_rejecting_a_message(spark):
             _with_literal("product", "1e999"),
             *(_with_literal("unit_price", text) for text in ("29.359999999999999", '"NaN"', '""')),
             payload(origin={"unit_price": 1.5}, unit_price=1.005),
+            payload(origin={"unit_price": 1.5}, unit_price="@").replace('"@"', "1.0000000000000000001"),
+            *(_with_literal("unit_price", text) for text in ("1e-400", "1.0000000000000000001e0", f"1.{'0' * 1200}1")),
+            *(_with_literal(field, "7" * 1200) for field in ("quantity", "unit_price", "product")),
             *(_with_literal("quantity", text) for text in ('"1"', "1.0", "1e2", "[1]", str(2**63))),
             *(_with_literal("unit_price", text) for text in ('"1.5"', "1.005", "1e-3", "1e400", "true")),
             *(_with_literal("unit_price", text) for text in ("10000000000", "10000000000.0", "10000000000.25")),
@@ -149,6 +156,15 @@ def test_republished_messages_decode_to_the_histories(spark, data_dir):
     assert {(topic, seq): json.loads(text, parse_float=Decimal) for topic, seq, text in messages} == expected
 
 
+def test_republishing_again_sends_the_new_rows_even_after_a_stop(spark, tmp_path):
+    orders, restocks, broker = builders.orders(spark, {}, {}, {}), builders.restocks(spark), FolderBroker(spark, str(tmp_path))
+    with stopping_at(f"{ORDERS.name}/history-", after=True):
+        republish(orders.where("seq = 2"), restocks, broker)
+    for _ in range(2):
+        republish(orders, restocks, broker)
+    assert_rows(broker.read(ORDERS).select("seq"), [(1,), (2,), (3,)])
+
+
 def test_kafka_records_keep_their_seq_or_are_ordered_by_offset(spark):
     sent = builders.messages(spark, payload(product="é")).withColumn("seq", F.lit(-5))
     broker_fields = {"partition": F.lit(3), "offset": F.lit(2).cast("long"), "timestamp": F.current_timestamp()}

@@ -1,4 +1,5 @@
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from ordermill.schemas import INTEGER, TEXT, struct_of
 from ordermill.session import literal_table
 from ordermill.sources.history import CompactionError, OrderHistory, RestockHistory
-from ordermill.sources.stored import KeyedTable, Progress, StoredTable
+from ordermill.sources.stored import KeyedTable, LogTable, Progress, StoredTable
 from tests import builders
 from tests.comparison import assert_rows, rows_of
 from tests.faults import stopping_at
@@ -60,10 +61,39 @@ def test_upserts_and_deletes_hold_across_compaction(spark, tmp_path):
         table.upsert(_pairs(spark, **changes), delete_if=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
-    assert table.head().recent_versions == 2
+    assert (len(table.head().compacted), table.head().recent_versions) == (1, 1)
     assert_rows(table.lookup(_pairs(spark, b=0, c=0, z=0)), [("b", 4)])
 
 
+def test_small_upserts_leave_a_large_base_unwritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.seed(spark.range(100_000).select(F.col("id").cast("string").alias("key"), F.xxhash64("id").alias("value")))
+    for number in range(40):
+        table.upsert(_pairs(spark, **{str(number): number % 2}), delete_if=F.col("value") == 0)
+    assert table.head().compacted[0] == 1
+    assert_rows(table.read().where("CAST(key AS INT) < 40"), [(str(number), 1) for number in range(1, 40, 2)])
+    assert table.read().count() == 100_000 - 20
+
+
+def test_a_log_keeps_all_its_rows_in_few_folders(spark, tmp_path):
+    log = LogTable(spark, str(tmp_path), max_versions=3, cluster_by=["value"])
+    for batch in range(20):
+        log.append(_pairs(spark, a=batch), Progress("topic", batch))
+    assert_rows(log.read(), [("a", batch) for batch in range(20)])
+    assert_rows(log.read_version(), [("a", 19)])
+    assert len(list(tmp_path.glob("v*"))) <= 8
+
+
+def test_commit_times_keep_rising_when_the_clock_is_set_back(spark, tmp_path):
+    table, times = StoredTable(spark, str(tmp_path)), []
+    with patch("ordermill.sources.stored.datetime", wraps=datetime, min=datetime.min) as clock:
+        for minute in (59, 0):
+            clock.now.return_value = datetime(2025, 11, 2, 1, minute)
+            table.append(_pairs(spark, a=1))
+            times.append(datetime.fromisoformat(table.head().written_at))
+    assert times[0] < times[1]
+
+
 def test_history_is_never_truncated_and_orders_later_sources_last(spark, tmp_path):
     history = OrderHistory(spark, str(tmp_path))
     assert history.read().count() == 0

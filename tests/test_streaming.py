@@ -6,12 +6,14 @@ from threading import Event
 from pyspark.sql import functions as F
 
 from ordermill.operators.facts import BY_HOUR
+from ordermill.operators.ledger import RestockPolicy
 from ordermill.operators.messages import ORDERS, RESTOCKS, valid_orders, valid_restocks
 from ordermill.plans.fulfilment import Fulfilment
 from ordermill.plans.histories import Histories
 from ordermill.schemas import MESSAGE
 from ordermill.sources.stored import Progress
 from ordermill.streaming import sales, services, stock
+from ordermill.streaming.live_tables import LIVE_TABLES
 from ordermill.streaming.replay import Feed, replay
 from ordermill.streaming.sinks import STREAM
 from tests import builders
@@ -51,6 +53,15 @@ def test_fulfilment_stream_resumes_from_a_stop_before_stock_was_saved(spark, tmp
     assert_rows(job.catalog.read().select("warehouse_quantity"), [(2196,)])
 
 
+def test_batch_runs_and_streams_share_one_record_of_what_was_served(spark, tmp_path):
+    job = Fulfilment(str(tmp_path), builders.catalog(spark, {}), builders.tariffs(spark))
+    requests = builders.requests(spark, {}, {}, {})
+    job.run(requests.where("seq = 1"))
+    replay([requests.where("seq <= 2")], lambda stream: services.start_fulfilment(stream, job), count=1)
+    job.run(requests)
+    assert_rows(job.broker.read_events(ORDERS).select("seq", "warehouse_quantity"), [(1, 2199), (2, 2198), (3, 2197)])
+
+
 def test_aggregate_is_unchanged_by_a_batch_that_is_replayed_after_its_write(spark, tmp_path):
     clients = sales.LiveClientStats(spark, str(tmp_path))
     orders = builders.orders(spark, {}, {"first_name": "Bo"}, {"order_datetime": None}, {"last_name": None})
@@ -98,6 +109,28 @@ def test_restocks_match_orders_up_to_a_minute_away_in_any_batch(spark, tmp_path)
     assert_rows(triggers.read().select("restock_seq", "order_seq"), [(1, 2), (1, 4), (1, 5), (2, None), (4, None)])
 
 
+def test_an_order_delivered_days_late_still_matches_its_restock(spark, tmp_path):
+    day = 86_400
+    orders = _timed(spark, (day, payload()), (2 * day, payload()), (2, payload(warehouse_quantity=2199)))
+    restocks = _timed(spark, (0, payload()), (day, payload()), (2 * day, payload()))
+    triggers, topics = stock.RestockTriggers(spark, str(tmp_path / "triggers")), {"restocks": restocks, "orders": orders}
+    for seq in (1, 2, 3):
+        for name, messages in topics.items():
+            messages.where(F.col("seq") == seq).write.mode("append").parquet(str(tmp_path / name))
+        restock_stream, order_stream = (spark.readStream.schema(MESSAGE).parquet(str(tmp_path / name)) for name in topics)
+        triggers.start(valid_restocks(restock_stream), valid_orders(order_stream, "warehouse_quantity")).awaitTermination()
+    assert_rows(triggers.read().select("restock_seq", "order_seq"), [(1, 3), (2, None), (3, None)])
+
+
+def test_ten_restocks_of_one_run_give_ten_pairs(spark, tmp_path):
+    catalog = builders.catalog(spark, {"max_order_quantity": 1, "warehouse_quantity": 1})
+    job = Fulfilment(str(tmp_path / "served"), catalog, builders.tariffs(spark), policy=RestockPolicy(1, 1))
+    job.run(builders.requests(spark, *[{}] * 10))
+    triggers, path = LIVE_TABLES["restock_triggers"], str(tmp_path / "triggers")
+    triggers.start(spark, path, job.broker).awaitTermination()
+    assert_rows(triggers.open(spark, path).read().select("restock_seq", "order_seq"), [(seq, seq) for seq in range(1, 11)])
+
+
 def test_sessions_from_shuffled_batches_equal_those_of_sorted_orders(spark, tmp_path):
     chance = random.Random(3)
     step = timedelta(minutes=10)
