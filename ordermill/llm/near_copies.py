@@ -9,6 +9,10 @@
    that the others search. A tile returns a link count and one edge per set, never the pairs.
 5. Connected components of those edges are the groups.
 
+Counting the links in a large family of near copies takes all its tiles, a number that grows with the
+square of its size. Finding only the groups doesn't: a few tiles per set connect most of the family,
+and just the sets left outside are then compared with all the others.
+
 Shingles are compared by hashes of at least 57 bits.
 """
 
@@ -49,7 +53,9 @@ _CLASSES_PER_DOUBLING = 2
 _SET_WEIGHT = 256
 
 
-def find_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
+) -> DataFrame:
     """One row per document: `doc_id`, `row_hash`, `n_shingles`, `component_id`, `n_links` and `is_first`.
 
     A document's set is its distinct runs of `shingle_words` words, with A to Z lower-cased; with fewer
@@ -58,30 +64,35 @@ def find_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: in
 
     `component_id` is the smallest `doc_id` that links lead to, null only if all are null, and
     `is_first` marks its row. Rows that tie in id go by their hash; rows that are the same share the mark.
+    Without `count_links` the groups are the same, and there is no `n_links`.
     """
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie above 0 and at most at 1, and a shingle needs a word")
-    with _ordered_sets(docs, similarity, shingle_words) as documents, store_briefly(_fold(documents), PACKED_ROWS) as sets:
-        groups = store(_groups(sets, _links(sets, similarity)))
+    with (
+        _ordered_sets(docs, similarity, shingle_words) as documents,
+        store_briefly(_fold(documents), PACKED_ROWS) as sets,
+    ):
+        search = _compare if count_links else _connect
+        groups = store(_groups(sets, search(sets, _members(sets), similarity)))
         hot = HotKeys.measure(groups, ["fingerprint"], weight="copies")
         itself = by_id("doc_id", "row_hash")
         first = F.coalesce("first", itself)
-        return store(
-            hot.salted_join(documents, groups, salt=["row_hash"], how="left").select(
-                "doc_id",
-                "row_hash",
-                "n_shingles",
-                first["doc_id"].alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (first == itself).alias("is_first"),
-            )
+        found = hot.salted_join(documents, groups, salt=["row_hash"], how="left").select(
+            "doc_id",
+            "row_hash",
+            "n_shingles",
+            first["doc_id"].alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            (first == itself).alias("is_first"),
         )
+        return store(found if count_links else found.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The first row of each group of `find_near_copies`, once, with all its columns as they were."""
-    return take_rows(docs, find_near_copies(docs, threshold, shingle_words), F.max(F.col("is_first").cast("int")))
+    groups = find_near_copies(docs, threshold, shingle_words, count_links=False)
+    return take_rows(docs, groups, F.max(F.col("is_first").cast("int")))
 
 
 @contextmanager
@@ -90,10 +101,13 @@ def _ordered_sets(docs: DataFrame, similarity: Fraction, width: int) -> Iterator
         return _shingle_sets(block, width)[0]
 
     def describe(block: Block, frequency_of: ValuesOf) -> pa.Table:
-        return _describe(block, *_shingle_sets(block, width), frequency_of, similarity)
+        return _describe(block, width, frequency_of, similarity)
 
     with ExitStack() as result:
-        with word_blocks(docs, row_hash(docs)) as corpus, count_keys(corpus, keys_of, key_bits=32, min_count=2) as shared:
+        with (
+            word_blocks(docs, row_hash(docs)) as corpus,
+            count_keys(corpus, keys_of, key_bits=32, min_count=2) as shared,
+        ):
             described = look_up(corpus, shared, keys_of, describe, _DOCUMENTS)
             documents = result.enter_context(store_briefly(described, PACKED_ROWS))
         yield documents
@@ -114,8 +128,9 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], np.bincount(owners[is_new], minlength=len(counts))
 
 
-def _describe(block: Block, shingles: np.ndarray, sizes: np.ndarray, frequency_of: ValuesOf, similarity: Fraction) -> pa.Table:
+def _describe(block: Block, width: int, frequency_of: ValuesOf, similarity: Fraction) -> pa.Table:
     """Unique shingles come first in the order, so `prefix` is what is left of the prefix after them."""
+    shingles, sizes = _shingle_sets(block, width)
     frequencies, bounds = frequency_of(shingles), bounds_of(sizes)
     shared = np.diff(bounds_of(frequencies > 0)[bounds])
     least_overlap = np.maximum(-(-sizes * similarity.numerator // similarity.denominator), 1)
@@ -123,11 +138,13 @@ def _describe(block: Block, shingles: np.ndarray, sizes: np.ndarray, frequency_o
 
     needed = (frequencies > 0) & np.repeat(prefixes > 0, sizes)
     classes = np.minimum(_CLASSES_PER_DOUBLING * np.log2(frequencies[needed]), 63).astype(np.int64)
-    tokens, lengths = classes << _HASH_BITS | shingles[needed] >> 63 - _HASH_BITS, shared * (prefixes > 0)
+    tokens = (classes << _HASH_BITS) | (shingles[needed] >> (63 - _HASH_BITS))
+    lengths = shared * (prefixes > 0)
     for start, stop in pairwise(bounds_of(lengths).tolist()):
         tokens[start:stop].sort()
     fingerprints = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds.tolist())]
-    return pa.table([block.doc_ids, block.tags, sizes, fingerprints, prefixes, as_lists(tokens, lengths)], schema=_DOCUMENTS)
+    columns = [block.doc_ids, block.tags, sizes, fingerprints, prefixes, as_lists(tokens, lengths)]
+    return pa.table(columns, schema=_DOCUMENTS)
 
 
 def _fold(documents: DataFrame) -> DataFrame:
@@ -140,17 +157,6 @@ def _fold(documents: DataFrame) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Per tile and linked set: the documents that it `links` with there, and a `root` that it is connected to."""
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, similarity)
-
-    seats = store(_seats(_members(sets), words_per_task(sets.sparkSession) // 2 + 1))
-    tiles = seats.join(sets.select("set", "copies", "n_shingles", "tokens"), "set")
-    return store(tiles.groupBy("family", "tree", "probes").applyInArrow(join_tile, "set long, root long, links long"))
-
-
 def _members(sets: DataFrame) -> DataFrame:
     """Each `set` with the `family` in which it is `at_home`, and with those that it visits."""
     postings = sets.select("set", "weight", F.explode(F.slice("tokens", 1, "prefix")).alias("token"))
@@ -166,19 +172,62 @@ def _members(sets: DataFrame) -> DataFrame:
             return store(visitors.union(homes.select("set", "weight", "home", F.lit(True))))
 
 
-def _seats(members: DataFrame, part_weight: int) -> DataFrame:
-    """Deals a family's sets into parts, those at home first. Each part at home forms a tile with itself and all later ones."""
+def _compare(sets: DataFrame, members: DataFrame, similarity: Fraction, all_tiles: bool = True) -> DataFrame:
+    """Per tile and linked set: the documents that it `links` with there, and a `root` that it is connected to."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _join_tile(tile, similarity)
+
+    seated = store(_seats(members, all_tiles)).join(sets.select("set", "copies", "n_shingles", "tokens"), "set")
+    return store(seated.groupBy("family", "tree", "probes").applyInArrow(join_tile, "set long, root long, links long"))
+
+
+def _connect(sets: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Like `_compare`, but without the pairs inside a family's core, the most sets that a first look connects."""
+    links = _compare(sets, members, similarity, all_tiles=False)
+    weight = F.sum("weight").alias("weight")
+    families = members.where("at_home").groupBy("family").agg(weight)
+    large = store(families.where(F.col("weight") > _part_weight(sets)).select("family"))
+    if large.isEmpty():
+        return links
+    members = store(_with_components(salted_join(members, large, ["family"], salt=["set"]), links))
+    shares = members.where("at_home").groupBy("family", "component").agg(weight)
+    cores = store(shares.groupBy("family").agg(F.max_by("component", "weight").alias("core")))
+    # Visitors aren't compared with each other, so the core visits and all other sets are at home.
+    recast = salted_join(members, cores, ["family"], salt=["set"]).withColumn("at_home", F.expr("component != core"))
+    return links.union(_compare(sets, recast, similarity))
 
-    def parts(at_home: bool) -> Column:
-        return F.ceil(F.sum(F.when(F.col("at_home") == at_home, F.col("weight")).otherwise(0)) / part_weight)
 
-    families = members.groupBy("family").agg(parts(True).alias("home_parts"), parts(False).alias("visitor_parts"))
-    at_home, home_parts, lot = F.col("at_home"), F.col("home_parts"), F.xxhash64("set")
-    part = F.when(at_home, F.pmod(lot, home_parts)).otherwise(home_parts + F.pmod(lot, F.col("visitor_parts")))
-    partners = F.sequence(F.lit(0), home_parts + F.when(at_home, F.col("visitor_parts")).otherwise(0) - 1)
-    seated = salted_join(members, store(families), ["family"], salt=["set"])
-    seated = seated.select("set", "family", part.alias("part"), F.explode(partners).alias("partner"))
-    return seated.withColumns({"tree": F.least("part", "partner"), "probes": F.greatest("part", "partner")})
+def _part_weight(rows: DataFrame) -> int:
+    return words_per_task(rows.sparkSession) // 2 + 1
+
+
+def _seats(members: DataFrame, all_tiles: bool) -> DataFrame:
+    """Deals a family's sets into parts, those at home first, and seats each set in the tiles of its part.
+
+    A part at home forms a tile with itself and with all later parts; unless `all_tiles`, only the first does.
+    """
+    at_home, part = F.col("at_home"), F.col("part")
+    home_parts, visitor_parts = F.col("home_parts"), F.col("visitor_parts")
+
+    def parts(belongs: Column) -> Column:
+        return F.ceil(F.sum(F.when(belongs, F.col("weight")).otherwise(0)) / _part_weight(members))
+
+    families = members.groupBy("family").agg(parts(at_home).alias("home_parts"), parts(~at_home).alias("visitor_parts"))
+    lot = F.xxhash64("set")
+    dealt = F.when(at_home, F.pmod(lot, home_parts)).otherwise(home_parts + F.pmod(lot, visitor_parts))
+    hosts = home_parts if all_tiles else F.lit(1)
+    partners = (
+        F.when(part < hosts, F.sequence(F.lit(0), home_parts + visitor_parts - 1))
+        .when(at_home, F.array(F.lit(0), part))
+        .otherwise(F.sequence(F.lit(0), hosts - 1))
+    )
+    return (
+        salted_join(members, store(families.where(home_parts > 0)), ["family"], salt=["set"])
+        .withColumn("part", dealt)
+        .select("set", "family", "part", F.explode(partners).alias("partner"))
+        .withColumns({"tree": F.least("part", "partner"), "probes": F.greatest("part", "partner")})
+    )
 
 
 def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
@@ -200,19 +249,15 @@ def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"set": ids, "root": roots, "links": links}).filter(links > 0)
 
 
+def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    components = connected_components(links.select("set", "root").toDF("a", "b")).withColumnRenamed("node", "set")
+    return sets.join(components, "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Per `fingerprint`: its `copies`, the `first` document of its group, and `n_links` for each copy."""
-    components = connected_components(links.select(F.col("set").alias("a"), F.col("root").alias("b")))
-    placed = store(
-        sets.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
-        .join(components.withColumnRenamed("node", "set"), "set", "left")
-        .select(
-            "fingerprint",
-            "copies",
-            "first",
-            F.coalesce("component", "set").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-    )
+    counted = sets.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    placed = store(_with_components(counted, links).select("fingerprint", "copies", "first", "component", n_links))
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     return salted_join(placed.drop("first"), firsts, ["component"], salt=["fingerprint"])

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+Hits = Iterator[tuple[int, np.ndarray]]
+
 _MEMBERSHIP_CELLS = 32 << 20
 
 
@@ -47,14 +49,14 @@ class PrefixTree:
                 cuts = [low, *(low + 1 + np.flatnonzero(shared[low : high - 1] == fork)), high]
                 unbuilt += [(start, stop, fork, siblings[-1].children) for start, stop in pairwise(cuts)]
 
-    def search(self, probes: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    def search(self, probes: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> Hits:
         """Members, each with probes whose Jaccard similarity to it reaches the threshold. No pair comes twice."""
         step = max(1, _MEMBERSHIP_CELLS // self._universe)
         for first in range(0, len(probes), step):
             for member, similar in self._traverse(probes[first : first + step], sizes[first : first + step], threshold):
                 yield member, first + similar
 
-    def _traverse(self, probes: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    def _traverse(self, probes: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> Hits:
         def suffices(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
             return threshold.denominator * overlap >= threshold.numerator * (both_sizes - overlap)
 
@@ -67,7 +69,8 @@ class PrefixTree:
         unvisited = [(root, everyone, np.zeros(len(probes), np.int64)) for root in self._roots]
         while unvisited:
             node, live, overlap = unvisited.pop()
-            remaining = ends[live] - np.searchsorted(lined_up, live * self._universe + node.run[:1].sum())
+            next_token = node.run[0] if len(node.run) else 0
+            remaining = ends[live] - np.searchsorted(lined_up, live * self._universe + next_token)
             hopeful = suffices(overlap + np.minimum(remaining, node.longest), sizes[live] + node.smallest)
             if not hopeful.any():
                 continue

@@ -40,6 +40,12 @@ def test_groups_and_link_counts_equal_comparing_all_pairs(spark, small_tasks, pe
     assert tally(found, "doc_id", "n_shingles", "component_id", "n_links") == compare_all_pairs(corpus(), percent, width)
 
 
+def test_skipping_connected_sets_gives_the_same_groups(spark, small_tasks):
+    found = find_near_copies(documents(spark, corpus()), count_links=False)
+    expected = Counter(row[:3] for row in compare_all_pairs(corpus(), 75, 5).elements())
+    assert tally(found, "doc_id", "n_shingles", "component_id") == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(1)])
 def test_pruning_the_tree_loses_no_pair(threshold):
     draw = random.Random(13)
