@@ -115,7 +115,7 @@ def best_chains(anchors: Sequence[Anchor], min_anchored: int, min_words: int) ->
 
 
 def align(chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int]) -> Iterator[Passage]:
-    """The passages along a chain: its gaps are aligned, it is cut at those that differ too much, and the parts extended."""
+    """Aligns the gaps of a chain, cuts it at those that differ too much, and extends each part both ways."""
     first, edits = chain[0], 0
     for left, right in pairwise([*chain, None]):
         between = right and _edit_distance(words[left.end : right.start], source[left.source_end : right.source_start])

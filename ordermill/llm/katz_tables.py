@@ -5,7 +5,7 @@ predicted word. A context's key is the index of its parent followed by one more
 n-gram's key is the index of its context followed by the predicted word.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -135,7 +135,7 @@ def find_contexts(levels: Sequence[Level], history: Sequence[np.ndarray]) -> lis
 def log_probabilities(
     levels: Sequence[Level], contexts: Sequence[np.ndarray], words: np.ndarray, smoothing: Smoothing
 ) -> np.ndarray:
-    """The discounted estimate where an n-gram was seen, else the context's backoff weight times that of one order less."""
+    """A seen n-gram's discounted estimate, or else the backoff weight times the estimate one order lower."""
     if not levels:
         return smoothing.unigram(words)
     level, context = levels[-1], contexts[-1]
@@ -151,7 +151,7 @@ def log_probabilities(
     return scores
 
 
-def pack_levels(levels: Iterator[Level] | Sequence[Level]) -> list[bytes]:
+def pack_levels(levels: Iterable[Level]) -> list[bytes]:
     parts = []
     for level in levels:
         parts.append(pack(*_as_steps(level.contexts), level.denominators, level.backoffs.view(np.int64)))
@@ -160,10 +160,11 @@ def pack_levels(levels: Iterator[Level] | Sequence[Level]) -> list[bytes]:
 
 
 def unpack_levels(parts: Sequence[bytes]) -> list[Level]:
-    return [
-        Level(_from_steps(*contexts[:2]), contexts[2].copy(), contexts[3].view(float).copy(), _from_steps(*grams[:2]), grams[2].copy())
-        for contexts, grams in batched(map(unpack, parts), 2)
-    ]
+    levels = []
+    for contexts, grams in batched(map(unpack, parts), 2):
+        denominators, backoffs, counts = contexts[2].copy(), contexts[3].view(float).copy(), grams[2].copy()
+        levels.append(Level(_from_steps(*contexts[:2]), denominators, backoffs, _from_steps(*grams[:2]), counts))
+    return levels
 
 
 def _as_steps(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,4 +175,5 @@ def _as_steps(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _from_steps(owner_steps: np.ndarray, word_steps: np.ndarray) -> np.ndarray:
     sums = word_steps.cumsum()
-    return owner_steps.cumsum() << _WORD_BITS | sums - np.maximum.accumulate(np.where(owner_steps, sums - word_steps, 0))
+    before_owner = np.maximum.accumulate(np.where(owner_steps, sums - word_steps, 0))
+    return owner_steps.cumsum() << _WORD_BITS | (sums - before_owner)

@@ -65,7 +65,9 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
     )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as often as `plan_mix` takes it."""
     return take_rows(docs, plan_mix(docs, weights, budget, max_epochs, seed), F.sum("copies"))
 

@@ -65,7 +65,8 @@ def consult(
     spread = requests.select(*PARCELS.names, F.pmod(F.xxhash64("block"), F.col("replicas")).alias("replica"))
     grouped = copies.groupBy("shard", "replica").cogroup(spread.groupBy("shard", "replica"))
     return grouped.applyInArrow(
-        lambda shard, parcels: answer(shard, parcels) if len(parcels) else schema.empty_table(), from_arrow_schema(schema)
+        lambda shard, parcels: answer(shard, parcels) if len(parcels) else schema.empty_table(),
+        from_arrow_schema(schema),
     )
 
 

@@ -44,7 +44,8 @@ _DOCUMENTS = pa.schema(
 )
 # A chain's anchors count from the start of the excerpts, `low` to `high`, that are fetched for it.
 _CHAINS = pa.schema(
-    {**dict.fromkeys(("row", "source_row", "low", "high", "source_low", "source_high"), pa.int64()), "anchors": pa.list_(_INTS)}
+    dict.fromkeys(("row", "source_row", "low", "high", "source_low", "source_high"), pa.int64())
+    | {"anchors": pa.list_(_INTS)}
 )
 _PASSAGES = pa.schema(dict.fromkeys(("row", "doc_id", "row_hash", "source_doc_id", *Passage._fields), pa.int64()))
 _WORD_TYPE = np.dtype(np.uint32)
@@ -72,16 +73,8 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     as the earlier. Null, empty and short texts have no passages.
     """
     with _seeded_documents(docs, seeding) as documents:
-        seeds = documents.select("row", "doc_id", F.inline(F.arrays_zip("seed", "start", "length")))
-        firsts = seeds.groupBy("seed").agg(F.min(by_id("doc_id", "row", "start")).alias("first"), F.count("*").alias("uses"))
-        firsts = firsts.select("seed", "uses", F.col("first.row").alias("source_row"), F.col("first.start").alias("source_start"))
-        with store_briefly(firsts) as firsts:
-            matches = HotKeys.measure(firsts, ["seed"], weight="uses").salted_join(seeds, firsts, salt=["row"])
-            pairs = matches.where("row != source_row").groupBy("row", "source_row")
-            pairs = pairs.agg(F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("matches"))
-            chains = store(pairs.mapInArrow(partial(_chain_pairs, seeding), from_arrow_schema(_CHAINS)))
-
-        aligned = _with_excerpts(chains, documents).mapInArrow(partial(_align_chains, seeding), from_arrow_schema(_PASSAGES))
+        chains = _with_excerpts(_chains(documents, seeding), documents)
+        aligned = chains.mapInArrow(partial(_align_chains, seeding), from_arrow_schema(_PASSAGES))
         in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), "edits", "source_doc_id", "source_start")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         outermost = aligned.withColumn("reach", reach).where(F.col("end") > F.coalesce("reach", F.lit(0)))
@@ -95,9 +88,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     same and repeat each other's words, all lose them, so drop exact copies first.
     """
     spans = passages.groupBy(row_key()).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    rows = keyed_rows(docs)
+    rows = keyed_rows(docs).join(spans, "key", "left")
     shortened = F.arrow_udf(_cut_words, "string")(F.col(CARRIED)["text"], "spans")
-    return with_carried(rows.join(spans, "key", "left").select(F.col(CARRIED).withField("text", shortened).alias(CARRIED)))
+    return with_carried(rows.select(F.col(CARRIED).withField("text", shortened).alias(CARRIED)))
 
 
 @contextmanager
@@ -155,6 +148,19 @@ def _describe(block: Block, seeds: np.ndarray) -> pa.Table:
     )
 
 
+def _chains(documents: DataFrame, seeding: Seeding) -> DataFrame:
+    seeds = documents.select("row", "doc_id", F.inline(F.arrays_zip("seed", "start", "length")))
+    first = F.min(by_id("doc_id", "row", "start"))
+    sources = seeds.groupBy("seed").agg(
+        first["row"].alias("source_row"), first["start"].alias("source_start"), F.count("*").alias("uses")
+    )
+    with store_briefly(sources) as sources:
+        matches = HotKeys.measure(sources, ["seed"], weight="uses").salted_join(seeds, sources, salt=["row"])
+        pairs = matches.where("row != source_row").groupBy("row", "source_row")
+        pairs = pairs.agg(F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("matches"))
+        return store(pairs.mapInArrow(partial(_chain_pairs, seeding), from_arrow_schema(_CHAINS)))
+
+
 def _chain_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     min_anchored = min(2 * seeding.seed_words, seeding.min_words)
     for batch in batches:
@@ -162,7 +168,8 @@ def _chain_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterato
         pairs = zip(batch["row"].to_pylist(), batch["source_row"].to_pylist(), strict=True)
         chains = []
         for pair, (first, end) in zip(pairs, pairwise(batch["matches"].offsets.to_pylist()), strict=True):
-            for chain in best_chains(merge_seeds(*matches[first:end].reshape(-1, 3).T), min_anchored, seeding.min_words):
+            merged = merge_seeds(*matches[first:end].reshape(-1, 3).T)
+            for chain in best_chains(merged, min_anchored, seeding.min_words):
                 low, source_low = max(chain[0].start - _MARGIN_WORDS, 0), max(chain[0].source_start - _MARGIN_WORDS, 0)
                 high, source_high = chain[-1].end + _MARGIN_WORDS, chain[-1].source_end + _MARGIN_WORDS
                 anchors = [(start - low, source_start - source_low, length) for start, source_start, length in chain]
@@ -191,10 +198,11 @@ def _align_chains(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterat
         for chain in batch.to_pylist():
             words, source = (memoryview(chain[name]).cast(_WORD_TYPE.char) for name in ("words", "source_words"))
             ids = [chain[name] for name in ("row", "doc_id", "row_hash", "source_doc_id")]
-            low, source_low = chain["low"], chain["source_low"]
-            for start, end, source_start, source_end, edits in align([Anchor(*a) for a in chain["anchors"]], words, source):
-                if min(end - start, source_end - source_start) >= seeding.min_words:
-                    passages.append((*ids, low + start, low + end, source_low + source_start, source_low + source_end, edits))
+            for found in align([Anchor(*anchor) for anchor in chain["anchors"]], words, source):
+                if min(found.end - found.start, found.source_end - found.source_start) >= seeding.min_words:
+                    span = chain["low"] + found.start, chain["low"] + found.end
+                    source_span = chain["source_low"] + found.source_start, chain["source_low"] + found.source_end
+                    passages.append((*ids, *span, *source_span, found.edits))
         if passages:
             yield pa.record_batch(list(zip(*passages, strict=True)), _PASSAGES)
 

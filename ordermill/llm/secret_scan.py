@@ -107,7 +107,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     def recount(old: Column, letter: Column, change: int) -> Column:
         counts, count = old["counts"], F.element_at(old["counts"], letter)
-        updated = F.concat(F.slice(counts, 1, letter - 1), F.array(count + change), F.slice(counts, letter + 1, letters))
+        before, after = F.slice(counts, 1, letter - 1), F.slice(counts, letter + 1, letters)
+        updated = F.concat(before, F.array(count + change), after)
         return state(updated, old["total"] + terms[count + change] - terms[count], old["lowest"])
 
     def note_window(full: Column) -> Column:

@@ -47,7 +47,7 @@ class Encoder:
     """Encodes texts as its tokenizer does.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Then each
-    distinct word is encoded once and remembered, which is about ten times as fast.
+    distinct word is encoded once and remembered; most words of a text are then lookups.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +56,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = self._encode_each(pa.array([_SPACING_PROBE])), self._encode_each(pa.array(_SPACING_PROBE.split()))
+        whole = self._encode_each(pa.array([_SPACING_PROBE]))
+        apart = self._encode_each(pa.array(_SPACING_PROBE.split()))
         self._by_word = whole.flatten() == apart.flatten()
         self._words, self._ids = pa.array([], pa.large_string()), whole[:0]
 
@@ -89,7 +90,9 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
-def _pieces(shared: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    shared: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["definition"])

@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host or verdict are ignored, and a null path fits all. Repeated pages each get their row.
     """
     host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
-    addressed = pages.select(carried(pages.columns), row_hash(pages), ascii_lower(host).alias("host"), path.alias("path"))
+    address = ascii_lower(host).alias("host"), path.alias("path")
+    addressed = pages.select(carried(pages.columns), row_hash(pages), *address)
     intervals = store(_intervals(rules))
     depths = [depth for (depth,) in intervals.select("depth").distinct().collect()]
     with store_briefly(_points(addressed.select("host", "path").distinct(), depths)) as points:
@@ -97,9 +98,11 @@ def _count_leading(cuts: list[str], holds: Callable[[Column], Column]) -> Column
     """By binary search, the length of the leading run of cuts for which a condition holds."""
     values = F.lit(cuts).cast("array<string>")
     steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,8 +73,9 @@ def learn_vocabulary(corpus: Corpus) -> Vocabulary:
         def number_words(shard: pa.Table, tally: pa.Table) -> pa.Table:
             return _number_words(shard, tally.sort_by("count"), ranking)
 
-        grouped = counts.rows.groupBy("shard").cogroup(tallies.withColumn("earlier", in_earlier_shards).groupBy("shard"))
-        return Vocabulary(KeyTable(store(grouped.applyInArrow(number_words, SHARDS), PACKED_ROWS), counts.space), ranking)
+        by_shard = tallies.withColumn("earlier", in_earlier_shards).groupBy("shard")
+        numbered = counts.rows.groupBy("shard").cogroup(by_shard).applyInArrow(number_words, SHARDS)
+        return Vocabulary(KeyTable(store(numbered, PACKED_ROWS), counts.space), ranking)
 
 
 def distinct_tokens(block: Block) -> np.ndarray:

@@ -81,8 +81,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     with store_briefly(sightings) as sightings, parent.staging() as staged:
         records = originals.withColumns(described).unionByName(_revisits(sightings), allowMissingColumns=True)
         write = partial(_write_archive, folder=staged.uri(), date=date, level=level)
-        written = records.select("page.page_id", "page.url", "content", *described, "payload").mapInArrow(write, "n long")
-        written.write.format("noop").mode("append").save()
+        records = records.select("page.page_id", "page.url", "content", *described, "payload")
+        records.mapInArrow(write, "n long").write.format("noop").mode("append").save()
         staged.publish_as(target)
 
 

@@ -88,7 +88,9 @@ class Archive:
 
         try:
             while _BLANK_LINE not in content:
-                if not read_more() or len(content) > _LONGEST_HEADER or not _VERSION.startswith(content[: len(_VERSION)]):
+                if len(content) > _LONGEST_HEADER or not read_more():
+                    return None
+                if not _VERSION.startswith(content[: len(_VERSION)]):
                     return None
             header = content[: content.index(_BLANK_LINE)]
             fields = _parse_fields(header)
@@ -100,7 +102,8 @@ class Archive:
             return None
         if not inflater.eof or content[block_end:] != _BLANK_LINE:
             return None
-        return Record(offset, self._file.tell() - len(inflater.unused_data), fields, bytes(content[block_start:block_end]))
+        end = self._file.tell() - len(inflater.unused_data)
+        return Record(offset, end, fields, bytes(content[block_start:block_end]))
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:

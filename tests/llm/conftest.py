@@ -5,7 +5,7 @@ import pytest
 
 @pytest.fixture
 def small_tasks(configure: Callable[[str, str], None]) -> None:
-    """Lets a task hold 1,000 words, so that a small corpus has many blocks, shards and tiles, and broadcasts nothing."""
+    """Broadcasts nothing and lets a task hold 1,000 words, so a small corpus has many blocks and shards."""
     configure("spark.sql.files.maxPartitionBytes", "16000")
     configure("spark.sql.files.openCostInBytes", "1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -55,7 +55,7 @@ def odd_documents(long_words: int = 3000) -> list[Document]:
         (904, prose(905, 70), "b"),
         (-5, "One Two", "ü"),
         (905, "one\n\ttwo", "ü"),
-        (906, "Émile É é 😀 \x00 \x1c\x85 end", "b"),
+        (906, "Émile\xa0É\u2003é 😀 \x00 \x1c\x85 end", "b"),
         (2**62, prose(906, long_words), "c"),
         (907, prose(906, long_words) + " more", "c"),
     ]

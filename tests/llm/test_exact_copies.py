@@ -14,7 +14,9 @@ def test_groups_equal_a_dictionary_of_texts(spark, as_if_large):
     for doc_id, text, _ in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     ranked = [sorted(ids, key=id_order) for ids in groups.values()]
-    expected = Counter((doc_id, ids[0], len(ids), rank == 0, "extra") for ids in ranked for rank, doc_id in enumerate(ids))
+    expected = Counter(
+        (doc_id, ids[0], len(ids), rank == 0, "extra") for ids in ranked for rank, doc_id in enumerate(ids)
+    )
 
     found = find_exact_copies(documents(spark, rows), carry=["row", "Kept"])
     assert tally(found, "doc_id", "keep_id", "group_size", "kept", "row") == expected

@@ -19,7 +19,9 @@ class TextbookKatz:
         for context, word in (event for text in texts for event in self.events(text)):
             for cut in range(order):
                 self.after[context[cut:]][word] += 1
-        self.spectra = Counter((len(context), count) for context, words in self.after.items() for count in words.values())
+        self.spectra = Counter(
+            (len(context), count) for context, words in self.after.items() for count in words.values()
+        )
         once, twice = self.spectra[0, 1], self.spectra[0, 2]
         self.n_unseen = max(1, once * (once - 1) // (2 * (twice + 1)))
 
@@ -42,7 +44,9 @@ class TextbookKatz:
 
     @cache
     def backoff(self, context):
-        return (1 - sum(self.seen(context).values())) / (1 - sum(self.probability(context[1:], w) for w in self.seen(context)))
+        return (1 - sum(self.seen(context).values())) / (
+            1 - sum(self.probability(context[1:], w) for w in self.seen(context))
+        )
 
     def probability(self, context, word):
         if word in self.seen(context):
@@ -91,7 +95,9 @@ def test_a_model_scores_a_larger_corpus_than_it_learnt_from(spark, small_tasks):
     learnt, texts = [sentences(number) for number in range(12)], [sentences(number % 40) for number in range(90)]
     model = train_model(documents(spark, [(None, text, None) for text in learnt]), order=4)
     scores = model.score(documents(spark, [(number, text, None) for number, text in enumerate(texts)]), passes=1)
-    assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(list(map(TextbookKatz(learnt, 4).score, texts)))
+    assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(
+        list(map(TextbookKatz(learnt, 4).score, texts))
+    )
 
 
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):

@@ -10,7 +10,9 @@ from tests.llm.corpus import documents, odd_documents, prose, split, tally
 def corpus():
     draw = random.Random(5)
     sources = draw.choices(["hot", "B", "d", "e", "tiny"], [60, 14, 14, 10, 1], k=600)
-    return odd_documents() + [(n, prose(n, draw.randrange(90)), s) for n, s in enumerate(sources)] + [(999, " ", "blank")]
+    return odd_documents() + [
+        (n, prose(n, draw.randrange(90)), s) for n, s in enumerate(sources)
+    ] + [(999, " ", "blank")]
 
 
 def reshared_targets(sizes, weights):
@@ -32,7 +34,9 @@ def test_each_source_comes_within_one_document_of_its_target(spark, small_tasks)
     targets = reshared_targets(sizes, {source: rank % 3 + 1 for rank, source in enumerate(in_order)})
 
     plan = plan_mix(documents(spark, rows), (1, 2, 3)).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((doc_id, len(split(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (doc_id, len(split(text))) for doc_id, text, _ in rows
+    )
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)

@@ -12,7 +12,9 @@ from tests.llm.corpus import documents, edited, id_order, lower_words, odd_docum
 
 def compare_all_pairs(rows, percent, width):
     texts = [lower_words(text) for _, text, _ in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts
+    ]
     links = [
         [j for j, other in enumerate(sets) if i != j and one and 100 * len(one & other) >= percent * len(one | other)]
         for i, one in enumerate(sets)
@@ -37,7 +39,9 @@ def corpus():
 @pytest.mark.parametrize(("percent", "width"), [(75, 5), (40, 2)])
 def test_groups_and_link_counts_equal_comparing_all_pairs(spark, small_tasks, percent, width):
     found = find_near_copies(documents(spark, corpus()), percent / 100, width)
-    assert tally(found, "doc_id", "n_shingles", "component_id", "n_links") == compare_all_pairs(corpus(), percent, width)
+    assert tally(
+        found, "doc_id", "n_shingles", "component_id", "n_links"
+    ) == compare_all_pairs(corpus(), percent, width)
 
 
 def test_skipping_connected_sets_gives_the_same_groups(spark, small_tasks):

@@ -22,7 +22,23 @@ def tokenizer_file(name):
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(9)
     encoder = Encoder(tokenizer.to_str())
-    parts = [" ", "\n", "\x0b", " ", "\x1c", "́", "e", "It", "'s", "ΟΔΟΣ", "İ", "42", "...", "😀", "<|endoftext|>"]
+    parts = [
+        " ",
+        "\n",
+        "\x0b",
+        "\xa0",
+        "\x1c",
+        "\u0301",
+        "e",
+        "It",
+        "'s",
+        "ΟΔΟΣ",
+        "İ",
+        "42",
+        "...",
+        "😀",
+        "<|endoftext|>",
+    ]
     for _ in range(3):
         texts = ["".join(draw.choices(parts, k=length)) for length in range(100)]
         ids, bounds = encoder.encode(pa.array(texts))
@@ -51,11 +67,15 @@ def test_realistic_lengths_need_hardly_more_bins_than_their_sum():
 
 def test_sequences_hold_every_token_of_every_document(spark):
     file = tokenizer_file("word_bpe_49k.json")
-    rows = odd_documents() + [(1, "a " * 63, None), (2, "a " * 64, None)] + [(n, prose(n, n % 17), None) for n in range(3, 99)]
+    rows = odd_documents() + [(1, "a " * 63, None), (2, "a " * 64, None)] + [
+        (n, prose(n, n % 17), None) for n in range(3, 99)
+    ]
     tokenizer, expected = Tokenizer.from_file(file), Counter()
     for doc_id, text, _ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected.update((doc_id, start // 64, start, ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64))
+        expected.update(
+            (doc_id, start // 64, start, ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64)
+        )
 
     packed = pack_pieces(tokenize_pieces(documents(spark, rows), file, 1, 64), 64, pool_size=100)
     pieces = packed.orderBy("offset").collect()

@@ -38,14 +38,18 @@ def test_verbatim_passages_are_found_to_the_word_and_removed(spark, small_tasks)
     first, second = prose(1, 50), prose(2, 80)
     quotations = [" ".join(first.split()[start : start + 25]) for start in range(0, 30, 5)]
     rows = [(n, f"{filler(n, 20)} {quotation} {filler(-n - 1, 20)}", "s") for n, quotation in enumerate(quotations)]
-    rows += [(10, f"{filler(10, 7)} {first} between {second}", "s"), (11, f" {second.upper()}\nown\twords {first}", "s")]
+    rows += [
+        (10, f"{filler(10, 7)} {first} between {second}", "s"),
+        (11, f" {second.upper()}\nown\twords {first}", "s"),
+    ]
     rows += [(n, f"{filler(n, n)} {first} end{n}", "s") for n in range(12, 40)]
     rows += [(50, f"{prose(3, 60)} twice {prose(3, 60)}", "s"), (51, None, "s")]
     docs = documents(spark, rows)
     passages = find_passages(docs)
 
     found = tally(passages, "doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "edits")
-    expected = [(11, 0, 80, 10, 58, 138, 0), (11, 82, 132, 10, 7, 57, 0)] + [(n, n, n + 50, 10, 7, 57, 0) for n in range(12, 40)]
+    expected = [(11, 0, 80, 10, 58, 138, 0), (11, 82, 132, 10, 7, 57, 0)]
+    expected += [(n, n, n + 50, 10, 7, 57, 0) for n in range(12, 40)]
     assert found == dict.fromkeys(expected, 1)
     shortened = {11: " own\twords "} | {n: f"{filler(n, n)} end{n}" for n in range(12, 40)}
     cleaned = remove_passages(docs, passages)
@@ -60,7 +64,8 @@ def test_edited_passages_are_chained_and_aligned(spark):
     passages = find_passages(documents(spark, rows)).collect()
     assert sorted((found.doc_id, found.source_doc_id) for found in passages) == [(100 + n, n) for n in range(1, 21)]
     for found in passages:
-        ours, theirs = words[found.doc_id][found.start : found.end], words[found.source_doc_id][found.source_start : found.source_end]
+        ours = words[found.doc_id][found.start : found.end]
+        theirs = words[found.source_doc_id][found.source_start : found.source_end]
         assert len(ours) >= 185
         assert found.edits == edit_distance(ours, theirs) <= 8
 

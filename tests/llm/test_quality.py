@@ -48,7 +48,9 @@ def test_a_value_at_a_limit_passes(spark):
 
 def test_a_large_bad_host_is_blocked_and_a_small_one_is_not(spark, small_tasks):
     hosts = {f"good{number}": (18, 2) for number in range(30)} | {"farm": (40, 260), "new": (1, 2)}
-    texts = [(prose(n, 30) if n < good else "junk", host) for host, (good, bad) in hosts.items() for n in range(good + bad)]
+    texts = [
+        (prose(n, 30) if n < good else "junk", host) for host, (good, bad) in hosts.items() for n in range(good + bad)
+    ]
     kept = keep_good_documents(documents(spark, [(number, *text) for number, text in enumerate(texts)]))
     assert tally(kept, "source") == {(host,): good for host, (good, _) in hosts.items() if host != "farm"}
 

@@ -30,7 +30,8 @@ def test_the_language_model_beats_word_frequencies_on_held_out_documents(spark,
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    for name, schema in {"documents": "doc_id long, text string", "pages": "page_id long, url string, html string"}.items():
+    schemas = {"documents": "doc_id long, text string", "pages": "page_id long, url string, html string"}
+    for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     outside_the_pipeline = (
         queries.url_verdicts,

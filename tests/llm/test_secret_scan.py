@@ -27,15 +27,39 @@ def known_spans(text):
 
 
 def scan(spark, texts, **options):
-    found = find_secrets(documents(spark, [(None, text, None) for text in texts]).withColumn("secrets", F.lit(1)), **options)
+    found = find_secrets(
+        documents(spark, [(None, text, None) for text in texts]).withColumn("secrets", F.lit(1)), **options
+    )
     return [list(map(tuple, row.secrets)) for row in found.collect()]
 
 
 def test_known_forms_equal_a_plain_search(spark):
     draw = random.Random(3)
-    parts = ["token", "API_KEY", "Passwd", "=", ": ", '"', " ", "😀", "é", "abcde", "0123456789ab", "AKIA", "QWERTY12", "\n"]
+    parts = [
+        "token",
+        "API_KEY",
+        "Passwd",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "😀",
+        "é",
+        "abcde",
+        "0123456789ab",
+        "AKIA",
+        "QWERTY12",
+        "\n",
+    ]
     texts = ["".join(draw.choices(parts, k=80)) for _ in range(200)] + [text for _, text, _ in odd_documents()]
-    texts += ["token=token: abcdefg", "a" * 23, "a" * 24, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16, "😀 secret=hunter2 " * 20_000]
+    texts += [
+        "token=token: abcdefg",
+        "a" * 23,
+        "a" * 24,
+        "AKIA" + "Z" * 15,
+        "AKIA" + "Z" * 16,
+        "😀 secret=hunter2 " * 20_000,
+    ]
     assert scan(spark, texts, classes=()) == [known_spans(text) for text in texts]
 
 
@@ -45,7 +69,11 @@ def test_incremental_entropy_equals_a_recount_of_every_window(spark, characters)
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
 
     draw, width = random.Random(4), characters.window
-    texts = ["".join(draw.choices(characters.alphabet[-letters:], k=width + extra)) for letters in (1, 5, 99) for extra in (0, 1, 900)]
+    texts = [
+        "".join(draw.choices(characters.alphabet[-letters:], k=width + extra))
+        for letters in (1, 5, 99)
+        for extra in (0, 1, 900)
+    ]
     found = spark.createDataFrame(zip(texts), "text string").select(peak_entropy(F.col("text"), characters)).collect()
     expected = [max(entropy(text[at : at + width]) for at in range(len(text) - width + 1)) for text in texts]
     assert [bits for (bits,) in found] == pytest.approx(expected, abs=1e-9)
@@ -53,10 +81,20 @@ def test_incremental_entropy_equals_a_recount_of_every_window(spark, characters)
 
 def test_entropy_finds_a_key_even_inside_padding(spark):
     texts = [f"é {RANDOM_LOOKING}.", "z" * 200 + RANDOM_LOOKING + "z" * 200, "9F3A07C1E5B8D246A1F0", "z1" * 40]
-    assert scan(spark, texts) == [[("entropy_base64", 2, 30)], [("entropy_base64", 0, 428)], [("entropy_hex", 0, 20)], []]
+    assert scan(spark, texts) == [
+        [("entropy_base64", 2, 30)],
+        [("entropy_base64", 0, 428)],
+        [("entropy_hex", 0, 20)],
+        [],
+    ]
 
 
 def test_the_allow_list_suppresses_only_what_entropy_finds(spark):
-    harmless = [f"sha256-{RANDOM_LOOKING}", f"{RANDOM_LOOKING}EXAMPLE", "TheQuickBrownFoxJumpsOverLazyDogs", "blog/2031/quick-wizards-jump"]
+    harmless = [
+        f"sha256-{RANDOM_LOOKING}",
+        f"{RANDOM_LOOKING}EXAMPLE",
+        "TheQuickBrownFoxJumpsOverLazyDogs",
+        "blog/2031/quick-wizards-jump",
+    ]
     assert all(scan(spark, harmless, allow_list=()))
     assert scan(spark, [*harmless, "password=changeme"]) == [[], [], [], [], [("assign", 9, 17)]]

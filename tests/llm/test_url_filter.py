@@ -12,7 +12,13 @@ def judge(spark, urls, rules, **options):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("org", "/", "allow"), ("Example.org", "/es/", "block"), ("net", None, "allow"), (None, "/", "allow"), ("com", "/", None)]
+    rules = [
+        ("org", "/", "allow"),
+        ("Example.org", "/es/", "block"),
+        ("net", None, "allow"),
+        (None, "/", "allow"),
+        ("com", "/", None),
+    ]
     cases = [
         ("HTTP://WWW.Example.ORG/es/É?a#b", "www.example.org", "/es/É", "example.org/es/", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),

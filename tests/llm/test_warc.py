@@ -48,7 +48,8 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_if_
         first.setdefault(payload, page_id)
         expected[page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind] += 1
         stored[page_id, html or "" if kind[0] == "response" else ""] += 1
-    assert tally(resolve_revisits(records), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+    resolved = resolve_revisits(records)
+    assert tally(resolved, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
     assert tally(records, "page_id", F.col("payload").cast("string")) == stored
     assert records.where("page_id = 41").first().url == "http://example.org/a%20b%0D%0AWARC-Type:%20x"
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir())
@@ -71,7 +72,9 @@ def test_an_archive_inside_a_payload_gives_no_records(split):
 def test_a_cut_at_any_byte_loses_and_doubles_nothing():
     blocks = [b"a", b"bb", b"ccc"]
     content = b"".join(encode_record({}, block, 6) for block in blocks)
-    assert all([record.block for record in read_in_ranges(content, split)] == blocks for split in range(1, len(content)))
+    assert all(
+        [record.block for record in read_in_ranges(content, split)] == blocks for split in range(1, len(content))
+    )
 
 
 @pytest.mark.parametrize("split", [4000, 50_000, 10**9])
