@@ -33,5 +33,8 @@ def predict_probability(
         return rows.withColumn("probability", F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)))
 
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    scored = regression.fit(encoder.transform(cells)).transform(encoder.transform(rows))
+    model = regression.fit(encoder.transform(cells))
+    # The training summary would take the session along to the executors, which fails once it has observed a metric.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    scored = model.transform(encoder.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
