@@ -23,7 +23,8 @@ def inventory_turnover(order_messages: DataFrame, restock_messages: DataFrame) -
     and the last until the latest message of any kind. The averages are null if no time passes.
     """
     time, stock = clock_micros(F.col("published_at")), F.col("stock")
-    (end,) = order_messages.select("published_at").union(restock_messages.select("published_at")).agg(F.max(time)).first()
+    published = order_messages.select("published_at").union(restock_messages.select("published_at"))
+    (end,) = published.agg(F.max(time)).first()
 
     def as_events(rows: DataFrame, is_order: bool, level: str, sold: Column) -> DataFrame:
         events = rows.where(present(*PRODUCT_KEY)).select(*PRODUCT_KEY, time, F.lit(is_order), "seq", level, sold)

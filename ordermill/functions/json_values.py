@@ -85,7 +85,7 @@ def is_null_or(data_type: DataType, variant: Column) -> Column:
 
 
 def with_short_numbers(text: Column) -> Column:
-    """Cuts overlong runs of digits outside strings, so that a number in a field of no interest can't spoil the parse."""
+    """Cuts overlong runs of digits outside strings, so that a field of no interest can't spoil the parse."""
     return F.regexp_replace(text, rf'("{_STRING_BODY}"?)|(\d{{{_LONGEST_DIGIT_RUN}}})\d++', "$1$2")
 
 

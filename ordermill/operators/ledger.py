@@ -141,8 +141,9 @@ def _slice_openings(validated: Sliced) -> DataFrame:
     """
     one_slice, fits = [*PRODUCT_KEY, SLICE], _fits_opening_stock()
     is_served = ~present("doubtful_seq") | (F.col("doubtful_seq") > F.col("first_fit"))
+    may_sell = _not_rejected() & (F.col("warehouse_quantity") > 0)
     slices = (
-        validated.rows.where(_not_rejected() & (F.col("warehouse_quantity") > 0) & (validated.hot.is_hot | _is_scarce()))
+        validated.rows.where(may_sell & (validated.hot.is_hot | _is_scarce()))
         .groupBy(*one_slice, F.when(~fits, F.col("seq")).alias("doubtful_seq"))
         .agg(F.sum("quantity").alias("units"), F.min(F.when(fits, F.col("seq"))).alias("first_fit"))
         .withColumn("first_fit", F.min("first_fit").over(Window.partitionBy(*one_slice)))

@@ -60,7 +60,7 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-        """Counts the rows of each key. If they have been counted before, `weight` names the column with their number."""
+        """Counts the rows of each key, or adds up the column `weight` if they have been counted before."""
         sizes = rows.groupBy(_digest(keys)).agg(F.sum(weight or F.lit(1)).alias("size"))
         share = F.greatest(sizes.select(F.sum("size")).scalar() / _shares(rows), F.lit(1))
         hot = sizes.select("digest", F.ceil(F.col("size") / share).alias("slices")).where("slices > 1").collect()

@@ -84,7 +84,8 @@ class Fulfilment:
 
     def _take_in(self, catalog: DataFrame, kind: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """A catalog is known by its checksum, which is saved together with the changes that it makes."""
-        (checksum,) = catalog.agg(F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct(*CATALOG.names)))), F.lit(0))).first()
+        row_checksum = F.xxhash64(F.to_json(F.struct(*CATALOG.names)))
+        checksum = catalog.agg(F.bit_xor(row_checksum)).first()[0] or 0
         head, progress = self.catalog.head(), Progress(kind, checksum, is_new=True)
         if head.version == 0:
             self.catalog.upsert(catalog, progress)

@@ -61,7 +61,8 @@ class Histories:
         stored = []
         for topic, units in ((ORDERS, "quantity"), (RESTOCKS, "new_warehouse_quantity")):
             place = F.lit(topic.name).alias("topic"), F.col("partition").alias("partition_id"), "offset"
-            stored.append(self.of(topic).read().select(*place, F.lit(True).alias("is_valid"), F.col(units).alias("units")))
+            history = self.of(topic).read()
+            stored.append(history.select(*place, F.lit(True).alias("is_valid"), F.col(units).alias("units")))
             if self.quarantine(topic).exists():
                 stored.append(self.quarantine(topic).read().select(*place, F.lit(False), F.lit(None)))
         by_partition = reduce(DataFrame.union, stored).where(present("partition_id")).groupBy("topic", "partition_id")
@@ -103,8 +104,8 @@ def republish(orders: DataFrame, restocks: DataFrame, broker: Broker, outbox: st
     if outbox is None and not isinstance(broker, FolderBroker):
         raise ValueError("Republishing to this broker needs an outbox folder")
     outbox = outbox or f"{broker.folder.path}/_outbox"
-    histories = {ORDERS: orders, RESTOCKS: restocks}
-    sends = [partial(_send_new_rows, rows, topic, broker, f"{outbox}/{topic.name}") for topic, rows in histories.items()]
+    histories = (orders, ORDERS), (restocks, RESTOCKS)
+    sends = [partial(_send_new_rows, rows, topic, broker, f"{outbox}/{topic.name}") for rows, topic in histories]
     run_concurrently(orders.sparkSession, sends)
 
 

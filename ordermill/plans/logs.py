@@ -81,11 +81,18 @@ class ImportedLogs:
     def _compared(self, logs: DataFrame) -> DataFrame:
         """Adds each log's `opening`, how many of its records are `imported`, and a `reason` if they differ now."""
         records, known = F.col("records"), F.col("known")
-        editions = self.rows.read().groupBy("path", "opening")
-        editions = editions.agg(F.struct(F.max("position").alias("count"), F.bit_xor("checksum").alias("checksum")).alias("state"))
-        by_path = editions.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("opening", "state"))).alias("editions"))
+        state = F.struct(F.max("position").alias("count"), F.bit_xor("checksum").alias("checksum"))
+        by_path = (
+            self.rows.read()
+            .groupBy("path", "opening")
+            .agg(state.alias("state"))
+            .groupBy("path")
+            .agg(F.map_from_entries(F.collect_list(F.struct("opening", "state"))).alias("editions"))
+        )
         difference = (
-            F.when(known.isNull(), F.when(present("editions"), F.when(F.size(records) == 0, SHORTER).otherwise(ANOTHER_LOG)))
+            F.when(~present("editions"), None)
+            .when(F.size(records) == 0, SHORTER)
+            .when(known.isNull(), ANOTHER_LOG)
             .when(F.size(records) < known["count"], SHORTER)
             .when(history_logs.checksum_of_first(records, known["count"]) != known["checksum"], CHANGED)
         )

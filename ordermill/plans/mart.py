@@ -19,7 +19,7 @@ from ordermill.sources.stored import LogTable
 DIMENSIONS = {"client_id": CLIENT_KEY, "product_id": PRODUCT_KEY, "checkout_id": CHECKOUT_CHOICES}
 
 _MEASURES = ("order_datetime", "quantity", "unit_price", "production_price")
-_FACT = StructType([*struct_of(seq=INTEGER, **dict.fromkeys(DIMENSIONS, INTEGER)), *(ORDER[name] for name in _MEASURES)])
+_FACT = struct_of(**dict.fromkeys(["seq", *DIMENSIONS], INTEGER), **{name: ORDER[name].dataType for name in _MEASURES})
 
 
 class SalesMart:
@@ -43,7 +43,8 @@ class SalesMart:
             facts = fresh
             for columns, ids in zip(DIMENSIONS.values(), members, strict=True):
                 member = F.struct(*columns).alias("member")
-                facts = salted_join(facts.withColumn("member", member), ids, ["member"], ["seq"], "left", fresh.select(member))
+                keyed = facts.withColumn("member", member)
+                facts = salted_join(keyed, ids, ["member"], salt=["seq"], how="left", keyed_like=fresh.select(member))
             self.facts.append(facts.select(*_FACT.names), progress, before_switch=_require_members)
 
     def _ids_for(self, name: str, orders: DataFrame) -> DataFrame:

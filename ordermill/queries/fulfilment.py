@@ -67,9 +67,10 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_with_edited_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serves the first half of the period from past sales' catalog and the rest from the edited one, with every outcome."""
+    """Every request's outcome if fulfilment is restarted halfway with a hand-edited catalog."""
     requests, edited, tariffs = read_fulfilment_inputs(spark, data_dir)
-    output, first = scratch_folder(spark, "fulfilment"), materialize(build_catalog(read_table(spark, data_dir, "past_sales")))
+    output = scratch_folder(spark, "fulfilment")
+    first = materialize(build_catalog(read_table(spark, data_dir, "past_sales")))
     lowest, highest = requests.agg(F.min("seq"), F.max("seq")).first()
     after_edit = F.col("seq") > ((lowest or 0) + (highest or 0)) // 2
 

@@ -101,5 +101,6 @@ class CsvExports:
 
     def _restore(self, name: str) -> None:
         target = Folder(self.folder.spark, self.path(name))
-        if not target.exists() and (shelf := (self._replaced / name).last_child("*")) and (shelf / f"{name}.csv").exists():
+        shelf = None if target.exists() else (self._replaced / name).last_child("*")
+        if shelf and (shelf / f"{name}.csv").exists():
             (shelf / f"{name}.csv").move_to(target)

@@ -61,7 +61,8 @@ def split_logs(files: DataFrame, schema: StructType, finished: bool = True) -> D
     )
     records = F.when(F.col("reason").isNull(), F.slice("lines", 2, F.size("lines"))).alias("records")
     # A generator is evaluated once. A plain column would be split again by every filter on it.
-    return files.withColumn("lines", F.explode(F.array(lines))).withColumn("reason", reason).select("path", records, "reason")
+    split = files.withColumn("lines", F.explode(F.array(lines)))
+    return split.withColumn("reason", reason).select("path", records, "reason")
 
 
 def record_checksum(record: Column, position: Column) -> Column:
@@ -75,7 +76,7 @@ def checksum_of_first(records: Column, count: Column) -> Column:
 
 
 def typed_records(logs: DataFrame, schema: StructType, after: Column, *kept: str) -> DataFrame:
-    """A typed row for each record beyond the position `after`, with `path`, `position`, `checksum` and the `kept` columns."""
+    """The typed records beyond the position `after`, with `path`, `position`, `checksum` and the `kept` columns."""
     tail = F.slice("records", (after + 1).cast("int"), F.size("records"))
     records = logs.select("path", *kept, after.alias("after"), F.posexplode(tail).alias("position", "record"))
     position = (F.col("after") + F.col("position") + 1).cast("long")

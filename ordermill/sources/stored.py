@@ -168,8 +168,10 @@ class StoredTable:
 
     def _publish(self, staged: OwnFolder, schema: StructType, head: Commit, commit: Commit) -> None:
         # Messages are ordered by this time, so it keeps rising even when the clock is set back.
-        earliest = datetime.fromisoformat(head.written_at) + timedelta(microseconds=1) if head.written_at else datetime.min
-        commit = replace(commit, schema=schema.jsonValue(), written_at=max(datetime.now(), earliest).isoformat())
+        now = datetime.now()
+        if head.written_at:
+            now = max(now, datetime.fromisoformat(head.written_at) + timedelta(microseconds=1))
+        commit = replace(commit, schema=schema.jsonValue(), written_at=now.isoformat())
         staged.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))
         self._written[commit.version] = staged.publish_as(Folder(self.spark, self.version_path(commit.version)))
         if commit.base > head.base:
@@ -216,7 +218,12 @@ class KeyedTable(LogTable):
     _DELETED = "_deleted"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16, cluster_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_versions: int = 16,
+        cluster_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, max_versions, cluster_by)
         self.keys = list(keys)

@@ -51,7 +51,8 @@ def test_saved_catalog_survives_a_stop_and_ignores_a_repeated_run(spark, tmp_pat
 
 
 def test_late_and_repeated_requests_are_each_served_once(spark, tmp_path):
-    requests, catalog, tariffs = builders.requests(spark, {}, {}, {}, {}), builders.catalog(spark, {}), builders.tariffs(spark)
+    requests = builders.requests(spark, {}, {}, {}, {})
+    catalog, tariffs = builders.catalog(spark, {}), builders.tariffs(spark)
     job, saved = Fulfilment(str(tmp_path / "events"), catalog, tariffs), saved_catalog(spark, str(tmp_path / "stock"))
     saved.seed(catalog)
     for run in (requests.where("seq IN (1, 3)"), requests.union(requests)):
@@ -68,7 +69,8 @@ def test_a_changed_catalog_keeps_the_stock_and_an_edit_sets_it_once(spark, tmp_p
     requests = builders.requests(spark, {}, {}, {"product": "New"}, {}, {"product": "New"}, {})
     changed = builders.catalog(spark, {"price": 12}, {"product": "New"})
     edit = builders.catalog(spark, {"price": None, "warehouse_quantity": 500})
-    for last_seq, catalog, edited in [(1, builders.catalog(spark, {}), None), (3, changed, None), (5, changed, edit), (6, changed, edit)]:
+    runs = [(1, builders.catalog(spark, {}), None), (3, changed, None), (5, changed, edit), (6, changed, edit)]
+    for last_seq, catalog, edited in runs:
         job = Fulfilment(str(tmp_path), catalog, builders.tariffs(spark))
         if edited:
             job.apply_edit(edited)
@@ -76,7 +78,10 @@ def test_a_changed_catalog_keeps_the_stock_and_an_edit_sets_it_once(spark, tmp_p
     accepted = [(1, 10, 2199), (2, 12, 2198), (3, 10, 2199), (4, 12, 499), (6, 12, 498)]
     assert_rows(
         job.read_outcomes().select("seq", "outcome", "unit_price", "warehouse_quantity"),
-        [(5, "unknown_product", None, None), *((seq, "accepted", Decimal(price), stock) for seq, price, stock in accepted)],
+        [
+            (5, "unknown_product", None, None),
+            *((seq, "accepted", Decimal(price), stock) for seq, price, stock in accepted),
+        ],
     )
 
 

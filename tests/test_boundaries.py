@@ -64,20 +64,28 @@ def test_exactly_five_spreads_away_is_no_anomaly(spark):
 
 def test_checkout_mix_counts_a_client_once_and_half_a_name_never(spark):
     cash = {"method_of_payment": "Cash", "unit_price": None}
-    mix = revenue.checkout_mix(builders.orders(spark, {}, {"last_name": None, "quantity": 2}, cash, {"ship_type": None}))
+    mix = revenue.checkout_mix(
+        builders.orders(spark, {}, {"last_name": None, "quantity": 2}, cash, {"ship_type": None})
+    )
     by_payment = [("Card", 2, 1, 15.0), ("Cash", 1, 1, None), (None, 3, 1, 15.0)]
     assert_rows(mix.drop("ship_mode", "ship_type"), by_payment * 4)
 
 
 def test_only_a_present_and_different_shipping_price_is_off_tariff(spark):
-    sent = [payload(ship_mode_price=15, ship_type_price=4), payload(ship_mode_price=15.01), payload(ship_mode_price="9")]
+    sent = [
+        payload(ship_mode_price=15, ship_type_price=4),
+        payload(ship_mode_price=15.01),
+        payload(ship_mode_price="9"),
+    ]
     orders = events(spark, *sent, payload(ship_type="Drone"), extra=["ship_mode_price", "ship_type_price"])
     expected = [("Same Day", "Courier", 3, 30.0, 34.01, 57.0, 1), ("Same Day", "Drone", 1, 10.0, 0.0, None, None)]
     assert_rows(revenue.shipping_revenue(orders, builders.tariffs(spark)), expected)
 
 
 def test_trending_ties_go_by_name_and_no_gain_is_no_trend(spark):
-    orders = builders.orders(spark, *(on(0, product=name) for name in "kjihgfedcba"), on(7, product="a"), on(7, product="k", quantity=3))
+    orders = builders.orders(
+        spark, *(on(0, product=name) for name in "kjihgfedcba"), on(7, product="a"), on(7, product="k", quantity=3)
+    )
     first_week = [(day(0), position, name, 1, 0, 1) for position, name in enumerate("abcdefghij", 1)]
     assert_rows(products.trending_products(orders), [*first_week, (day(7), 1, "k", 3, 1, 2)])
 
@@ -85,12 +93,16 @@ def test_trending_ties_go_by_name_and_no_gain_is_no_trend(spark):
 def test_the_top_five_take_losses_and_cut_a_tie_by_name(spark):
     orders = builders.orders(spark, {"product": "z"}, *({"product": name, "unit_price": None} for name in "edcba"))
     losses = [(position, name, 0.0, -7.5) for position, name in enumerate("abcd", 2)]
-    assert_rows(products.top_products_per_sub_category(orders).drop("category", "sub_category"), [(1, "z", 10.0, 2.5), *losses])
+    assert_rows(
+        products.top_products_per_sub_category(orders).drop("category", "sub_category"), [(1, "z", 10.0, 2.5), *losses]
+    )
 
 
 def test_a_product_after_exactly_80_or_95_percent_is_in_the_next_class(spark):
     prices = {"b": 40, "a": 40, "c": 15, "d": 5, "e": 0}
-    classes = products.product_abc_classes(builders.orders(spark, *({"product": n, "unit_price": p} for n, p in prices.items())))
+    classes = products.product_abc_classes(
+        builders.orders(spark, *({"product": n, "unit_price": p} for n, p in prices.items()))
+    )
     expected = [("a", 1, 0.4, "A"), ("b", 2, 0.8, "A"), ("c", 3, 0.95, "B"), ("d", 4, 1.0, "C")]
     assert_rows(classes.select("product", "position", "cumulative_share", "abc_class"), expected)
 
@@ -106,7 +118,12 @@ def test_equal_clients_get_equal_scores(spark):
     others = on(0, first_name="Bo"), on(0, first_name="Cy"), on(3, first_name="Di", unit_price=None)
     assert_rows(
         clients.client_rfm_scores(builders.orders(spark, on(0), on(5), *others)).drop("last_name"),
-        [("Ada", 0, 2, 20.0, 4, 4, 4), ("Bo", 5, 1, 10.0, 1, 1, 2), ("Cy", 5, 1, 10.0, 1, 1, 2), ("Di", 2, 1, 0.0, 3, 1, 1)],
+        [
+            ("Ada", 0, 2, 20.0, 4, 4, 4),
+            ("Bo", 5, 1, 10.0, 1, 1, 2),
+            ("Cy", 5, 1, 10.0, 1, 1, 2),
+            ("Di", 2, 1, 0.0, 3, 1, 1),
+        ],
     )
 
 
@@ -117,15 +134,22 @@ def test_a_cohort_goes_by_the_earliest_order_and_by_calendar_months(spark):
 
 
 def test_cover_looks_back_exactly_28_dates(spark):
-    catalog = builders.catalog(spark, {"warehouse_quantity": 210}, {"product": "Low", "warehouse_quantity": 3}, {"product": "Idle"})
-    orders = builders.orders(spark, on(0.99, quantity=99), on(1, quantity=7), on(28, quantity=-1), on(28, product="Low"))
+    catalog = builders.catalog(
+        spark, {"warehouse_quantity": 210}, {"product": "Low", "warehouse_quantity": 3}, {"product": "Idle"}
+    )
+    orders = builders.orders(
+        spark, on(0.99, quantity=99), on(1, quantity=7), on(28, quantity=-1), on(28, product="Low")
+    )
     expected = [("Stapler", 210, 7, 840.0, 40.0), ("Low", 3, 1, 84.0, 0.0), ("Idle", 200, 0, None, None)]
     assert_rows(inventory.stock_days_of_cover(catalog, orders).drop("category", "sub_category"), expected)
 
 
 def test_stock_is_dead_after_exactly_90_days(spark):
     catalog = builders.catalog(
-        spark, {}, {"product": "Alive"}, {"product": "Unsold", "production_price": None}, {"product": "Gone", "warehouse_quantity": 0}
+        spark, {}, {"product": "Alive"}, {"product": "Unsold", "production_price": None}, {
+            "product": "Gone",
+            "warehouse_quantity": 0,
+        }
     )
     orders = builders.orders(spark, on(0.99), on(1, product="Alive"), on(90, quantity=-1))
     expected = [("Stapler", 200, day(0), 90, 1500.0), ("Unsold", 200, None, None, None)]
@@ -139,39 +163,62 @@ def _small_shop(spark):
 
 
 def test_the_roll_forward_includes_untouched_products_and_skips_nulls(spark):
-    assert_rows(inventory.inventory_roll_forward(*_small_shop(spark)), [("Office", "Tools", 206, 2, 2000, 2204, 15000.0, 15030.0)])
+    assert_rows(
+        inventory.inventory_roll_forward(*_small_shop(spark)),
+        [("Office", "Tools", 206, 2, 2000, 2204, 15000.0, 15030.0)],
+    )
 
 
 def test_a_policy_whose_reorder_point_is_just_reached_does_not_restock(spark):
     assert_rows(
         inventory.reorder_policy_backtest(*_small_shop(spark)).drop("category"),
-        [(100, 1000, 1, 2000, 2204, 15030.0), (10, 100, 1, 200, 404, 1530.0), (2, 10, 0, 0, 204, 30.0), (1, 2, 0, 0, 204, 30.0)],
+        [
+            (100, 1000, 1, 2000, 2204, 15030.0),
+            (10, 100, 1, 200, 404, 1530.0),
+            (2, 10, 0, 0, 204, 30.0),
+            (1, 2, 0, 0, 204, 30.0),
+        ],
     )
 
 
 def test_a_stock_level_holds_until_the_next_or_the_last_message(spark):
     def timed(*messages):
-        return builders.table(spark, MESSAGE, [{"published_at": NOON + timedelta(seconds=s), "payload": p} for s, p in messages])
-
-    orders = timed((0, payload(warehouse_quantity=99)), (1, payload(warehouse_quantity="?", quantity=2)), (1, payload(quantity=-5, warehouse_quantity=100)))
+        return builders.table(
+            spark, MESSAGE, [{"published_at": NOON + timedelta(seconds=s), "payload": p} for s, p in messages]
+        )
+
+    orders = timed(
+        (0, payload(warehouse_quantity=99)),
+        (1, payload(warehouse_quantity="?", quantity=2)),
+        (1, payload(quantity=-5, warehouse_quantity=100)),
+    )
     restocks = timed((0, payload()), (4, payload(product="Last")), (4, "ping"))
     expected = [("Stapler", 99.75, 0.25, 3, 3 / 99.75), ("Last", None, None, 0, None)]
     assert_rows(inventory_turnover(orders, restocks).drop("category", "sub_category"), expected)
 
 
 def test_the_profile_folds_only_case_and_outer_spaces(spark):
-    orders = builders.orders(spark, {"quantity": 0}, {"product": " STAPLER "}, {"product": "Stapler\t"}, {"product": None, "quantity": None})
+    orders = builders.orders(
+        spark, {"quantity": 0}, {"product": " STAPLER "}, {"product": "Stapler\t"}, {"product": None, "quantity": None}
+    )
     profile = audits.history_quality_profile(orders).where("column_name IN ('product', 'quantity', 'order_datetime')")
-    assert_rows(profile, [("product", 4, 1, 3, 2, None), ("quantity", 4, 1, 2, None, 1), ("order_datetime", 4, 0, 1, None, None)])
+    assert_rows(
+        profile,
+        [("product", 4, 1, 3, 2, None), ("quantity", 4, 1, 2, None, 1), ("order_datetime", 4, 0, 1, None, None)],
+    )
 
 
 def test_nulls_are_equal_in_a_replay_but_not_interchangeable(spark):
-    orders = builders.orders(spark, {"quantity": None}, {"unit_price": None}, {"quantity": None}, {}, {"quantity": None}, {})
+    orders = builders.orders(
+        spark, {"quantity": None}, {"unit_price": None}, {"quantity": None}, {}, {"quantity": None}, {}
+    )
     assert_rows(audits.suspected_replays(orders).drop("product"), [(3, 1, 2, None), (5, 1, 3, None), (6, 4, 2, 10.0)])
 
 
 def test_each_report_drops_orders_for_its_own_keys(spark):
-    orders = builders.orders(spark, {"product": None}, {"order_datetime": None, "quantity": -2}, {"last_name": None, "quantity": None})
+    orders = builders.orders(
+        spark, {"product": None}, {"order_datetime": None, "quantity": -2}, {"last_name": None, "quantity": None}
+    )
     dropped = {"sales_by_product": 10.0, "revenue_by_product": 10.0, "profit_by_product_category": 10.0}
     dropped |= {"sales_heatmap": -20.0, "revenue_by_day": -20.0, "client_stats": 0.0}
     expected = [(report, -10 - amount, 1, amount) for report, amount in dropped.items()]
@@ -181,12 +228,16 @@ def test_each_report_drops_orders_for_its_own_keys(spark):
 def test_lateness_goes_by_calendar_dates(spark):
     times = "2025-05-04T23:59:59", "2025-05-05T00:00:00", "2025-05-05T23:59:59", "soon"
     sent = *(payload(date_of_order=time) for time in times), payload(date_of_order="2025-05-06T00:00:00", quantity=None)
-    assert_rows(audits.order_lateness(events(spark, *sent)), [(-1, 1, 0.0, 0.25), (0, 2, 20.0, 0.75), (1, 1, 10.0, 1.0)])
+    assert_rows(
+        audits.order_lateness(events(spark, *sent)), [(-1, 1, 0.0, 0.25), (0, 2, 20.0, 0.75), (1, 1, 10.0, 1.0)]
+    )
 
 
 def test_stock_continuity_expects_a_restock_only_below_the_reorder_point(spark):
     sent = (payload(warehouse_quantity=level) for level in (201, 200, "?", 2199, 2199, 2198))
-    gaps = audits.stock_continuity_audit(events(spark, *sent, extra=["warehouse_quantity"]), builders.catalog(spark, {}))
+    gaps = audits.stock_continuity_audit(
+        events(spark, *sent, extra=["warehouse_quantity"]), builders.catalog(spark, {})
+    )
     assert_rows(gaps.drop("category", "sub_category", "product"), [(5, 4, 2199, 2198, 2199)])
 
 
@@ -201,13 +252,17 @@ def test_the_price_audit_gives_the_first_finding_and_none_at_cost(spark):
         (payload(product="Loss", unit_price=7.49, quantity=None), "below_cost", None),
     ]
     found = audits.order_price_audit(events(spark, *(text for text, *_ in cases)), catalog)
-    assert_rows(found.select("seq", "finding", "overcharge"), [(seq, *case[1:]) for seq, case in enumerate(cases, 1) if case[1]])
+    assert_rows(
+        found.select("seq", "finding", "overcharge"), [(seq, *case[1:]) for seq, case in enumerate(cases, 1) if case[1]]
+    )
 
 
 def test_elasticity_compares_within_products_and_needs_a_price_change(spark):
     halved = {"sales": 8.0, "quantity": 1}, {"sales": 16.0, "quantity": 4}
-    lines = *halved, {"product": "Dear", "sales": 900.0}, {"sub_category": "Flat"}, {"sub_category": "Flat"}, {"quantity": 0}
-    assert_rows(price_elasticity(builders.sales(spark, *lines)).drop("category"), [("Tools", 3, 2, -2.0), ("Flat", 2, 1, None)])
+    lines = *halved, {"product": "Dear", "sales": 900.0}, *[{"sub_category": "Flat"}] * 2, {"quantity": 0}
+    assert_rows(
+        price_elasticity(builders.sales(spark, *lines)).drop("category"), [("Tools", 3, 2, -2.0), ("Flat", 2, 1, None)]
+    )
 
 
 def test_a_demand_window_includes_its_start_and_not_its_end(spark, tmp_path):

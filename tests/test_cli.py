@@ -95,7 +95,8 @@ def test_a_withheld_tariff_fails_the_command_but_not_the_catalog(tmp_path, run):
 
 def test_kafka_is_subscribed_from_the_start_with_the_batch_limit(run, monkeypatch):
     session = MagicMock()
-    for name, stub in {"build_session": lambda **_: session, "Histories": MagicMock(), "ingest_topics": MagicMock()}.items():
+    stubs = {"build_session": lambda **_: session, "Histories": MagicMock(), "ingest_topics": MagicMock()}
+    for name, stub in stubs.items():
         monkeypatch.setattr(cli, name, stub)
     assert run("ingest kafka://broker.example:9092 histories --max-batch 500") == 0
 
@@ -110,9 +111,14 @@ def test_kafka_is_subscribed_from_the_start_with_the_batch_limit(run, monkeypatc
 def test_a_folder_of_topics_is_read_within_the_batch_limit(spark, tmp_path, run):
     (tmp_path / "topics").mkdir()
     for seq in (1, 2):
-        _write(tmp_path / f"topics/{ORDERS.name}/{seq}.json", f'{{"seq":{seq},"payload":{builders.payload()}}}'.encode())
+        _write(
+            tmp_path / f"topics/{ORDERS.name}/{seq}.json", f'{{"seq":{seq},"payload":{builders.payload()}}}'.encode()
+        )
     assert run("ingest @topics @histories --max-batch 1") == 0
-    assert_rows(Histories(spark, str(tmp_path / "histories")).orders.read().groupBy("append").count().drop("append"), [(1,), (1,)])
+    assert_rows(
+        Histories(spark, str(tmp_path / "histories")).orders.read().groupBy("append").count().drop("append"),
+        [(1,), (1,)],
+    )
 
 
 def test_a_query_is_saved_by_name(spark, data_dir, tmp_path, run):

@@ -157,7 +157,8 @@ def test_republished_messages_decode_to_the_histories(spark, data_dir):
 
 
 def test_republishing_again_sends_the_new_rows_even_after_a_stop(spark, tmp_path):
-    orders, restocks, broker = builders.orders(spark, {}, {}, {}), builders.restocks(spark), FolderBroker(spark, str(tmp_path))
+    orders, restocks = builders.orders(spark, {}, {}, {}), builders.restocks(spark)
+    broker = FolderBroker(spark, str(tmp_path))
     with stopping_at(f"{ORDERS.name}/history-", after=True):
         republish(orders.where("seq = 2"), restocks, broker)
     for _ in range(2):

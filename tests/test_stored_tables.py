@@ -86,7 +86,7 @@ def test_a_log_keeps_all_its_rows_in_few_folders(spark, tmp_path):
 
 def test_commit_times_keep_rising_when_the_clock_is_set_back(spark, tmp_path):
     table, times = StoredTable(spark, str(tmp_path)), []
-    with patch("ordermill.sources.stored.datetime", wraps=datetime, min=datetime.min) as clock:
+    with patch("ordermill.sources.stored.datetime", wraps=datetime) as clock:
         for minute in (59, 0):
             clock.now.return_value = datetime(2025, 11, 2, 1, minute)
             table.append(_pairs(spark, a=1))

@@ -113,12 +113,17 @@ def test_an_order_delivered_days_late_still_matches_its_restock(spark, tmp_path)
     day = 86_400
     orders = _timed(spark, (day, payload()), (2 * day, payload()), (2, payload(warehouse_quantity=2199)))
     restocks = _timed(spark, (0, payload()), (day, payload()), (2 * day, payload()))
-    triggers, topics = stock.RestockTriggers(spark, str(tmp_path / "triggers")), {"restocks": restocks, "orders": orders}
+    triggers = stock.RestockTriggers(spark, str(tmp_path / "triggers"))
+    topics = {"restocks": restocks, "orders": orders}
     for seq in (1, 2, 3):
         for name, messages in topics.items():
             messages.where(F.col("seq") == seq).write.mode("append").parquet(str(tmp_path / name))
-        restock_stream, order_stream = (spark.readStream.schema(MESSAGE).parquet(str(tmp_path / name)) for name in topics)
-        triggers.start(valid_restocks(restock_stream), valid_orders(order_stream, "warehouse_quantity")).awaitTermination()
+        restock_stream, order_stream = (
+            spark.readStream.schema(MESSAGE).parquet(str(tmp_path / name)) for name in topics
+        )
+        triggers.start(
+            valid_restocks(restock_stream), valid_orders(order_stream, "warehouse_quantity")
+        ).awaitTermination()
     assert_rows(triggers.read().select("restock_seq", "order_seq"), [(1, 3), (2, None), (3, None)])
 
 
@@ -128,7 +133,9 @@ def test_ten_restocks_of_one_run_give_ten_pairs(spark, tmp_path):
     job.run(builders.requests(spark, *[{}] * 10))
     triggers, path = LIVE_TABLES["restock_triggers"], str(tmp_path / "triggers")
     triggers.start(spark, path, job.broker).awaitTermination()
-    assert_rows(triggers.open(spark, path).read().select("restock_seq", "order_seq"), [(seq, seq) for seq in range(1, 11)])
+    assert_rows(
+        triggers.open(spark, path).read().select("restock_seq", "order_seq"), [(seq, seq) for seq in range(1, 11)]
+    )
 
 
 def test_sessions_from_shuffled_batches_equal_those_of_sorted_orders(spark, tmp_path):
