@@ -7,9 +7,8 @@ are released as soon as its table is written, because nothing can need them agai
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import session_setting
 from ordermill.sources.scratch import materialize, materialized
 
 # Writer options for rows of several megabytes that are compressed already.
@@ -26,7 +25,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Computes `rows` once and reads them back."""
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, options)
 
 
@@ -34,6 +33,18 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFram
 def store_briefly(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Like `store`, but the table is removed when the block ends."""
     with ExitStack() as cleanup:
-        with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        with _releasing_shuffles(rows.sparkSession):
             table = cleanup.enter_context(materialized(rows, options))
         yield table
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the step that turned the setting on turns it off, so steps that overlap leave the session as it was."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
