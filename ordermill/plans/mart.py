@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.functions.nulls import present
 from ordermill.operators.arrivals import unseen_rows

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# With these every size check fails, so small tables are sliced, salted and shuffled like large ones.
+# With these every size check fails, so small tables are split, salted and shuffled like large ones.
 AS_IF_LARGE = {"spark.sql.files.openCostInBytes": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
