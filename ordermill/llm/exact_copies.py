@@ -34,8 +34,8 @@ def find_exact_copies(docs: DataFrame, carry: Sequence[str] = (), first_digit: i
     `keep_id`. Null ids come last, and one of the rows that tie stays, even if they are wholly the same.
     """
     text = squeeze_spaces(or_empty("text")).cast("binary").alias("rest")
-    zero = F.lit(0).cast("long")
-    rows = docs.select(carried(["doc_id", *carry]), "doc_id", row_hash(docs), zero.alias("row"), zero.alias("group"), text)
+    rows = docs.select(carried(["doc_id", *carry]), "doc_id", row_hash(docs), text)
+    rows = rows.withColumns(dict.fromkeys(("row", "group"), F.lit(0).cast("long")))
 
     settled: list[DataFrame] = []
     width = first_digit
@@ -73,7 +73,8 @@ def _split(rows: DataFrame, width: int, may_end: bool) -> Iterator[DataFrame]:
         hot = HotKeys.measure(shared, _BUCKET, weight="members")
         alone = F.col("bucket").isNull()
         settled = alone | ((F.length("digit") < width) & F.lit(may_end))
-        yield hot.salted_join(rows, shared, salt=["row_hash", "row"], how="left").select(
+        # Similar digits compress without limit, so the size of their files is no bound for a broadcast.
+        yield hot.salted_join(rows, shared.hint("merge"), salt=["row_hash", "row"], how="left").select(
             CARRIED,
             "doc_id",
             "row_hash",
