@@ -29,8 +29,8 @@ _EXACT = f"decimal(16,{_DIGITS})"
 def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
-    `weights` are given by `source`, where absent sources get none, or as a list that is dealt round
-    and round to the sources in code point order, null last. The mix has `budget` times the words of
+    `weights` are given by `source`, where absent sources get none, or as a list that is repeated
+    over the sources in code point order, null last. The mix has `budget` times the words of
     all documents. No source gives more than `max_epochs` times its words; what it can't give is
     shared among the others by weight.
 

@@ -166,8 +166,8 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
 
 def _running_sums(numbers: Column) -> Column:
     """Adds the array to itself at distances 1, 2, 4 and so on, where appending to one would take quadratic time."""
-    rounds = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
-    distances = F.transform(rounds, lambda power: F.pow(2, power).cast("int"))
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    distances = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
 
     def add_shifted(sums: Column, distance: Column) -> Column:
         return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - distance), F.lit(0)))
