@@ -12,7 +12,7 @@ from ordermill.session import run_concurrently
 from ordermill.sources import history_logs
 from ordermill.sources.csv_files import CsvExports
 from ordermill.sources.history import History
-from ordermill.sources.scratch import scratch_scope
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.stored import LogTable, Progress, StoredTable
 
 # An import reads each file whole, so exported ones are kept to some tens of megabytes.
@@ -58,14 +58,15 @@ class ImportedLogs:
         Unless writing has `finished`, a last record without its line break waits for the next poll.
         """
         poll = Progress(_POLLS, self.rows.head().positions.get(_POLLS, 0) + 1)
-        logs = self._compared(history_logs.split_logs(files, self.schema, finished))
-        usable = logs.where(~present("reason") | (F.col("reason") == ANOTHER_LOG))
-        fresh = history_logs.typed_records(usable, self.schema, F.col("imported"), "opening")
-        writes = [
-            lambda: self.rows.append(fresh.withColumn("poll", F.lit(poll.position).cast(INTEGER)), poll),
-            lambda: self.skipped_files.replace(logs.where(present("reason")).select("path", "reason")),
-        ]
-        run_concurrently(self.spark, writes)
+        with scratch_scope():
+            logs = self._compared(history_logs.split_logs(files, self.schema, finished))
+            usable = logs.where(~present("reason") | (F.col("reason") == ANOTHER_LOG))
+            fresh = history_logs.typed_records(usable, self.schema, F.col("imported"), "opening")
+            writes = [
+                lambda: self.rows.append(fresh.withColumn("poll", F.lit(poll.position).cast(INTEGER)), poll),
+                lambda: self.skipped_files.replace(logs.where(present("reason")).select("path", "reason")),
+            ]
+            run_concurrently(self.spark, writes)
 
     def add_folder(self, folder: str, finished: bool = True) -> None:
         """`add` for the CSV files at any depth below a folder."""
@@ -98,7 +99,7 @@ class ImportedLogs:
         )
         return (
             logs.withColumn("opening", F.xxhash64(F.get(records, 0)))
-            .join(by_path, "path", "left")
+            .join(materialize(by_path), "path", "left")
             .withColumn("known", F.try_element_at("editions", "opening"))
             .withColumns({"imported": or_zero(known["count"]), "reason": F.coalesce("reason", difference)})
         )

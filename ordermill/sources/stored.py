@@ -198,9 +198,14 @@ class LogTable(StoredTable):
         if head.recent_versions < self.max_versions:
             return head
         versions = [*head.compacted, *range(head.base, head.version + 1)]
-        sizes = [Folder(self.spark, self.version_path(version)).size() for version in versions]
-        large = [at for at in range(len(sizes) - 1) if sizes[at] > _MERGE_RATIO * sum(sizes[at + 1 :])]
-        untouched = versions[: large[-1] + 1] if large else []
+        folders = {version: Folder(self.spark, self.version_path(version)) for version in versions}
+        sizes = {version: folder.size() for version, folder in folders.items() if folder.last_child("part-*")}
+        untouched, later = [], sum(sizes.values())
+        for version, size in sizes.items():
+            later -= size
+            if not 0 < _MERGE_RATIO * later < size:
+                break
+            untouched.append(version)
         rows = self._merged(self.read_at(head, after=max(untouched, default=0)), is_whole=not untouched)
         if self.cluster_by:
             rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)

@@ -111,7 +111,8 @@ def test_an_earlier_runs_export_is_set_aside_and_not_deleted(spark, tmp_path):
     output = CatalogFolder(spark, str(tmp_path))
     output.write_catalog(builders.catalog(spark, {}))
     assert output.read_catalog().count() == 1
-    assert [path.read_text() for path in tmp_path.glob("_replaced/*/catalog.csv")] == ["left by somebody else"]
+    shelved = tmp_path.glob("_replaced/catalog/*/catalog.csv")
+    assert [path.read_text() for path in shelved] == ["left by somebody else"]
 
 
 def test_tariff_file_with_windows_line_ends_is_read(spark, tmp_path):

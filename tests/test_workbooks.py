@@ -43,6 +43,9 @@ def test_folder_with_odd_and_damaged_workbooks(spark, tmp_path):
         "cut_off.xlsx": workbook(sheet_xml(lines))[:300],
         "broken_late.xlsx": workbook(sheet_xml(lines) + "<row>"),
         "notes.txt": b"not a workbook",
+        "_q1.xlsx": workbook(sheet_xml(lines)),
+        "B.XLSX": workbook(sheet_xml({1: lines[1], 6: lines[6]})),
+        "empty.xlsx": b"",
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -56,6 +59,7 @@ def test_folder_with_odd_and_damaged_workbooks(spark, tmp_path):
             (good, 2, "Same Day", "Furniture", "Tables", " Desk\n<oak> ", 9.0, 2, 4.5),
             (good, 4, None, None, None, "4711", None, None, None),
             (good, 6, None, None, None, None, 3.5, 0, None),
+            ("B.XLSX", 6, None, None, None, None, 3.5, 0, None),
         ],
     )
     reasons = {path: reason.split(":")[0] for path, reason in rows_of(output.skipped_files.read())}
@@ -63,6 +67,9 @@ def test_folder_with_odd_and_damaged_workbooks(spark, tmp_path):
         "no_quantity.xlsx": "missing columns",
         "cut_off.xlsx": "unreadable",
         "broken_late.xlsx": "unreadable",
+        "empty.xlsx": "unreadable",
+        "notes.txt": "not read",
+        "_q1.xlsx": "not read",
     }
 
 
