@@ -43,14 +43,16 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
         raise ValueError("max_epochs must lie between 1 and 9,999, and the budget can't be negative")
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     sized = docs.select("doc_id", row_hash(docs), F.struct("source").alias("origin"), size)
-    sized = store(sized.withColumn("lot", F.xxhash64(F.lit(seed), "row_hash")))
+    # The row number orders only rows that are wholly the same, so that a slice can end among them.
+    tie_breakers = {"lot": F.xxhash64(F.lit(seed), "row_hash"), "row": F.monotonically_increasing_id()}
+    sized = store(sized.withColumns(tie_breakers))
     sources = store(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(store(_with_weights(sources, weights)), budget, max_epochs)
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), F.lit(10**_DIGITS)) / 10**_DIGITS
     rates = targets.withColumns({"expected": expected.cast(_EXACT), "offset": offset.cast(_EXACT)})
-    lined_up = slice_by_sorting(sized, ["origin"], ["size", "lot", "doc_id"]).join(rates)
+    lined_up = slice_by_sorting(sized, ["origin"], ["size", *tie_breakers]).join(rates)
     reached = F.col("expected_so_far") + F.col("offset")
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("long")
     return lined_up.with_running(sums={"expected_so_far": F.col("expected")}).select(
