@@ -93,6 +93,15 @@ def test_a_withheld_tariff_fails_the_command_but_not_the_catalog(tmp_path, run):
     assert {path.name for path in (tmp_path / "dims").glob("*.csv")} == {"catalog.csv", "ship_types.csv"}
 
 
+def test_growing_logs_are_followed_into_both_histories(spark, tmp_path, run):
+    _write(tmp_path / "orders/log.csv", f"{','.join(ORDER.names)}\nAda\nBo".encode())
+    _write(tmp_path / "restocks/log.csv", f"{','.join(RESTOCK.names)}\nOffice\n".encode())
+    histories = Histories(spark, str(tmp_path / "histories"))
+    for option, orders in (("", 1), ("--finished", 2)):
+        assert run(f"follow-logs @orders @restocks @histories {option}") == 0
+        assert (histories.orders.read().count(), histories.restocks.read().count()) == (orders, 1)
+
+
 def test_kafka_is_subscribed_from_the_start_with_the_batch_limit(run, monkeypatch):
     session = MagicMock()
     stubs = {"build_session": lambda **_: session, "Histories": MagicMock(), "ingest_topics": MagicMock()}
