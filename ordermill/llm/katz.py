@@ -1,16 +1,11 @@
 """Scores documents with a Katz backoff n-gram model that is trained on the whole corpus, unpruned.
 
-All that a token's recursion needs above the unigrams has the same previous word. So the tables are
-partitioned by that word, and each token travels to one shard and is evaluated there.
-
-A word too frequent for one shard is split over several by the word that follows it. The sums that
-normalise its contexts are then added up across those shards, and a token that misses such a context
-in its own shard gets the backoff weight from a table of the split contexts.
-
-Words are told apart by 63-bit hashes, n-grams exactly.
+Words are numbered, blocks of documents send their n-gram counts to the shards, and the shards store
+the counts with their backoff weights. To be scored, each token travels to the one shard that holds
+its contexts and is evaluated there, and the sums per document travel back to its block.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,53 +13,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm import katz_tables as tables
-from ordermill.llm.blocks import Block, as_lists, places_in_documents, scramble, word_blocks, words_per_task
+from ordermill.llm.blocks import Block, as_lists, places_in_documents, word_blocks, words_per_task
+from ordermill.llm.katz_sharding import Sharding, hot_gram_parcels, split_backoffs, with_backoffs
 from ordermill.llm.katz_tables import Smoothing
-from ordermill.llm.key_tables import ValuesOf, look_up
+from ordermill.llm.key_tables import ValuesOf, keyed_columns, look_up, values_in
 from ordermill.llm.parcels import PARCELS, address, consult, pack, unpack, unpack_each
 from ordermill.llm.storage import PACKED_ROWS, store, store_briefly
 from ordermill.llm.vocabulary import Ranking, Vocabulary, distinct_tokens, learn_vocabulary, token_ids
-from ordermill.operators.skew import salted_join
-
-_LONGS = pa.list_(pa.int64())
-_PER_DOCUMENT = {**dict.fromkeys(("doc_id", "trains", "n_tokens", "n_known"), _LONGS), "unigram_score": pa.list_(pa.float64())}
-_ENCODED = pa.schema({"block": pa.int64(), **_PER_DOCUMENT, "shard": _LONGS, "load": _LONGS, "ids": pa.binary()})
-_MASSES = ("total", "freed", "seen_below")
-_SPLIT_CONTEXTS = pa.schema(
-    {"shard": pa.int64(), "place": pa.int64(), "context": _LONGS, **dict.fromkeys((*_MASSES, "backoff"), pa.float64())}
-)
-# A part of a document's score, or a split context whose backoff weight it still lacks.
-_TERMS = pa.schema({"row": pa.int64(), "score": pa.float64(), "context": _LONGS})
-_UNIGRAM_PSEUDO_COUNT = 0.5
-
-
-class Sharding(NamedTuple):
-    """Lines all training tokens up by their previous word, and cuts the line every `shard_tokens`."""
 
-    ranking: Ranking
-    shard_tokens: int
-
-    @property
-    def first_unsplit(self) -> int:
-        return int(self.ranking.first_ids[1 + (self.ranking.counts > self.shard_tokens).sum()])
-
-    @property
-    def split_shards(self) -> int:
-        """The number of leading shards that hold split words."""
-        return -(-int(self.ranking.first_tokens[1 + (self.ranking.counts > self.shard_tokens).sum()]) // self.shard_tokens)
-
-    def is_split(self, words: np.ndarray) -> np.ndarray:
-        return (words > 0) & (words < self.first_unsplit)
-
-    def shard_of(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        places, split = self.ranking.tokens_before(previous), self.is_split(previous)
-        places[split] += scramble(words[split]) % self.ranking.count_of(previous[split])
-        return places // self.shard_tokens
+_LONGS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
+_PER_DOCUMENT = dict.fromkeys(("doc_id", "trains", "n_tokens", "n_known"), _LONGS) | {"unigram_score": _DOUBLES}
+_ENCODED = pa.schema({"block": pa.int64(), **_PER_DOCUMENT, "ids": pa.binary()})
+_GRAMS = pa.schema({"gram": _LONGS})
+_COUNTED = "shard long, levels array<binary>, spectra array<long>"
+_PROBES_PER_SHARD = 64
+_UNIGRAM_PSEUDO_COUNT = 0.5
+_PARCEL_BYTES_PER_TOKEN = 4
+_SHARD_LOADS_PER_CALL = 3
 
 
 @dataclass(frozen=True)
@@ -76,11 +46,11 @@ class KatzModel:
     sharding: Sharding
     smoothing: Smoothing
     shards: DataFrame
-    split_contexts: DataFrame
+    homes: DataFrame
 
     def score(self, docs: DataFrame, passes: int = 2) -> DataFrame:
         """Scores any documents as `score_corpus` does. All count as held out."""
-        with _encode(docs, F.lit(False), self) as (encoded, _, _):
+        with _encode(docs, F.lit(False), self.vocabulary) as (encoded, _):
             return _score(self, encoded, passes)
 
 
@@ -90,7 +60,9 @@ def train_model(docs: DataFrame, order: int = 3, max_discounted: int = 5) -> Kat
         return _train(*encoded, order, max_discounted)
 
 
-def score_corpus(docs: DataFrame, trains: Column, order: int = 3, max_discounted: int = 5, passes: int = 2) -> DataFrame:
+def score_corpus(
+    docs: DataFrame, trains: Column, order: int = 3, max_discounted: int = 5, passes: int = 2
+) -> DataFrame:
     """Learns from the documents for which `trains` is true, and scores all.
 
     Tokens are the words, with A to Z lower-cased, and an end token, so a null or empty text has one.
@@ -100,106 +72,130 @@ def score_corpus(docs: DataFrame, trains: Column, order: int = 3, max_discounted
     log10 probabilities of the text: `unigram_score`, a baseline that adds 0.5 to each word count, and
     the model's `score`. The shards are consulted in `passes` turns, which divides the shuffle space.
     """
-    with _encode(docs, trains) as (encoded, vocabulary, sharding):
-        return _score(_train(encoded, vocabulary, sharding, order, max_discounted), encoded, passes)
+    with _encode(docs, trains) as (encoded, vocabulary):
+        return _score(_train(encoded, vocabulary, order, max_discounted), encoded, passes)
 
 
 @contextmanager
-def _encode(docs: DataFrame, trains: Column, model: KatzModel | None = None) -> Iterator[tuple[DataFrame, Vocabulary, Sharding]]:
-    """Blocks of word numbers, by the model's vocabulary or else by that of the training documents."""
+def _encode(docs: DataFrame, trains: Column, known: Vocabulary | None = None) -> Iterator[tuple[DataFrame, Vocabulary]]:
+    """Blocks of word numbers, by a `known` vocabulary or else by that of the training documents."""
     with ExitStack() as result:
         with word_blocks(docs, F.coalesce(trains, F.lit(False))) as corpus:
-            vocabulary = model.vocabulary if model else learn_vocabulary(corpus)
-            sharding = model.sharding if model else Sharding(vocabulary.ranking, words_per_task(docs.sparkSession))
-            blocks = look_up(corpus, vocabulary.ids, distinct_tokens, partial(_encode_block, sharding), _ENCODED)
+            vocabulary = known or learn_vocabulary(corpus)
+            encode = partial(_encode_block, vocabulary.ranking)
+            blocks = look_up(corpus, vocabulary.ids, distinct_tokens, encode, _ENCODED)
             encoded = result.enter_context(store_briefly(blocks, PACKED_ROWS))
-        yield encoded, vocabulary, sharding
+        yield encoded, vocabulary
 
 
-def _encode_block(sharding: Sharding, block: Block, id_of: ValuesOf) -> pa.Table:
-    ids, lengths, ranking = token_ids(block, id_of), block.lengths + 1, sharding.ranking
+def _encode_block(ranking: Ranking, block: Block, id_of: ValuesOf) -> pa.Table:
+    ids, lengths = token_ids(block, id_of), block.lengths + 1
     owners, _ = places_in_documents(lengths)
     everything = ranking.n_tokens + _UNIGRAM_PSEUDO_COUNT * (ranking.n_words + 1)
     baseline = np.bincount(owners, np.log10((ranking.count_of(ids) + _UNIGRAM_PSEUDO_COUNT) / everything))
     known = np.bincount(owners[ids > 0], minlength=len(lengths))
-    loads = np.unique(sharding.shard_of(np.roll(ids, 1), ids), return_counts=True)
-    lists = (as_lists(values, [len(values)]) for values in (block.doc_ids, block.tags, lengths, known, baseline, *loads))
+    lists = (as_lists(values, [len(values)]) for values in (block.doc_ids, block.tags, lengths, known, baseline))
     return pa.table([[block.first_row], *lists, [pack(ids)]], schema=_ENCODED)
 
 
-def _send(encoded: DataFrame, order: int, parcels_of: Callable[..., pa.RecordBatch]) -> DataFrame:
-    """Calls `parcels_of` with each block's number, `trains` flags, and its tokens' documents, words and history."""
+class _Tokens(NamedTuple):
+    """Tokens of one block: the documents that are their `owners`, their `words`, and a row per word of `history`."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, trains, lengths, ids in zip(*batch.columns, strict=True):
+    block: int
+    owners: np.ndarray
+    words: np.ndarray
+    history: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Tokens":
+        return _Tokens(self.block, self.owners[chosen], self.words[chosen], self.history[:, chosen])
+
+
+class _Text(NamedTuple):
+    """The tokens of encoded blocks, as n-grams of an `order`: all, or `only_training` ones."""
+
+    encoded: DataFrame
+    order: int
+    only_training: bool = False
+
+    def map(self, convert: Callable[[_Tokens], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
+        _, order, only_training = self
+
+        def convert_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, trains, lengths, ids in (row for batch in batches for row in zip(*batch.columns, strict=True)):
                 (words,) = unpack(ids.as_py())
                 owners, places = places_in_documents(lengths.values.to_numpy())
                 # End tokens also stand for what comes before a document.
                 history = [np.where(places >= back, np.roll(words, back), words[-1]) for back in range(1, order)]
-                yield parcels_of(block.as_py(), trains.values.to_numpy() != 0, owners, words, history)
+                tokens = _Tokens(block.as_py(), owners, words, np.stack(history))
+                yield convert(tokens.take(trains.values.to_numpy()[owners] != 0) if only_training else tokens)
+
+        blocks = self.encoded.select("block", "trains", "n_tokens", "ids")
+        return blocks.mapInArrow(convert_blocks, from_arrow_schema(schema))
+
+    def count_by(self, numbers_of: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+        """The `count` of each number that a function gives for the tokens' histories and words."""
+        schema = pa.schema({name: pa.int64(), "count": pa.int64()})
+
+        def tally(tokens: _Tokens) -> pa.RecordBatch:
+            numbers, counts = np.unique(numbers_of(tokens.history, tokens.words), return_counts=True)
+            return pa.record_batch([numbers, counts], schema)
 
-    return encoded.select("block", "trains", "n_tokens", "ids").mapInArrow(send, from_arrow_schema(PARCELS))
+        return self.map(tally, schema).groupBy(name).agg(F.sum("count").alias("count"))
 
 
-def _train(encoded: DataFrame, vocabulary: Vocabulary, sharding: Sharding, order: int, max_discounted: int) -> KatzModel:
+def _plan_shards(text: _Text, ranking: Ranking) -> Sharding:
+    """Hot n-grams are those that fill half a shard in a sample. Which ones are found affects only the balance."""
+    plain = Sharding(ranking, words_per_task(text.encoded.sparkSession))
+    if text.order == 2 or not plain.split_shards:
+        return plain
+    rate = min(1.0, _PROBES_PER_SHARD / plain.shard_tokens)
+
+    def probe(tokens: _Tokens) -> pa.RecordBatch:
+        drawn = np.random.default_rng(tokens.block).random(len(tokens.words)) < rate
+        probes = tokens.take(drawn & plain.is_split(tokens.history[0]))
+        whole = np.vstack([probes.words, probes.history]).T.tolist()
+        return pa.record_batch([[gram[:length] for gram in whole for length in range(2, len(gram))]], _GRAMS)
+
+    hot = text.map(probe, _GRAMS).groupBy("gram").count().where(F.col("count") > rate * plain.shard_tokens / 2)
+    return Sharding(ranking, plain.shard_tokens, [gram for gram, _ in hot.collect()])
+
+
+def _train(encoded: DataFrame, vocabulary: Vocabulary, order: int, max_discounted: int) -> KatzModel:
     if order < 2 or max_discounted < 1:
         raise ValueError("The order must be at least 2, and max_discounted at least 1")
+    text = _Text(encoded, order, only_training=True)
+    sharding = _plan_shards(text, vocabulary.ranking)
 
-    def count_block(block: int, trains: np.ndarray, owners: np.ndarray, words: np.ndarray, history: list) -> pa.RecordBatch:
-        *history, words = (column[trains[owners]] for column in (*history, words))
-        return address(block, *tables.distinct_rows([sharding.shard_of(history[0], words), *history, words]))
+    def count_block(tokens: _Tokens) -> pa.RecordBatch:
+        shards = sharding.shard_of(tokens.history, tokens.words)
+        return address(tokens.block, *tables.distinct_rows([shards, *tokens.history, tokens.words]))
 
     def count_shard(parcels: pa.Table) -> pa.Table:
         *history, words, counts = np.concatenate(list(unpack_each(parcels)), axis=1)
         levels = tables.count_levels(history, words, counts)
-        spectra = [int((level.counts == times).sum()) for level in levels for times in range(1, max_discounted + 2)]
+        originals = (level.counts[~level.is_copy] for level in levels)
+        spectra = [int((counts == times).sum()) for counts in originals for times in range(1, max_discounted + 2)]
         return pa.table({"shard": parcels["shard"][:1], "levels": [tables.pack_levels(levels)], "spectra": [spectra]})
 
-    parcels = _send(encoded, order, count_block).groupBy("shard")
-    counted = parcels.applyInArrow(count_shard, "shard long, levels array<binary>, spectra array<long>")
+    parcels = text.map(count_block, PARCELS)
+    if sharding.hot_grams:
+        parcels = parcels.union(hot_gram_parcels(text.count_by(sharding.hot_grams_in, "gram"), sharding, order))
+    counted = parcels.groupBy("shard").applyInArrow(count_shard, _COUNTED)
     with store_briefly(counted, PACKED_ROWS) as counted:
         shape = order - 1, max_discounted + 1
         spectra = counted.agg(*(F.sum(F.col("spectra")[cell]) for cell in range(shape[0] * shape[1]))).first()
         smoothing = Smoothing(sharding.ranking, np.reshape([total or 0 for total in spectra], shape))
-        shards = store(_with_backoffs(counted.drop("spectra"), sharding, smoothing), PACKED_ROWS)
-    split = _split_contexts(shards, sharding, smoothing).groupBy("context").agg(F.min("backoff").alias("backoff"))
-    return KatzModel(order, vocabulary, sharding, smoothing, shards, store(split))
-
-
-def _with_backoffs(counted: DataFrame, sharding: Sharding, smoothing: Smoothing) -> DataFrame:
-    def normalise(shard: pa.Table, merged: pa.Table) -> pa.Table:
-        levels = tables.unpack_levels(shard["levels"][0].as_py())
-        masses = list(tables.context_masses(levels, smoothing))
-        for depth, local in enumerate(masses, 1):
-            whole = merged.filter(merged["depth"].to_numpy() == depth)
-            local[:, whole["place"].to_numpy()] = [whole[name].to_numpy() for name in _MASSES]
-        return pa.table({"shard": shard["shard"], "levels": [tables.pack_levels(tables.normalise(levels, masses, smoothing))]})
-
-    over_shards = (F.sum(name).over(Window.partitionBy("context")).alias(name) for name in _MASSES)
-    merged = _split_contexts(counted, sharding, smoothing).select("shard", "place", F.size("context").alias("depth"), *over_shards)
-    return counted.groupBy("shard").cogroup(merged.groupBy("shard")).applyInArrow(normalise, "shard long, levels array<binary>")
-
-
-def _split_contexts(shards: DataFrame, sharding: Sharding, smoothing: Smoothing) -> DataFrame:
-    """What each shard knows of the contexts that end in a split word."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-            levels = tables.unpack_levels(parts.as_py())
-            for level, words, masses in zip(levels, tables.context_words(levels), tables.context_masses(levels, smoothing)):
-                places = np.flatnonzero(sharding.is_split(words[:, 0]))
-                columns = np.full(len(places), shard.as_py()), places, _as_contexts(words[places]), *masses[:, places]
-                yield pa.record_batch([*columns, level.backoffs[places]], _SPLIT_CONTEXTS)
-
-    return shards.where(F.col("shard") < sharding.split_shards).mapInArrow(describe, from_arrow_schema(_SPLIT_CONTEXTS))
+        shards = store(with_backoffs(counted.drop("spectra"), sharding, smoothing), PACKED_ROWS)
+    homes = store(split_backoffs(shards, sharding), PACKED_ROWS)
+    return KatzModel(order, vocabulary, sharding, smoothing, shards, homes)
 
 
 def _score(model: KatzModel, encoded: DataFrame, passes: int) -> DataFrame:
-    loads = encoded.select(F.inline(F.arrays_zip("shard", "load"))).groupBy("shard")
-    replicas = store(loads.agg(F.ceil(F.sum("load") / (3 * model.sharding.shard_tokens)).alias("replicas")))
-    parts = [_score_pass(model, encoded, replicas, turn, passes) for turn in range(passes)]
-    scores = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("score").alias("score"))
+    text = _Text(encoded, model.order)
+    calls = F.ceil(F.col("count") / (_SHARD_LOADS_PER_CALL * model.sharding.shard_tokens))
+    replicas = store(text.count_by(model.sharding.shard_of, "shard").select("shard", calls.alias("replicas")))
+    parts = [_score_pass(model, text, replicas, turn, passes) for turn in range(passes)]
+    scores = reduce(DataFrame.union, parts).groupBy("block").applyInArrow(_add_up, "row long, score double")
     documents = encoded.select("block", F.posexplode(F.arrays_zip(*_PER_DOCUMENT)))
     documents = documents.select((F.col("block") + F.col("pos")).alias("row"), "col.*")
     return store(
@@ -215,40 +211,66 @@ def _score(model: KatzModel, encoded: DataFrame, passes: int) -> DataFrame:
     )
 
 
-def _score_pass(model: KatzModel, encoded: DataFrame, replicas: DataFrame, turn: int, passes: int) -> DataFrame:
-    """Per document, the sum over its tokens in every `passes`th shard."""
+def _score_pass(model: KatzModel, text: _Text, replicas: DataFrame, turn: int, passes: int) -> DataFrame:
+    """Parcels with the sums of the documents over their tokens in every `passes`th shard."""
     order, sharding, smoothing = model.order, model.sharding, model.smoothing
 
-    def ask(block: int, _: np.ndarray, owners: np.ndarray, words: np.ndarray, history: list) -> pa.RecordBatch:
-        shards = sharding.shard_of(history[0], words)
+    def ask(tokens: _Tokens) -> pa.RecordBatch:
+        shards = sharding.shard_of(tokens.history, tokens.words)
         due = np.flatnonzero(shards % passes == turn)
         due = due[np.argsort(shards[due], kind="stable")]
-        return address(block, *(column[due] for column in (shards, owners, words, *history)))
+        block, owners, words, history = tokens.take(due)
+        return address(block, shards[due], owners, words, *history)
 
     shards = model.shards.where(F.col("shard") % passes == turn).join(replicas, "shard")
-    requests = _send(encoded, order, ask).join(replicas, "shard")
-    with store_briefly(consult(shards, requests, partial(_evaluate, order, sharding, smoothing), _TERMS)) as terms:
-        lacking = terms.where(F.col("score").isNull())
-        backoffs = salted_join(lacking, model.split_contexts, ["context"], salt=["row"]).select("row", "backoff")
-        return store(terms.select("row", "score").union(backoffs).groupBy("row").agg(F.sum("score").alias("score")))
+    requests = text.map(ask, PARCELS).join(replicas, "shard")
+    answers = store(consult(shards, requests, partial(_evaluate, order, sharding, smoothing), PARCELS), PACKED_ROWS)
+
+    referred = answers.where(F.col("shard").isNotNull())
+    per_call = _PARCEL_BYTES_PER_TOKEN * sharding.shard_tokens
+    calls = store(referred.groupBy("shard").agg(F.ceil(F.sum(F.length("parcel")) / per_call).alias("replicas")))
+    backoffs = consult(model.homes.join(calls, "shard"), referred.join(calls, "shard"), _add_backoffs, PARCELS)
+    return answers.where(F.col("shard").isNull()).union(backoffs)
 
 
 def _evaluate(order: int, sharding: Sharding, smoothing: Smoothing, shard: pa.Table, requests: pa.Table) -> pa.Table:
+    """Sums for the blocks that asked, and parcels that refer tokens to the homes of split contexts not found here."""
     none = np.zeros(0, np.int64)
-    levels = tables.unpack_levels(shard["levels"][0].as_py()) if len(shard) else tables.count_levels([none] * (order - 1), none, none)
-    terms = []
-    for block, (owners, words, *history) in zip(requests["block"].to_pylist(), unpack_each(requests), strict=True):
+    levels = tables.count_levels([none] * (order - 1), none, none)
+    if len(shard):
+        levels = tables.unpack_levels(shard["levels"][0].as_py())
+    blocks, sums, missed = requests["block"].to_pylist(), [], []
+    for block, (owners, words, *history) in zip(blocks, unpack_each(requests), strict=True):
         contexts = tables.find_contexts(levels, history)
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        sums = np.add.reduceat(tables.log_probabilities(levels, contexts, words, smoothing), starts)
-        terms.append(pa.record_batch([block + owners[starts], sums, pa.nulls(len(starts), _LONGS)], _TERMS))
+        sums.append(_per_document(owners, tables.log_probabilities(levels, contexts, words, smoothing)))
         for depth, found in enumerate(contexts, 1):
-            missed = np.flatnonzero((found < 0) & sharding.is_split(history[0]))
-            if len(missed):
-                lacking = _as_contexts(np.column_stack(history[:depth])[missed])
-                terms.append(pa.record_batch([block + owners[missed], pa.nulls(len(missed), pa.float64()), lacking], _TERMS))
-    return pa.Table.from_batches(terms).combine_chunks()
+            lacking = np.flatnonzero((found < 0) & sharding.is_split(history[0]))
+            keys = sharding.context_keys([earlier[lacking] for earlier in history[:depth]])
+            missed.append((keys, np.full(len(keys), block), owners[lacking]))
+    missed = np.concatenate(missed, axis=1)
+    referrals = sharding.homes.address(min(blocks), *missed[:, np.argsort(missed[0])])
+    return pa.concat_tables([_for_blocks(blocks, sums), pa.table(referrals)])
+
+
+def _add_backoffs(home: pa.Table, referrals: pa.Table) -> pa.Table:
+    missed = np.concatenate(keyed_columns(referrals), axis=1)
+    keys, blocks, owners = missed[:, np.lexsort((missed[0], missed[1] + missed[2]))]
+    backoffs = values_in(home)(keys).view(float)
+    blocks, starts = np.unique(blocks, return_index=True)
+    return _for_blocks(blocks, list(map(_per_document, np.split(owners, starts[1:]), np.split(backoffs, starts[1:]))))
+
+
+def _per_document(owners: np.ndarray, scores: np.ndarray) -> bytes:
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    return pack(np.diff(owners[starts], prepend=0), np.add.reduceat(scores, starts).view(np.int64))
+
+
+def _for_blocks(blocks: Sequence[int], sums: Sequence[bytes]) -> pa.Table:
+    return pa.table([pa.nulls(len(blocks), pa.int64()), blocks, sums], schema=PARCELS)
 
 
-def _as_contexts(words: np.ndarray) -> pa.Array:
-    return as_lists(words.ravel(), np.full(len(words), words.shape[1]))
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """Adds in a fixed order, so that a repeated task rounds alike."""
+    owners, sums = np.concatenate(keyed_columns(parcels.sort_by("parcel")), axis=1)
+    scores = np.bincount(owners, sums.view(float))
+    return pa.table({"row": parcels["block"][0].as_py() + np.arange(len(scores)), "score": scores})

@@ -6,7 +6,7 @@ n-gram's key is the index of its context followed by the predicted word.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +15,24 @@ from ordermill.llm.key_tables import find
 from ordermill.llm.parcels import pack, unpack
 from ordermill.llm.vocabulary import Ranking
 
+ORIGINAL, COPY = -1, -2
+
 _WORD_BITS = 35
 _WORD_MASK = (1 << _WORD_BITS) - 1
 
 
 class Level(NamedTuple):
-    """Sorted `contexts` with their `denominators` and log10 `backoffs`, and sorted `grams` with their `counts`."""
+    """Sorted `contexts` with their `denominators` and log10 `backoffs`, and sorted `grams` with their `counts`.
+
+    An n-gram that several shards hold `is_copy` in all but one, and is left out of their sums.
+    """
 
     contexts: np.ndarray
     denominators: np.ndarray
     backoffs: np.ndarray
     grams: np.ndarray
     counts: np.ndarray
+    is_copy: np.ndarray
 
 
 class Smoothing:
@@ -69,13 +75,19 @@ def reserve_and_denominator(total: np.ndarray, freed: np.ndarray) -> tuple[np.nd
 
 
 def count_levels(history: Sequence[np.ndarray], words: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Adds up the `counts` of words after their `history`, latest first. Backoff weights are still unset."""
-    levels, owners = [], np.zeros_like(words)
-    for earlier in history:
-        contexts, owners = np.unique(owners << _WORD_BITS | earlier, return_inverse=True)
-        grams, places = np.unique(owners << _WORD_BITS | words, return_inverse=True)
-        totals = np.bincount(places, counts).astype(np.int64)
-        levels.append(Level(contexts, np.zeros_like(contexts), np.zeros(len(contexts)), grams, totals))
+    """Adds up the `counts` of words after their `history`, latest first. Backoff weights are still unset.
+
+    A history that breaks off with `ORIGINAL` or `COPY` sets the count of that shorter n-gram outright.
+    """
+    levels, rows, owners = [], np.arange(len(words)), np.zeros_like(words)
+    for earlier, before_that in pairwise([*history, np.zeros_like(words)]):
+        contexts, owners = np.unique(owners << _WORD_BITS | earlier[rows], return_inverse=True)
+        grams, places = np.unique(owners << _WORD_BITS | words[rows], return_inverse=True)
+        totals, is_copy = np.bincount(places, counts[rows]).astype(np.int64), np.zeros(len(grams), bool)
+        ends = before_that[rows] < 0
+        totals[places[ends]], is_copy[places[ends]] = counts[rows[ends]], before_that[rows[ends]] == COPY
+        levels.append(Level(contexts, np.zeros_like(contexts), np.zeros(len(contexts)), grams, totals, is_copy))
+        rows, owners = rows[~ends], owners[~ends]
     return levels
 
 
@@ -103,7 +115,7 @@ def context_masses(levels: Sequence[Level], smoothing: Smoothing) -> Iterator[np
             lower_counts = lower.counts[np.searchsorted(lower.grams, level.contexts[owners] & ~_WORD_MASK | words)]
         freed = level.counts - smoothing.discounted(order, level.counts)
         terms = level.counts, freed, smoothing.discounted(order - 1, lower_counts)
-        yield np.stack([np.bincount(owners, term) for term in terms])
+        yield np.stack([np.bincount(owners, term * ~level.is_copy) for term in terms])
 
 
 def normalise(levels: Sequence[Level], masses: Sequence[np.ndarray], smoothing: Smoothing) -> Iterator[Level]:
@@ -155,15 +167,15 @@ def pack_levels(levels: Iterable[Level]) -> list[bytes]:
     parts = []
     for level in levels:
         parts.append(pack(*_as_steps(level.contexts), level.denominators, level.backoffs.view(np.int64)))
-        parts.append(pack(*_as_steps(level.grams), level.counts))
+        parts.append(pack(*_as_steps(level.grams), level.counts, level.is_copy))
     return parts
 
 
 def unpack_levels(parts: Sequence[bytes]) -> list[Level]:
     levels = []
     for contexts, grams in batched(map(unpack, parts), 2):
-        denominators, backoffs, counts = contexts[2].copy(), contexts[3].view(float).copy(), grams[2].copy()
-        levels.append(Level(_from_steps(*contexts[:2]), denominators, backoffs, _from_steps(*grams[:2]), counts))
+        of_contexts = _from_steps(*contexts[:2]), contexts[2].copy(), contexts[3].view(float).copy()
+        levels.append(Level(*of_contexts, _from_steps(*grams[:2]), grams[2].copy(), grams[3] > 0))
     return levels
 
 

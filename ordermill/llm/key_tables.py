@@ -33,14 +33,19 @@ class KeySpace(NamedTuple):
     width: int
     capacity: float
 
+    @classmethod
+    def of(cls, shards: int, words_per_shard: float, key_bits: int = 63) -> "KeySpace":
+        shards = max(shards, 1)
+        return cls(shards, min(1 << key_bits, ((1 << 63) - 1) // shards), shards * words_per_shard)
+
     def fold(self, keys: np.ndarray) -> np.ndarray:
         return keys % (self.shards * self.width)
 
-    def address(self, block: Block, folded: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    def address(self, sender: int, folded: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
         """Parcels for sorted keys, each as the step from the one before it in its shard."""
         shards, keys = np.divmod(folded, self.width)
         steps = np.where(np.diff(shards, prepend=-1), keys, np.diff(keys, prepend=0))
-        return address(block.first_row, shards, steps, *values)
+        return address(sender, shards, steps, *values)
 
 
 class KeyTable(NamedTuple):
@@ -60,18 +65,18 @@ def count_keys(
     count too high but never too low.
     """
     per_shard = words_per_task(corpus.blocks.sparkSession) / keys_per_word
-    shards = max(1, math.ceil(corpus.size / per_shard))
-    space = KeySpace(shards, min(1 << key_bits, ((1 << 63) - 1) // shards), shards * per_shard)
+    space = KeySpace.of(math.ceil(corpus.size / per_shard), per_shard, key_bits)
 
     def send(block: Block) -> pa.RecordBatch:
-        return space.address(block, *np.unique(space.fold(keys_of(block)), return_counts=True))
+        return space.address(block.first_row, *np.unique(space.fold(keys_of(block)), return_counts=True))
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        keys, counts = np.concatenate([(steps.cumsum(), counts) for steps, counts in unpack_each(parcels)], axis=1)
+        keys, counts = np.concatenate(keyed_columns(parcels), axis=1)
         keys, places = np.unique(keys, return_inverse=True)
         totals = np.bincount(places, counts).astype(np.int64)
         frequent = totals >= min_count
-        return pa.table({"shard": parcels["shard"][:1], "parcel": [pack(np.diff(keys[frequent], prepend=0), totals[frequent])]})
+        parcel = pack(np.diff(keys[frequent], prepend=0), totals[frequent])
+        return pa.table({"shard": parcels["shard"][:1], "parcel": [parcel]})
 
     with store_briefly(corpus.map(send, PARCELS).groupBy("shard").applyInArrow(add_up, SHARDS), PACKED_ROWS) as rows:
         yield KeyTable(rows, space)
@@ -85,7 +90,7 @@ def look_up(
 
     def ask(block: Block) -> pa.RecordBatch:
         folded = np.sort(space.fold(keys_of(block)))
-        return space.address(block, folded[np.diff(folded, prepend=-1) > 0])
+        return space.address(block.first_row, folded[np.diff(folded, prepend=-1) > 0])
 
     def receive(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         values = np.concatenate([np.zeros((1, 0), np.int64), *unpack_each(replies.sort_by("shard"))], axis=1)[0]
@@ -94,7 +99,8 @@ def look_up(
     replicas = F.lit(max(1, round(corpus.size / space.capacity)))
     requests = corpus.map(ask, PARCELS).withColumn("replicas", replicas)
     replies = consult(table.rows.withColumn("replicas", replicas), requests, _reply, PARCELS)
-    return corpus.blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, from_arrow_schema(schema))
+    answered = corpus.blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    return answered.applyInArrow(receive, from_arrow_schema(schema))
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -105,8 +111,19 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == wanted, places, -1)
 
 
-def _reply(shard: pa.Table, requests: pa.Table) -> pa.Table:
+def keyed_columns(parcels: pa.Table) -> list[np.ndarray]:
+    """The columns of parcels that start with the steps between keys, with the keys in place of those."""
+    return [np.vstack([columns[0].cumsum(), columns[1:]]) for columns in unpack_each(parcels)]
+
+
+def values_in(shard: pa.Table) -> ValuesOf:
+    """A function from the keys of a shard, which may have no row, to their values."""
     steps, values = next(unpack_each(shard), np.zeros((2, 0), np.int64))
     keys, values = steps.cumsum(), np.append(values, 0)
-    replies = [pack(values[find(keys, wanted.cumsum())]) for wanted in unpack_each(requests)]
+    return lambda wanted: values[find(keys, wanted)]
+
+
+def _reply(shard: pa.Table, requests: pa.Table) -> pa.Table:
+    values_of = values_in(shard)
+    replies = [pack(values_of(steps.cumsum())) for steps in unpack_each(requests)]
     return pa.table([requests["shard"], requests["block"], replies], schema=PARCELS)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.katz import score_corpus, train_model
+from ordermill.llm.katz_tables import unpack_levels
 from tests.llm.corpus import documents, id_order, lower_words, odd_documents, prose
 
 END, UNKNOWN = "", " "
@@ -100,6 +101,18 @@ def test_a_model_scores_a_larger_corpus_than_it_learnt_from(spark, small_tasks):
     )
 
 
+def test_a_phrase_that_fills_most_of_the_corpus_is_split_over_shards(spark, small_tasks):
+    texts = [" ".join(f"{word} of the end" for word in prose(seed, 60, 10**9).split()) for seed in range(100)]
+    model = train_model(documents(spark, [(None, text, None) for text in texts[:90]]), order=4)
+    sizes = [len(unpack_levels(row.levels)[-1].grams) for row in model.shards.collect()]
+    assert {len(gram) for gram in model.sharding.hot_grams} == {2, 3}
+    assert max(sizes) < 1500
+
+    scores = model.score(documents(spark, [(number, text, None) for number, text in enumerate(texts[80:])]), passes=1)
+    expected = list(map(TextbookKatz(texts[:90], 4).score, texts[80:]))
+    assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-9)
+
+
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     scores = score_corpus(documents(spark, [(1, "a b", None)]), F.lit(False), passes=1)
     assert list(map(tuple, scores.collect())) == [(1, True, 3, 0, 0, 0.0, 0.0)]
