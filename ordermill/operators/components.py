@@ -25,11 +25,16 @@ _BATCHES_PER_MERGE = 200
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the integer nodes `a` and `b`, each `node` and a `component` that names its group."""
+def connected_components(edges: DataFrame, edges_per_task: int = 0) -> DataFrame:
+    """For edges between the integer nodes `a` and `b`, each `node` and a `component` that names its group.
+
+    Once the graph has shrunk to `edges_per_task`, one task finishes it. Adaptive execution has much the
+    same effect, but only in a session that lets it coalesce partitions.
+    """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        merged = materialize(_merge_within_tasks(edges.distinct(), seed=len(passes)))
+        fits_one_task = edges_per_task > 0 and edges.count() <= edges_per_task
+        merged = materialize(_merge_within_tasks(edges, len(passes), fits_one_task))
         passes.append(merged.select("node", "component"))
         edges = merged.select(F.col("component").alias("a"), F.explode("other_roots").alias("b"))
 
@@ -42,10 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    # Meeting in one task only speeds the merging up, so Spark is free to split a hub's edges.
-    shared = ranked.withColumn("meeting_point", F.least("rank_a", "rank_b")).hint("rebalance", "meeting_point")
+def _merge_within_tasks(edges: DataFrame, seed: int, fits_one_task: bool) -> DataFrame:
+    edges = edges.repartition(1) if fits_one_task else edges.distinct()
+    shared = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
+    if not fits_one_task:
+        # Meeting in one task only speeds the merging up, so Spark is free to split a hub's edges.
+        shared = shared.withColumn("meeting_point", F.least("rank_a", "rank_b")).hint("rebalance", "meeting_point")
     roots = (
         shared.mapInArrow(_local_roots, "node long, rank long, root long")
         .groupBy("node")
