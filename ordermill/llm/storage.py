@@ -20,12 +20,16 @@ PACKED_ROWS = {
     "parquet.block.size": str(8 << 20),
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are buffered outside the JVM's heap, several times over, and again in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Computes `rows` once and reads them back."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, options)
 
 
@@ -33,18 +37,19 @@ def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFram
 def store_briefly(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Like `store`, but the table is removed when the block ends."""
     with ExitStack() as cleanup:
-        with _releasing_shuffles(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             table = cleanup.enter_context(materialized(rows, options))
         yield table
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Only the step that turned the setting on turns it off, so steps that overlap leave the session as it was."""
-    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Only the step that changed a setting puts it back, so steps that overlap leave the session as it was."""
+    changed = {name: old for name, new in _STEP_SETTINGS.items() if (old := spark.conf.get(name)) != new}
+    for name in changed:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+        for name, old in changed.items():
+            spark.conf.set(name, old)

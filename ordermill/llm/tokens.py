@@ -23,9 +23,9 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _CALL_BYTES = 512 << 10
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_000_000
 _SPACING_PROBE = " It's  a\ttest,\n\n12 34 - - naïve\r\n\x0b\x0cend. "
 
 

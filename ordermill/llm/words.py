@@ -28,7 +28,10 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroups rows so that the `text` of a chunk exceeds `chunk_bytes` by at most one document."""
+    """Regroups rows so that the `text` of a chunk exceeds `chunk_bytes` by at most one document.
+
+    Arrow would keep the memory that a chunk needed for as long as the worker lives, so it is handed back.
+    """
     pending, room = [], chunk_bytes
     for batch in batches:
         ends = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
@@ -41,8 +44,10 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
             if room <= 0:
                 yield pa.concat_batches(pending)
                 pending, room = [], chunk_bytes
+                pa.default_memory_pool().release_unused()
     if pending:
         yield pa.concat_batches(pending)
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
