@@ -250,7 +250,8 @@ def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
 
 
 def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("set", "root").toDF("a", "b")).withColumnRenamed("node", "set")
+    edges = links.select("set", "root").toDF("a", "b")
+    components = connected_components(edges, words_per_task(sets.sparkSession)).withColumnRenamed("node", "set")
     return sets.join(components, "set", "left").withColumn("component", F.coalesce("component", "set"))
 
 
