@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -130,8 +130,9 @@ def align(chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int])
 
 
 def _edit_distance(words: Sequence[int], source: Sequence[int]) -> int | None:
+    shift = len(source) - len(words)
     for edits, front in enumerate(islice(_wavefronts(words, source), _MAX_GAP_EDITS + 1)):
-        if front.get(len(source) - len(words)) == len(words):
+        if abs(shift) <= edits and front[edits + shift] == len(words):
             return edits
     return None
 
@@ -140,26 +141,29 @@ def _extend(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, int]
     """How many words of each side the best alignment of their starts takes, and its edits."""
     best_score, best = 0, (0, 0, 0)
     for edits, front in enumerate(_wavefronts(words, source)):
-        paired, _, taken, shift = max((min(at, at + shift), -abs(shift), at, shift) for shift, at in front.items())
-        score = paired - _EDIT_COST * edits
+        paired = [at + shift if shift < 0 else at for shift, at in enumerate(front, -edits)]
+        most = max(paired)
+        score = most - _EDIT_COST * edits
         if score > best_score:
-            best_score, best = score, (taken, taken + shift, edits)
-        elif score < best_score - _MAX_DROP:
+            shift = min((shift for shift, pairs in enumerate(paired, -edits) if pairs == most), key=abs)
+            best_score, best = score, (front[edits + shift], front[edits + shift] + shift, edits)
+        most_possible = min(len(words), len(source)) - _EDIT_COST * (edits + 1)
+        if score < best_score - _MAX_DROP or most_possible <= best_score:
             return best
 
 
-def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2 and more edits: how many words can be aligned, by how many more of the source they take."""
-    front = {0: 0}
-    while True:
-        for shift, at in front.items():
-            while at < len(words) and at + shift < len(source) and words[at] == source[at + shift]:
+def _wavefronts(words: Sequence[int], source: Sequence[int]) -> Iterator[list[int]]:
+    """For e = 0, 1, 2 and more edits: how many words can be aligned with -e to e more words of the source."""
+    length, source_length = len(words), len(source)
+    reached = [0]
+    for edits in count():
+        front = []
+        for shift, at in enumerate(reached, -edits):
+            end = length if length < source_length - shift else source_length - shift
+            while at < end and words[at] == source[at + shift]:
                 at += 1
-            front[shift] = at
+            front.append(at if at < end else end)
         yield front
-        edited = dict(front)
-        for shift, at in front.items():
-            for new_shift, new_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
-                if edited.get(new_shift, -1) < new_at <= min(len(words), len(source) - new_shift):
-                    edited[new_shift] = new_at
-        front = edited
+        advanced = [at + 1 for at in front]
+        # A word of the source is skipped, a word is replaced, or a word of the text is skipped.
+        reached = map(max, [0, 0, *front], [0, *advanced, 0], [*advanced, 0, 0])
