@@ -39,7 +39,7 @@ _SHARD_LOADS_PER_CALL = 3
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. Its tables lie in the checkpoint folder until the application ends."""
+    """A trained model. Its tables last until the application ends; `katz_files.save_model` keeps them."""
 
     order: int
     vocabulary: Vocabulary

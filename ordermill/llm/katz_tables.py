@@ -45,6 +45,7 @@ class Smoothing:
 
     def __init__(self, ranking: Ranking, spectra: np.ndarray):
         self.ranking = ranking
+        self.spectra = spectra
         words = [ranking.words_seen(times) for times in range(1, spectra.shape[1] + 1)]
         self._ratios = [good_turing(np.array(spectrum, float)) for spectrum in (words, *spectra)]
         freed = np.diff(ranking.first_ids) @ (ranking.counts - self.discounted(1, ranking.counts))

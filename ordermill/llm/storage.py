@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.sources.folders import Folder, OwnFolder
 from ordermill.sources.scratch import materialize, materialized
 
 # Writer options for rows of several megabytes that are compressed already.
@@ -42,6 +43,17 @@ def store_briefly(rows: DataFrame, options: Mapping[str, str] | None = None) ->
         yield table
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
+    """A folder for a lasting result. It appears at `path`, which must be free, only if the block succeeds."""
+    target = Folder(spark, path)
+    if target.exists():
+        raise FileExistsError(path)
+    with Folder(spark, target.uri().rpartition("/")[0]).staging() as staged:
+        yield staged
+        staged.publish_as(target)
+
+
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
     """Only the step that changed a setting puts it back, so steps that overlap leave the session as it was."""

@@ -24,11 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.expressions import or_empty
 from ordermill.llm.rows import by_id, repeat
-from ordermill.llm.storage import store, store_briefly
+from ordermill.llm.storage import new_folder, store, store_briefly
 from ordermill.llm.warc_records import Archive, Record, encode_record
 from ordermill.operators.skew import salted_join
 from ordermill.session import shuffle_partitions
-from ordermill.sources.folders import Folder
 
 RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
 
@@ -64,9 +63,6 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     A null id or URL is left out of the header, and white space in a URL is percent-encoded.
     `date` is the time of capture, such as `2024-05-01T00:00:00Z`, and `level` that of gzip.
     """
-    target = Folder(pages.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
     captures = pages.select(by_id("page_id", "url").alias("page"), or_empty("html").cast("binary").alias("payload"))
     size = F.length("payload")
     # SHA-1 goes into the header as is customary, but it has known collisions, so SHA-256 decides what is equal.
@@ -77,13 +73,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     described = {"size": size, "sha1": F.sha1("payload")}
     sightings = comparable.withColumns(described).groupBy("content", *described, "page").count()
 
-    parent = Folder(target.spark, target.uri().rpartition("/")[0])
-    with store_briefly(sightings) as sightings, parent.staging() as staged:
+    with new_folder(pages.sparkSession, folder) as staged, store_briefly(sightings) as sightings:
         records = originals.withColumns(described).unionByName(_revisits(sightings), allowMissingColumns=True)
         write = partial(_write_archive, folder=staged.uri(), date=date, level=level)
         records = records.select("page.page_id", "page.url", "content", *described, "payload")
         records.mapInArrow(write, "n long").write.format("noop").mode("append").save()
-        staged.publish_as(target)
 
 
 def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = None, payloads: bool = True) -> DataFrame:

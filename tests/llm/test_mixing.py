@@ -10,9 +10,8 @@ from tests.llm.corpus import documents, odd_documents, prose, split, tally
 def corpus():
     draw = random.Random(5)
     sources = draw.choices(["hot", "B", "d", "e", "tiny"], [60, 14, 14, 10, 1], k=600)
-    return odd_documents() + [
-        (n, prose(n, draw.randrange(90)), s) for n, s in enumerate(sources)
-    ] + [(999, " ", "blank")]
+    ordinary = [(number, prose(number, draw.randrange(90)), source) for number, source in enumerate(sources)]
+    return [*odd_documents(), *ordinary, (999, " ", "blank")]
 
 
 def reshared_targets(sizes, weights):

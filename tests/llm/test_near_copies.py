@@ -39,9 +39,8 @@ def corpus():
 @pytest.mark.parametrize(("percent", "width"), [(75, 5), (40, 2)])
 def test_groups_and_link_counts_equal_comparing_all_pairs(spark, small_tasks, percent, width):
     found = find_near_copies(documents(spark, corpus()), percent / 100, width)
-    assert tally(
-        found, "doc_id", "n_shingles", "component_id", "n_links"
-    ) == compare_all_pairs(corpus(), percent, width)
+    expected = compare_all_pairs(corpus(), percent, width)
+    assert tally(found, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
 def test_skipping_connected_sets_gives_the_same_groups(spark, small_tasks):
