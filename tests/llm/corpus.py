@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import INTEGER, TEXT, struct_of
@@ -71,7 +71,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *extra, F.create_map(F.lit("k"), F.lit(1)).alias("tags")).coalesce(3)
 
 
-def tally(rows: DataFrame, *columns: str) -> Counter:
+def tally(rows: DataFrame, *columns: Column | str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 
 
