@@ -60,8 +60,9 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-        """Counts the rows of each key, or adds up the column `weight` if they have been counted before."""
-        sizes = rows.groupBy(_digest(keys)).agg(F.sum(weight or F.lit(1)).alias("size"))
+        """Counts the rows of each key. Given one row per key, with its count in `weight`, it shuffles none."""
+        counts = rows.select(_digest(keys), weight) if weight else rows.groupBy(_digest(keys)).count()
+        sizes = counts.toDF("digest", "size")
         share = F.greatest(sizes.select(F.sum("size")).scalar() / _shares(rows), F.lit(1))
         hot = sizes.select("digest", F.ceil(F.col("size") / share).alias("slices")).where("slices > 1").collect()
         return cls(list(keys), {digest: range(1, slices + 1) for digest, slices in hot})

@@ -51,6 +51,10 @@ def test_only_the_oversized_key_is_hot(rows):
     assert_rows(rows.where(HotKeys.measure(rows, ["key"]).is_hot).select("key").distinct(), [(0,)])
 
 
+def test_keys_that_were_counted_before_get_the_same_slices(rows):
+    assert HotKeys.measure(rows.groupBy("key").count(), ["key"], weight="count") == HotKeys.measure(rows, ["key"])
+
+
 def test_a_small_table_is_sliced_like_a_large_one(rows, configure):
     configure("spark.sql.files.openCostInBytes", "4m")
     assert HotKeys.measure(rows, ["key"]).slices == 17
