@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,13 @@ _CLASSES_PER_DOUBLING = 2
 _SET_WEIGHT = 256
 
 
+class _Families(NamedTuple):
+    """Each `family` with its numbers of `members`, `home_parts` and `visitor_parts`, and those too large for a task."""
+
+    rows: DataFrame
+    hot: HotKeys
+
+
 def find_near_copies(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
 ) -> DataFrame:
@@ -74,8 +82,8 @@ def find_near_copies(
         store_briefly(_fold(documents), PACKED_ROWS) as sets,
     ):
         search = _compare if count_links else _connect
-        groups = store(_groups(sets, search(sets, _members(sets), similarity)))
-        hot = HotKeys.measure(groups, ["fingerprint"], weight="copies")
+        groups = _groups(sets, search(sets, _members(sets), similarity))
+        hot = HotKeys.measure(sets, ["fingerprint"], weight="copies")
         itself = by_id("doc_id", "row_hash")
         first = F.coalesce("first", itself)
         found = hot.salted_join(documents, groups, salt=["row_hash"], how="left").select(
@@ -172,48 +180,44 @@ def _members(sets: DataFrame) -> DataFrame:
             return store(visitors.union(homes.select("set", "weight", "home", F.lit(True))))
 
 
-def _compare(sets: DataFrame, members: DataFrame, similarity: Fraction, all_tiles: bool = True) -> DataFrame:
+def _compare(sets: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
     """Per tile and linked set: the documents that it `links` with there, and a `root` that it is connected to."""
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, similarity)
-
-    seated = store(_seats(members, all_tiles)).join(sets.select("set", "copies", "n_shingles", "tokens"), "set")
-    return store(seated.groupBy("family", "tree", "probes").applyInArrow(join_tile, "set long, root long, links long"))
+    return _search_tiles(sets, _seats(members, _families(members), all_tiles=True), similarity)
 
 
 def _connect(sets: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
     """Like `_compare`, but without the pairs inside a family's core, the most sets that a first look connects."""
-    links = _compare(sets, members, similarity, all_tiles=False)
-    weight = F.sum("weight").alias("weight")
-    families = members.where("at_home").groupBy("family").agg(weight)
-    large = store(families.where(F.col("weight") > _part_weight(sets)).select("family"))
+    families = _families(members)
+    links = _search_tiles(sets, _seats(members, families, all_tiles=False), similarity)
+    large = families.rows.where("home_parts > 1").select("family")
     if large.isEmpty():
         return links
-    members = store(_with_components(salted_join(members, large, ["family"], salt=["set"]), links))
-    shares = members.where("at_home").groupBy("family", "component").agg(weight)
+    members = store(_with_components(families.hot.salted_join(members, large, salt=["set"]), links))
+    shares = members.where("at_home").groupBy("family", "component").agg(F.sum("weight").alias("weight"))
     cores = store(shares.groupBy("family").agg(F.max_by("component", "weight").alias("core")))
     # Visitors aren't compared with each other, so the core visits and all other sets are at home.
-    recast = salted_join(members, cores, ["family"], salt=["set"]).withColumn("at_home", F.expr("component != core"))
+    recast = families.hot.salted_join(members, cores, salt=["set"]).withColumn("at_home", F.expr("component != core"))
     return links.union(_compare(sets, recast, similarity))
 
 
-def _part_weight(rows: DataFrame) -> int:
-    return words_per_task(rows.sparkSession) // 2 + 1
+def _families(members: DataFrame) -> _Families:
+    at_home, part_weight = F.col("at_home"), words_per_task(members.sparkSession) // 2 + 1
+
+    def parts(belongs: Column) -> Column:
+        return F.ceil(F.sum(F.when(belongs, F.col("weight")).otherwise(0)) / part_weight)
+
+    sizes = F.count("*").alias("members"), parts(at_home).alias("home_parts"), parts(~at_home).alias("visitor_parts")
+    rows = store(members.groupBy("family").agg(*sizes).where("home_parts > 0"))
+    return _Families(rows, HotKeys.measure(rows, ["family"], weight="members"))
 
 
-def _seats(members: DataFrame, all_tiles: bool) -> DataFrame:
-    """Deals a family's sets into parts, those at home first, and seats each set in the tiles of its part.
+def _seats(members: DataFrame, families: _Families, all_tiles: bool) -> DataFrame:
+    """Deals a family's sets into parts, those at home first, and names the `partners` of each set's `part`.
 
     A part at home forms a tile with itself and with all later parts; unless `all_tiles`, only the first does.
     """
     at_home, part = F.col("at_home"), F.col("part")
     home_parts, visitor_parts = F.col("home_parts"), F.col("visitor_parts")
-
-    def parts(belongs: Column) -> Column:
-        return F.ceil(F.sum(F.when(belongs, F.col("weight")).otherwise(0)) / _part_weight(members))
-
-    families = members.groupBy("family").agg(parts(at_home).alias("home_parts"), parts(~at_home).alias("visitor_parts"))
     lot = F.xxhash64("set")
     dealt = F.when(at_home, F.pmod(lot, home_parts)).otherwise(home_parts + F.pmod(lot, visitor_parts))
     hosts = home_parts if all_tiles else F.lit(1)
@@ -222,12 +226,22 @@ def _seats(members: DataFrame, all_tiles: bool) -> DataFrame:
         .when(at_home, F.array(F.lit(0), part))
         .otherwise(F.sequence(F.lit(0), hosts - 1))
     )
-    return (
-        salted_join(members, store(families.where(home_parts > 0)), ["family"], salt=["set"])
-        .withColumn("part", dealt)
-        .select("set", "family", "part", F.explode(partners).alias("partner"))
+    seated = families.hot.salted_join(members, families.rows, salt=["set"]).withColumn("part", dealt)
+    return seated.select("set", "family", "part", partners.alias("partners"))
+
+
+def _search_tiles(sets: DataFrame, seats: DataFrame, similarity: Fraction) -> DataFrame:
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _join_tile(tile, similarity)
+
+    tiles = (
+        seats.join(sets.select("set", "copies", "n_shingles", "tokens"), "set")
+        .withColumn("partner", F.explode("partners"))
         .withColumns({"tree": F.least("part", "partner"), "probes": F.greatest("part", "partner")})
+        .drop("partner", "partners")
+        .groupBy("family", "tree", "probes")
     )
+    return store(tiles.applyInArrow(join_tile, "set long, root long, links long"))
 
 
 def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
