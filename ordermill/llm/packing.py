@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.rows import carried, with_carried
 from ordermill.llm.storage import store
+from ordermill.session import shuffle_partitions
 
 _POOL_BITS = 32
 
@@ -34,7 +35,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
     numbered = store(pieces.select(carried(pieces.columns), length, F.monotonically_increasing_id().alias("row")))
     pools = max(1, math.ceil(numbered.count() / pool_size))
     fitting = numbered.where(length.between(1, capacity))
-    pooled = fitting.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(pools)).alias("pool")).groupBy("pool")
+    pooled = fitting.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(pools)).alias("pool"))
+    # A pool is few bytes and much work, so adaptive execution, which goes by bytes, would give one task many.
+    pooled = pooled.repartition(shuffle_partitions(pieces.sparkSession), "pool").groupBy("pool")
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, capacity)
