@@ -95,8 +95,8 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int | Non
     return scores, previous
 
 
-def best_chains(anchors: Sequence[Anchor], min_anchored: int, min_words: int) -> Iterator[list[Anchor]]:
-    """Disjoint chains, best first, with `min_anchored` words that aren't yet certain to lie in a passage."""
+def best_chains(anchors: Sequence[Anchor], min_words: int) -> Iterator[list[Anchor]]:
+    """Disjoint chains, best first, with any word that isn't yet certain to lie in a passage."""
     scores, previous = chain_scores(anchors)
     unused = set(range(len(anchors)))
     origin = anchors[0].start
@@ -107,7 +107,7 @@ def best_chains(anchors: Sequence[Anchor], min_anchored: int, min_words: int) ->
             unused.remove(index)
             chain.append(anchors[index])
             index = previous[index]
-        if sum(certain.count(0, link.start - origin, link.end - origin) for link in chain) >= min_anchored:
+        if any(certain.count(0, link.start - origin, link.end - origin) for link in chain):
             for link in chain:
                 if link.length >= min_words:
                     certain[link.start - origin : link.end - origin] = b"\1" * link.length

@@ -1,7 +1,7 @@
 """Finds and removes passages that repeat across documents, word for word or with small edits.
 
-1. Seeds are the minimizers among a document's runs of 8 words, which survive edits, and among its runs
-   of a whole passage's length, which no shorter quotation elsewhere can draw away.
+1. Seeds are all of a document's runs of 8 words, which survive edits, and all its runs of a whole
+   passage's length, which no shorter quotation elsewhere can draw away.
 2. Seeds that occur once in the corpus are dropped. Each other occurrence is joined to the seed's
    first one, so a passage in a million documents makes a million pairs and not a trillion.
 3. The matches between two documents are chained in order, with gap costs, through a Fenwick tree.
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import compress, pairwise
 
 import numpy as np
@@ -54,20 +54,24 @@ _MARGIN_WORDS = 128
 
 @dataclass(frozen=True)
 class Seeding:
-    """Passages have at least `min_words`. Of every `window` consecutive runs of words, one is a seed."""
+    """Passages have at least `min_words`, of which `seed_words` in a row are unedited."""
 
     min_words: int = 40
     seed_words: int = 8
-    window: int = 11
+
+    @property
+    def shortest(self) -> int:
+        """The length of the shortest seeds."""
+        return min(self.seed_words, self.min_words)
 
 
 def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """One row per passage that a document shares with an earlier one, its source.
 
     The columns are `doc_id`, `row_hash`, `start`, `end` (exclusive), `source_doc_id`, `source_start`,
-    `source_end`, and the `edits` between the two. A verbatim repeat of `min_words + window - 1` words,
-    50 by default, always has a seed; shorter and edited ones have with high probability. Passages
-    that lie within another of the same document are left out, as are repeats within one document.
+    `source_end`, and the `edits` between the two. A verbatim repeat of `min_words` always has a seed,
+    and so has an edited one that keeps `seed_words` in a row. Passages that lie within another of the
+    same document are left out, as are repeats within one document.
 
     Earlier means a smaller `doc_id`, nulls last. Of rows that tie, repeated ones included, one counts
     as the earlier. Null, empty and short texts have no passages.
@@ -98,37 +102,47 @@ def _seeded_documents(docs: DataFrame, seeding: Seeding) -> Iterator[DataFrame]:
     """The documents that have seeds in common with others, with those seeds and their words."""
 
     def keys_of(block: Block) -> np.ndarray:
-        return _seeds(block, seeding)[0]
+        return _runs(block, seeding.shortest)[1]
 
     def describe(block: Block, count_of: ValuesOf) -> pa.Table:
-        seeds = _seeds(block, seeding)
-        return _describe(block, seeds[:, count_of(seeds[0]) > 0])
+        return _describe(block, _shared_seeds(block, seeding, count_of))
 
     with ExitStack() as result:
         with (
             word_blocks(docs, row_hash(docs)) as corpus,
-            count_keys(corpus, keys_of, 4 / (seeding.window + 1), key_bits=32, min_count=2) as shared,
+            count_keys(corpus, keys_of, key_bits=32, min_count=2) as shared,
         ):
             described = look_up(corpus, shared, keys_of, describe, _DOCUMENTS)
             documents = result.enter_context(store_briefly(described, PACKED_ROWS | {"compression": "zstd"}))
         yield documents
 
 
-def _seeds(block: Block, seeding: Seeding) -> np.ndarray:
-    """The hash, document, start and length of each seed, as four rows."""
-    words, window = block.vocabulary[block.codes], seeding.window
-    owners, places = places_in_documents(block.lengths)
-    words_left = block.lengths[owners] - places
+def _runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place in the block and the hash of every run of `length` words within a document."""
+    words_left = np.repeat(bounds_of(block.lengths)[1:], block.lengths) - np.arange(len(block.codes))
+    at = np.flatnonzero(words_left >= length)
+    return at, window_hashes(block.vocabulary[block.codes], length)[at]
+
 
-    def slide(pick: np.ufunc, padded: np.ndarray) -> np.ndarray:
-        return reduce(pick, (padded[step : step + len(words)] for step in range(window)))
+def _shared_seeds(block: Block, seeding: Seeding, count_of: ValuesOf) -> np.ndarray:
+    """The hash, document, start and length of each seed that may recur, as four rows.
 
-    found = []
-    for length in {seeding.seed_words, seeding.min_words}:
-        hashes = window_hashes(words, length)
-        lowest = np.where(words_left >= length + window - 1, slide(np.minimum, np.pad(hashes, (0, window - 1))), -1)
-        at = np.flatnonzero(hashes == slide(np.maximum, np.pad(lowest, (window - 1, 0), constant_values=-1)))
-        found.append((hashes[at], owners[at], places[at], np.full(len(at), length)))
+    Long seeds need no count of their own: one can recur only if all the short ones in it do.
+    """
+    bounds = bounds_of(block.lengths)
+
+    def located(at: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
+        owners = np.searchsorted(bounds, at, side="right") - 1
+        return np.stack([hashes, owners, at - bounds[owners], np.full(len(at), length)])
+
+    at, hashes = _runs(block, seeding.shortest)
+    recurs = count_of(hashes) > 0
+    found = [located(at[recurs], hashes[recurs], seeding.shortest)]
+    if further := seeding.min_words - seeding.shortest:
+        recurring_before = bounds_of(np.bincount(at[recurs], minlength=len(block.codes)))
+        at, hashes = _runs(block, seeding.min_words)
+        recurs = recurring_before[at + further + 1] - recurring_before[at] > further
+        found.append(located(at[recurs], hashes[recurs], seeding.min_words))
     return np.concatenate(found, axis=1)
 
 
@@ -162,14 +176,13 @@ def _chains(documents: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _chain_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    min_anchored = min(2 * seeding.seed_words, seeding.min_words)
     for batch in batches:
         matches = batch["matches"].values.to_numpy().astype(np.int64)
         pairs = zip(batch["row"].to_pylist(), batch["source_row"].to_pylist(), strict=True)
         chains = []
         for pair, (first, end) in zip(pairs, pairwise(batch["matches"].offsets.to_pylist()), strict=True):
             merged = merge_seeds(*matches[first:end].reshape(-1, 3).T)
-            for chain in best_chains(merged, min_anchored, seeding.min_words):
+            for chain in best_chains(merged, seeding.min_words):
                 low, source_low = max(chain[0].start - _MARGIN_WORDS, 0), max(chain[0].source_start - _MARGIN_WORDS, 0)
                 high, source_high = chain[-1].end + _MARGIN_WORDS, chain[-1].source_end + _MARGIN_WORDS
                 anchors = [(start - low, source_start - source_low, length) for start, source_start, length in chain]

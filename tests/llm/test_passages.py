@@ -20,6 +20,17 @@ def filler(name, length):
     return " ".join(f"{name}-{number}" for number in range(length))
 
 
+def replaced(text, places, name):
+    return " ".join(f"{name}x{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
+def best_span(words, source):
+    """By trying all spans of two equally long texts: the best with 8 equal words in a row, if there is one."""
+    same = "".join("01"[ours == theirs] for ours, theirs in zip(words, source, strict=True))
+    spans = [(start, end) for end in range(len(same) + 1) for start in range(end) if "1" * 8 in same[start:end]]
+    return max(spans, key=lambda at: (same.count("1", *at) - 2 * same.count("0", *at), at[0] - at[1]), default=None)
+
+
 def test_chain_scores_equal_trying_every_predecessor():
     draw = random.Random(14)
     anchors = sorted(Anchor(draw.randrange(300), draw.randrange(300), draw.randint(1, 20)) for _ in range(200))
@@ -70,6 +81,35 @@ def test_edited_passages_are_chained_and_aligned(spark):
         assert found.edits == edit_distance(ours, theirs) <= 8
 
 
+def test_short_edited_passages_cover_the_best_of_all_spans(spark):
+    # The texts and their edits are made up for the test.
+    draw, rows, expected = random.Random(6), [], set()
+    for n in range(240):
+        length, edits = draw.randint(50, 80), draw.randint(3, 6)
+        evenly = [length * (edit + 1) // (edits + 1) for edit in range(edits)]
+        source = filler(n, length)
+        text = replaced(source, evenly if n % 2 else draw.sample(range(length), edits), n)
+        rows += [(n, source, "s"), (1000 + n, text, "s")]
+        start, end = best_span(text.split(), source.split()) or (0, 0)
+        if end - start >= 40:
+            expected.add((1000 + n, start, end, n))
+    words = {doc_id: text.split() for doc_id, text, _ in rows}
+    passages = {found.doc_id: found for found in find_passages(documents(spark, rows)).collect()}
+    assert len(expected) > 200
+    assert not {doc_id for doc_id, *_ in expected} - passages.keys()
+    for doc_id, start, end, source_doc_id in expected:
+        found = passages[doc_id]
+        assert found.source_doc_id == source_doc_id and found.start <= start and found.end >= end
+        theirs = words[source_doc_id][found.source_start : found.source_end]
+        assert found.edits == edit_distance(words[doc_id][found.start : found.end], theirs)
+
+
+def test_verbatim_passages_of_the_least_length_are_found(spark):
+    rows = [(n + later, f"own{n + later} {filler(n, 40 - n % 2)}", "s") for n in range(20) for later in (0, 100)]
+    found = tally(find_passages(documents(spark, rows)), "doc_id", "start", "end", "source_doc_id")
+    assert found == {(100 + n, 1, 41, n): 1 for n in range(0, 20, 2)}
+
+
 def test_odd_rows(spark):
     rows = odd_documents(30_000) + [(1, "la " * 500, None), (2, "la " * 500, None)]
     assert tally(find_passages(documents(spark, rows)), "doc_id", "start", "end", "source_doc_id").keys() >= {
