@@ -54,6 +54,7 @@ KNOWN_FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=20, min_bits=3.6),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, window=20, min_bits=3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_bits=4.0),
 )
 
@@ -61,7 +62,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[^0-9]+$",  # compound words and identifiers
     r"^[0-9]+$",  # long numbers
-    r"^[a-z0-9]*+[/-][a-z0-9/_-]*+$",  # paths and slugs
+    r"^(?!.*[a-z0-9]{24})[a-z0-9]*+[/-][a-z0-9/_-]*+$",  # paths and slugs, unless a segment fills a base64 window
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity checksums
     r"(?i:example|placeholder|redacted|changeme)",  # stand-ins in documentation

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -89,6 +90,29 @@ def test_entropy_finds_a_key_even_inside_padding(spark):
     ]
 
 
+def lower_case_tokens(length):
+    # Made up for the test.
+    draw = random.Random(length)
+    tokens = ("".join(draw.choices(string.ascii_lowercase + string.digits, k=length)) for _ in range(200))
+    return [token for token in tokens if not token.isalpha()]
+
+
+@pytest.mark.parametrize("length", [24, 32])
+def test_entropy_finds_lower_case_tokens(spark, length):
+    found = scan(spark, lower_case_tokens(length))
+    assert sum(map(bool, found)) >= 0.95 * len(found)
+
+
+def test_a_prefix_does_not_make_a_token_a_slug(spark):
+    # Made up for the test.
+    token = "q7zt1lwx9brk2vm8ypc4sjd6nhg0a5e3"
+    assert scan(spark, [f"key-{token}", f"hooks/v2/{token}/send", "docs/2031/internationalization-quick-jump"]) == [
+        [("entropy_base64", 0, 36), ("entropy_base36", 4, 36)],
+        [("entropy_base64", 0, 46), ("entropy_base36", 9, 41)],
+        [],
+    ]
+
+
 def test_the_allow_list_suppresses_only_what_entropy_finds(spark):
     harmless = [
         f"sha256-{RANDOM_LOOKING}",
