@@ -14,6 +14,10 @@ _GAP_COST = 0.25
 _MAX_GAP_EDITS = 8
 # Beyond its anchors, a passage gains one point per word and pays for edits, until it has dropped too far.
 _EDIT_COST, _MAX_DROP = 3, 12
+# Fewer equal words don't pay for the edit before them, so an extension ends in at least so many.
+END_WORDS = _EDIT_COST
+# How many words are fetched on either side of a chain for its extension.
+MARGIN_WORDS = 128
 
 
 class Anchor(NamedTuple):
@@ -41,6 +45,11 @@ class Passage(NamedTuple):
     source_end: int
     edits: int
 
+    @property
+    def length(self) -> int:
+        """The words of the shorter span."""
+        return min(self.end - self.start, self.source_end - self.source_start)
+
 
 class _PrefixMaxima:
     """A Fenwick tree of (value, item) that can only rise."""
@@ -96,22 +105,36 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int | Non
 
 
 def best_chains(anchors: Sequence[Anchor], min_words: int) -> Iterator[list[Anchor]]:
-    """Disjoint chains, best first, with any word that isn't yet certain to lie in a passage."""
+    """Disjoint chains with any word that isn't yet certain to lie in a passage.
+
+    The best come first, but those that add few words wait, so that a stutter doesn't give one per word.
+    """
     scores, previous = chain_scores(anchors)
     unused = set(range(len(anchors)))
     origin = anchors[0].start
     certain = bytearray(max(anchor.end for anchor in anchors) - origin)
+
+    def added_words(chain: list[Anchor]) -> int:
+        return sum(certain.count(0, link.start - origin, link.end - origin) for link in chain)
+
+    def taken(chain: list[Anchor]) -> list[Anchor]:
+        for link in chain:
+            if link.length >= min_words:
+                certain[link.start - origin : link.end - origin] = b"\1" * link.length
+        return chain[::-1]
+
+    waiting = []
     for index in sorted(unused, key=lambda index: -scores[index]):
         chain = []
         while index in unused:
             unused.remove(index)
             chain.append(anchors[index])
             index = previous[index]
-        if any(certain.count(0, link.start - origin, link.end - origin) for link in chain):
-            for link in chain:
-                if link.length >= min_words:
-                    certain[link.start - origin : link.end - origin] = b"\1" * link.length
-            yield chain[::-1]
+        if added_words(chain) >= min_words:
+            yield taken(chain)
+        else:
+            waiting.append(chain)
+    yield from (taken(chain) for chain in sorted(waiting, key=added_words, reverse=True) if added_words(chain))
 
 
 def align(chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int]) -> Iterator[Passage]:
@@ -129,6 +152,42 @@ def align(chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int])
         first, edits = right, 0
 
 
+def drift(length: np.ndarray, seed_words: int) -> np.ndarray:
+    """How many more words one side of a passage can have, from a seed to an end, if the other has `length`."""
+    return length * max(_MAX_GAP_EDITS / seed_words, 1 / _EDIT_COST)
+
+
+def may_grow(words: np.ndarray, sources: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of rows: how many words they start with alike, and whether `align` can get beyond those.
+
+    It can't if the edits allowed in a gap lead to no run that could be an anchor or pay for an edit,
+    and an extension has dropped too far by then. These are `_wavefronts` for all pairs at once.
+    """
+    height, width = words.shape
+    reached, grows = np.zeros((height, 1), np.int64), np.zeros(height, bool)
+    for edits in range(_MAX_GAP_EDITS + 1):
+        shifts = np.arange(-edits, edits + 1)
+        front = reached.copy()
+        pairs, lanes = np.divmod(np.arange(front.size), len(shifts))
+        while len(pairs):
+            at = front[pairs, lanes]
+            source_at = at + shifts[lanes]
+            same = words[pairs, np.minimum(at, width - 1)] == sources[pairs, np.minimum(source_at, width - 1)]
+            same &= np.maximum(at, source_at) < width
+            pairs, lanes = pairs[same], lanes[same]
+            front[pairs, lanes] += 1
+        if edits:
+            grows |= (front - reached >= min(END_WORDS, seed_words)).any(axis=1)
+        else:
+            exact = front[:, 0]
+        reached = np.zeros((height, len(shifts) + 2), np.int64)
+        for lane, advanced in enumerate((front + 1, front + 1, front)):
+            ahead = reached[:, lane : lane + len(shifts)]
+            np.maximum(ahead, advanced, out=ahead)
+    paired = (front + np.minimum(shifts, 0)).max(axis=1)
+    return exact, grows | (paired - _EDIT_COST * _MAX_GAP_EDITS >= exact - _MAX_DROP)
+
+
 def _edit_distance(words: Sequence[int], source: Sequence[int]) -> int | None:
     shift = len(source) - len(words)
     for edits, front in enumerate(islice(_wavefronts(words, source), _MAX_GAP_EDITS + 1)):

@@ -6,27 +6,30 @@
    first one, so a passage in a million documents makes a million pairs and not a trillion.
 3. The matches between two documents are chained in order, with gap costs, through a Fenwick tree.
 4. The words around each chain are fetched from both documents and aligned.
+5. Seeds that still lie in no passage are tried with all their earlier holders, in tiles of bounded size,
+   and the matches found go through steps 3 and 4 too.
 
 Words are compared by hash, with A to Z lower-cased, and positions count words from 0.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.llm.blocks import Block, as_lists, places_in_documents, window_hashes, word_blocks
-from ordermill.llm.chaining import Anchor, Passage, align, best_chains, merge_seeds
+from ordermill.llm.blocks import Block, as_lists, window_hashes, word_blocks
+from ordermill.llm.chaining import MARGIN_WORDS, Anchor, Passage, align, best_chains, merge_seeds
 from ordermill.llm.expressions import SPACE, WORD
 from ordermill.llm.key_tables import ValuesOf, count_keys, look_up
+from ordermill.llm.partners import MATCHES, WORD_TYPE, match_holders
 from ordermill.llm.rows import CARRIED, by_id, keyed_rows, row_hash, row_key, with_carried
 from ordermill.llm.storage import PACKED_ROWS, store, store_briefly
 from ordermill.llm.words import bounds_of
@@ -48,8 +51,16 @@ _CHAINS = pa.schema(
     | {"anchors": pa.list_(_INTS)}
 )
 _PASSAGES = pa.schema(dict.fromkeys(("row", "doc_id", "row_hash", "source_doc_id", *Passage._fields), pa.int64()))
-_WORD_TYPE = np.dtype(np.uint32)
-_MARGIN_WORDS = 128
+# A seed `is_open` if one of its words lies in no passage yet, and `leads` unless it follows an open one.
+_PLACES = pa.schema(
+    dict.fromkeys(("row", "doc_id", "rank"), pa.int64())
+    | {"is_tied": pa.bool_(), "seed": pa.int64(), "previous": pa.int64()}
+    | {"start": pa.int32(), "is_open": pa.bool_(), "leads": pa.bool_()}
+)
+# Values of `previous` that no hash has: a place follows no seed, or must be paired whatever it follows.
+_NO_SEED, _ANY_SEED = -1, -2
+_TILE_PLACES = 2048
+_SEED_SHARES = 3
 
 
 @dataclass(frozen=True)
@@ -77,8 +88,8 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     as the earlier. Null, empty and short texts have no passages.
     """
     with _seeded_documents(docs, seeding) as documents:
-        chains = _with_excerpts(_chains(documents, seeding), documents)
-        aligned = chains.mapInArrow(partial(_align_chains, seeding), from_arrow_schema(_PASSAGES))
+        first = store(_aligned(_chains_with_first_holders(documents, seeding), documents, seeding))
+        aligned = first.union(_aligned(_chains_with_any_holder(documents, first, seeding), documents, seeding))
         in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), "edits", "source_doc_id", "source_start")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         outermost = aligned.withColumn("reach", reach).where(F.col("end") > F.coalesce("reach", F.lit(0)))
@@ -149,7 +160,7 @@ def _shared_seeds(block: Block, seeding: Seeding, count_of: ValuesOf) -> np.ndar
 def _describe(block: Block, seeds: np.ndarray) -> pa.Table:
     hashes, owners, starts, lengths = seeds[:, np.argsort(seeds[1], kind="stable")]
     involved, counts = np.unique(owners, return_counts=True)
-    words, bounds = block.vocabulary.astype(_WORD_TYPE)[block.codes], bounds_of(block.lengths)
+    words, bounds = block.vocabulary.astype(WORD_TYPE)[block.codes], bounds_of(block.lengths)
     return pa.table(
         [
             block.first_row + involved,
@@ -162,17 +173,116 @@ def _describe(block: Block, seeds: np.ndarray) -> pa.Table:
     )
 
 
-def _chains(documents: DataFrame, seeding: Seeding) -> DataFrame:
+@contextmanager
+def _with_summaries(
+    seeds: DataFrame, summary: Sequence[Column], finish: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """What `finish` keeps of the rows, given the `summary` and the `uses` of each one's seed.
+
+    As rows, the seeds outweigh the text, so only a share of them is being shuffled at any time.
+    """
+    with ExitStack() as results:
+        shares = []
+        for number in range(_SEED_SHARES):
+            share = seeds.where(F.col("seed") % _SEED_SHARES == number)
+            with store_briefly(share.groupBy("seed").agg(*summary, F.count("*").alias("uses"))) as per_seed:
+                joined = HotKeys.measure(per_seed, ["seed"], weight="uses").salted_join(share, per_seed, salt=["row"])
+                shares.append(results.enter_context(store_briefly(finish(joined))))
+        yield reduce(DataFrame.union, shares)
+
+
+def _chains_with_first_holders(documents: DataFrame, seeding: Seeding) -> DataFrame:
+    def matches_of(rows: DataFrame) -> DataFrame:
+        return rows.where("row != source_row").select(*MATCHES.names)
+
     seeds = documents.select("row", "doc_id", F.inline(F.arrays_zip("seed", "start", "length")))
     first = F.min(by_id("doc_id", "row", "start"))
-    sources = seeds.groupBy("seed").agg(
-        first["row"].alias("source_row"), first["start"].alias("source_start"), F.count("*").alias("uses")
+    source = first["row"].alias("source_row"), first["start"].alias("source_start")
+    with _with_summaries(seeds, source, matches_of) as matches:
+        return _chains(matches, seeding)
+
+
+def _chains_with_any_holder(documents: DataFrame, passages: DataFrame, seeding: Seeding) -> DataFrame:
+    """Chains for the seeds that `passages` leave open in any document but their first.
+
+    A seed is left out if all its places follow the same one, which then finds the same pairs.
+    """
+    spans = passages.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    ids = documents.select("row", "doc_id", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)).alias("rank"))
+    ties = ids.groupBy("rank").agg((F.count("*") > 1).alias("is_tied"))
+    known = salted_join(ids, ties, ["rank"], salt=["row"]).join(spans, "row", "left")
+    seeds = documents.select("row", "seed", "start", "length").join(known, "row")
+    places = seeds.mapInArrow(partial(_seed_places, seeding.shortest), from_arrow_schema(_PLACES))
+
+    def any_later(chosen: Column) -> Column:
+        return (F.max(F.when(chosen, F.col("rank"))) > F.min("rank")) | F.bool_or(chosen & F.col("is_tied"))
+
+    varies = F.min("previous") != F.max("previous")
+    wanted = any_later(F.col("leads")) | (varies & any_later(F.col("is_open")))
+    summary = F.count_if("is_open").alias("askers"), wanted.alias("wanted")
+    with store_briefly(places) as places, _with_summaries(places, summary, lambda rows: rows.where("wanted")) as chosen:
+        tiles = _tiles(chosen.drop("rank", "is_tied", "wanted"), documents, seeding.shortest)
+        matches = tiles.applyInArrow(lambda tile: match_holders(tile, seeding.min_words), from_arrow_schema(MATCHES))
+        return _chains(matches, seeding)
+
+
+def _seed_places(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_PLACES` of the short seeds. A stutter such as "la la la" is represented by its two ends."""
+    for batch in batches:
+        owners = batch["seed"].value_parent_indices().to_numpy()
+        seeds, starts, lengths = (batch[name].flatten().to_numpy() for name in ("seed", "start", "length"))
+        owners, seeds, starts = (column[lengths == length] for column in (owners, seeds, starts))
+        at = (owners << 32) + starts
+        repeats, is_repeated = np.zeros((2, len(at)), bool)
+        for period in range(1, length + 1):
+            same = (seeds[period:] == seeds[:-period]) & (at[period:] - at[:-period] == period)
+            repeats[period:] |= same
+            is_repeated[:-period] |= same
+        owners, seeds, starts, at = (column[~(repeats & is_repeated)] for column in (owners, seeds, starts, at))
+
+        spans = batch["spans"].flatten().flatten().to_numpy().reshape(-1, 2)
+        lows, highs = np.sort(spans.T + (batch["spans"].value_parent_indices().to_numpy() << 32))
+        # A seed is covered if it ends before the next gap between passages.
+        gap_starts, gap_ends = np.append(-1, highs), np.append(lows, np.iinfo(np.int64).max)
+        is_gap = gap_starts < gap_ends
+        is_open = gap_starts[is_gap][np.searchsorted(gap_ends[is_gap], at, side="right")] < at + length
+
+        follows = np.diff(at, prepend=-2) == 1
+        previous, leads = np.where(follows, np.roll(seeds, 1), _NO_SEED), is_open & ~(follows & np.roll(is_open, 1))
+        ids = (batch[name].take(owners) for name in ("row", "doc_id", "rank", "is_tied"))
+        yield pa.record_batch([*ids, seeds, previous, starts, is_open, leads], _PLACES)
+
+
+def _tiles(places: DataFrame, documents: DataFrame, length: int) -> GroupedData:
+    """Groups in which each open place of a seed, as one that `asks`, meets each of its places once."""
+    by_row = places.groupBy("row").agg(F.collect_list(F.struct(*places.drop("row").columns)).alias("places"))
+
+    def with_excerpt(place: Column) -> Column:
+        low, high = F.greatest(place["start"] - MARGIN_WORDS, F.lit(0)), place["start"] + length + MARGIN_WORDS
+        return place.withField("excerpt", _excerpt("words", low, high))
+
+    def parts(size: str, is_own: Column) -> Column:
+        count = F.ceil(F.col(size) / _TILE_PLACES)
+        own = F.array(F.pmod(F.xxhash64("row", "start"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    asks = F.col("asks")
+    return (
+        by_row.join(documents.select("row", "words"), "row")
+        .select("row", F.inline(F.transform("places", with_excerpt)), F.lit(length).alias("length"))
+        .withColumn("asks", F.explode(F.array_distinct(F.array(F.lit(False), "is_open"))))
+        .withColumn("previous", F.when(asks & F.col("leads"), _ANY_SEED).otherwise(F.col("previous")))
+        .withColumn("asker_part", parts("askers", asks))
+        .withColumn("holder_part", parts("uses", ~asks))
+        .drop("is_open", "leads", "uses", "askers")
+        .groupBy("seed", "asker_part", "holder_part")
     )
-    with store_briefly(sources) as sources:
-        matches = HotKeys.measure(sources, ["seed"], weight="uses").salted_join(seeds, sources, salt=["row"])
-        pairs = matches.where("row != source_row").groupBy("row", "source_row")
-        pairs = pairs.agg(F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("matches"))
-        return store(pairs.mapInArrow(partial(_chain_pairs, seeding), from_arrow_schema(_CHAINS)))
+
+
+def _chains(matches: DataFrame, seeding: Seeding) -> DataFrame:
+    pairs = matches.groupBy("row", "source_row")
+    pairs = pairs.agg(F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("matches"))
+    return store(pairs.mapInArrow(partial(_chain_pairs, seeding), from_arrow_schema(_CHAINS)))
 
 
 def _chain_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,25 +293,27 @@ def _chain_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterato
         for pair, (first, end) in zip(pairs, pairwise(batch["matches"].offsets.to_pylist()), strict=True):
             merged = merge_seeds(*matches[first:end].reshape(-1, 3).T)
             for chain in best_chains(merged, seeding.min_words):
-                low, source_low = max(chain[0].start - _MARGIN_WORDS, 0), max(chain[0].source_start - _MARGIN_WORDS, 0)
-                high, source_high = chain[-1].end + _MARGIN_WORDS, chain[-1].source_end + _MARGIN_WORDS
+                low, source_low = max(chain[0].start - MARGIN_WORDS, 0), max(chain[0].source_start - MARGIN_WORDS, 0)
+                high, source_high = chain[-1].end + MARGIN_WORDS, chain[-1].source_end + MARGIN_WORDS
                 anchors = [(start - low, source_start - source_low, length) for start, source_start, length in chain]
                 chains.append((*pair, low, high, source_low, source_high, anchors))
         if chains:
             yield pa.record_batch(list(zip(*chains, strict=True)), _CHAINS)
 
 
-def _with_excerpts(chains: DataFrame, documents: DataFrame) -> DataFrame:
-    def excerpt(words: str, low: str, high: str) -> Column:
-        size = _WORD_TYPE.itemsize
-        return F.substr(words, (F.col(low) * size + 1).cast("int"), ((F.col(high) - F.col(low)) * size).cast("int"))
+def _excerpt(words: str, low: Column, high: Column) -> Column:
+    size = WORD_TYPE.itemsize
+    return F.substr(words, (low * size + 1).cast("int"), ((high - low) * size).cast("int"))
+
 
+def _aligned(chains: DataFrame, documents: DataFrame, seeding: Seeding) -> DataFrame:
     sources = documents.select("row", "doc_id", "words").toDF("source_row", "source_doc_id", "source_words")
     return (
         salted_join(chains, sources, ["source_row"], salt=["row"])
-        .withColumn("source_words", excerpt("source_words", "source_low", "source_high"))
+        .withColumn("source_words", _excerpt("source_words", F.col("source_low"), F.col("source_high")))
         .join(documents.select("row", "doc_id", "row_hash", "words"), "row")
-        .withColumn("words", excerpt("words", "low", "high"))
+        .withColumn("words", _excerpt("words", F.col("low"), F.col("high")))
+        .mapInArrow(partial(_align_chains, seeding), from_arrow_schema(_PASSAGES))
     )
 
 
@@ -209,10 +321,10 @@ def _align_chains(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         passages = []
         for chain in batch.to_pylist():
-            words, source = (memoryview(chain[name]).cast(_WORD_TYPE.char) for name in ("words", "source_words"))
+            words, source = (memoryview(chain[name]).cast(WORD_TYPE.char) for name in ("words", "source_words"))
             ids = [chain[name] for name in ("row", "doc_id", "row_hash", "source_doc_id")]
             for found in align([Anchor(*anchor) for anchor in chain["anchors"]], words, source):
-                if min(found.end - found.start, found.source_end - found.source_start) >= seeding.min_words:
+                if found.length >= seeding.min_words:
                     span = chain["low"] + found.start, chain["low"] + found.end
                     source_span = chain["source_low"] + found.source_start, chain["source_low"] + found.source_end
                     passages.append((*ids, *span, *source_span, found.edits))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ordermill.llm.chaining import Anchor, chain_scores
+from ordermill.llm.chaining import Anchor, align, chain_scores
 from ordermill.llm.passages import find_passages, remove_passages
 from tests.llm.corpus import documents, edited, lower_words, odd_documents, prose, tally
 
@@ -110,6 +110,40 @@ def test_verbatim_passages_of_the_least_length_are_found(spark):
     assert found == {(100 + n, 1, 41, n): 1 for n in range(0, 20, 2)}
 
 
+@pytest.mark.parametrize("changed", [1, 8])
+def test_a_passage_of_common_lines_is_found_among_their_other_holders(spark, monkeypatch, changed):
+    monkeypatch.setattr("ordermill.llm.passages._TILE_PLACES", 4)
+    lines = filler("first", 30), filler("second", 30)
+    rows = [(n, f"{filler(n, 20)} {lines[n % 2]} {filler(-n - 1, 20)}", "s") for n in range(30) if n not in (10, 21)]
+    rows += [(n, f"{lines[0]} {filler(n, changed)} {lines[1]}", "s") for n in (10, 21)]
+    found = tally(find_passages(documents(spark, rows)), "doc_id", "start", "end", "source_doc_id", "edits")
+    assert found == {(21, 0, 60 + changed, 10, changed): 1}
+
+
+def test_every_seed_is_covered_that_extends_to_a_passage_with_any_earlier_document(spark):
+    draw, lines = random.Random(8), [prose(100 + n, 8 + 3 * n) for n in range(8)]
+    texts = [" ".join(f"{line} {filler(n, draw.randrange(4))}" for line in draw.sample(lines, 4)) for n in range(80)]
+    holders, expected = {}, set()
+    for doc_id, words in enumerate(map(str.split, texts)):
+        seeds = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+        for start, seed in enumerate(seeds):
+            for source, source_start in holders.get(seed, ()):
+                found = next(align([Anchor(start, source_start, 8)], words, source))
+                if min(found.end - found.start, found.source_end - found.source_start) >= 40:
+                    expected |= {(doc_id, at) for at in range(start, start + 8)}
+        for start, seed in enumerate(seeds):
+            holders.setdefault(seed, []).append((words, start))
+    passages = find_passages(documents(spark, [(n, text, "s") for n, text in enumerate(texts)])).collect()
+    assert len(expected) > 1000
+    assert not expected - {(found.doc_id, at) for found in passages for at in range(found.start, found.end)}
+
+
+def test_a_stutter_is_covered_by_few_passages(spark):
+    passages = find_passages(documents(spark, [(1, "la " * 45, "s"), (2, "la " * 403, "s")])).collect()
+    assert {at for found in passages for at in range(found.start, found.end)} == set(range(403))
+    assert len(passages) <= 11
+
+
 def test_odd_rows(spark):
     rows = odd_documents(30_000) + [(1, "la " * 500, None), (2, "la " * 500, None)]
     assert tally(find_passages(documents(spark, rows)), "doc_id", "start", "end", "source_doc_id").keys() >= {
