@@ -1,6 +1,7 @@
 """The operators applied to the `documents` and `pages` of a folder of tables, with the settings used in production."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +125,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document, with counts and a checksum of those that have a known form."""
-    known = [form.kind for form in KNOWN_FORMS]
+    """The secrets in each document, with counts and a checksum of those that have a known form.
+
+    The span of a known form is its whole match, so that of an assignment starts with the name assigned to.
+    """
+    forms = [replace(form, whole_match=True) for form in KNOWN_FORMS]
+    known = [form.kind for form in forms]
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -133,7 +138,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), forms).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(as_text(of_kind(*known)), 256).alias("base_sha256"),

@@ -21,12 +21,16 @@ from ordermill.llm.expressions import let, or_empty
 
 @dataclass(frozen=True)
 class SecretForm:
-    """A pattern whose `group` ends the match and is the secret, if it has `min_length` characters."""
+    """A pattern whose `group` ends the match and is the secret, if it has `min_length` characters.
+
+    The span reported is that of the secret, or with `whole_match` that of the pattern, label included.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,7 @@ ALLOW_LIST = (
 )
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+_MATCHES = "array<struct<whole:string,value:string,end:int>>"
 _ROUNDING = 1e-9
 
 
@@ -130,7 +135,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
 def _form_spans(text: Column, form: SecretForm, rank: int) -> Column:
     matches = _matches(text, form.pattern, form.group)
-    return _as_spans(F.filter(matches, lambda match: F.length(match["value"]) >= form.min_length), form.kind, rank)
+    long_enough = F.filter(matches, lambda match: F.length(match["value"]) >= form.min_length)
+    return _as_spans(long_enough, form.kind, rank, "whole" if form.whole_match else "value")
 
 
 def _random_spans(text: Column, characters: CharacterClass, rank: int, allow_list: Sequence[str]) -> Column:
@@ -142,15 +148,15 @@ def _random_spans(text: Column, characters: CharacterClass, rank: int, allow_lis
     return _as_spans(F.filter(candidates, is_secret), characters.kind, rank)
 
 
-def _as_spans(matches: Column, kind: str, rank: int) -> Column:
+def _as_spans(matches: Column, kind: str, rank: int, part: str = "value") -> Column:
     def span(match: Column) -> Column:
-        return F.struct(match["end"] - F.length(match["value"]), F.lit(rank), F.lit(kind), match["end"])
+        return F.struct(match["end"] - F.length(match[part]), F.lit(rank), F.lit(kind), match["end"])
 
     return F.transform(matches, span).cast(_SPANS)
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The `value` of a group and the `end` of each match.
+    """The `whole` text, the `value` of a group and the `end` of each match.
 
     Spark reports no positions, so they are added up from the lengths of the matches and of the gaps.
     """
@@ -159,8 +165,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         ends = let(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else whole
-        pairs = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
-        return F.when(F.size(whole) > 0, pairs).otherwise(F.array())
+        return F.when(F.size(whole) > 0, F.arrays_zip(whole, values, ends).cast(_MATCHES)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

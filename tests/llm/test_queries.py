@@ -1,3 +1,4 @@
+import hashlib
 from functools import partial
 
 import duckdb
@@ -29,6 +30,15 @@ def test_the_language_model_beats_word_frequencies_on_held_out_documents(spark,
     assert baseline < score < 0
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'a' * 24}' secret=short AKIA{'Z' * 16}"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,access:50:70"
+    expected = 1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [expected])
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     schemas = {"documents": "doc_id long, text string", "pages": "page_id long, url string, html string"}
     for name, schema in schemas.items():
