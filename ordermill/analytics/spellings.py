@@ -67,20 +67,21 @@ def _name_range(lowest: str, highest: str) -> list[Column]:
     return [F.min(lowest).alias("first"), F.max(highest).alias("last")]
 
 
-def _with_shortened(forms: DataFrame, name: str) -> DataFrame:
-    """A row per character that can be dropped from the column, and one for dropping none."""
+def _shortened_hashes(forms: DataFrame, name: str) -> DataFrame:
+    """The column's hash, with that of what is left for each character that can be dropped, and for dropping none."""
     text, place = F.col(name), F.col("place")
     shortened = F.concat(F.left(text, place), F.substr(text, place + 2))
     places = forms.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return places.withColumn("shortened", F.xxhash64(shortened)).drop("place")
+    return places.select(f"{name}_hash", F.xxhash64(shortened).alias("shortened"))
 
 
 def _one_edit_away(unknown: DataFrame, forms: DataFrame) -> DataFrame:
     """Each unknown `form` that has catalog forms one edit away, with their name range as `typo`."""
     known = forms.withColumnRenamed("form", "known").withColumn("known_hash", F.xxhash64("known"))
-    # The catalog is the large side, so only two hashes per shortened name are shuffled.
-    neighbours = _with_shortened(known, "known").select("shortened", "known_hash")
-    candidates = _with_shortened(unknown, "form").join(neighbours, "shortened").select("form", "known_hash").distinct()
+    unknown = unknown.withColumn("form_hash", F.xxhash64("form"))
+    # Spark takes a row per character for no larger than a row per name, and would broadcast it without the hint.
+    neighbours = _shortened_hashes(unknown, "form").join(_shortened_hashes(known, "known").hint("merge"), "shortened")
+    candidates = neighbours.select("form_hash", "known_hash").distinct().join(unknown, "form_hash")
 
     def digits(name: str) -> Column:
         return F.regexp_replace(name, r"\D", "")

@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from ordermill.analytics.spellings import product_spellings
@@ -35,6 +37,14 @@ def test_each_kind_of_match(spark):
     assert_rows(product_spellings(orders, catalog), [(name, *match, 1) for name, match in expected.items()])
 
 
+def test_the_rows_per_character_are_never_broadcast(spark, capsys):
+    # The misspelling is made up for this test.
+    spellings = product_spellings(builders.orders(spark, {"product": "Staplr"}), builders.catalog(spark, {}))
+    spellings.explain()
+    assert set(re.findall(r"(\w+Join) \[shortened", capsys.readouterr().out)) == {"SortMergeJoin"}
+    assert_rows(spellings, [("Staplr", "Stapler", "typo", 1)])
+
+
 def test_sample_typos_equal_those_found_by_comparing_all_names(spark, data_dir):
     with connect(data_dir) as tables:
         tables.sql(r"CREATE MACRO form(name) AS trim(regexp_replace(replace(lower(name), 'ß', 'ss'), '\s+', ' ', 'g'))")
