@@ -58,7 +58,7 @@ def product_spellings(orders: DataFrame, catalog: DataFrame, min_typo_length: in
 def with_catalog_spelling(orders: DataFrame, spellings: DataFrame) -> DataFrame:
     """The orders with each matched product name replaced by the catalog's, ready for the reports."""
     corrections = spellings.where(F.col("catalog_product") != F.col("product")).select("product", "catalog_product")
-    corrected = salted_join(orders, corrections, ["product"], salt=["seq"], how="left")
+    corrected = salted_join(orders, materialize(corrections), ["product"], salt=["seq"], how="left")
     return corrected.withColumn("product", F.coalesce("catalog_product", "product")).select(*orders.columns)
 
 

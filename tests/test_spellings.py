@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ordermill.analytics.spellings import product_spellings
+from ordermill.analytics.spellings import product_spellings, with_catalog_spelling
 from ordermill.queries import audits, reports
 from tests import builders
 from tests.comparison import assert_rows, connect, rows_of
@@ -45,6 +45,15 @@ def test_the_rows_per_character_are_never_broadcast(spark, capsys):
     assert_rows(spellings, [("Staplr", "Stapler", "typo", 1)])
 
 
+def test_orders_meet_stored_corrections_without_a_shuffle(spark, capsys):
+    # The misspelling is made up for this test.
+    orders = builders.orders(spark, {"product": "Staplr"}, {})
+    corrected = with_catalog_spelling(orders, product_spellings(orders, builders.catalog(spark, {})))
+    corrected.explain()
+    assert not re.search("shortened|hashpartitioning", capsys.readouterr().out)
+    assert_rows(corrected.select("product"), [("Stapler",)] * 2)
+
+
 def test_sample_typos_equal_those_found_by_comparing_all_names(spark, data_dir):
     with connect(data_dir) as tables:
         tables.sql(r"CREATE MACRO form(name) AS trim(regexp_replace(replace(lower(name), 'ß', 'ss'), '\s+', ' ', 'g'))")
