@@ -17,6 +17,7 @@ from ordermill.models.holdout import with_age
 from ordermill.operators.ranking import top_per_group, with_position
 from ordermill.operators.skew import salted_join, slice_by_sorting
 from ordermill.schemas import CLIENT_KEY
+from ordermill.session import tasks_for
 from ordermill.sources.scratch import materialize
 
 HOLDOUT_DAYS = 28
@@ -46,7 +47,7 @@ def product_recommendations(orders: DataFrame, k: int = RECOMMENDATIONS, holdout
     )
     products = materialize(_by_popularity(purchases))
     owned = materialize(_owned(purchases, products))
-    candidates = materialize(_candidates(owned, _companions(owned, products), k))
+    candidates = materialize(_candidates(owned, materialize(_companions(owned, products)), k))
 
     score = F.col("affinity") + (F.col("breadth") + SHRINKAGE_PRODUCTS) * F.col("popularity")
     scored = salted_join(candidates, products, ["rank"], CLIENT_KEY).withColumn("score", F.round(score, _SCORE_DIGITS))
@@ -70,7 +71,7 @@ def _owned(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _companions(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each `rank` with its companions, and the `share` of its clients by which they exceed chance."""
+    """Each `rank` with its companions, and the `share` of its `clients` by which they exceed chance."""
     rank, previous, together = F.col("rank"), F.col("previous.rank"), F.col("together")
     steps = slice_by_sorting(owned.drop("breadth"), CLIENT_KEY, ["first_ordered", "rank"]).with_previous("rank")
     links = materialize(
@@ -88,17 +89,24 @@ def _companions(owned: DataFrame, products: DataFrame) -> DataFrame:
     excess = together - by_chance
     share = excess / (F.col("clients") + SHRINKAGE_CLIENTS)
     is_companion = (excess > MIN_COMPANION_DEVIATIONS * F.sqrt(by_chance)) & (share >= MIN_COMPANION_SHARE)
-    return described.where(is_companion).select("rank", "companion", share.alias("share"))
+    return described.where(is_companion).select("rank", "clients", "companion", share.alias("share"))
 
 
 def _candidates(owned: DataFrame, companions: DataFrame, k: int) -> DataFrame:
-    """Every product that could be among a client's best `k`, with its `affinity` as a companion."""
+    """Every product that could be among a client's best `k`, with its `affinity` as a companion.
+
+    A purchase suggests many products, and few suggestions coincide. So they are not summed where they
+    arise, but first spread over as many tasks as their number calls for.
+    """
+    suggestions = companions.agg(total("clients")).first()[0]
+    owned_or_popular = owned.agg(total(1 + k / F.col("breadth"))).first()[0]
     client = [*CLIENT_KEY, "breadth"]
     suggested = salted_join(owned, companions, ["rank"], salt=CLIENT_KEY)
     return (
         suggested.select(*client, F.col("companion").alias("rank"), "share")
         .unionByName(_popular_ranks(owned, k), allowMissingColumns=True)
         .unionByName(owned.select(*client, "rank", F.lit(True).alias("is_owned")), allowMissingColumns=True)
+        .repartition(tasks_for(owned.sparkSession, suggestions + owned_or_popular), *client, "rank")
         .groupBy(*client, "rank")
         .agg(total("share").alias("affinity"), F.max("is_owned").alias("is_owned"))
         .where(~present("is_owned"))

@@ -1,5 +1,6 @@
 """Session settings, and helpers for running several Spark actions on shared input."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+# A hash table of this many short rows takes one or two hundred megabytes.
+ROWS_PER_TASK = 1_000_000
 
 # None of these affects a result. Results are the same in any session and any time zone.
 DEFAULTS = {
@@ -39,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks to occupy the cluster, and for each to hold at most about `ROWS_PER_TASK` of so many rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few given rows as a table whose size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -136,6 +136,17 @@ def test_clients_who_have_the_best_sellers_get_what_is_left(spark):
     assert_rows(offers.select("first_name", "product"), [("Bo", "e"), ("Cy", "c"), ("Cy", "d"), ("Cy", "e")])
 
 
+def test_more_suggestions_are_summed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.session.ROWS_PER_TASK", 10)
+    purchases = [("Ada", str(n), 1, 1) for n in range(100)]
+    owned = spark.createDataFrame(purchases, "first_name string, last_name string, breadth long, rank long")
+    links = [(1, 100, rank, 0.5) for rank in (2, 3)]
+    companions = spark.createDataFrame(links, "rank long, clients long, companion long, share double")
+    candidates = recommendations._candidates(owned, companions, k=1)
+    assert candidates.rdd.getNumPartitions() >= 40
+    assert_rows(candidates.groupBy("rank", "affinity").count(), [(2, 0.5, 100), (3, 0.5, 100)])
+
+
 def test_most_products_are_filed_where_their_names_point(spark, large_data_dir):
     suggestions = predictions.sub_category_suggestions(spark, large_data_dir).toArrow().to_pandas()
     shelves = set(zip(suggestions["category"], suggestions["sub_category"]))
