@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import present
 from ordermill.operators.arrivals import unseen_rows
+from ordermill.operators.keys import compact_key
 from ordermill.operators.ranking import with_position
 from ordermill.operators.skew import salted_join
 from ordermill.schemas import CHECKOUT_CHOICES, CLIENT_KEY, INTEGER, ORDER, PRODUCT_KEY, TEXT, struct_of
@@ -38,14 +39,18 @@ class SalesMart:
             if not (unseen := unseen_rows(orders, self.facts, "orders")):
                 return
             fresh, progress = unseen
-            members = run_concurrently(self.spark, [partial(self._ids_for, name, fresh) for name in DIMENSIONS])
-            facts = fresh
-            for columns, ids in zip(DIMENSIONS.values(), members, strict=True):
-                member = F.struct(*columns).alias("member")
-                keyed = facts.withColumn("member", member)
-                facts = salted_join(keyed, ids, ["member"], salt=["seq"], how="left", keyed_like=fresh.select(member))
+            lookups = run_concurrently(self.spark, [partial(self._lookup, name, fresh) for name in DIMENSIONS])
+            facts = keyed = fresh.select("seq", *_MEASURES, *(key for key, _ in lookups))
+            for name, (_, ids) in zip(DIMENSIONS, lookups, strict=True):
+                facts = salted_join(facts, ids, [f"{name}_key"], salt=["seq"], how="left", keyed_like=keyed)
             self.facts.append(facts.select(*_FACT.names), progress, before_switch=_require_members)
 
+    def _lookup(self, name: str, orders: DataFrame) -> tuple[Column, DataFrame]:
+        """A short key for the orders' members and the id of each key, so that facts are joined without their texts."""
+        members = self._ids_for(name, orders).select("member.*", name)
+        key = compact_key(members, DIMENSIONS[name]).alias(f"{name}_key")
+        return key, materialize(members.select(key, name))
+
     def _ids_for(self, name: str, orders: DataFrame) -> DataFrame:
         """Numbers the orders' new members on from the known ones, and returns each `member` of theirs with its id."""
         table, columns = self.dimensions[name], DIMENSIONS[name]

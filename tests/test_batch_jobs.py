@@ -1,12 +1,14 @@
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import reports
 from ordermill.operators.messages import ORDERS, RESTOCKS
+from ordermill.operators.skew import salted_join
 from ordermill.plans.dashboard import Dashboard
 from ordermill.plans.fulfilment import Fulfilment, advance_catalog, saved_catalog
 from ordermill.plans.incremental import DailyFigures, ProductSales
@@ -85,6 +87,20 @@ def test_a_changed_catalog_keeps_the_stock_and_an_edit_sets_it_once(spark, tmp_p
     )
 
 
+@pytest.mark.parametrize("collides", [False, True])
+def test_facts_find_their_members_by_a_number_unless_two_would_share_it(spark, tmp_path, monkeypatch, collides):
+    if collides:
+        monkeypatch.setattr("ordermill.operators.keys._digest", lambda columns: F.xxhash64(columns[-1]))
+    names = [(None, "A"), ("A", None), ("", "A"), (None, None), ("", "A")]
+    orders = builders.orders(spark, *({"first_name": first, "last_name": last} for first, last in names))
+    mart = SalesMart(spark, str(tmp_path))
+    with patch("ordermill.plans.mart.salted_join", wraps=salted_join) as join:
+        mart.load(orders)
+    assert any("string" in call.args[0].schema.simpleString() for call in join.call_args_list) == collides
+    clients = mart.facts.read().join(mart.dimensions["client_id"].read(), "client_id")
+    assert_rows(clients.select("seq", "first_name", "last_name"), [(seq, *name) for seq, name in enumerate(names, 1)])
+
+
 def test_the_mart_keeps_its_ids_and_gives_back_the_orders_despite_a_stop(spark, tmp_path):
     orders = builders.orders(spark, {}, {"first_name": None}, {"first_name": ""}, {"first_name": None, "product": "A"})
     mart = SalesMart(spark, str(tmp_path))
