@@ -14,6 +14,7 @@ from ordermill.operators.catalog import Tariffs
 from ordermill.operators.facts import BY_CHECKOUT, Grain, order_facts
 from ordermill.operators.reports import mean_order_value, total_profit
 from ordermill.schemas import CHECKOUT_CHOICES, CLIENT_KEY, PRODUCT_KEY
+from ordermill.session import tasks_for
 
 
 def _category_revenue(orders: DataFrame, period: Column) -> DataFrame:
@@ -145,11 +146,14 @@ def checkout_mix(orders: DataFrame) -> DataFrame:
     """Orders, distinct clients and mean value for every combination of checkout choices. Null means all.
 
     A `cube` over the orders would shuffle each client once per combination. Here a client's few
-    distinct choices meet once, and are expanded and counted on the spot.
+    distinct choices meet once, and are expanded and counted on the spot. Spark would size those tasks
+    by what they read, so their number is set here, by what that can expand to.
     """
     used = orders.where(present(*CHECKOUT_CHOICES))
     chosen = used.where(present(*CLIENT_KEY)).select(*CLIENT_KEY, *CHECKOUT_CHOICES).distinct()
-    clients = _in_every_combination(chosen.repartition(*CLIENT_KEY)).distinct().groupBy(*CHECKOUT_CHOICES).count()
+    tasks = tasks_for(orders.sparkSession, used.count() * 2 ** len(CHECKOUT_CHOICES))
+    expanded = _in_every_combination(chosen.repartition(tasks, *CLIENT_KEY))
+    clients = expanded.distinct().groupBy(*CHECKOUT_CHOICES).count()
     return (
         _in_every_combination(BY_CHECKOUT.summarize(order_facts(used)))
         .unionByName(clients, allowMissingColumns=True)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ordermill.analytics.revenue import checkout_mix
 from ordermill.queries.index import all_queries
+from tests import builders
 
 
 @pytest.fixture
@@ -46,6 +48,13 @@ def test_nothing_is_broadcast_by_force_or_evaluated_in_python(plan_of, configure
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(name))
 
 
+@pytest.mark.parametrize("orders", [1000, 3000])
+def test_checkout_choices_are_expanded_in_tasks_that_grow_with_the_orders(spark, monkeypatch, capsys, orders):
+    monkeypatch.setattr("ordermill.session.ROWS_PER_TASK", 16)
+    checkout_mix(builders.orders(spark, *[{}] * orders)).explain()
+    assert re.search(rf"hashpartitioning\(first_name#\d+, last_name#\d+, {orders // 2}\)", capsys.readouterr().out)
+
+
 def test_the_ledger_shuffles_requests_once(plan_of):
     assert _operators(plan_of("stock_ledger"), "Exchange") == 1
 
