@@ -8,6 +8,7 @@ from ordermill.functions.money import line_revenue, ratio
 from ordermill.functions.nulls import or_zero, present
 from ordermill.functions.times import order_week
 from ordermill.operators.facts import order_facts
+from ordermill.operators.keys import compact_key
 from ordermill.operators.pagerank import pagerank
 from ordermill.operators.ranking import top_per_group, with_position
 from ordermill.operators.reports import total_profit
@@ -123,15 +124,20 @@ def _join_runs(runs: DataFrame, keys: list[str], in_order: WindowSpec) -> DataFr
 
 
 def next_purchase_rank(orders: DataFrame) -> DataFrame:
-    """Ranks product names by PageRank over the steps from each client's order to their next one."""
+    """Ranks product names by PageRank over the steps from each client's order to their next one.
+
+    There are nearly as many links as orders, so they are formed between short keys, and names are added last.
+    """
     used = orders.where(present(*CLIENT_KEY, "product", "order_datetime"))
-    purchases = used.select(*CLIENT_KEY, "order_datetime", "seq", "product")
+    names = materialize(used.select("product").distinct())
+    node = compact_key(names, ["product"]).alias("node")
+    purchases = used.select(*CLIENT_KEY, "order_datetime", "seq", node)
     links = (
         slice_by_sorting(purchases, CLIENT_KEY, ["order_datetime", "seq"])
-        .with_previous("product")
-        .select(F.col("previous.product").alias("source"), F.col("product").alias("target"))
+        .with_previous("node")
+        .select(F.col("previous.node").alias("source"), F.col("node").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    return pagerank(used.select(F.col("product").alias("node")), links).withColumnRenamed("node", "product")
+    return names.select("product", node).join(pagerank(names.select(node), links), "node").drop("node")

@@ -1,7 +1,9 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics.clients import client_identity_groups
 from ordermill.analytics.products import next_purchase_rank
 from ordermill.operators.components import connected_components
+from ordermill.operators.pagerank import pagerank
 from ordermill.queries import analyses
 from ordermill.schemas import INTEGER, struct_of
 from ordermill.session import literal_table
@@ -89,3 +92,10 @@ def test_purchase_ranks_with_dead_ends_and_simultaneous_orders(spark, data_dir):
     odd = builders.orders(spark, *({"first_name": client, "product": product} for client, product in steps))
     orders = spark.read.parquet(f"{data_dir}/order_history.parquet").union(odd)
     assert_rows(next_purchase_rank(orders), _ranks_by_iteration(orders.toArrow().to_pylist()))
+
+
+def test_links_between_purchases_carry_no_names(spark):
+    orders = builders.orders(spark, *({"product": name} for name in "abab"))
+    with patch("ordermill.analytics.products.pagerank", wraps=partial(pagerank, iterations=1)) as rank:
+        assert_rows(next_purchase_rank(orders), [("a", 1, 0.5), ("b", 2, 0.5)])
+    assert {kind for table in rank.call_args.args for _, kind in table.dtypes} == {"bigint"}
