@@ -25,7 +25,7 @@ from ordermill.schemas import BROKER_PLACE, INTEGER
 from ordermill.session import cached, run_concurrently
 from ordermill.sources.history import History, OrderHistory, RestockHistory
 from ordermill.sources.stored import LogTable, Progress, StoredTable
-from ordermill.sources.topics import Broker, FolderBroker
+from ordermill.sources.topics import HISTORY, Broker, FolderBroker
 
 RECOVERED = "recovered"
 
@@ -118,7 +118,7 @@ def _send_new_rows(history: DataFrame, topic: Topic, broker: Broker, outbox: str
         batch = Progress("queued", head.version)
         if head.version and not sent.head().covers(batch):
             rows = queued.read_version()
-            broker.publish(topic, encode(rows), head.version, datetime.fromisoformat(head.written_at), "history")
+            broker.publish(topic, encode(rows), head.version, datetime.fromisoformat(head.written_at), HISTORY)
             sent.replace(rows.groupBy().count(), batch)
 
     send_last_batch()

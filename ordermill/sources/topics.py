@@ -16,7 +16,7 @@ from ordermill.operators.messages import Topic
 from ordermill.schemas import BROKER_PLACE, INTEGER, MESSAGE, TEXT, TIME, struct_of
 from ordermill.sources.folders import Folder
 
-EVENTS = "batch"
+EVENTS, HISTORY = "batch", "history"
 
 _DAMAGED_LINE = "damaged_line"
 _KAFKA_PARTITION_BITS = 16
@@ -38,7 +38,8 @@ class Broker(Protocol):
 class FolderBroker:
     """A folder per topic, with a line `{"seq": …, "published_at": …, "payload": {…}}` per message.
 
-    Each batch appears at once and only once, however often it is published.
+    Each batch appears at once and only once, however often it is published. Those of the `HISTORY` series
+    are gzipped, since a whole history takes over ten times as much room in JSON as in Parquet.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
@@ -57,8 +58,9 @@ class FolderBroker:
             F.col("payload"),
             F.lit("}"),
         )
+        options = {"compression": "gzip"} if series == HISTORY else {}
         with self.folder.staging() as staged:
-            staged.writer(messages.select(line)).save(format="text")
+            staged.writer(messages.select(line)).save(format="text", **options)
             staged.publish_as(target)
 
     def subscribe(self, topic: Topic) -> DataFrame:

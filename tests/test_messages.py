@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -156,6 +157,16 @@ def test_republished_messages_decode_to_the_histories(spark, data_dir):
     assert {(topic, seq): json.loads(text, parse_float=Decimal) for topic, seq, text in messages} == expected
 
 
+def test_a_republished_history_is_stored_as_gzipped_json_lines(spark, tmp_path):
+    orders = builders.orders(spark, *({"product": f"Größe {n}"} for n in range(2000)))
+    republish(orders, builders.restocks(spark), FolderBroker(spark, str(tmp_path)))
+    stored = b"".join(part.read_bytes() for part in (tmp_path / ORDERS.name).glob("*/part-*"))
+    lines = gzip.decompress(stored).decode()
+    sent = {message["seq"]: message["payload"]["product"] for message in map(json.loads, lines.splitlines())}
+    assert sent == {n + 1: f"Größe {n}" for n in range(2000)}
+    assert 5 * len(stored) < len(lines)
+
+
 def test_republishing_again_sends_the_new_rows_even_after_a_stop(spark, tmp_path):
     orders, restocks = builders.orders(spark, {}, {}, {}), builders.restocks(spark)
     broker = FolderBroker(spark, str(tmp_path))
