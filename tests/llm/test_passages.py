@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 
-from ordermill.llm.chaining import Anchor, align, chain_scores
+from ordermill.llm.chaining import Anchor, align, chain_scores, may_grow
+from ordermill.llm.clues import shared_clues
 from ordermill.llm.passages import find_passages, remove_passages
+from ordermill.llm.seeds import Seeding, seeded_documents
 from tests.llm.corpus import documents, edited, lower_words, odd_documents, prose, tally
 
 
@@ -138,6 +141,65 @@ def test_every_seed_is_covered_that_extends_to_a_passage_with_any_earlier_docume
     assert not expected - {(found.doc_id, at) for found in passages for at in range(found.start, found.end)}
 
 
+def test_seeds_that_always_occur_together_become_one(spark):
+    copied, halves = filler("copied", 300), filler("half", 20).split()
+    texts = [copied, f"own {copied}", " ".join(halves), " ".join(halves[:13]), " ".join(halves[6:])]
+    docs = documents(spark, [(n, text, "s") for n, text in enumerate(texts)])
+    with seeded_documents(docs, Seeding()) as (_, seeds):
+        found = {row.doc_id: list(zip(row.start, row.length)) for row in seeds.collect()}
+    assert (found[0], found[1]) == ([(0, 300)] * 2, [(1, 300)] * 2)
+    assert found[2] == [(start, 8) for start in range(13)]
+
+
+def diverging_texts(count):
+    """Made-up pairs of 60 word hashes that start with the same 8, and whether an extension gets beyond equal words."""
+    draw = random.Random(11)
+    for _ in range(count):
+        words, rate = [draw.getrandbits(32) for _ in range(200)], draw.uniform(0.3, 0.7)
+        source = words[:8]
+        for word in words[8:]:
+            other = draw.getrandbits(32)
+            source += draw.choice([[], [other], [other, word]]) if draw.random() < rate else [word]
+        yield words[:60], source[:60], next(align([Anchor(0, 0, 8)], words[:60], source[:60])).edits > 0
+
+
+def test_long_extensions_are_the_same_with_arrays_as_with_lists(monkeypatch):
+    # The texts are made up for the test. With few different words, many alignments compete.
+    draw, pairs = random.Random(13), []
+    for different in [2, 3, 5, 1000] * 10:
+        words = draw.choices(range(different), k=draw.randint(200, 500))
+        source = [word for word in words[8:] for _ in range(draw.choice([0, 2, *[1] * 10]))]
+        pairs.append((words, words[:8] + source[: draw.randint(150, 500)]))
+    found = [next(align([Anchor(0, 0, 8)], *pair)) for pair in pairs]
+    assert sum(passage.edits > 25 for passage in found) > 10
+    monkeypatch.setattr("ordermill.llm.chaining._ARRAYS_FROM", 1000)
+    assert found == [next(align([Anchor(0, 0, 8)], *pair)) for pair in pairs]
+
+
+def test_the_quick_test_for_growth_misses_no_extension():
+    words, sources, grows = map(np.array, zip(*diverging_texts(3000)))
+    assert grows.sum() > 500
+    assert may_grow(words, sources, 8)[1][grows].all()
+    assert not may_grow(words, np.roll(sources, 1, axis=0), 8)[1].any()
+
+
+@pytest.mark.parametrize("direction", [-1, 1])
+def test_places_share_a_clue_if_they_can_grow_but_not_for_a_common_line_alone(spark, direction):
+    pairs, draw = list(diverging_texts(1500)), random.Random(12)
+    texts = [(seed, side) for seed, pair in enumerate(pairs) for side in pair[:2]]
+    texts += [(len(pairs), [*range(8), *(draw.getrandbits(32) for _ in range(52))]) for _ in range(3000)]
+    rows = [
+        (row, row, seed << 40, 0 if direction > 0 else 52, 8, True, np.array(words[::direction], np.uint32).tobytes())
+        for row, (seed, words) in enumerate(texts)
+    ]
+    schema = "row long, rank long, seed long, start int, length int, is_open boolean, excerpt binary"
+    clues = {}
+    for found in shared_clues(spark.createDataFrame(rows, schema), 8, direction).collect():
+        clues.setdefault(found.row, set()).add(found.clue)
+    assert all(clues[2 * n] & clues[2 * n + 1] for n, (*_, grows) in enumerate(pairs) if grows)
+    assert max(clues) < 2 * len(pairs)
+
+
 def test_a_stutter_is_covered_by_few_passages(spark):
     passages = find_passages(documents(spark, [(1, "la " * 45, "s"), (2, "la " * 403, "s")])).collect()
     assert {at for found in passages for at in range(found.start, found.end)} == set(range(403))
