@@ -73,6 +73,8 @@ def _moves(numbered: DataFrame, links: DataFrame) -> DataFrame:
     )
     even_share = F.try_divide(F.lit(1.0), numbered.select(F.count("*")).scalar())
     moves = along_links.union(targets.select(F.lit(_POOL), "target_id", "is_dead_end", even_share))
+    # The pool also hands out the undamped share, so it needs a score even if no dead end feeds it.
+    moves = moves.union(links.sparkSession.range(1).select(F.lit(_POOL), F.lit(_POOL), F.lit(False), F.lit(0.0)))
 
     receivers = F.when(F.col("is_dead_end"), F.array("target_id", F.lit(_POOL))).otherwise(F.array("target_id"))
     mirrored = moves.withColumn("target_id", F.explode(receivers))
