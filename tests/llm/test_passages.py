@@ -1,12 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ordermill.llm.chaining import Anchor, align, chain_scores, may_grow
+from ordermill.llm.chaining import MARGIN_WORDS, Anchor, align, chain_scores, may_grow
 from ordermill.llm.clues import shared_clues
+from ordermill.llm.holders import SeedBlocks
+from ordermill.llm.partners import match_holders
 from ordermill.llm.passages import find_passages, remove_passages
 from ordermill.llm.seeds import Seeding, seeded_documents
+from ordermill.sources import scratch
 from tests.llm.corpus import documents, edited, lower_words, odd_documents, prose, tally
 
 
@@ -151,6 +155,46 @@ def test_seeds_that_always_occur_together_become_one(spark):
     assert found[2] == [(start, 8) for start in range(13)]
 
 
+def test_near_copies_make_rows_for_their_own_edits_and_not_for_each_others(spark, monkeypatch):
+    # The texts and their edits are made up for the test.
+    draw, ids, edits = random.Random(15), [None, *range(14, -15, -1)], 6
+    rows = [(n, replaced(filler("page", 3000), draw.sample(range(50, 2950), edits), n), "s") for n in ids]
+    stored, write = [], scratch._through
+
+    def counted(*arguments):
+        table = write(*arguments)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_through", counted)
+    found = tally(find_passages(documents(spark, rows)), "doc_id", "start", "end", "source_doc_id")
+    assert found == {(n, 0, 3000, -14): 1 for n in ids[:-1]}
+    assert max(stored) <= 5 * edits * len(ids)
+
+
+def test_similar_documents_share_a_block_unless_they_would_overfill_it(spark, small_tasks):
+    rows = [(n, [n // 5, *range(1000 + n, 1009 + n)]) for n in range(100)]
+    rows += [(n, list(range(500, 510))) for n in range(100, 600)]
+    blocks = dict(SeedBlocks.of(spark.createDataFrame(rows, "row long, seed array<long>")).rows.drop("seed").collect())
+    assert all(blocks[n] == blocks[n - n % 5] for n in range(100))
+    assert np.bincount(list(blocks.values())).max() <= 200
+
+
+def test_each_place_of_a_tile_finds_its_partner_among_many_holders():
+    # The word hashes are made up for the test. All texts hold one seed, and two at a time share 59 of 60 words.
+    words = np.random.default_rng(16).integers(1 << 32, size=(300, 2 * MARGIN_WORDS + 8), dtype=np.uint32)
+    words[:, MARGIN_WORDS : MARGIN_WORDS + 8] = words[0, :8]
+    words[150:, 100:160] = words[:150, 100:160]
+    words[150:, 138] += 1
+    places = [
+        {"row": n, "doc_id": n, "start": MARGIN_WORDS, "length": 8, "previous": n, "excerpt": text.tobytes()}
+        for n, text in enumerate(words)
+    ]
+    tile = pa.Table.from_pylist([place | {"asks": asks} for place in places for asks in (False, True)])
+    found = [tuple(match.values()) for match in match_holders(tile, 40).to_pylist()]
+    assert found == [(150 + n, n, at, at, length) for n in range(150) for at, length in ((100, 38), (139, 21))]
+
+
 def diverging_texts(count):
     """Made-up pairs of 60 word hashes that start with the same 8, and whether an extension gets beyond equal words."""
     draw = random.Random(11)
